@@ -68,3 +68,22 @@ def test_approx_users(spark, tables_dir):
         if v < 100:
             assert got[k] == v
         assert got[k] == pytest.approx(v, rel=0.05)
+
+
+def test_feed_streams(spark, tables_dir):
+    from kestrel.streaming import feed_streams as fs
+    assert assert_matches_sql(fs.feed_json_stream_job(spark, tables_dir), fs.FEED_JSON_STREAM_SQL, tables_dir) > 0
+    assert assert_matches_sql(fs.json_log_ship_job(spark, tables_dir), fs.JSON_LOG_SHIP_SQL, tables_dir) > 0
+
+
+def test_ship_writes_each_output_once_on_replay(spark, tmp_path):
+    from kestrel.streaming import feed_streams as fs
+    rows = [(dt.datetime(2026, 3, 2), '{"a":1}'), (dt.datetime(2026, 3, 2), '{"a":1}'),
+            (dt.datetime(2026, 3, 2), "{broken")]
+    batch = fs.events(spark.createDataFrame(rows, "received_at timestamp, line string"))
+    sink = fs.ship_sink(str(tmp_path / "out"), "events", str(tmp_path / "topic"), show_rows=0)
+    sink(batch, 0)
+    sink(batch, 0)      # the same batch replayed after a restart
+    assert fs.read_shipped(spark, str(tmp_path / "out")).count() == 3
+    topic = spark.read.parquet(str(tmp_path / "topic"))
+    assert topic.count() == 3 and topic.where("value LIKE '%is_valid%'").count() == 3
