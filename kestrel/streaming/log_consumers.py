@@ -147,7 +147,7 @@ def _log(spark, folder):
 
 def log_consume_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "log_consume")
-    run_consume(_log(spark, folder), f"{work}/out", f"{work}/checkpoint", show_rows=10)
+    run_consume(_log(spark, folder), f"{work}/out", f"{work}/checkpoint")
     return consumed(spark, f"{work}/out")
 
 
