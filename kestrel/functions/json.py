@@ -43,18 +43,44 @@ def member(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
+# schema_of_variant names -> kinds.  Object and array schemas are cut to their
+# first word, and decimals of scale 0 with 19 or more digits become BIGINT, so
+# one lookup decides the kind from a single schema_of_variant call.
+_KIND_OF_TYPE = {
+    "OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null",
+    "BIGINT": "integer", "INT": "integer", "SMALLINT": "integer", "TINYINT": "integer",
+    "DOUBLE": "fraction", "FLOAT": "fraction", "DECIMAL": "fraction",
+}
+
+
 def kind(v: Column) -> Column:
     """One of object, array, string, integer, fraction, boolean, null; SQL null when ``v`` is."""
     s = F.schema_of_variant(v)
+    s = F.regexp_replace(s, r"^(OBJECT|ARRAY)<.*\z", "$1")
+    s = F.regexp_replace(s, r"^DECIMAL\((19|[2-9][0-9]),0\)\z", "BIGINT")
+    s = F.regexp_replace(s, r"^DECIMAL\(.*\z", "DECIMAL")
+    kinds = F.create_map(*[F.lit(x) for kv in _KIND_OF_TYPE.items() for x in kv])
+    return F.try_element_at(kinds, s)
+
+
+def top_kind(text: Column | str, v: Column) -> Column:
+    """Kind of a whole parsed line from its first non-blank character (no schema walk); null if ``v`` is."""
+    first = F.substring(F.regexp_replace(_col(text), r"^[ \t\r\n]+", ""), 1, 1)
     return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(s.startswith("OBJECT"), "object")
-            .when(s.startswith("ARRAY"), "array")
-            .when(s == "STRING", "string")
-            .when(s == "BOOLEAN", "boolean")
-            .when(s == "VOID", "null")
-            .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-            .when(s.rlike(r"^DECIMAL\((19|[2-9][0-9]),0\)\z"), "integer")
-            .otherwise("fraction"))
+            .when(first == "{", "object").when(first == "[", "array").when(first == '"', "string")
+            .when(first.isin("t", "f"), "boolean").when(first == "n", "null")
+            .otherwise("number"))
+
+
+def with_parsed(df, text: str, out: str = "v"):
+    """``df`` with ``out``, the strict parse of ``text``, computed once per row.
+
+    Catalyst substitutes a column's expression into later filters, so every
+    reference to a parsed column would parse the text again.  Producing the
+    parse from a one-element generator makes it an attribute that filters
+    are not pushed past, so each line is parsed exactly once.
+    """
+    return df.select("*", F.explode(F.array(parse_strict(text))).alias(out))
 
 
 def json_kind(v: Column) -> Column:
@@ -98,5 +124,5 @@ def array_size(v: Column, path: str) -> Column:
 
 
 def object_size(v: Column) -> Column:
-    """Number of members of an object; null for other kinds."""
-    return F.when(kind(v) == "object", F.size(F.try_variant_get(v, "$", "map<string,variant>")))
+    """Number of members of an object (null for other kinds)."""
+    return F.size(F.try_variant_get(v, "$", "map<string,variant>"))

@@ -1,0 +1,21 @@
+"""Partition-count helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan gives fewer splits than that.
+
+    A Parquet file with one row group is read by one task; CPU-heavy text or
+    JSON work on it would then use one core.  Inputs already split into at
+    least ``min_partitions`` (the default parallelism) are returned as they
+    are, so large inputs are never shuffled by this.  Streams pass through.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -18,20 +18,21 @@ TOPICS = "$.group.group_topics"
 
 
 def with_parsed(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    return lines.withColumn("v", J.parse_strict(line_col))
+    """Adds ``v`` (the strict parse, once per line) and ``kind`` (its top-level kind)."""
+    parsed = J.with_parsed(lines, line_col, "v")
+    return parsed.withColumn("kind", J.top_kind(line_col, F.col("v")))
 
 
 def reply_objects(lines: DataFrame) -> DataFrame:
     """Valid object lines, with ``v`` the parsed VARIANT and ``rsvp_id`` when it is an integer."""
     v = F.col("v")
-    return (with_parsed(lines).where(J.kind(v) == "object")
+    return (with_parsed(lines).where(F.col("kind") == "object")
             .withColumn("rsvp_id", J.as_integer(v, "$.rsvp_id")))
 
 
 def parse_check(lines: DataFrame) -> DataFrame:
     v = F.col("v")
-    return with_parsed(lines).select("received_at", "line", v.isNotNull().alias("is_valid"),
-                                     J.json_kind(v).alias("kind"))
+    return with_parsed(lines).select("received_at", "line", v.isNotNull().alias("is_valid"), "kind")
 
 
 def path_extract(lines: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def response_counts_by_city(lines: DataFrame) -> DataFrame:
 def stream_view(lines: DataFrame) -> DataFrame:
     """Per-line fields for a streaming feed: received_at, is_valid, rsvp_id, response."""
     v = F.col("v")
-    obj = J.kind(v) == "object"
+    obj = F.col("kind") == "object"
     return with_parsed(lines).select(
         "received_at", v.isNotNull().alias("is_valid"),
         F.when(obj, J.as_integer(v, "$.rsvp_id")).alias("rsvp_id"),
@@ -123,7 +124,7 @@ def stream_view(lines: DataFrame) -> DataFrame:
 # --- jobs over a folder of tables ---
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "feed_lines")
+    return read_table(spark, folder, "feed_lines", spread_out=True)
 
 
 def json_parse_check_job(spark, folder):

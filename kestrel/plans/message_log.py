@@ -117,7 +117,7 @@ def write_ledger(log: DataFrame, path: str) -> DataFrame:
 # --- jobs over a folder of tables ---
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "log_messages")
+    return read_table(spark, folder, "log_messages", spread_out=True)
 
 
 def _saves(spark: SparkSession, folder: str) -> DataFrame:

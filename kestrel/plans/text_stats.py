@@ -99,7 +99,7 @@ def text_file_report(files: DataFrame, output_dir: str | None = None) -> DataFra
 # Jobs over a folder of tables: each takes (spark, folder) and returns a DataFrame.
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "text_files")
+    return read_table(spark, folder, "text_files", spread_out=True)
 
 
 def line_count_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,9 +9,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table; filters and projections applied later reach the Parquet scan."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread_out: bool = False) -> DataFrame:
+    """Read one table; filters and projections applied later reach the Parquet scan.
+
+    With ``spread_out`` a table read by fewer tasks than there are cores is
+    spread over them first (see ``kestrel.operators.partitioning.spread``).
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    if spread_out:
+        from kestrel.operators.partitioning import spread
+        df = spread(df)
+    return df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,

@@ -179,11 +179,11 @@ def hashtag_window_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_word_frequency_by_lang_job(spark: SparkSession, folder: str) -> DataFrame:
-    return word_frequency_by_lang(read_table(spark, folder, "social_posts"))
+    return word_frequency_by_lang(read_table(spark, folder, "social_posts", spread_out=True))
 
 
 def approx_distinct_users_per_lang_job(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_distinct_users_per_lang(read_table(spark, folder, "social_posts"))
+    return approx_distinct_users_per_lang(read_table(spark, folder, "social_posts", spread_out=True))
 
 
 # Reference SQL (DuckDB).
