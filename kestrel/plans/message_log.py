@@ -103,6 +103,14 @@ def top_keys_per_topic(log: DataFrame, k: int = 3) -> DataFrame:
             .select("topic", "rank", "key", "n"))
 
 
+def partition_gaps(log: DataFrame) -> DataFrame:
+    """Offsets missing inside each partition's range (expired by compaction or never written)."""
+    b = partition_bounds(log)
+    return b.select(*PARTITION, "first_offset", "last_offset", "n_messages",
+                    (F.col("last_offset") - F.col("first_offset") + 1 - F.col("n_messages"))
+                    .alias("n_missing"))
+
+
 def message_counts(log: DataFrame) -> DataFrame:
     """Distinct messages per topic."""
     return (log.groupBy("topic").agg(F.count_distinct("partition", "offset").alias("n_messages")))
@@ -153,6 +161,10 @@ def topic_counts_per_minute_job(spark, folder):
     return topic_counts_per_minute(_log(spark, folder))
 
 
+def log_partition_gaps_job(spark, folder):
+    return partition_gaps(_log(spark, folder))
+
+
 def top_keys_per_topic_job(spark, folder):
     return top_keys_per_topic(_log(spark, folder))
 
@@ -188,3 +200,5 @@ TOP_KEYS_PER_TOPIC_SQL = f"""SELECT topic, CAST(r AS INTEGER) AS rank, key, n FR
   SELECT topic, key, n, row_number() OVER (PARTITION BY topic ORDER BY n DESC, key) AS r FROM (
     SELECT topic, key, count(*) AS n FROM ({_MSGS}) WHERE key IS NOT NULL GROUP BY ALL)) WHERE r <= 3"""
 MESSAGE_COUNTER_SQL = f"SELECT topic, count(*) AS n_messages FROM ({_MSGS}) GROUP BY ALL"
+LOG_PARTITION_GAPS_SQL = f"""SELECT topic, "partition", first_offset, last_offset, n_messages,
+  last_offset - first_offset + 1 - n_messages AS n_missing FROM ({LAST_OFFSET_LEDGER_SQL})"""

@@ -97,6 +97,18 @@ def approx_distinct_users_per_lang(posts: DataFrame, rsd: float = 0.01,
                          F.coalesce(F.col("exact"), F.col("approx")).cast("double").alias("n_users"))
 
 
+def delivery_delay(posts: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per lang: distinct posts and the delay from creation to receipt in seconds (median, 95th
+    percentile by a mergeable quantile sketch, and the exact maximum)."""
+    delay = (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("created_at"))) / 1e6
+    one = distinct_posts(posts.select("post_id", "lang", "created_at", "received_at"))
+    return one.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.percentile_approx(delay, 0.5, accuracy).alias("p50_delay_s"),
+        F.percentile_approx(delay, 0.95, accuracy).alias("p95_delay_s"),
+        F.max(delay).alias("max_delay_s"))
+
+
 # --- runners over a post stream ---
 
 def run_console(posts: DataFrame, checkpoint: str, until_drained: bool = False, rows: int = 20):
@@ -182,6 +194,10 @@ def post_word_frequency_by_lang_job(spark: SparkSession, folder: str) -> DataFra
     return word_frequency_by_lang(read_table(spark, folder, "social_posts", spread_out=True))
 
 
+def post_delivery_delay_job(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery_delay(read_table(spark, folder, "social_posts"))
+
+
 def approx_distinct_users_per_lang_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct_users_per_lang(read_table(spark, folder, "social_posts", spread_out=True))
 

@@ -39,6 +39,17 @@ def first_two_fields(lines: DataFrame) -> DataFrame:
                         F.try_element_at(pieces, F.lit(2)).alias("second"))
 
 
+# A clock tick line: minutes and seconds, as in 07:42.
+TICK_PATTERN = r"^[0-9]{2}:[0-9]{2}\z"
+
+
+def lines_per_minute(lines: DataFrame) -> DataFrame:
+    """Feed rate: lines and clock-tick lines per minute of arrival."""
+    return (lines.groupBy(F.date_trunc("minute", "arrived_at").alias("minute_start"))
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.count_if(F.col("line").rlike(TICK_PATTERN)).alias("n_ticks")))
+
+
 def run_window_word_counts(lines: DataFrame, out_dir: str, checkpoint: str, *, size="5 seconds",
                            slide="2 seconds", show_rows: int = 20, until_drained: bool = True):
     """Trigger every second (or drain once), show the updated window counts, keep them in ``out_dir``."""
@@ -97,6 +108,11 @@ def socket_pair_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/archive")
 
 
+def socket_lines_per_minute_job(spark: SparkSession, folder: str) -> DataFrame:
+    from kestrel.sources.tables import read_table
+    return lines_per_minute(read_table(spark, folder, "socket_lines"))
+
+
 # Reference SQL (DuckDB) for the final window counts.
 _WORDS = "SELECT arrived_at AS t, unnest(list_filter(string_split(line, ' '), lambda w: w <> '')) AS word FROM socket_lines"
 SOCKET_WINDOW_WORD_COUNT_SQL = f"""SELECT ws AS window_start, ws + INTERVAL 5 SECOND AS window_end, word, count(*) AS n
@@ -111,3 +127,5 @@ SOCKET_PAIR_ARCHIVE_SQL = """SELECT arrived_at, coalesce(p[1], '') AS first, CAS
   FROM (SELECT arrived_at, string_split(regexp_replace(line, ',+$', ''), ',') AS p FROM socket_lines)"""
 RECORD_ARCHIVE_AUDIT_SQL = f"""SELECT count(*) AS n_pairs, count(*) FILTER (WHERE second IS NULL) AS n_no_second
   FROM ({SOCKET_PAIR_ARCHIVE_SQL})"""
+SOCKET_LINES_PER_MINUTE_SQL = """SELECT date_trunc('minute', arrived_at) AS minute_start, count(*) AS n_lines,
+  count(*) FILTER (WHERE regexp_full_match(line, '[0-9]{2}:[0-9]{2}')) AS n_ticks FROM socket_lines GROUP BY 1"""

@@ -30,3 +30,10 @@ def test_against_sql(spark, tables_dir):
         (ml.message_counts(log), ml.MESSAGE_COUNTER_SQL),
     ]:
         assert assert_matches_sql(df, sql, tables_dir) > 0
+
+
+def test_gaps(spark, tables_dir):
+    log = read_table(spark, tables_dir, "log_messages")
+    assert assert_matches_sql(ml.partition_gaps(log), ml.LOG_PARTITION_GAPS_SQL, tables_dir) > 0
+    gaps = {r.topic for r in ml.partition_gaps(log).where("n_missing > 0").collect()}
+    assert gaps <= {"user-profiles"}

@@ -87,3 +87,18 @@ def test_ship_writes_each_output_once_on_replay(spark, tmp_path):
     assert fs.read_shipped(spark, str(tmp_path / "out")).count() == 3
     topic = spark.read.parquet(str(tmp_path / "topic"))
     assert topic.count() == 3 and topic.where("value LIKE '%is_valid%'").count() == 3
+
+
+def test_delivery_delay_against_brute_force(spark, tables_dir):
+    import numpy as np
+    posts_df = read_table(spark, tables_dir, "social_posts").dropDuplicates(["post_id"])
+    pdf = posts_df.select("lang", "created_at", "received_at").toPandas()
+    pdf["d"] = (pdf.received_at - pdf.created_at).dt.total_seconds()
+    got = {r.lang: r for r in posts.delivery_delay(read_table(spark, tables_dir, "social_posts")).collect()}
+    for lang, g in pdf.groupby(pdf.lang.fillna("<null>")):
+        r = got[None if lang == "<null>" else lang]
+        d = np.sort(g.d.to_numpy())
+        assert r.n_posts == len(d) and r.max_delay_s == pytest.approx(d[-1])
+        for q, v in ((0.5, r.p50_delay_s), (0.95, r.p95_delay_s)):
+            rank = np.searchsorted(d, v, side="right") / len(d)
+            assert abs(rank - q) <= 0.01 + 1.0 / len(d)
