@@ -88,7 +88,8 @@ def approx_distinct_users_per_lang(posts: DataFrame, rsd: float = 0.01,
     """
     users = posts.select("lang", F.col("user.id").alias("uid"))
     est = users.groupBy("lang").agg(F.approx_count_distinct("uid", rsd).alias("approx"))
-    small = F.broadcast(est.where(F.col("approx") < exact_below).select("lang"))
+    # one row per small language; adaptive execution broadcasts it from its measured size
+    small = est.where(F.col("approx") < exact_below).select("lang")
     exact = (users.join(small, users["lang"].eqNullSafe(small["lang"]), "left_semi")
              .where(F.col("uid").isNotNull()).distinct()
              .groupBy("lang").agg(F.count(F.lit(1)).alias("exact")))
