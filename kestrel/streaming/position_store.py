@@ -4,8 +4,10 @@ Rows have the shape of saved positions: consumer, topic, partition,
 last_offset, n_read, saved_at, plus the ``run_id`` and ``batch_id`` of the
 micro-batch that wrote them.  A consumer's position in a partition is its
 latest save (upsert semantics on read); message counts are per-batch rows
-summed on read, with a retried batch's repeats collapsed first.  Saves made
-elsewhere (an existing table of positions) can be given as ``seed``.
+summed on read, with a retried batch's repeats collapsed first.  Both tables
+are partitioned by consumer, so reading one consumer's positions (once per
+micro-batch while saving) skips the files of every other consumer.  Saves
+made elsewhere (an existing table of positions) can be given as ``seed``.
 """
 
 from __future__ import annotations
@@ -44,17 +46,18 @@ class PositionStore:
     def ensure(self) -> "PositionStore":
         """Create both tables empty when absent; existing data is left as it is."""
         for path, schema in ((self.saves_path, SAVE_SCHEMA), (self.counts_path, COUNT_SCHEMA)):
-            self.spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+            self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy("consumer").parquet(path)
         return self
 
-    def saves(self) -> DataFrame:
-        stored = self.spark.read.schema(SAVE_SCHEMA).parquet(self.saves_path).drop("run_id", "batch_id")
-        if self.seed is None:
-            return stored
-        return self.seed.select(*stored.columns).unionByName(stored)
+    def saves(self, consumer: str | None = None) -> DataFrame:
+        stored = (self.spark.read.schema(SAVE_SCHEMA).parquet(self.saves_path)
+                  .drop("run_id", "batch_id"))
+        if self.seed is not None:
+            stored = self.seed.select(*stored.columns).unionByName(stored)
+        return stored if consumer is None else stored.where(F.col("consumer") == consumer)
 
     def positions(self, consumer: str | None = None) -> DataFrame:
-        return current_positions(self.saves(), consumer)
+        return current_positions(self.saves(consumer), consumer)
 
     def save_last_offsets(self, batch: DataFrame, consumer: str, batch_id: int, run_id: str) -> None:
         """Save each partition's position after a batch: the larger of its saved and its batch's last offset."""
@@ -66,14 +69,14 @@ class PositionStore:
             F.lit(None).cast("bigint").alias("n_read"),
             F.current_timestamp().alias("saved_at"),
             F.lit(run_id).alias("run_id"), F.lit(batch_id).cast("bigint").alias("batch_id")))
-        rows.write.mode("append").parquet(self.saves_path)
+        rows.write.mode("append").partitionBy("consumer").parquet(self.saves_path)
 
     def add_counts(self, batch: DataFrame, consumer: str, batch_id: int, run_id: str) -> None:
         """Append the batch's message count per partition; a retried batch repeats identical rows."""
         (batch.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("n_messages"))
          .select(F.lit(consumer).alias("consumer"), "topic", "partition", "n_messages",
                  F.lit(run_id).alias("run_id"), F.lit(batch_id).cast("bigint").alias("batch_id"))
-         .write.mode("append").parquet(self.counts_path))
+         .write.mode("append").partitionBy("consumer").parquet(self.counts_path))
 
     def counts(self, consumer: str | None = None) -> DataFrame:
         """Messages counted per (consumer, topic, partition), each batch once."""
