@@ -32,8 +32,17 @@ from kestrel.streaming.windows import current_counts, run_updates, windowed_coun
 OUTPUT = ("topic", "partition", "offset", "key", "value")
 
 
-def deduplicated(log: DataFrame) -> DataFrame:
-    return log.dropDuplicates(list(MESSAGE_ID))
+def deduplicated(log: DataFrame, within: str | None = None) -> DataFrame:
+    """Drop repeated deliveries of a message.
+
+    By default the state keeps every message id seen (exact on any input).
+    With ``within`` (e.g. "2 hours") copies are recognised only while they are
+    that close in ``ts``, and older ids leave the state, which bounds it on an
+    endless log; producer retries are copies with the same ``ts``.
+    """
+    if within is None:
+        return log.dropDuplicates(list(MESSAGE_ID))
+    return log.withWatermark("ts", within).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
@@ -82,8 +91,8 @@ def consumed(spark: SparkSession, out_dir: str, columns=OUTPUT) -> DataFrame:
 # --- runners ---
 
 def run_consume(log: DataFrame, out_dir: str, checkpoint: str, *, columns=OUTPUT, show_rows: int = 0,
-                until_drained: bool = True, then=None):
-    writer = deduplicated(log).select(*columns).writeStream.foreachBatch(
+                until_drained: bool = True, then=None, dedupe_within: str | None = None):
+    writer = deduplicated(log, dedupe_within).select(*columns).writeStream.foreachBatch(
         batch_sink(out_dir, run_id=checkpoint, show_rows=show_rows, then=then))
     return run(writer, checkpoint, until_drained=until_drained, interval="5 seconds")
 

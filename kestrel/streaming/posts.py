@@ -55,9 +55,15 @@ def record_fields(posts: DataFrame) -> DataFrame:
                         F.col("user.location").alias("user_location"), "text")
 
 
-def distinct_posts(posts: DataFrame) -> DataFrame:
-    """Drop repeated deliveries (state keyed by post_id on a stream)."""
-    return posts.dropDuplicates(["post_id"])
+def distinct_posts(posts: DataFrame, within: str | None = None) -> DataFrame:
+    """Drop repeated deliveries (state keyed by post_id on a stream).
+
+    With ``within`` (e.g. "1 day") only deliveries that close in
+    ``received_at`` are recognised as copies and older ids leave the state.
+    """
+    if within is None:
+        return posts.dropDuplicates(["post_id"])
+    return posts.withWatermark("received_at", within).dropDuplicatesWithinWatermark(["post_id"])
 
 
 def hashtag_counts(posts: DataFrame, size: str = "1 hour", slide: str = "15 minutes",

@@ -78,3 +78,14 @@ def test_dedup_and_text_log_across_restarts(spark, tmp_path):
     assert logged.count() == 5
     assert logged.where(F.col("value").startswith("null, es, null, es, null, hola #a")).count() == 3
     assert posts.audit_line_archive(spark, str(tmp_path / "log")).first().n_lines == 5
+
+
+def test_bounded_dedupe_drops_close_copies(spark, tmp_path):
+    from kestrel.streaming import log_consumers as lc
+    src = str(tmp_path / "src")
+    t = dt.datetime(2026, 3, 2)
+    log = "topic string, partition int, offset bigint, key string, value string, ts timestamp"
+    _add(spark, [("t", 0, 0, None, "a", t), ("t", 0, 0, None, "a", t), ("t", 0, 1, None, "b", t)], log, src, "1")
+    out = str(tmp_path / "out")
+    lc.run_consume(_stream(spark, src, log), out, str(tmp_path / "cp"), dedupe_within="1 hour")
+    assert spark.read.parquet(out).count() == 2
