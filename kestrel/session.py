@@ -7,6 +7,7 @@ taken for each run; nothing is ever deleted.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,12 +35,21 @@ def build_session(master: str | None = None, app_name: str = "kestrel",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when unset."""
+    """The shared folder for checkpoints and scratch output.
+
+    Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder.
+    When neither is set and Spark runs in local mode (one machine, so a local
+    folder is shared by every task), a new temporary folder is set as the
+    context's checkpoint folder; on a cluster an unset folder is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder on shared storage "
