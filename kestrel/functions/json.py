@@ -56,7 +56,7 @@ _KIND_OF_TYPE = {
 def kind(v: Column) -> Column:
     """One of object, array, string, integer, fraction, boolean, null; SQL null when ``v`` is."""
     s = F.schema_of_variant(v)
-    s = F.regexp_replace(s, r"^(OBJECT|ARRAY)<.*\z", "$1")
+    s = F.regexp_replace(s, r"(?s)^(OBJECT|ARRAY)<.*\z", "$1")
     s = F.regexp_replace(s, r"^DECIMAL\((19|[2-9][0-9]),0\)\z", "BIGINT")
     s = F.regexp_replace(s, r"^DECIMAL\(.*\z", "DECIMAL")
     kinds = F.create_map(*[F.lit(x) for kv in _KIND_OF_TYPE.items() for x in kv])

@@ -61,3 +61,17 @@ def log_subscribe(spark: SparkSession, brokers: str, topics, starting: str = "ea
 
 def log_assign(spark: SparkSession, brokers: str, starts: Mapping[tuple[str, int], int]) -> DataFrame:
     return log_messages(spark, assign_options(brokers, starts))
+
+
+def follow_text_log(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow a folder of log files from its beginning: one row per line (``received_at``, ``line``).
+
+    Existing files are read first, then each new file as it appears; lines
+    appended to a file already read are not seen (write new files instead).
+    ``received_at`` is the time the line's micro-batch was read.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(folder).select(F.current_timestamp().alias("received_at"),
+                                      F.col("value").alias("line"))

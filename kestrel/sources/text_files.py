@@ -56,6 +56,11 @@ def numbered_lines(spark: SparkSession, path: str, work_dir: str | None = None)
         "value")
 
 
+def read_line_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text part files written by a streaming text sink (its log hides uncommitted files)."""
+    return read_lines(spark, path)
+
+
 def read_record_archive(spark: SparkSession, path: str) -> DataFrame:
     """Typed records written by a Parquet archive (file sink or batch write)."""
     return spark.read.parquet(path)

@@ -50,3 +50,27 @@ def test_numbered_lines_across_many_splits(spark, tmp_path):
     assert all(got_a[i] == f"line {i} of a" for i in range(1, 20001))
     got_b = sorted((r.line_no, r.value) for r in rows if r.file_path.endswith("b.txt"))
     assert got_b == [(1, "first"), (2, ""), (3, "third")]
+
+
+def test_follow_text_log_and_ship(spark, tmp_path):
+    from kestrel.sources.live import follow_text_log
+    from kestrel.streaming import feed_streams as fs
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    # made-up log events for the test
+    (logs / "a.log").write_text('{"event": 1}\n{broken\n\n')
+    out, topic = str(tmp_path / "events"), str(tmp_path / "topic")
+    fs.run_ship(follow_text_log(spark, str(logs)), out, "events", topic, str(tmp_path / "cp"), show_rows=0)
+    (logs / "b.log").write_text('"just a string"\n')
+    fs.run_ship(follow_text_log(spark, str(logs)), out, "events", topic, str(tmp_path / "cp"), show_rows=0)
+    got = sorted((r.line, r.is_valid) for r in fs.read_shipped(spark, out).collect())
+    assert got == [("", False), ('"just a string"', True), ('{"event": 1}', True), ("{broken", False)]
+    assert spark.read.parquet(topic).count() == 4
+
+
+def test_line_archive_reader(spark, tmp_path):
+    from kestrel.sources.text_files import read_line_archive
+    d = tmp_path / "arch"
+    d.mkdir()
+    (d / "part-0.txt").write_text("(a,b)\r\n(c,d)\n")
+    assert [r.value for r in read_line_archive(spark, str(d)).collect()] == ["(a,b)", "(c,d)"]
