@@ -21,8 +21,14 @@ def words(text: Column | str) -> Column:
 
 
 def lower_words(text: Column | str) -> Column:
-    """Words lower-cased (ASCII letters only change, as words are ASCII)."""
-    return words(F.lower(_col(text)))
+    """Words, each lower-cased after extraction.
+
+    Lower-casing the text first would be wrong: Unicode case mapping turns a
+    few non-ASCII letters (dotted capital I, the Kelvin sign) into ASCII ones.
+    Where words are exploded anyway, ``explode(words(...))`` followed by
+    ``lower`` on the rows is cheaper than this array transform.
+    """
+    return F.transform(words(text), lambda w: F.lower(w))
 
 
 def word_count(text: Column | str) -> Column:
@@ -66,7 +72,10 @@ def space_words(line: Column | str) -> Column:
 
 
 def hashtags(text: Column | str) -> Column:
-    """Lower-cased hashtags: '#' followed by a run of ASCII word characters, without the '#'."""
+    """Lower-cased hashtags: '#' followed by a run of ASCII word characters, without the '#'.
+
+    Tags are lower-cased after extraction, so only ASCII letters change.
+    """
     return F.transform(
         F.regexp_extract_all(_col(text), F.lit("#([A-Za-z0-9_]+)"), 1),
         lambda t: F.lower(t))

@@ -14,8 +14,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import (content_lines, letter_count, lower_words,
-                                    split_token_count, word_count)
+from kestrel.functions.text import (content_lines, letter_count, split_token_count, word_count,
+                                    words)
 from kestrel.sources.tables import read_table
 
 
@@ -26,6 +26,11 @@ def file_lines(files: DataFrame) -> DataFrame:
             .select("file_id", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"))
 
 
+def _lower_words(files: DataFrame) -> DataFrame:
+    """One row per word occurrence, lower-cased after extraction."""
+    return files.select(F.explode(words("content")).alias("w")).select(F.lower("w").alias("word"))
+
+
 def line_count(files: DataFrame) -> DataFrame:
     return files.agg(
         F.coalesce(F.sum(F.size(content_lines("content"))), F.lit(0)).cast("bigint").alias("n_lines"))
@@ -50,8 +55,7 @@ def total_letters(files: DataFrame) -> DataFrame:
 
 def word_frequency(files: DataFrame) -> DataFrame:
     """(word, n) for every lower-cased word; the count is combined map-side before the shuffle."""
-    return (files.select(F.explode(lower_words("content")).alias("word"))
-            .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    return (_lower_words(files).groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
 def top_word(files: DataFrame) -> DataFrame:
@@ -72,8 +76,7 @@ def total_words_as_split(files: DataFrame) -> DataFrame:
 
 def vocabulary_size_approx(files: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the distinct lower-cased words; sketches merge, so splits do not matter."""
-    return (files.select(F.explode(lower_words("content")).alias("word"))
-            .agg(F.approx_count_distinct("word", rsd).cast("double").alias("n_distinct")))
+    return _lower_words(files).agg(F.approx_count_distinct("word", rsd).cast("double").alias("n_distinct"))
 
 
 def file_summary(files: DataFrame) -> DataFrame:
@@ -181,9 +184,9 @@ TOTAL_WORDS_SQL = """SELECT CAST(coalesce(sum(len(regexp_extract_all(content, '[
   AS n_words FROM text_files"""
 TOTAL_LETTERS_SQL = """SELECT CAST(coalesce(sum(length(regexp_replace(content, '[^A-Za-z0-9_]', '', 'g'))), 0)
   AS BIGINT) AS n_letters FROM text_files"""
-WORD_FREQUENCY_SQL = """SELECT word, count(*) AS n
-  FROM (SELECT unnest(regexp_extract_all(lower(content), '[A-Za-z0-9_]+')) AS word FROM text_files)
-  GROUP BY word"""
+WORD_FREQUENCY_SQL = """SELECT lower(w) AS word, count(*) AS n
+  FROM (SELECT unnest(regexp_extract_all(content, '[A-Za-z0-9_]+')) AS w FROM text_files)
+  GROUP BY 1"""
 TOP_WORD_SQL = f"SELECT word, n FROM ({WORD_FREQUENCY_SQL}) ORDER BY n DESC, word LIMIT 1"
 _SPLIT_TOKENS = """CASE WHEN value = '' THEN 1
        WHEN NOT regexp_matches(value, '[A-Za-z0-9_]') THEN 0

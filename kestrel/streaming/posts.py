@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import hashtags, lower_words
+from kestrel.functions.text import hashtags, words
 from kestrel.operators.ranking import top_k_per_group
 from kestrel.session import scratch_dir
 from kestrel.sources.tables import read_table, stream_table
@@ -77,9 +77,10 @@ def posts_per_lang(posts: DataFrame) -> DataFrame:
 
 
 def word_frequency_by_lang(posts: DataFrame, k: int = 5) -> DataFrame:
-    words = (distinct_posts(posts.select("post_id", "lang", "text")).where(F.col("lang").isNotNull())
-             .select("lang", F.explode(lower_words("text")).alias("word")))
-    counts = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    occurrences = (distinct_posts(posts.select("post_id", "lang", "text")).where(F.col("lang").isNotNull())
+                   .select("lang", F.explode(words("text")).alias("w"))
+                   .select("lang", F.lower("w").alias("word")))
+    counts = occurrences.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
     return (top_k_per_group(counts, ["lang"], [F.desc("n"), F.asc("word")], k)
             .select("lang", "rank", "word", "n"))
 
@@ -232,7 +233,7 @@ HASHTAG_WINDOW_COUNTS_SQL = """SELECT ws AS window_start, ws + INTERVAL 1 HOUR A
 POST_WORD_FREQUENCY_BY_LANG_SQL = """SELECT lang, CAST(r AS INTEGER) AS rank, word, n FROM (
   SELECT lang, word, n, row_number() OVER (PARTITION BY lang ORDER BY n DESC, word) AS r FROM (
     SELECT lang, word, count(*) AS n FROM (
-      SELECT lang, unnest(regexp_extract_all(lower(text), '[A-Za-z0-9_]+')) AS word
+      SELECT lang, lower(unnest(regexp_extract_all(text, '[A-Za-z0-9_]+'))) AS word
       FROM (SELECT DISTINCT * FROM social_posts) WHERE lang IS NOT NULL) GROUP BY ALL)) WHERE r <= 5"""
 APPROX_DISTINCT_USERS_PER_LANG_SQL = """SELECT lang, CAST(count(DISTINCT "user".id) AS DOUBLE) AS n_users
   FROM social_posts GROUP BY lang"""

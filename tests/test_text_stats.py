@@ -61,3 +61,10 @@ def test_vocabulary_estimate(spark, tables_dir):
     # the estimate does not depend on how the input is split
     est2 = ts.vocabulary_size_approx(files.repartition(7)).first().n_distinct
     assert est2 == est
+
+
+def test_words_are_lowered_after_extraction(spark):
+    # the dotted capital I and the Kelvin sign lower-case to ASCII letters; they still separate words
+    files = spark.createDataFrame([(1, "p", "İstanbul Kelvin The the")], "file_id bigint, path string, content string")
+    got = {r.word: r.n for r in ts.word_frequency(files).collect()}
+    assert got == {"stanbul": 1, "elvin": 1, "the": 2}
