@@ -59,16 +59,20 @@ def start_offsets(log: DataFrame, saves: DataFrame, consumer: str) -> DataFrame:
 
 
 def consumer_lag(log: DataFrame, saves: DataFrame) -> DataFrame:
-    """Messages each consumer still has to read in every partition it has a position for."""
+    """Messages each consumer still has to read in every partition it has a position for.
+
+    One pass over the log: messages (deduplicated on their id) are joined to
+    the positions of their partition, a table with one row per consumer and
+    partition that is broadcast after its size is checked, and one aggregate
+    gives both the partition's last offset and the count beyond the position.
+    """
     pos = current_positions(saves).select(*POSITION, "last_offset")
     msgs = distinct_messages(log.select(*MESSAGE_ID))
-    small_pos = broadcast_if_small(pos)
-    behind = (msgs.join(small_pos, list(PARTITION))
-              .where(F.col("offset") > F.col("last_offset"))
-              .groupBy(*POSITION).agg(F.count(F.lit(1)).alias("lag")))
-    ends = log.groupBy(*PARTITION).agg(F.max("offset").alias("end_offset"))
-    return (pos.join(ends, list(PARTITION), "left")
-            .join(behind, list(POSITION), "left")
+    stats = (msgs.join(broadcast_if_small(pos), list(PARTITION))
+             .groupBy(*POSITION)
+             .agg(F.max("offset").alias("end_offset"),
+                  F.count_if(F.col("offset") > F.col("last_offset")).alias("lag")))
+    return (pos.join(stats, list(POSITION), "left")
             .select(*POSITION, "last_offset", "end_offset",
                     F.coalesce(F.col("lag"), F.lit(0)).cast("bigint").alias("lag")))
 
