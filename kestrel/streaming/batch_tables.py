@@ -33,6 +33,23 @@ def latest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
             .select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in order]))
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_once(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
+    """Write ``df`` to its own folder unless an earlier attempt already completed it.
+
+    A failed attempt leaves only hidden temporary files, which a new attempt
+    does not see, so retrying a micro-batch writes its folder exactly once.
+    """
+    if not committed(df.sparkSession, path):
+        df.write.mode("append").format(fmt).options(**options).save(path)
+
+
 def batch_sink(path: str, run_id: str = "", show_rows: int = 0,
                then: Callable[[DataFrame, int], None] | None = None):
     """A ``foreachBatch`` function: optionally show the batch, append it to ``path``, then run ``then``."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kestrel.plans.feed import stream_view, with_parsed
 from kestrel.session import scratch_dir
 from kestrel.sources.tables import stream_table
-from kestrel.streaming.batch_tables import batch_sink
+from kestrel.streaming.batch_tables import batch_sink, write_once
 from kestrel.streaming.runner import run
 
 EVENT_SCHEMA = "received_at timestamp, line string, is_valid boolean"
@@ -29,16 +29,9 @@ def events(lines: DataFrame) -> DataFrame:
     return with_parsed(lines).select("received_at", "line", F.col("v").isNotNull().alias("is_valid"))
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def write_batch_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write one batch to its own folder unless a previous attempt already committed it."""
-    if not _committed(df.sparkSession, path):
-        df.write.mode("append").format(fmt).option("timestampFormat", TIMESTAMP_FORMAT).save(path)
+    write_once(df, path, fmt, timestampFormat=TIMESTAMP_FORMAT)
 
 
 def publish(df: DataFrame, topic: str, target: str | dict, batch_id: int) -> None:

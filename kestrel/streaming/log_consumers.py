@@ -24,7 +24,7 @@ from kestrel.operators.joins import broadcast_if_small
 from kestrel.plans.message_log import MESSAGE_ID, PARTITION
 from kestrel.session import scratch_dir
 from kestrel.sources.tables import read_table, stream_table
-from kestrel.streaming.batch_tables import batch_sink
+from kestrel.streaming.batch_tables import batch_sink, write_once
 from kestrel.streaming.position_store import PositionStore
 from kestrel.streaming.runner import run
 from kestrel.streaming.windows import current_counts, run_updates, windowed_counts
@@ -46,8 +46,9 @@ def deduplicated(log: DataFrame, within: str | None = None) -> DataFrame:
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
-    """Write a small start table once and read it back, so every batch sees the same starts."""
-    df.write.mode("errorifexists").parquet(path)
+    """Write a small start table once per run folder and read it back, so every batch, and every
+    restart on the same checkpoint, sees the same starts."""
+    write_once(df, path)
     return broadcast_if_small(df.sparkSession.read.parquet(path))
 
 
@@ -99,12 +100,19 @@ def run_consume(log: DataFrame, out_dir: str, checkpoint: str, *, columns=OUTPUT
 
 def run_resume_after_last(log: DataFrame, store: PositionStore, consumer: str, work: str,
                           until_drained: bool = True):
+    """Read after each partition's saved position and save positions after each batch's output.
+
+    ``work`` is this consumer run's folder (checkpoint, start table, position
+    snapshots, output); restarting with the same folder resumes the run.
+    """
     store.ensure()
-    starts = _materialise(starts_after_last(store, consumer), f"{work}/starts")
+    positions = _materialise(store.positions(consumer).select(*PARTITION, "last_offset"),
+                             f"{work}/positions_at_start")
+    starts = positions.select(*PARTITION, (F.col("last_offset") + 1).alias("start_offset"))
     checkpoint = f"{work}/checkpoint"
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        store.save_last_offsets(batch, consumer, batch_id, checkpoint)
+        store.save_last_offsets(batch, consumer, batch_id, checkpoint, f"{work}/positions", positions)
 
     return run_consume(from_start_table(log, starts), f"{work}/out", checkpoint,
                        until_drained=until_drained, then=save)

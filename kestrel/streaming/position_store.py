@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.plans.message_log import current_positions
+from kestrel.plans.message_log import PARTITION, current_positions
+from kestrel.streaming.batch_tables import committed, write_once
 
 SAVE_SCHEMA = T.StructType([
     T.StructField("consumer", T.StringType()), T.StructField("topic", T.StringType()),
@@ -59,16 +60,32 @@ class PositionStore:
     def positions(self, consumer: str | None = None) -> DataFrame:
         return current_positions(self.saves(consumer), consumer)
 
-    def save_last_offsets(self, batch: DataFrame, consumer: str, batch_id: int, run_id: str) -> None:
-        """Save each partition's position after a batch: the larger of its saved and its batch's last offset."""
-        batch_max = batch.groupBy("topic", "partition").agg(F.max("offset").alias("batch_last"))
-        before = self.positions(consumer).select("topic", "partition", F.col("last_offset").alias("prev"))
-        rows = (batch_max.join(before, ["topic", "partition"], "left").select(
-            F.lit(consumer).alias("consumer"), "topic", "partition",
-            F.greatest("batch_last", "prev").alias("last_offset"),
-            F.lit(None).cast("bigint").alias("n_read"),
-            F.current_timestamp().alias("saved_at"),
-            F.lit(run_id).alias("run_id"), F.lit(batch_id).cast("bigint").alias("batch_id")))
+    def save_last_offsets(self, batch: DataFrame, consumer: str, batch_id: int, run_id: str,
+                          snapshots_dir: str, start: DataFrame) -> None:
+        """Save each partition's position after a batch: the larger of its previous position and
+        the batch's last offset.
+
+        The full positions after every batch are kept as a small snapshot per
+        batch under ``snapshots_dir`` (one row per partition), so a batch reads
+        only the previous batch's snapshot, or ``start`` (topic, partition,
+        last_offset) for the first batch, never the whole store.  Only the
+        partitions the batch touched are appended to the store.
+        """
+        spark = batch.sparkSession
+        prev_path = f"{snapshots_dir}/batch_id={batch_id - 1}"
+        prev = (spark.read.parquet(prev_path).select(*PARTITION, "last_offset")
+                if batch_id > 0 and committed(spark, prev_path)
+                else start.select(*PARTITION, "last_offset"))
+        batch_max = batch.groupBy(*PARTITION).agg(F.max("offset").alias("batch_last"))
+        snapshot = prev.join(batch_max, list(PARTITION), "full").select(
+            *PARTITION, F.greatest("last_offset", "batch_last").alias("last_offset"),
+            F.col("batch_last").isNotNull().alias("touched"))
+        path = f"{snapshots_dir}/batch_id={batch_id}"
+        write_once(snapshot, path)
+        rows = spark.read.parquet(path).where("touched").select(
+            F.lit(consumer).alias("consumer"), *PARTITION, "last_offset",
+            F.lit(None).cast("bigint").alias("n_read"), F.current_timestamp().alias("saved_at"),
+            F.lit(run_id).alias("run_id"), F.lit(batch_id).cast("bigint").alias("batch_id"))
         rows.write.mode("append").partitionBy("consumer").parquet(self.saves_path)
 
     def add_counts(self, batch: DataFrame, consumer: str, batch_id: int, run_id: str) -> None:

@@ -84,3 +84,18 @@ def test_resume_from_count_refuses_disagreeing_partitions(spark, tmp_path):
     got = sorted((r.partition, r.offset) for r in lc.consumed(spark, f"{work}/out").collect())
     assert got == [(0, 3), (0, 4)] + [(2, o) for o in range(5)]
     assert {(r.partition, r.n_messages) for r in store.counts("w").collect()} == {(0, 2), (2, 5)}
+
+
+def test_resume_same_folder_restarts(spark, tmp_path):
+    src = str(tmp_path / "log")
+    _write_log(spark, src, "a", [3, 1, 0])
+    store = PositionStore(spark, str(tmp_path / "store"))
+    work = str(tmp_path / "w")
+    lc.run_resume_after_last(_stream(spark, src), store, "c", work)
+    # lower offsets arrive after higher ones: the saved position never moves back
+    _write_log(spark, src, "b", [2], dup=[1])
+    lc.run_resume_after_last(_stream(spark, src), store, "c", work)
+    _write_log(spark, src, "c", [5, 4])
+    lc.run_resume_after_last(_stream(spark, src), store, "c", work)
+    assert sorted(r.offset for r in lc.consumed(spark, f"{work}/out").collect()) == [0, 1, 2, 3, 4, 5]
+    assert [r.last_offset for r in store.positions("c").collect()] == [5]
