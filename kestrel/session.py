@@ -7,8 +7,10 @@ taken for each run; nothing is ever deleted.
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +62,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/kestrel/{job}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def stream_partitions(spark: SparkSession, n: int | None = None):
+    """Within the block, new streaming queries get ``n`` state partitions (default: the cluster's cores).
+
+    A stateful query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts (restarts keep the
+    checkpoint's value).  Batch jobs often want far more shuffle partitions
+    than a stream's state needs, so the setting is changed only here and
+    restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
+def sized_stream_job(job):
+    """Run a ``(spark, folder)`` stream job inside ``stream_partitions``."""
+    @functools.wraps(job)
+    def run(spark: SparkSession, folder: str):
+        with stream_partitions(spark):
+            return job(spark, folder)
+    return run

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.plans.feed import stream_view, with_parsed
-from kestrel.session import scratch_dir
+from kestrel.session import scratch_dir, sized_stream_job
 from kestrel.sources.tables import stream_table
 from kestrel.streaming.batch_tables import batch_sink, write_once
 from kestrel.streaming.runner import run
@@ -83,6 +83,7 @@ def run_parse(lines: DataFrame, out_dir: str, checkpoint: str, until_drained: bo
 
 # --- jobs: follow the feed_lines table of a folder as a stream ---
 
+@sized_stream_job
 def feed_json_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "feed_json_stream")
     run_parse(stream_table(spark, folder, "feed_lines"), f"{work}/parsed", f"{work}/checkpoint",
@@ -90,6 +91,7 @@ def feed_json_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/parsed").drop("run_id", "batch_id")
 
 
+@sized_stream_job
 def json_log_ship_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "json_log_ship")
     run_ship(stream_table(spark, folder, "feed_lines"), f"{work}/events", "events",

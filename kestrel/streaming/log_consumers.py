@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.text import space_words
 from kestrel.operators.joins import broadcast_if_small
 from kestrel.plans.message_log import MESSAGE_ID, PARTITION
-from kestrel.session import scratch_dir
+from kestrel.session import scratch_dir, sized_stream_job
 from kestrel.sources.tables import read_table, stream_table
 from kestrel.streaming.batch_tables import batch_sink, write_once
 from kestrel.streaming.position_store import PositionStore
@@ -162,12 +162,14 @@ def _log(spark, folder):
     return stream_table(spark, folder, "log_messages")
 
 
+@sized_stream_job
 def log_consume_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "log_consume")
     run_consume(_log(spark, folder), f"{work}/out", f"{work}/checkpoint")
     return consumed(spark, f"{work}/out")
 
 
+@sized_stream_job
 def log_replay_from_offsets_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "log_replay_from_offsets")
     cols = OUTPUT + ("ts",)
@@ -176,6 +178,7 @@ def log_replay_from_offsets_job(spark: SparkSession, folder: str) -> DataFrame:
     return consumed(spark, f"{work}/out", cols)
 
 
+@sized_stream_job
 def log_resume_after_last_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "log_resume_after_last")
     store = PositionStore(spark, f"{work}/store", seed=read_table(spark, folder, "saved_offsets"))
@@ -183,6 +186,7 @@ def log_resume_after_last_job(spark: SparkSession, folder: str) -> DataFrame:
     return consumed(spark, f"{work}/out")
 
 
+@sized_stream_job
 def log_resume_from_count_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "log_resume_from_count")
     store = PositionStore(spark, f"{work}/store", seed=read_table(spark, folder, "saved_offsets"))
@@ -190,6 +194,7 @@ def log_resume_from_count_job(spark: SparkSession, folder: str) -> DataFrame:
     return consumed(spark, f"{work}/out")
 
 
+@sized_stream_job
 def message_counter_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "message_counter")
     store = PositionStore(spark, f"{work}/store")
@@ -197,6 +202,7 @@ def message_counter_job(spark: SparkSession, folder: str) -> DataFrame:
     return topic_totals(store, "message-counter")
 
 
+@sized_stream_job
 def chat_sliding_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "chat_sliding_word_count")
     run_updates(chat_word_counts(_log(spark, folder)), f"{work}/counts", f"{work}/checkpoint")

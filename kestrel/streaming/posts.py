@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import hashtags, words
 from kestrel.operators.ranking import top_k_per_group
-from kestrel.session import scratch_dir
+from kestrel.session import scratch_dir, sized_stream_job
 from kestrel.sources.tables import read_table, stream_table
 from kestrel.streaming.batch_tables import batch_sink, latest_per_key
 from kestrel.streaming.runner import run
@@ -151,6 +151,7 @@ def _stream(spark, folder):
     return stream_table(spark, folder, "social_posts")
 
 
+@sized_stream_job
 def post_filter_console_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "post_filter_console")
     writer = selected_fields(spanish_tagged(_stream(spark, folder))).writeStream.foreachBatch(
@@ -159,6 +160,7 @@ def post_filter_console_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/shown").drop("run_id", "batch_id")
 
 
+@sized_stream_job
 def post_filter_text_log_job(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the text log; returns its lines as rows (a line may hold line feeds of the post text)."""
     work = scratch_dir(spark, "post_filter_text_log")
@@ -166,6 +168,7 @@ def post_filter_text_log_job(spark: SparkSession, folder: str) -> DataFrame:
     return text_log_lines(spanish_tagged(read_table(spark, folder, "social_posts")))
 
 
+@sized_stream_job
 def post_filter_line_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "post_filter_line_archive")
     run_text_sink(tuple_lines(spanish_tagged(_stream(spark, folder))), f"{work}/archive",
@@ -173,6 +176,7 @@ def post_filter_line_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     return tuple_lines(spanish_tagged(read_table(spark, folder, "social_posts")))
 
 
+@sized_stream_job
 def post_filter_record_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "post_filter_record_archive")
     run_parquet_sink(record_fields(spanish_tagged(_stream(spark, folder))), f"{work}/archive",
@@ -180,18 +184,21 @@ def post_filter_record_archive_job(spark: SparkSession, folder: str) -> DataFram
     return spark.read.parquet(f"{work}/archive")
 
 
+@sized_stream_job
 def post_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "post_dedup")
     run_parquet_sink(distinct_posts(_stream(spark, folder)), f"{work}/posts", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/posts")
 
 
+@sized_stream_job
 def posts_per_lang_running_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "posts_per_lang_running")
     run_updates(posts_per_lang(_stream(spark, folder)), f"{work}/counts", f"{work}/checkpoint")
     return latest_per_key(spark.read.parquet(f"{work}/counts"), ["lang"])
 
 
+@sized_stream_job
 def hashtag_window_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "hashtag_window_counts")
     run_updates(hashtag_counts(_stream(spark, folder)), f"{work}/counts", f"{work}/checkpoint")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import space_words
-from kestrel.session import scratch_dir
+from kestrel.session import scratch_dir, sized_stream_job
 from kestrel.sources.tables import stream_table
 from kestrel.streaming.batch_tables import batch_rows, batch_sink
 from kestrel.streaming.runner import run
@@ -81,6 +81,7 @@ def audit_pair_archive(spark: SparkSession, archive_dir: str, show_rows: int = 0
 
 # --- jobs: follow the socket_lines table of a folder as a stream and return the final result ---
 
+@sized_stream_job
 def socket_window_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "socket_window_word_count")
     run_window_word_counts(stream_table(spark, folder, "socket_lines"), f"{work}/counts",
@@ -88,6 +89,7 @@ def socket_window_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     return current_counts(spark, f"{work}/counts", WINDOW_KEYS)
 
 
+@sized_stream_job
 def tumbling_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "tumbling_word_count")
     run_window_word_counts(stream_table(spark, folder, "socket_lines"), f"{work}/counts",
@@ -95,6 +97,7 @@ def tumbling_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     return current_counts(spark, f"{work}/counts", WINDOW_KEYS)
 
 
+@sized_stream_job
 def batch_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "batch_word_count")
     run_batch_word_counts(stream_table(spark, folder, "socket_lines"), f"{work}/counts",
@@ -102,6 +105,7 @@ def batch_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     return batch_rows(spark, f"{work}/counts").select("batch_id", "word", "n")
 
 
+@sized_stream_job
 def socket_pair_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "socket_pair_archive")
     run_pair_archive(stream_table(spark, folder, "socket_lines"), f"{work}/archive", f"{work}/checkpoint")
