@@ -89,22 +89,37 @@ def json_kind(v: Column) -> Column:
     return F.when(k.isin("integer", "fraction"), "number").otherwise(k)
 
 
-def as_integer(v: Column, path: str, sql_type: str = "bigint") -> Column:
-    """Value at ``path`` when it is a JSON integer (within ``sql_type``), else null; never converts."""
+def as_integer(v: Column, path: str, sql_type: str = "bigint", strict: bool = False) -> Column:
+    """Value at ``path`` when it is a JSON integer (within ``sql_type``), else null; never converts.
+
+    With ``strict`` a member of another kind fails the job instead.
+    """
     m = member(v, path)
-    return F.when(kind(m) == "integer", F.try_variant_get(m, "$", sql_type))
+    return _strict_or_null(m, kind(m) == "integer", F.try_variant_get(m, "$", sql_type),
+                           path, "an integer", strict, sql_type)
 
 
-def as_string(v: Column, path: str) -> Column:
-    """Value at ``path`` when it is a JSON string, else null."""
+def as_string(v: Column, path: str, strict: bool = False) -> Column:
+    """Value at ``path`` when it is a JSON string, else null (with ``strict``, a failure)."""
     m = member(v, path)
-    return F.when(kind(m) == "string", F.try_variant_get(m, "$", "string"))
+    return _strict_or_null(m, kind(m) == "string", F.try_variant_get(m, "$", "string"),
+                           path, "a string", strict, "string")
 
 
-def as_double(v: Column, path: str) -> Column:
-    """Value at ``path`` when it is a JSON number (integers widened), else null."""
+def as_double(v: Column, path: str, strict: bool = False) -> Column:
+    """Value at ``path`` when it is a JSON number (integers widened), else null (with ``strict``, a failure)."""
     m = member(v, path)
-    return F.when(kind(m).isin("integer", "fraction"), F.try_variant_get(m, "$", "double"))
+    return _strict_or_null(m, kind(m).isin("integer", "fraction"), F.try_variant_get(m, "$", "double"),
+                           path, "a number", strict, "double")
+
+
+def _strict_or_null(m: Column, ok: Column, value: Column, path: str, expected: str, strict: bool,
+                    sql_type: str) -> Column:
+    if not strict:
+        return F.when(ok, value)
+    k = kind(m)
+    bad = F.raise_error(F.concat(F.lit(f"JSON member {path} is not {expected}: "), F.to_json(m)))
+    return F.when(ok, value).when(k.isNotNull() & (k != "null"), bad.cast(sql_type))
 
 
 def as_decimal_number(v: Column, path: str) -> Column:

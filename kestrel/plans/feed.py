@@ -49,11 +49,13 @@ def array_element(lines: DataFrame, index: int = 0) -> DataFrame:
         "rsvp_id", J.as_string(F.col("v"), f"{TOPICS}[{index}].urlkey").alias("first_topic"))
 
 
-def typed_fields(lines: DataFrame) -> DataFrame:
+def typed_fields(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """rsvp_id, guests as an int and group.group_lat as a double; a value of another kind is null,
+    or with ``strict`` fails the job."""
     v = F.col("v")
     return reply_objects(lines).select(
-        "rsvp_id", J.as_integer(v, "$.guests", "int").alias("guests"),
-        J.as_double(v, "$.group.group_lat").alias("group_lat"))
+        "rsvp_id", J.as_integer(v, "$.guests", "int", strict).alias("guests"),
+        J.as_double(v, "$.group.group_lat", strict).alias("group_lat"))
 
 
 def sizes(lines: DataFrame) -> DataFrame:

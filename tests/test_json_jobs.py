@@ -61,3 +61,14 @@ def test_feed_against_sql(spark, tables_dir):
         (feed.response_counts_by_city(lines), feed.FEED_RESPONSE_COUNTS_BY_CITY_SQL),
     ]:
         assert assert_matches_sql(df, sql, tables_dir) > 0
+
+
+def test_strict_typed_reads_fail_on_wrong_kind(spark):
+    import pytest
+    ok = spark.createDataFrame([('{"guests":7}',), ('{"guests":null}',), ('{"x":1}',)], "line string")
+    got = [r[0] for r in ok.select(J.as_integer(J.parse_strict("line"), "$.guests", "int", strict=True)).collect()]
+    assert got == [7, None, None]
+    for text in ('{"guests":"7"}', '{"guests":7.5}'):
+        bad = spark.createDataFrame([(text,)], "line string")
+        with pytest.raises(Exception, match="is not an integer"):
+            bad.select(J.as_integer(J.parse_strict("line"), "$.guests", "int", strict=True)).collect()
