@@ -74,8 +74,12 @@ def total_words_as_split(files: DataFrame) -> DataFrame:
     return files.agg(F.coalesce(F.sum(per_file), F.lit(0)).cast("bigint").alias("n_words"))
 
 
-def vocabulary_size_approx(files: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct lower-cased words; sketches merge, so splits do not matter."""
+def vocabulary_size_approx(files: DataFrame, rsd: float = 0.015) -> DataFrame:
+    """HyperLogLog++ estimate of the distinct lower-cased words; sketches merge, so splits do not matter.
+
+    A relative standard error of 1.5% (8192 registers) keeps a 5% error bound
+    more than four standard errors away.
+    """
     return _lower_words(files).agg(F.approx_count_distinct("word", rsd).cast("double").alias("n_distinct"))
 
 
@@ -142,7 +146,8 @@ def total_words_as_split_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vocabulary_size_approx_job(spark: SparkSession, folder: str) -> DataFrame:
-    return vocabulary_size_approx(_files(spark, folder))
+    # each task builds a full sketch, so spreading a small input over more tasks only adds merges
+    return vocabulary_size_approx(read_table(spark, folder, "text_files"))
 
 
 def line_numbering_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,7 +85,7 @@ def word_frequency_by_lang(posts: DataFrame, k: int = 5) -> DataFrame:
             .select("lang", "rank", "word", "n"))
 
 
-def approx_distinct_users_per_lang(posts: DataFrame, rsd: float = 0.01,
+def approx_distinct_users_per_lang(posts: DataFrame, rsd: float = 0.015,
                                    exact_below: int = 1000) -> DataFrame:
     """HyperLogLog++ estimate of distinct user.id per lang; languages estimated below
     ``exact_below`` are counted exactly, so small counts carry no estimation error.
@@ -214,7 +214,7 @@ def post_delivery_delay_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_users_per_lang_job(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_distinct_users_per_lang(read_table(spark, folder, "social_posts", spread_out=True))
+    return approx_distinct_users_per_lang(read_table(spark, folder, "social_posts"))
 
 
 # Reference SQL (DuckDB).
