@@ -71,11 +71,6 @@ def from_start_table(log: DataFrame, starts: DataFrame) -> DataFrame:
     return joined.where(keep).drop("start_offset", "refused")
 
 
-def starts_after_last(store: PositionStore, consumer: str) -> DataFrame:
-    """Start after each partition's saved last offset (partitions with no save are absent)."""
-    return store.positions(consumer).select(*PARTITION, (F.col("last_offset") + 1).alias("start_offset"))
-
-
 def starts_from_count(store: PositionStore, consumer: str) -> DataFrame:
     """Start at n_read when it equals last_offset + 1; any other save refuses the partition."""
     pos = store.positions(consumer)
