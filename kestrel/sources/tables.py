@@ -22,17 +22,27 @@ def read_table(spark: SparkSession, folder: str, name: str, spread_out: bool = F
     return df
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Follow the Parquet files of one table as a stream.
+    """Follow the Parquet files of one table as a stream; new files become new micro-batches.
 
-    The file source needs a folder, so the table's file is picked out of its
-    folder with a glob filter; new files matching it become new micro-batches.
-    The schema is taken from the table as it is now.
+    A table stored as a folder of part files is followed directly.  A table
+    stored as a single file is picked out of its parent folder with a glob
+    filter, since the file source needs a folder.  The schema is taken from
+    the table as it is now.
     """
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

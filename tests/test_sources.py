@@ -74,3 +74,14 @@ def test_line_archive_reader(spark, tmp_path):
     d.mkdir()
     (d / "part-0.txt").write_text("(a,b)\r\n(c,d)\n")
     assert [r.value for r in read_line_archive(spark, str(d)).collect()] == ["(a,b)", "(c,d)"]
+
+
+def test_stream_table_follows_a_table_folder(spark, tmp_path):
+    from kestrel.sources.tables import stream_table
+    from kestrel.streaming.runner import run
+    folder = str(tmp_path)
+    spark.range(10).selectExpr("id", "cast(id as string) as s").repartition(3).write.parquet(f"{folder}/t.parquet")
+    out = str(tmp_path / "out")
+    run(stream_table(spark, folder, "t", max_files_per_trigger=1).writeStream.format("parquet")
+        .option("path", out), str(tmp_path / "cp"))
+    assert sorted(r.id for r in spark.read.parquet(out).collect()) == list(range(10))
