@@ -126,6 +126,7 @@ def stream_view(lines: DataFrame) -> DataFrame:
 # --- jobs over a folder of tables ---
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    # parsing dominates these jobs, so an input read by few tasks is spread over the cores first
     return read_table(spark, folder, "feed_lines", spread_out=True)
 
 
