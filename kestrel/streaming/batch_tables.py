@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,11 +53,22 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -
 
 def batch_sink(path: str, run_id: str = "", show_rows: int = 0,
                then: Callable[[DataFrame, int], None] | None = None):
-    """A ``foreachBatch`` function: optionally show the batch, append it to ``path``, then run ``then``."""
+    """A ``foreachBatch`` function: optionally show the batch, append it to ``path``, then run ``then``.
+
+    A batch used more than once is persisted for the duration of the call, so
+    its plan (including any stateful step) runs once.
+    """
     def sink(df: DataFrame, batch_id: int) -> None:
-        if show_rows:
-            df.show(show_rows, truncate=False)
-        append_batch(df, path, batch_id, run_id)
-        if then is not None:
-            then(df, batch_id)
+        reused = bool(show_rows) or then is not None
+        if reused:
+            df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if show_rows:
+                df.show(show_rows, truncate=False)
+            append_batch(df, path, batch_id, run_id)
+            if then is not None:
+                then(df, batch_id)
+        finally:
+            if reused:
+                df.unpersist()
     return sink
