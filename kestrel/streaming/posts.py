@@ -58,8 +58,8 @@ def record_fields(posts: DataFrame) -> DataFrame:
 def distinct_posts(posts: DataFrame, within: str | None = None) -> DataFrame:
     """Drop repeated deliveries (state keyed by post_id on a stream).
 
-    With ``within`` (e.g. "1 day") only deliveries that close in
-    ``received_at`` are recognised as copies and older ids leave the state.
+    With ``within`` (e.g. "1 day") only deliveries at most that far apart in
+    ``received_at`` are recognised as copies, and older ids leave the state.
     """
     if within is None:
         return posts.dropDuplicates(["post_id"])

@@ -99,3 +99,32 @@ def test_resume_same_folder_restarts(spark, tmp_path):
     lc.run_resume_after_last(_stream(spark, src), store, "c", work)
     assert sorted(r.offset for r in lc.consumed(spark, f"{work}/out").collect()) == [0, 1, 2, 3, 4, 5]
     assert [r.last_offset for r in store.positions("c").collect()] == [5]
+
+
+def test_stop_between_output_and_save_loses_and_repeats_nothing(spark, tmp_path):
+    import pytest
+    src = str(tmp_path / "log")
+    _write_log(spark, src, "a", range(0, 4), dup=[2])
+    store = PositionStore(spark, str(tmp_path / "store"))
+    work = str(tmp_path / "w")
+    real_save = PositionStore.save_last_offsets
+    crashes = []
+
+    def crash_once(self, *args, **kwargs):
+        if not crashes:
+            crashes.append(1)
+            raise RuntimeError("stopped after the output was written")
+        return real_save(self, *args, **kwargs)
+
+    PositionStore.save_last_offsets = crash_once
+    try:
+        with pytest.raises(Exception):
+            lc.run_resume_after_last(_stream(spark, src), store, "c", work)
+        assert store.positions("c").count() == 0                 # output written, nothing saved
+        assert spark.read.parquet(f"{work}/out").count() == 4
+        lc.run_resume_after_last(_stream(spark, src), store, "c", work)   # restart: the batch replays
+    finally:
+        PositionStore.save_last_offsets = real_save
+    assert spark.read.parquet(f"{work}/out").count() == 8           # the replay appended the same rows
+    assert sorted(r.offset for r in lc.consumed(spark, f"{work}/out").collect()) == [0, 1, 2, 3]
+    assert [r.last_offset for r in store.positions("c").collect()] == [3]
