@@ -109,18 +109,57 @@ def rating_spread_as_coded(films: DataFrame) -> DataFrame:
     return films.agg(spread_over_n_plus_one(number_cell("rating")).alias("stddev"))
 
 
-def film_report(films: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Headline statistics in one scan; with ``output_dir`` the decade and genre tables are written."""
-    if output_dir:
-        duration_by_decade(films).write.mode("overwrite").parquet(f"{output_dir}/duration_by_decade")
-        metacritic_mean_by_genre(films).write.mode("overwrite").parquet(
-            f"{output_dir}/metacritic_mean_by_genre")
-    return films.agg(
+def _report_groups(films: DataFrame) -> DataFrame:
+    """Headline, decade and genre measures from one scan, as grouping sets over (decade), (genre1), ().
+
+    ``_set`` tells the sets apart (1: decade, 2: genre, 3: all rows).  Rows
+    whose year or duration is bad have no decade and form a decade group of
+    their own, which readers skip.
+    """
+    year, duration = int_cell("year"), int_cell("duration")
+    decade = F.when(year.isNotNull() & duration.isNotNull(), (year - year % 10).cast("int"))
+    base = films.select(
+        decade.alias("decade"), "genre1",
+        F.when(decade.isNotNull(), duration).alias("_duration"),
+        int_cell("metacritic").alias("_score"),
+        int_cell("nominations").alias("_nominations"),
+        any_title_word_in("name", "synopsis").alias("_any"),
+        all_title_words_in("name", "synopsis").alias("_all"),
+        F.when(year >= 2001, number_cell("rating")).alias("_rating"))
+    return base.groupingSets([["decade"], ["genre1"], []], "decade", "genre1").agg(
+        F.grouping_id().alias("_set"),
         F.count(F.lit(1)).alias("n_films"),
-        mean_of_good_cells("nominations").alias("mean_nominations"),
-        F.count_if(any_title_word_in("name", "synopsis")).alias("n_any_word"),
-        F.count_if(all_title_words_in("name", "synopsis")).alias("n_all_words"),
-        rating_stddev_since(2001).alias("rating_stddev"))
+        F.avg("_nominations").alias("mean_nominations"),
+        F.count_if("_any").alias("n_any_word"),
+        F.count_if("_all").alias("n_all_words"),
+        F.stddev_pop("_rating").alias("rating_stddev"),
+        F.avg("_duration").alias("mean_duration"),
+        F.avg("_score").alias("mean_metacritic"),
+        F.count("_score").alias("n_scored"))
+
+
+def film_report(films: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Headline statistics; with ``output_dir`` the decade and genre tables are written too.
+
+    With an output folder the film list is read once: all three results come
+    from one grouping-sets aggregate, written as a small table and split.
+    """
+    if not output_dir:
+        return films.agg(
+            F.count(F.lit(1)).alias("n_films"),
+            mean_of_good_cells("nominations").alias("mean_nominations"),
+            F.count_if(any_title_word_in("name", "synopsis")).alias("n_any_word"),
+            F.count_if(all_title_words_in("name", "synopsis")).alias("n_all_words"),
+            rating_stddev_since(2001).alias("rating_stddev"))
+    _report_groups(films).write.mode("errorifexists").parquet(f"{output_dir}/groups")
+    groups = films.sparkSession.read.parquet(f"{output_dir}/groups")
+    (groups.where((F.col("_set") == 1) & F.col("decade").isNotNull())
+     .select("decade", "mean_duration").orderBy(F.desc("decade"))
+     .write.mode("overwrite").parquet(f"{output_dir}/duration_by_decade"))
+    (groups.where(F.col("_set") == 2).select("genre1", "mean_metacritic", "n_scored")
+     .write.mode("overwrite").parquet(f"{output_dir}/metacritic_mean_by_genre"))
+    return groups.where(F.col("_set") == 3).select(
+        "n_films", "mean_nominations", "n_any_word", "n_all_words", "rating_stddev")
 
 
 # --- jobs over a folder of tables ---

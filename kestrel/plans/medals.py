@@ -80,19 +80,28 @@ def games_top_athletes(medals: DataFrame, k: int = 3) -> DataFrame:
 
 def medal_report(medals: DataFrame, output_dir: str | None = None,
                  countries: Sequence[str] = DEFAULT_COUNTRIES) -> DataFrame:
-    """Per country: medal sums and best single-games points; side tables written to ``output_dir``."""
+    """Per country: medal sums and best single-games points; side tables written to ``output_dir``.
+
+    Country totals, the two-country comparisons and best scores all derive
+    from one (country, games) aggregate, which is written once (it has one
+    row per country and games) and read back; only the per-games leaders need
+    the entries themselves.  So the medal rows are read twice, not four times.
+    """
+    per_games = medals.groupBy("country", "games").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("gold", "silver", "bronze")],
+        F.sum(points()).cast("bigint").alias("points"))
     if output_dir:
-        country_medal_totals(medals, countries).write.mode("overwrite").parquet(
-            f"{output_dir}/country_medal_totals")
-        country_medals_by_games(medals, countries).write.mode("overwrite").parquet(
-            f"{output_dir}/country_medals_by_games")
+        per_games.write.mode("errorifexists").parquet(f"{output_dir}/country_games")
+        per_games = medals.sparkSession.read.parquet(f"{output_dir}/country_games")
+        kept = per_games.where(in_ignore_case("country", countries))
+        (kept.groupBy("country").agg(*_sums())
+         .write.mode("overwrite").parquet(f"{output_dir}/country_medal_totals"))
+        (kept.select("games", "country", "gold", "silver", "bronze")
+         .orderBy(F.desc("games"), F.asc("country"))
+         .write.mode("overwrite").parquet(f"{output_dir}/country_medals_by_games"))
         games_leaders(medals).write.mode("overwrite").parquet(f"{output_dir}/games_leaders")
-    per_games = medals.groupBy("country", "games").agg(
-        *[F.sum(c).alias(c) for c in ("gold", "silver", "bronze")],
-        F.sum(points()).alias("points"))
     return per_games.groupBy("country").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("gold", "silver", "bronze")],
-        F.max("points").cast("bigint").alias("best_score"))
+        *_sums(), F.max("points").cast("bigint").alias("best_score"))
 
 
 # --- jobs over a folder of tables ---

@@ -93,14 +93,26 @@ def file_summary(files: DataFrame) -> DataFrame:
 
 
 def text_file_report(files: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Per-file summary; with ``output_dir`` also writes per-line counts and the word-frequency table."""
-    if output_dir:
-        lines = file_lines(files).select(
-            "file_id", "line_no", word_count("value").alias("n_words"),
-            letter_count("value").alias("n_letters"))
-        lines.write.mode("overwrite").parquet(f"{output_dir}/line_counts")
-        word_frequency(files).write.mode("overwrite").parquet(f"{output_dir}/word_frequency")
-    return file_summary(files)
+    """Per-file summary; with ``output_dir`` also writes per-line counts and the word-frequency table.
+
+    With an output folder the file contents are read twice (per-line counts,
+    word frequencies); the summary is then derived from the written per-line
+    table and the files' ids and paths, which Parquet reads without contents.
+    """
+    if not output_dir:
+        return file_summary(files)
+    lines = file_lines(files).select(
+        "file_id", "line_no", word_count("value").alias("n_words"),
+        letter_count("value").alias("n_letters"))
+    lines.write.mode("overwrite").parquet(f"{output_dir}/line_counts")
+    word_frequency(files).write.mode("overwrite").parquet(f"{output_dir}/word_frequency")
+    per_file = (files.sparkSession.read.parquet(f"{output_dir}/line_counts").groupBy("file_id")
+                .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("n_words").alias("n_words"),
+                     F.sum("n_letters").alias("n_letters")))
+    return (files.select("file_id", "path").join(per_file, "file_id", "left")
+            .select("file_id", "path",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("n_lines", "n_words", "n_letters")]))
 
 
 # Jobs over a folder of tables: each takes (spark, folder) and returns a DataFrame.

@@ -29,3 +29,28 @@ def test_people_report_shows_schema(spark, small_tables_dir, capsys):
     people.main(["--table", small_tables_dir])
     shown = capsys.readouterr().out
     assert "OBJECT<" in shown and "n_people" in shown and "|name" in shown
+
+
+def test_report_side_tables_match_queries(spark, tables_dir, tmp_path):
+    from kestrel.sources.tables import read_table
+    from tests.oracle import assert_matches_sql
+    f = read_table(spark, tables_dir, "film_records")
+    head = films.film_report(f, str(tmp_path / "f"))
+    assert head.collect() == films.film_report(f).collect()
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "f" / "duration_by_decade")),
+                       films.DURATION_BY_DECADE_SQL, tables_dir)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "f" / "metacritic_mean_by_genre")),
+                       films.METACRITIC_MEAN_BY_GENRE_SQL, tables_dir)
+    m = read_table(spark, tables_dir, "medal_entries")
+    assert_matches_sql(medals.medal_report(m, str(tmp_path / "m")), medals.MEDAL_REPORT_SQL, tables_dir)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "m" / "country_medal_totals")),
+                       medals.COUNTRY_MEDAL_TOTALS_SQL, tables_dir)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "m" / "country_medals_by_games")),
+                       medals.COUNTRY_MEDALS_BY_GAMES_SQL, tables_dir)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "m" / "games_leaders")),
+                       medals.GAMES_LEADERS_SQL, tables_dir)
+    t = read_table(spark, tables_dir, "text_files")
+    assert_matches_sql(text_stats.text_file_report(t, str(tmp_path / "t")), text_stats.FILE_SUMMARY_SQL,
+                       tables_dir)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "t" / "word_frequency")),
+                       text_stats.WORD_FREQUENCY_SQL, tables_dir)
