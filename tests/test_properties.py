@@ -44,3 +44,34 @@ def test_leaders_do_not_depend_on_partitioning(spark, entries, parts):
         brute.setdefault(g, []).append((-(x + y + z), a))
     expected = [(g, i + 1, a, -m) for g in sorted(brute) for i, (m, a) in enumerate(sorted(brute[g])[:3])]
     assert [tuple(r) for r in md.games_leaders(many).collect()] == expected
+
+
+LINE_WORDS = st.lists(st.sampled_from(["a", "b", "Tick", "", "x,y"]), min_size=0, max_size=4)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(events=st.lists(st.tuples(st.integers(0, 40), LINE_WORDS), min_size=1, max_size=30),
+       n_files=st.integers(1, 4), data=st.data())
+def test_streamed_window_counts_equal_batch(spark, tmp_path_factory, events, n_files, data):
+    import datetime as dt
+
+    from kestrel.streaming import socket_jobs
+    from kestrel.streaming.windows import current_counts
+
+    base = dt.datetime(2026, 3, 2, 12, 0, 0)
+    rows = [(base + dt.timedelta(seconds=s), " ".join(ws)) for s, ws in events]
+    work = tmp_path_factory.mktemp("win")
+    src = work / "src"
+    # rows go to files in a random order, so later files hold earlier times (late rows)
+    order = data.draw(st.permutations(list(range(len(rows)))))
+    for i in range(n_files):
+        part = [rows[j] for j in order[i::n_files]]
+        if part:
+            spark.createDataFrame(part, "arrived_at timestamp, line string").coalesce(1) \
+                .write.parquet(str(src / f"f{i}"))
+    stream = (spark.readStream.schema("arrived_at timestamp, line string")
+              .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", "1").parquet(str(src)))
+    socket_jobs.run_window_word_counts(stream, str(work / "out"), str(work / "cp"), show_rows=0)
+    got = current_counts(spark, str(work / "out"), ["window_start", "word"])
+    expected = socket_jobs.window_word_counts(spark.createDataFrame(rows, "arrived_at timestamp, line string"))
+    assert sorted(got.collect()) == sorted(expected.collect())
