@@ -35,7 +35,7 @@ def _source(spark: SparkSession, args: argparse.Namespace, kind: str) -> DataFra
             return log
         if kind == "posts":
             schema = read_table(spark, args.schema_from[0], args.schema_from[1]).schema
-            return log.select(F.from_json("value", schema).alias("p")).select("p.*")
+            return live.json_values(log, schema)
         return log.select(F.col("ts").alias("arrived_at"), F.col("value").alias("line"))
     if args.socket:
         host, port = args.socket.rsplit(":", 1)

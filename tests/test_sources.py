@@ -85,3 +85,14 @@ def test_stream_table_follows_a_table_folder(spark, tmp_path):
     run(stream_table(spark, folder, "t", max_files_per_trigger=1).writeStream.format("parquet")
         .option("path", out), str(tmp_path / "cp"))
     assert sorted(r.id for r in spark.read.parquet(out).collect()) == list(range(10))
+
+
+def test_json_values_with_nested_schema(spark, small_tables_dir):
+    from pyspark.sql import functions as F
+
+    from kestrel.sources.live import json_values
+    from kestrel.sources.tables import read_table
+    posts = read_table(spark, small_tables_dir, "social_posts")
+    as_json = posts.select(F.to_json(F.struct(*posts.columns)).alias("value"))
+    back = json_values(as_json, posts.schema)
+    assert back.exceptAll(posts).count() == 0 and posts.exceptAll(back).count() == 0
