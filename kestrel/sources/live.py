@@ -77,11 +77,14 @@ def follow_text_log(spark: SparkSession, folder: str, max_files_per_trigger: int
                                       F.col("value").alias("line"))
 
 
-def json_values(df: DataFrame, schema, column: str = "value") -> DataFrame:
+def json_values(df: DataFrame, schema, column: str = "value",
+                options: Mapping[str, str] | None = None) -> DataFrame:
     """Rows of a declared (possibly nested) schema parsed from JSON text in ``column``.
 
     Used for feeds whose messages carry JSON, such as posts in a log topic:
     fields absent from a message are null, and a message that is not JSON gives
     a row of nulls (``mode`` PERMISSIVE), so one bad message never stops a stream.
+    ``options`` are JSON reader options such as ``timestampFormat``.
     """
-    return df.select(F.from_json(column, schema, {"mode": "PERMISSIVE"}).alias("_r")).select("_r.*")
+    opts = {"mode": "PERMISSIVE", **(options or {})}
+    return df.select(F.from_json(column, schema, opts).alias("_r")).select("_r.*")

@@ -93,6 +93,7 @@ def test_json_values_with_nested_schema(spark, small_tables_dir):
     from kestrel.sources.live import json_values
     from kestrel.sources.tables import read_table
     posts = read_table(spark, small_tables_dir, "social_posts")
-    as_json = posts.select(F.to_json(F.struct(*posts.columns)).alias("value"))
-    back = json_values(as_json, posts.schema)
+    micros = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    as_json = posts.select(F.to_json(F.struct(*posts.columns), micros).alias("value"))
+    back = json_values(as_json, posts.schema, options=micros)
     assert back.exceptAll(posts).count() == 0 and posts.exceptAll(back).count() == 0
