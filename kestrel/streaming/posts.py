@@ -227,6 +227,8 @@ _FIELDS = ["quoted_status.id", "lang", "place.name", '"user".lang', '"user".loca
 POST_FILTER_TEXT_LOG_SQL = f"SELECT concat_ws(', ', {', '.join(_N.format(c=c) for c in _FIELDS)}) AS line {_KEPT}"
 POST_FILTER_LINE_ARCHIVE_SQL = (f"SELECT '(' || concat_ws(',', {', '.join(_N.format(c=c) for c in _FIELDS)}) || ')'"
                                 f" AS line {_KEPT}")
+LINE_ARCHIVE_AUDIT_SQL = f"""SELECT CAST(coalesce(sum(1 + length(line) - length(replace(line, chr(10), ''))), 0)
+  AS BIGINT) AS n_lines FROM ({POST_FILTER_LINE_ARCHIVE_SQL})"""
 POST_FILTER_RECORD_ARCHIVE_SQL = f"""SELECT post_id, quoted_status, lang, place, "user".lang AS user_lang,
   "user".location AS user_location, text {_KEPT}"""
 POST_DEDUP_SQL = "SELECT DISTINCT * FROM social_posts"
