@@ -10,7 +10,9 @@ Every job reads one stream source and runs until stopped (Ctrl-C), or with
 - ``--table FOLDER NAME``     the Parquet files of a table, followed as a stream
 
 Output, checkpoints and position stores go under ``--work`` (default: a new
-folder under ``spark.checkpoint.dir``).
+folder under ``spark.checkpoint.dir``).  ``compact --updates DIR --keys K1,K2``
+snapshots an update table (windowed or running counts) so readers skip its
+older batch folders.
 """
 
 from __future__ import annotations
@@ -56,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=["socket-words", "socket-pairs", "filter-posts", "dedup-posts",
                                         "hashtags", "parse-feed", "ship-log", "consume-log",
-                                        "resume-log", "count-log", "chat-words"])
+                                        "resume-log", "count-log", "chat-words", "compact"])
     parser.add_argument("--table", nargs=2, metavar=("FOLDER", "NAME"))
     parser.add_argument("--kafka", metavar="BROKERS")
     parser.add_argument("--topics", default="")
@@ -70,7 +72,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--store", help="position store folder (resume-log, count-log)")
     parser.add_argument("--consumer", default="archiver")
     parser.add_argument("--drain", action="store_true", help="stop once everything available is processed")
+    parser.add_argument("--updates", help="update table to compact (compact)")
+    parser.add_argument("--keys", help="comma-separated key columns of the update table (compact)")
     args = parser.parse_args(argv)
+    if args.job == "compact":
+        from kestrel.streaming.batch_tables import compact_updates
+        spark = build_session(app_name="kestrel compact")
+        mark = compact_updates(spark, args.updates, args.keys.split(","))
+        print("nothing new to compact" if mark is None else f"snapshot covers batches up to {mark}")
+        return
 
     spark = build_session(app_name=f"kestrel {args.job}")
     work = args.work or scratch_dir(spark, args.job)

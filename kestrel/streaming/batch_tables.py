@@ -1,4 +1,12 @@
-"""Per-micro-batch tables written from ``foreachBatch`` and read back without double counting."""
+"""Per-micro-batch tables written from ``foreachBatch`` and read back without double counting.
+
+A batch table holds one folder per micro-batch (``batch_id=N``).  For
+update-mode output, whose rows are new values of keys, ``compact_updates``
+writes the latest row of every key as a snapshot under ``_snapshots`` marked
+with the last batch it covers; ``read_updates`` then reads the newest
+snapshot and only the batch folders after it.  Nothing is ever deleted: old
+batch folders stay, and are simply no longer read.
+"""
 
 from __future__ import annotations
 
@@ -16,24 +24,88 @@ def append_batch(df: DataFrame, path: str, batch_id: int, run_id: str = "") -> N
     a new one.  A retried batch appends the same rows again; readers below
     collapse such repeats.
     """
-    (df.withColumn("run_id", F.lit(run_id)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("append").parquet(path))
+    tagged = df.withColumn("run_id", F.lit(run_id)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    # the table's schema, kept once so that a table whose batches were all empty can still be read
+    write_once(tagged.limit(0), f"{path}/_schema")
+    tagged.write.mode("append").partitionBy("batch_id").parquet(path)
+
+
+def read_batch_table(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a batch table, with ``run_id`` and ``batch_id``."""
+    schema = spark.read.parquet(f"{path}/_schema").schema
+    return spark.read.schema(schema).parquet(path)
 
 
 def batch_rows(spark: SparkSession, path: str) -> DataFrame:
     """All rows of a batch table, repeats from retried batches removed."""
-    return spark.read.parquet(path).distinct()
+    return read_batch_table(spark, path).distinct()
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], keep_batch: bool = False) -> DataFrame:
     """For update-mode output: each key's row from its latest batch (a hash aggregate, no sort)."""
-    values = [c for c in df.columns if c not in set(keys) | {"run_id", "batch_id"}]
-    latest = F.max_by(F.struct(*values), F.struct("run_id", "batch_id")).alias("_v")
-    order = [c for c in df.columns if c not in ("run_id", "batch_id")]
+    ids = ("run_id", "batch_id")
+    values = [c for c in df.columns if c not in set(keys) | set(ids)]
+    carried = values + (list(ids) if keep_batch else [])
+    latest = F.max_by(F.struct(*carried), F.struct(*ids)).alias("_v")
+    order = [c for c in df.columns if keep_batch or c not in ids]
     return (df.groupBy(*keys).agg(latest)
             .select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in order]))
 
 
+SNAPSHOTS = "_snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{path}/{SNAPSHOTS}")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    marks = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and committed(spark, f"{path}/{SNAPSHOTS}/{name}"):
+            marks.append(int(name[len("upto="):]))
+    if not marks:
+        return None
+    newest = max(marks)
+    return newest, f"{path}/{SNAPSHOTS}/upto={newest}"
+
+
+def _update_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the newest snapshot plus the batches after it (older batch folders are pruned)."""
+    rows = read_batch_table(spark, path)
+    snapshot = _newest_snapshot(spark, path)
+    if snapshot is None:
+        return rows
+    mark, snap_path = snapshot
+    return spark.read.parquet(snap_path).unionByName(rows.where(F.col("batch_id") > mark))
+
+
+def read_updates(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The latest row of every key of an update table."""
+    return latest_per_key(_update_rows(spark, path), keys)
+
+
+def compact_updates(spark: SparkSession, path: str, keys: Sequence[str]) -> int | None:
+    """Snapshot the latest row of every key, covering all batches before the newest one.
+
+    The newest batch may still be committing, so it is left to the batch
+    folders; every earlier batch is complete, as one query writes its batches
+    in order.  Returns the snapshot's mark (last batch covered), or None when
+    there is nothing new to cover.
+    """
+    rows = _update_rows(spark, path)
+    newest = rows.agg(F.max("batch_id")).first()[0]
+    snapshot = _newest_snapshot(spark, path)
+    if newest is None or newest - 1 <= (snapshot[0] if snapshot else -1):
+        return None
+    mark = newest - 1
+    covered = latest_per_key(rows.where(F.col("batch_id") <= mark), keys, keep_batch=True)
+    write_once(covered, f"{path}/{SNAPSHOTS}/upto={mark}")
+    return mark
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
     jvm = spark.sparkContext._jvm

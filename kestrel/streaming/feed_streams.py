@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kestrel.plans.feed import stream_view, with_parsed
 from kestrel.session import scratch_dir, sized_stream_job
 from kestrel.sources.tables import stream_table
-from kestrel.streaming.batch_tables import batch_sink, write_once
+from kestrel.streaming.batch_tables import batch_sink, read_batch_table, write_once
 from kestrel.streaming.runner import run
 
 EVENT_SCHEMA = "received_at timestamp, line string, is_valid boolean"
@@ -88,7 +88,7 @@ def feed_json_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "feed_json_stream")
     run_parse(stream_table(spark, folder, "feed_lines"), f"{work}/parsed", f"{work}/checkpoint",
               show_rows=0)
-    return spark.read.parquet(f"{work}/parsed").drop("run_id", "batch_id")
+    return read_batch_table(spark, f"{work}/parsed").drop("run_id", "batch_id")
 
 
 @sized_stream_job

@@ -24,7 +24,7 @@ from kestrel.operators.joins import broadcast_if_small
 from kestrel.plans.message_log import MESSAGE_ID, PARTITION
 from kestrel.session import scratch_dir, sized_stream_job
 from kestrel.sources.tables import read_table, stream_table
-from kestrel.streaming.batch_tables import batch_sink, write_once
+from kestrel.streaming.batch_tables import batch_sink, read_batch_table, write_once
 from kestrel.streaming.position_store import PositionStore
 from kestrel.streaming.runner import run
 from kestrel.streaming.windows import current_counts, run_updates, windowed_counts
@@ -81,7 +81,7 @@ def starts_from_count(store: PositionStore, consumer: str) -> DataFrame:
 
 def consumed(spark: SparkSession, out_dir: str, columns=OUTPUT) -> DataFrame:
     """Messages written by a consumer, each once."""
-    return spark.read.parquet(out_dir).select(*columns).dropDuplicates(list(MESSAGE_ID))
+    return read_batch_table(spark, out_dir).select(*columns).dropDuplicates(list(MESSAGE_ID))
 
 
 # --- runners ---

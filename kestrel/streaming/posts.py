@@ -14,7 +14,7 @@ from kestrel.functions.text import hashtags, words
 from kestrel.operators.ranking import top_k_per_group
 from kestrel.session import scratch_dir, sized_stream_job
 from kestrel.sources.tables import read_table, stream_table
-from kestrel.streaming.batch_tables import batch_sink, latest_per_key
+from kestrel.streaming.batch_tables import batch_sink, read_batch_table, read_updates
 from kestrel.streaming.runner import run
 from kestrel.streaming.windows import current_counts, run_updates, windowed_counts
 
@@ -157,7 +157,7 @@ def post_filter_console_job(spark: SparkSession, folder: str) -> DataFrame:
     writer = selected_fields(spanish_tagged(_stream(spark, folder))).writeStream.foreachBatch(
         batch_sink(f"{work}/shown", run_id=work, show_rows=20))
     run(writer, f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/shown").drop("run_id", "batch_id")
+    return read_batch_table(spark, f"{work}/shown").drop("run_id", "batch_id")
 
 
 @sized_stream_job
@@ -195,7 +195,7 @@ def post_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
 def posts_per_lang_running_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "posts_per_lang_running")
     run_updates(posts_per_lang(_stream(spark, folder)), f"{work}/counts", f"{work}/checkpoint")
-    return latest_per_key(spark.read.parquet(f"{work}/counts"), ["lang"])
+    return read_updates(spark, f"{work}/counts", ["lang"])
 
 
 @sized_stream_job

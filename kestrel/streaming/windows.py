@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.streaming.batch_tables import batch_sink, latest_per_key
+from kestrel.streaming.batch_tables import batch_sink, read_updates
 from kestrel.streaming.runner import run
 
 
@@ -38,4 +38,4 @@ def run_updates(counts: DataFrame, out_dir: str, checkpoint: str, *, show_rows:
 
 def current_counts(spark, out_dir: str, keys) -> DataFrame:
     """Latest count of every key written by ``run_updates``."""
-    return latest_per_key(spark.read.parquet(out_dir), keys)
+    return read_updates(spark, out_dir, keys)

@@ -28,3 +28,13 @@ def test_socket_words_and_ship(spark, small_tables_dir, tmp_path):
     (logs / "a.log").write_text('{"a": 1}\nnot json\n')
     cli.main(["ship-log", "--log-folder", str(logs), "--work", str(tmp_path / "j"), "--drain"])
     assert spark.read.json(str(tmp_path / "j" / "events")).count() == 2
+
+
+def test_compact_command(spark, small_tables_dir, tmp_path, capsys):
+    from kestrel.streaming.windows import current_counts
+    work = tmp_path / "s"
+    cli.main(["socket-words", "--table", small_tables_dir, "socket_lines", "--work", str(work), "--drain"])
+    before = sorted(current_counts(spark, str(work / "counts"), ["window_start", "word"]).collect())
+    cli.main(["compact", "--updates", str(work / "counts"), "--keys", "window_start,word"])
+    assert "nothing new" in capsys.readouterr().out      # one batch only: it is the newest, left out
+    assert sorted(current_counts(spark, str(work / "counts"), ["window_start", "word"]).collect()) == before

@@ -89,3 +89,20 @@ def test_bounded_dedupe_drops_close_copies(spark, tmp_path):
     out = str(tmp_path / "out")
     lc.run_consume(_stream(spark, src, log), out, str(tmp_path / "cp"), dedupe_within="1 hour")
     assert spark.read.parquet(out).count() == 2
+
+
+def test_compacted_update_table_reads_the_same(spark, tmp_path):
+    from kestrel.streaming.batch_tables import append_batch, compact_updates, latest_per_key, read_updates
+    path = str(tmp_path / "updates")
+    schema = "k string, n bigint"
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5)]]):
+        append_batch(spark.createDataFrame(rows, schema), path, batch_id, "run")
+    assert compact_updates(spark, path, ["k"]) == 2        # the newest batch (3) is left out
+    append_batch(spark.createDataFrame([("a", 7)], schema), path, 4, "run")
+    append_batch(spark.createDataFrame([("a", 7)], schema), path, 4, "run")    # a retried batch
+    everything = latest_per_key(spark.read.parquet(path), ["k"])
+    got = read_updates(spark, path, ["k"])
+    assert sorted(got.collect()) == sorted(everything.collect()) == [("a", 7), ("b", 5), ("c", 1)]
+    assert compact_updates(spark, path, ["k"]) == 3
+    assert compact_updates(spark, path, ["k"]) is None
+    assert sorted(read_updates(spark, path, ["k"]).collect()) == [("a", 7), ("b", 5), ("c", 1)]
