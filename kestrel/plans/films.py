@@ -155,9 +155,9 @@ def film_report(films: DataFrame, output_dir: str | None = None) -> DataFrame:
     groups = films.sparkSession.read.parquet(f"{output_dir}/groups")
     (groups.where((F.col("_set") == 1) & F.col("decade").isNotNull())
      .select("decade", "mean_duration").orderBy(F.desc("decade"))
-     .write.mode("overwrite").parquet(f"{output_dir}/duration_by_decade"))
+     .write.mode("errorifexists").parquet(f"{output_dir}/duration_by_decade"))
     (groups.where(F.col("_set") == 2).select("genre1", "mean_metacritic", "n_scored")
-     .write.mode("overwrite").parquet(f"{output_dir}/metacritic_mean_by_genre"))
+     .write.mode("errorifexists").parquet(f"{output_dir}/metacritic_mean_by_genre"))
     return groups.where(F.col("_set") == 3).select(
         "n_films", "mean_nominations", "n_any_word", "n_all_words", "rating_stddev")
 
@@ -225,7 +225,7 @@ def main(argv: list[str] | None = None) -> None:
     films = (read_quoted_csv(spark, args.csv, FILM_COLUMNS, header=True) if args.csv
              else _films(spark, args.table))
     report = film_report(films, args.output)
-    report.write.mode("overwrite").parquet(f"{args.output}/headline")
+    report.write.mode("errorifexists").parquet(f"{args.output}/headline")
     report.show(truncate=False)
 
 

@@ -95,11 +95,11 @@ def medal_report(medals: DataFrame, output_dir: str | None = None,
         per_games = medals.sparkSession.read.parquet(f"{output_dir}/country_games")
         kept = per_games.where(in_ignore_case("country", countries))
         (kept.groupBy("country").agg(*_sums())
-         .write.mode("overwrite").parquet(f"{output_dir}/country_medal_totals"))
+         .write.mode("errorifexists").parquet(f"{output_dir}/country_medal_totals"))
         (kept.select("games", "country", "gold", "silver", "bronze")
          .orderBy(F.desc("games"), F.asc("country"))
-         .write.mode("overwrite").parquet(f"{output_dir}/country_medals_by_games"))
-        games_leaders(medals).write.mode("overwrite").parquet(f"{output_dir}/games_leaders")
+         .write.mode("errorifexists").parquet(f"{output_dir}/country_medals_by_games"))
+        games_leaders(medals).write.mode("errorifexists").parquet(f"{output_dir}/games_leaders")
     return per_games.groupBy("country").agg(
         *_sums(), F.max("points").cast("bigint").alias("best_score"))
 
@@ -155,7 +155,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName("medal_report").getOrCreate()
     medals = read_medal_file(spark, args.csv) if args.csv else _medals(spark, args.table)
     report = medal_report(medals, args.output, args.countries)
-    report.write.mode("overwrite").parquet(f"{args.output}/countries")
+    report.write.mode("errorifexists").parquet(f"{args.output}/countries")
     report.orderBy("country").show(50, truncate=False)
 
 

@@ -122,7 +122,7 @@ def message_counts(log: DataFrame) -> DataFrame:
 
 def write_ledger(log: DataFrame, path: str) -> DataFrame:
     """Write the ledger a full read of the log leaves behind and return it as read back."""
-    partition_bounds(log).write.mode("overwrite").parquet(path)
+    partition_bounds(log).write.mode("errorifexists").parquet(path)
     return log.sparkSession.read.parquet(path)
 
 

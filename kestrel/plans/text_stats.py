@@ -104,8 +104,8 @@ def text_file_report(files: DataFrame, output_dir: str | None = None) -> DataFra
     lines = file_lines(files).select(
         "file_id", "line_no", word_count("value").alias("n_words"),
         letter_count("value").alias("n_letters"))
-    lines.write.mode("overwrite").parquet(f"{output_dir}/line_counts")
-    word_frequency(files).write.mode("overwrite").parquet(f"{output_dir}/word_frequency")
+    lines.write.mode("errorifexists").parquet(f"{output_dir}/line_counts")
+    word_frequency(files).write.mode("errorifexists").parquet(f"{output_dir}/word_frequency")
     per_file = (files.sparkSession.read.parquet(f"{output_dir}/line_counts").groupBy("file_id")
                 .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("n_words").alias("n_words"),
                      F.sum("n_letters").alias("n_letters")))
@@ -180,7 +180,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("text_file_report").getOrCreate()
     report = text_file_report(read_table(spark, args.input, "text_files"), args.output)
-    report.write.mode("overwrite").parquet(f"{args.output}/file_summary")
+    report.write.mode("errorifexists").parquet(f"{args.output}/file_summary")
     report.orderBy("file_id").show(20, truncate=False)
 
 
