@@ -61,3 +61,30 @@ def test_validity_matches_python(spark, batch):
     got = parsed.select("line", J.top_kind("line", F.col("v")).alias("k")).collect()
     for row in got:
         assert row.k == _python_kind(row.line), row.line
+
+
+MEMBER_VALUES = st.one_of(
+    st.none(), st.booleans(), st.integers(-10**15, 10**15),
+    st.floats(allow_nan=False, allow_infinity=False).filter(lambda f: abs(f) < 1e15),
+    st.text(alphabet=st.sampled_from(list('ab "\\/é€\n\t\x01')), max_size=8),
+    st.dictionaries(st.sampled_from(["z", "a", "m", "member_id"]),
+                    st.one_of(st.integers(-99, 99), st.text(alphabet="xyé\"", max_size=3)), max_size=3))
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(objs=st.lists(st.dictionaries(st.sampled_from(["rsvp_id", "response", "guests", "member", "other"]),
+                                     MEMBER_VALUES, max_size=5), min_size=1, max_size=15),
+       ascii_only=st.booleans())
+def test_export_gives_back_members(spark, objs, ascii_only):
+    from kestrel.plans import feed
+    lines = [(None, json.dumps(o, ensure_ascii=ascii_only)) for o in objs]
+    df = spark.createDataFrame(lines, "received_at timestamp, line string")
+    got = [r.json for r in feed.export_replies(df).collect()]
+    assert len(got) == len(objs)
+    originals = sorted((json.dumps([o.get(k) for k in feed.EXPORT_MEMBERS]) for o in objs))
+    exported = []
+    for text in got:
+        back = json.loads(text, object_pairs_hook=lambda pairs: dict(pairs))
+        assert list(back) == list(feed.EXPORT_MEMBERS)
+        exported.append(json.dumps([back[k] for k in feed.EXPORT_MEMBERS]))
+    assert sorted(exported) == originals
