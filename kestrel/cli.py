@@ -12,7 +12,8 @@ Every job reads one stream source and runs until stopped (Ctrl-C), or with
 Output, checkpoints and position stores go under ``--work`` (default: a new
 folder under ``spark.checkpoint.dir``).  ``compact --updates DIR --keys K1,K2``
 snapshots an update table (windowed or running counts) so readers skip its
-older batch folders.
+older batch folders; ``compact --store DIR --consumer NAME`` snapshots one
+consumer's positions in a position store.
 """
 
 from __future__ import annotations
@@ -76,8 +77,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--keys", help="comma-separated key columns of the update table (compact)")
     args = parser.parse_args(argv)
     if args.job == "compact":
-        from kestrel.streaming.batch_tables import compact_updates
         spark = build_session(app_name="kestrel compact")
+        if args.store:
+            from kestrel.streaming.position_store import PositionStore
+            mark = PositionStore(spark, args.store).compact(args.consumer)
+            print("no saves to compact" if mark is None else f"positions snapshot up to saved_at {mark} us")
+            return
+        from kestrel.streaming.batch_tables import compact_updates
         mark = compact_updates(spark, args.updates, args.keys.split(","))
         print("nothing new to compact" if mark is None else f"snapshot covers batches up to {mark}")
         return

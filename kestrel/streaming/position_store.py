@@ -12,6 +12,8 @@ made elsewhere (an existing table of positions) can be given as ``seed``.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,12 +52,56 @@ class PositionStore:
             self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy("consumer").parquet(path)
         return self
 
+    def _snapshot_root(self, consumer: str) -> str:
+        return f"{self.path}/snapshots/{quote(consumer, safe='')}"
+
+    def _newest_snapshot(self, consumer: str) -> tuple[int, str] | None:
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self._snapshot_root(consumer))
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return None
+        marks = [int(st.getPath().getName()[len("upto="):]) for st in fs.listStatus(root)
+                 if st.getPath().getName().startswith("upto=")
+                 and committed(self.spark, f"{self._snapshot_root(consumer)}/{st.getPath().getName()}")]
+        if not marks:
+            return None
+        return max(marks), f"{self._snapshot_root(consumer)}/upto={max(marks)}"
+
     def saves(self, consumer: str | None = None) -> DataFrame:
+        """Saves, from the seed and the store; for one consumer with a snapshot, the snapshot's
+        positions plus only the saves made after it."""
         stored = (self.spark.read.schema(SAVE_SCHEMA).parquet(self.saves_path)
                   .drop("run_id", "batch_id"))
         if self.seed is not None:
             stored = self.seed.select(*stored.columns).unionByName(stored)
-        return stored if consumer is None else stored.where(F.col("consumer") == consumer)
+        if consumer is None:
+            return stored
+        stored = stored.where(F.col("consumer") == consumer)
+        snapshot = self._newest_snapshot(consumer)
+        if snapshot is None:
+            return stored
+        mark, path = snapshot
+        newer = stored.where(F.unix_micros("saved_at") > mark)
+        return self.spark.read.parquet(path).select(*stored.columns).unionByName(newer)
+
+    def compact(self, consumer: str) -> int | None:
+        """Snapshot one consumer's current positions; later reads skip the saves it covers.
+
+        The mark is the newest ``saved_at`` among the saves read; a consumer's
+        batches save in order, so every later save is newer.  Returns the mark,
+        or None when there are no saves.
+        """
+        current = self.positions(consumer).cache()
+        try:
+            mark = current.agg(F.max(F.unix_micros("saved_at"))).first()[0]
+            if mark is None:
+                return None
+            write_once(current.select("consumer", *PARTITION, "last_offset", "n_read", "saved_at"),
+                       f"{self._snapshot_root(consumer)}/upto={mark}")
+            return mark
+        finally:
+            current.unpersist()
 
     def positions(self, consumer: str | None = None) -> DataFrame:
         return current_positions(self.saves(consumer), consumer)

@@ -128,3 +128,22 @@ def test_stop_between_output_and_save_loses_and_repeats_nothing(spark, tmp_path)
     assert spark.read.parquet(f"{work}/out").count() == 8           # the replay appended the same rows
     assert sorted(r.offset for r in lc.consumed(spark, f"{work}/out").collect()) == [0, 1, 2, 3]
     assert [r.last_offset for r in store.positions("c").collect()] == [3]
+
+
+def test_position_snapshot_reads_the_same(spark, tmp_path):
+    t = dt.datetime(2026, 3, 2)
+    seed = spark.createDataFrame([("c", "t", 0, 1, None, t), ("c", "t", 1, 9, None, t), ("o", "t", 0, 5, None, t)],
+                                 "consumer string, topic string, partition int, last_offset bigint, "
+                                 "n_read bigint, saved_at timestamp")
+    store = PositionStore(spark, str(tmp_path / "store"), seed=seed).ensure()
+    batch = spark.createDataFrame([("t", 0, 4), ("t", 0, 3)], "topic string, partition int, offset bigint")
+    start = store.positions("c").select("topic", "partition", "last_offset")
+    store.save_last_offsets(batch, "c", 0, "run", str(tmp_path / "snaps"), start)
+    before = sorted((r.partition, r.last_offset) for r in store.positions("c").collect())
+    assert before == [(0, 4), (1, 9)]
+    assert store.compact("c") is not None
+    assert sorted((r.partition, r.last_offset) for r in store.positions("c").collect()) == before
+    later = spark.createDataFrame([("t", 1, 12)], "topic string, partition int, offset bigint")
+    store.save_last_offsets(later, "c", 1, "run", str(tmp_path / "snaps"), start)
+    assert sorted((r.partition, r.last_offset) for r in store.positions("c").collect()) == [(0, 4), (1, 12)]
+    assert [r.last_offset for r in store.positions("o").collect()] == [5]
