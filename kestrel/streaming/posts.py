@@ -36,16 +36,17 @@ def _as_text(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit("null"))
 
 
-def text_log_lines(posts: DataFrame) -> DataFrame:
-    """One line per post: the six fields as text joined by ', ', null written as null."""
+def text_log_lines(posts: DataFrame, fields=SELECTED_FIELDS, sep: str = ", ") -> DataFrame:
+    """One line per post: the chosen fields (all six by default) as text joined by ``sep``,
+    null written as null; nothing is escaped or trimmed."""
     sel = selected_fields(posts)
-    return sel.select(F.concat_ws(", ", *[_as_text(c) for c in SELECTED_FIELDS]).alias("line"))
+    return sel.select(F.concat_ws(sep, *[_as_text(c) for c in fields]).alias("line"))
 
 
-def tuple_lines(posts: DataFrame) -> DataFrame:
-    """One line per post: '(' + the six fields joined by ',' + ')', null written as null."""
+def tuple_lines(posts: DataFrame, fields=SELECTED_FIELDS) -> DataFrame:
+    """One line per post: '(' + the chosen fields joined by ',' + ')', null written as null."""
     sel = selected_fields(posts)
-    return sel.select(F.concat(F.lit("("), F.concat_ws(",", *[_as_text(c) for c in SELECTED_FIELDS]),
+    return sel.select(F.concat(F.lit("("), F.concat_ws(",", *[_as_text(c) for c in fields]),
                                F.lit(")")).alias("line"))
 
 

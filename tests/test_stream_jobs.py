@@ -102,3 +102,16 @@ def test_delivery_delay_against_brute_force(spark, tables_dir):
         for q, v in ((0.5, r.p50_delay_s), (0.95, r.p95_delay_s)):
             rank = np.searchsorted(d, v, side="right") / len(d)
             assert abs(rank - q) <= 0.01 + 1.0 / len(d)
+
+
+def test_log_line_fields_are_a_parameter(spark):
+    t = dt.datetime(2026, 3, 2)
+    # made-up posts for the test
+    rows = [(1, t, t, "hola, #a", "es", (1, "u", "es", "Sevilla"), None, (9, "x"))]
+    schema = ("post_id bigint, created_at timestamp, received_at timestamp, text string, lang string, "
+              "user struct<id:bigint,screen_name:string,lang:string,location:string>, "
+              "place struct<name:string,country_code:string>, quoted_status struct<id:bigint,text:string>")
+    df = spark.createDataFrame(rows, schema)
+    assert posts.text_log_lines(df).first().line == "9, es, null, es, Sevilla, hola, #a"
+    assert posts.text_log_lines(df, fields=("lang", "text"), sep="|").first().line == "es|hola, #a"
+    assert posts.tuple_lines(df).first().line == "(9,es,null,es,Sevilla,hola, #a)"
