@@ -97,3 +97,15 @@ def test_json_values_with_nested_schema(spark, small_tables_dir):
     as_json = posts.select(F.to_json(F.struct(*posts.columns), micros).alias("value"))
     back = json_values(as_json, posts.schema, options=micros)
     assert back.exceptAll(posts).count() == 0 and posts.exceptAll(back).count() == 0
+
+
+def test_socket_stream_shape_without_connecting(spark):
+    # building the stream does not connect; nothing listens on the port and no query is started
+    from kestrel.sources.live import socket_lines
+    from kestrel.streaming import socket_jobs
+    lines = socket_lines(spark, "localhost", 1)
+    assert lines.isStreaming and lines.schema.simpleString() == "struct<arrived_at:timestamp,line:string>"
+    counts = socket_jobs.window_word_counts(lines)
+    assert counts.isStreaming
+    assert counts.columns == ["window_start", "window_end", "word", "n"]
+    assert socket_jobs.first_two_fields(lines).columns == ["arrived_at", "first", "second"]
