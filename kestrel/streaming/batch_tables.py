@@ -5,7 +5,8 @@ update-mode output, whose rows are new values of keys, ``compact_updates``
 writes the latest row of every key as a snapshot under ``_snapshots`` marked
 with the last batch it covers; ``read_updates`` then reads the newest
 snapshot and only the batch folders after it.  Nothing is ever deleted: old
-batch folders stay, and are simply no longer read.
+batch folders stay, and are simply no longer read.  Each batch table has one
+writer, a single streaming query, so its batches are written in order.
 """
 
 from __future__ import annotations
