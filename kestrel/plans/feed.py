@@ -113,6 +113,22 @@ def response_counts_by_city(lines: DataFrame) -> DataFrame:
             .groupBy("city", "response").agg(F.count_distinct("rsvp_id").alias("n")))
 
 
+def replies_per_event(lines: DataFrame) -> DataFrame:
+    """Distinct replies (rsvp_id) per event, and how many of them answered yes or no.
+
+    The event is ``event.event_id`` when it is a string, else null (its own
+    row).  A reply delivered twice counts once.
+    """
+    v = F.col("v")
+    replies = (reply_objects(lines).where(F.col("rsvp_id").isNotNull())
+               .select(J.as_string(v, "$.event.event_id").alias("event_id"),
+                       J.as_string(v, "$.response").alias("response"), "rsvp_id"))
+    return replies.groupBy("event_id").agg(
+        F.count_distinct("rsvp_id").alias("n_replies"),
+        F.count_distinct(F.when(F.col("response") == "yes", F.col("rsvp_id"))).alias("n_yes"),
+        F.count_distinct(F.when(F.col("response") == "no", F.col("rsvp_id"))).alias("n_no"))
+
+
 def stream_view(lines: DataFrame) -> DataFrame:
     """Per-line fields for a streaming feed: received_at, is_valid, rsvp_id, response."""
     v = F.col("v")
@@ -162,6 +178,10 @@ def feed_response_counts_by_city_job(spark, folder):
     return response_counts_by_city(_lines(spark, folder))
 
 
+def feed_replies_per_event_job(spark, folder):
+    return replies_per_event(_lines(spark, folder))
+
+
 # Reference SQL (DuckDB).
 _VALID = "json_valid(line)"
 _OBJ = f"{_VALID} AND json_type(line) = 'OBJECT'"
@@ -200,3 +220,8 @@ JSON_EXPORT_REPLIES_SQL = f"""SELECT {_RSVP} AS rsvp_id,
 FEED_RESPONSE_COUNTS_BY_CITY_SQL = f"""SELECT city, response, count(DISTINCT rsvp_id) AS n FROM (
   SELECT {_STR.format(p='$.group.group_city')} AS city, {_STR.format(p='$.response')} AS response,
          {_RSVP} AS rsvp_id FROM feed_lines WHERE {_OBJ}) WHERE rsvp_id IS NOT NULL GROUP BY ALL"""
+FEED_REPLIES_PER_EVENT_SQL = f"""SELECT event_id, count(DISTINCT rsvp_id) AS n_replies,
+  count(DISTINCT CASE WHEN response = 'yes' THEN rsvp_id END) AS n_yes,
+  count(DISTINCT CASE WHEN response = 'no' THEN rsvp_id END) AS n_no FROM (
+  SELECT {_STR.format(p='$.event.event_id')} AS event_id, {_STR.format(p='$.response')} AS response,
+         {_RSVP} AS rsvp_id FROM feed_lines WHERE {_OBJ}) WHERE rsvp_id IS NOT NULL GROUP BY ALL"""

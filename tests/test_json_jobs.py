@@ -72,3 +72,10 @@ def test_strict_typed_reads_fail_on_wrong_kind(spark):
         bad = spark.createDataFrame([(text,)], "line string")
         with pytest.raises(Exception, match="is not an integer"):
             bad.select(J.as_integer(J.parse_strict("line"), "$.guests", "int", strict=True)).collect()
+
+
+def test_added_json_queries_against_sql(spark, tables_dir):
+    lines = read_table(spark, tables_dir, "feed_lines")
+    assert assert_matches_sql(feed.replies_per_event(lines), feed.FEED_REPLIES_PER_EVENT_SQL, tables_dir) > 0
+    ppl = read_table(spark, tables_dir, "people_lines")
+    assert assert_matches_sql(people.age_by_country(ppl), people.PEOPLE_AGE_BY_COUNTRY_SQL, tables_dir) > 0
