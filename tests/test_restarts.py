@@ -106,3 +106,22 @@ def test_compacted_update_table_reads_the_same(spark, tmp_path):
     assert compact_updates(spark, path, ["k"]) == 3
     assert compact_updates(spark, path, ["k"]) is None
     assert sorted(read_updates(spark, path, ["k"]).collect()) == [("a", 7), ("b", 5), ("c", 1)]
+
+
+def test_late_tolerance_bounds_windows(spark, tmp_path):
+    from kestrel.streaming import socket_jobs
+    src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")
+    t = dt.datetime(2026, 3, 2, 12, 0, 0)
+    _add(spark, [(t, "a")], LINES, src, "1")
+    counts = socket_jobs.window_word_counts(_stream(spark, src, LINES), "5 seconds", None, late_tolerance="10 seconds")
+    from kestrel.streaming.windows import run_updates
+    run_updates(counts, out, cp)
+    # an hour later, then a line far behind the watermark and one within it
+    _add(spark, [(t + dt.timedelta(hours=1), "b")], LINES, src, "2")
+    run_updates(socket_jobs.window_word_counts(_stream(spark, src, LINES), "5 seconds", None,
+                                               late_tolerance="10 seconds"), out, cp)
+    _add(spark, [(t, "late"), (t + dt.timedelta(hours=1, seconds=-5), "ok")], LINES, src, "3")
+    run_updates(socket_jobs.window_word_counts(_stream(spark, src, LINES), "5 seconds", None,
+                                               late_tolerance="10 seconds"), out, cp)
+    words = {r.word for r in current_counts(spark, out, ["window_start", "word"]).collect()}
+    assert words == {"a", "b", "ok"}          # "late" is older than the watermark and dropped

@@ -109,3 +109,23 @@ def test_socket_stream_shape_without_connecting(spark):
     assert counts.isStreaming
     assert counts.columns == ["window_start", "window_end", "word", "n"]
     assert socket_jobs.first_two_fields(lines).columns == ["arrived_at", "first", "second"]
+
+
+def test_numbered_lines_with_a_compressed_file(spark, tmp_path):
+    import gzip
+
+    from kestrel.sources.text_files import numbered_lines
+    d = tmp_path / "mixed"
+    d.mkdir()
+    with gzip.open(d / "z.txt.gz", "wt") as f:
+        f.write("".join(f"z{i}\n" for i in range(1, 3001)))
+    (d / "p.txt").write_text("".join(f"p{i}\n" for i in range(1, 3001)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        rows = numbered_lines(spark, str(d), str(tmp_path / "work")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    for prefix in ("z", "p"):
+        got = {r.line_no: r.value for r in rows if r.value.startswith(prefix)}
+        assert got == {i: f"{prefix}{i}" for i in range(1, 3001)}
