@@ -5,8 +5,9 @@ zeros, but it stops after the first value, so text after it would pass.  The
 line is therefore parsed inside a two-element array whose second element is a
 fixed marker string: a line is one JSON value exactly when the array has two
 elements and the second is the marker.  Surrounding JSON white space is allowed.
-One known difference from RFC 8259 remains: objects with a repeated member
-name are rejected.
+Objects with a repeated member name are valid JSON; Spark rejects them
+unless ``spark.sql.variant.allowDuplicateKeys`` is true (``build_session``
+sets it), and then the last occurrence wins.
 
 Member kinds come from ``schema_of_variant``.  VARIANT stores ``2`` as BIGINT
 but ``2.0`` as DECIMAL(1,0), so a decimal of scale 0 counts as an integer only

@@ -79,3 +79,20 @@ def test_added_json_queries_against_sql(spark, tables_dir):
     assert assert_matches_sql(feed.replies_per_event(lines), feed.FEED_REPLIES_PER_EVENT_SQL, tables_dir) > 0
     ppl = read_table(spark, tables_dir, "people_lines")
     assert assert_matches_sql(people.age_by_country(ppl), people.PEOPLE_AGE_BY_COUNTRY_SQL, tables_dir) > 0
+
+
+def test_repeated_member_names(spark):
+    df = spark.createDataFrame([('{"a":1,"a":2}',)], "line string")
+
+    def first_a():
+        # the setting is read when the query is analysed, so build it after changing the setting
+        return df.select(J.as_integer(J.parse_strict("line"), "$.a").alias("a")).first().a
+
+    old = spark.conf.get("spark.sql.variant.allowDuplicateKeys")
+    try:
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+        assert first_a() == 2
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+        assert first_a() is None
+    finally:
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", old)
