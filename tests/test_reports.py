@@ -54,3 +54,26 @@ def test_report_side_tables_match_queries(spark, tables_dir, tmp_path):
                        tables_dir)
     assert_matches_sql(spark.read.parquet(str(tmp_path / "t" / "word_frequency")),
                        text_stats.WORD_FREQUENCY_SQL, tables_dir)
+
+
+def test_reports_from_csv_files(spark, tmp_path, capsys):
+    # made-up film and medal files for the test
+    films_csv = tmp_path / "films.csv"
+    films_csv.write_text(
+        "name,year,nominations,rating,duration,genre1,genre2,release,metacritic,synopsis\n"
+        ' red fox,2005,4,2,100,Drama,,May,70,"a red hen, quietly"\n'
+        ' art,2007,-,4,121,Drama,War,June,,party time\n'
+        ' Zz,n/a,8,7.5,90,War,,,81,\n')
+    films.main(["--csv", str(films_csv), "--output", str(tmp_path / "f")])
+    head = spark.read.parquet(str(tmp_path / "f" / "headline")).first()
+    assert (head.n_films, head.mean_nominations, head.n_any_word, head.n_all_words) == (3, 6.0, 2, 1)
+    assert abs(head.rating_stddev - 1.0) < 1e-9
+    decades = [tuple(r) for r in spark.read.parquet(str(tmp_path / "f" / "duration_by_decade")).collect()]
+    assert decades == [(2000, 110.5)]
+    medals_csv = tmp_path / "medals.csv"
+    medals_csv.write_text("Ann,20,Kelmar,2000,,Judo,1,0,0\nBo,,KELMAR,2000,08/01/2000,Judo,0,1,0\n"
+                          "Cy,31,Kelmar,2004,,Rowing,1,0,1\n")
+    medals.main(["--csv", str(medals_csv), "--output", str(tmp_path / "m")])
+    rows = {r.country: (r.gold, r.silver, r.bronze, r.best_score)
+            for r in spark.read.parquet(str(tmp_path / "m" / "countries")).collect()}
+    assert rows == {"Kelmar": (2, 0, 1, 4), "KELMAR": (0, 1, 0, 2)}
