@@ -77,3 +77,13 @@ def test_reports_from_csv_files(spark, tmp_path, capsys):
     rows = {r.country: (r.gold, r.silver, r.bronze, r.best_score)
             for r in spark.read.parquet(str(tmp_path / "m" / "countries")).collect()}
     assert rows == {"Kelmar": (2, 0, 1, 4), "KELMAR": (0, 1, 0, 2)}
+
+
+def test_people_report_from_a_json_file(spark, tmp_path, capsys):
+    # made-up people lines for the test: strict objects, a string age, a cut line, single quotes
+    p = tmp_path / "people.jsonl"
+    p.write_text('{"name":"A","gender":"M","age":41}\n{"name":"B","gender":"m","age":"50"}\n'
+                 '{"name":"C","gender":"M","age":40}\n{"name":"D","gen\n{\'name\':\'E\'}\n')
+    people.main(["--json", str(p)])
+    shown = capsys.readouterr().out
+    assert "|3       |2        |1            |" in shown
