@@ -4,7 +4,6 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from kestrel.functions.cells import int_cell, int_or_zero, number_cell, strict_int
 from kestrel.functions.text import letter_count, split_token_count, word_count

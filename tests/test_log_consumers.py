@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from kestrel.streaming import log_consumers as lc
 from kestrel.streaming.position_store import PositionStore
