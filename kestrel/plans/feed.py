@@ -31,11 +31,13 @@ def reply_objects(lines: DataFrame) -> DataFrame:
 
 
 def parse_check(lines: DataFrame) -> DataFrame:
+    """Every line with is_valid and its JSON kind (object, array, string, number, boolean, null)."""
     v = F.col("v")
     return with_parsed(lines).select("received_at", "line", v.isNotNull().alias("is_valid"), "kind")
 
 
 def path_extract(lines: DataFrame) -> DataFrame:
+    """rsvp_id, member.member_id (integer), event.event_id and group.group_city (strings) by key path."""
     v = F.col("v")
     return reply_objects(lines).select(
         "rsvp_id",
@@ -45,6 +47,7 @@ def path_extract(lines: DataFrame) -> DataFrame:
 
 
 def array_element(lines: DataFrame, index: int = 0) -> DataFrame:
+    """rsvp_id and the urlkey of element ``index`` (from 0) of group.group_topics."""
     return reply_objects(lines).select(
         "rsvp_id", J.as_string(F.col("v"), f"{TOPICS}[{index}].urlkey").alias("first_topic"))
 
@@ -59,12 +62,14 @@ def typed_fields(lines: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def sizes(lines: DataFrame) -> DataFrame:
+    """rsvp_id, the number of top-level members and the length of group.group_topics."""
     v = F.col("v")
     return reply_objects(lines).select(
         "rsvp_id", J.object_size(v).alias("n_members"), J.array_size(v, TOPICS).alias("n_topics"))
 
 
 def topics_explode(lines: DataFrame) -> DataFrame:
+    """One row per element of group.group_topics: rsvp_id, pos (from 0), urlkey, topic_name."""
     v = F.col("v")
     topics = F.when(J.kind(J.member(v, TOPICS)) == "array",
                     F.try_variant_get(v, TOPICS, "array<variant>"))
