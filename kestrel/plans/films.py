@@ -63,20 +63,24 @@ def spread_over_n_plus_one(x: Column) -> Column:
 # --- queries ---
 
 def mean_nominations(films: DataFrame) -> DataFrame:
+    """Mean of the nominations cells that are integers; bad cells are left out; null when none."""
     return films.agg(mean_of_good_cells("nominations").alias("mean_nominations"))
 
 
 def mean_nominations_as_coded(films: DataFrame) -> DataFrame:
+    """sum(nominations, bad cells as 0) / (rows + 1), as the original computation did."""
     return films.agg(mean_with_header_counted("nominations").alias("mean_nominations"))
 
 
 def metacritic_mean_by_genre(films: DataFrame) -> DataFrame:
+    """Per genre1 exactly as written: mean of integer metacritic cells and how many there are."""
     score = int_cell("metacritic")
     return films.groupBy("genre1").agg(F.avg(score).alias("mean_metacritic"),
                                        F.count(score).alias("n_scored"))
 
 
 def metacritic_mean_as_coded(films: DataFrame) -> DataFrame:
+    """One global sum(metacritic, bad cells as 0) / (rows + 1), as the original computation did."""
     return films.agg(mean_with_header_counted("metacritic").alias("mean_metacritic"))
 
 
@@ -90,22 +94,27 @@ def duration_by_decade(films: DataFrame) -> DataFrame:
 
 
 def films_any_title_word(films: DataFrame) -> DataFrame:
+    """Films whose synopsis holds some title word (case-sensitive substring)."""
     return films.agg(F.count_if(any_title_word_in("name", "synopsis")).alias("n"))
 
 
 def films_last_title_word_as_coded(films: DataFrame) -> DataFrame:
+    """Films whose synopsis holds the last title word, as the original loop decided."""
     return films.agg(F.count_if(last_title_word_in("name", "synopsis")).alias("n"))
 
 
 def films_all_title_words(films: DataFrame) -> DataFrame:
+    """Films whose synopsis (null read as empty) holds every title word; a title with no word matches."""
     return films.agg(F.count_if(all_title_words_in("name", "synopsis")).alias("n"))
 
 
 def rating_spread_since_2001(films: DataFrame) -> DataFrame:
+    """Population standard deviation of good ratings of films from 2001 on; null when none."""
     return films.agg(rating_stddev_since(2001).alias("stddev"))
 
 
 def rating_spread_as_coded(films: DataFrame) -> DataFrame:
+    """Deviation over all years with mean and variance divided by n + 1, as the original did."""
     return films.agg(spread_over_n_plus_one(number_cell("rating")).alias("stddev"))
 
 

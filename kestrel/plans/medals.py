@@ -35,6 +35,7 @@ def _sums() -> list[Column]:
 
 
 def country_medal_totals(medals: DataFrame, countries: Sequence[str] = DEFAULT_COUNTRIES) -> DataFrame:
+    """Medal sums of the chosen countries (matched ignoring case), per spelling as written."""
     return medals.where(in_ignore_case("country", countries)).groupBy("country").agg(*_sums())
 
 
@@ -46,6 +47,7 @@ def country_medals_by_games(medals: DataFrame,
 
 
 def country_points_by_games(medals: DataFrame, weights: Sequence[int] = POINT_WEIGHTS) -> DataFrame:
+    """Weighted points (3, 2, 1 per gold, silver, bronze by default) of every country in every games."""
     return medals.groupBy("games", "country").agg(F.sum(points(weights)).cast("bigint").alias("points"))
 
 
@@ -62,16 +64,19 @@ def _ranked_entries(medals: DataFrame, k: int) -> DataFrame:
 
 
 def games_leaders(medals: DataFrame, k: int = 3) -> DataFrame:
+    """The k entries (rows) with most medals per games, ties cut by athlete; oldest games first."""
     return (_ranked_entries(medals, k).select("games", "rank", "athlete", "medals")
             .orderBy("games", "rank"))
 
 
 def games_leader_lists(medals: DataFrame, k: int = 3) -> DataFrame:
+    """Per games, the list of its k leading (athlete, medals) entries in rank order."""
     return ranked_lists(_ranked_entries(medals, k), ["games"], ["athlete", "medals"],
                         list_col="leaders")
 
 
 def games_top_athletes(medals: DataFrame, k: int = 3) -> DataFrame:
+    """The k athletes with most medals per games, adding up all their rows and sports."""
     per_athlete = medals.groupBy("games", "athlete").agg(
         F.sum(medal_count()).cast("bigint").alias("medals"))
     return (top_k_per_group(per_athlete, ["games"], [F.desc("medals"), F.asc("athlete")], k)
