@@ -78,6 +78,7 @@ def consumer_lag(log: DataFrame, saves: DataFrame) -> DataFrame:
 
 
 def redelivered_messages(log: DataFrame) -> DataFrame:
+    """Messages that occur in two or more rows, with their row count."""
     return (log.groupBy(*MESSAGE_ID).agg(F.count(F.lit(1)).alias("n_deliveries"))
             .where(F.col("n_deliveries") >= 2))
 
@@ -95,12 +96,14 @@ def sensor_value_fields(log: DataFrame, topic: str = "sensor-readings") -> DataF
 
 
 def topic_counts_per_minute(log: DataFrame) -> DataFrame:
+    """Distinct messages per topic and minute of message time (late messages in their own minute)."""
     return (distinct_messages(log.select(*MESSAGE_ID, "ts"))
             .groupBy("topic", F.date_trunc("minute", "ts").alias("minute_start"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 
 def top_keys_per_topic(log: DataFrame, k: int = 3) -> DataFrame:
+    """The k non-null keys with most distinct messages per topic, ties by key."""
     counts = (distinct_messages(log.select(*MESSAGE_ID, "key")).where(F.col("key").isNotNull())
               .groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n")))
     return (top_k_per_group(counts, ["topic"], [F.desc("n"), F.asc("key")], k)

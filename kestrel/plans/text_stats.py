@@ -32,23 +32,28 @@ def _lower_words(files: DataFrame) -> DataFrame:
 
 
 def line_count(files: DataFrame) -> DataFrame:
+    """Lines of all files, blank ones included (empty content has none)."""
     return files.agg(
         F.coalesce(F.sum(F.size(content_lines("content"))), F.lit(0)).cast("bigint").alias("n_lines"))
 
 
 def words_per_line(files: DataFrame) -> DataFrame:
+    """file_id, line_no and the words in that line."""
     return file_lines(files).select("file_id", "line_no", word_count("value").alias("n_words"))
 
 
 def letters_per_line(files: DataFrame) -> DataFrame:
+    """file_id, line_no and the word characters (letters, digits, underscore) in that line."""
     return file_lines(files).select("file_id", "line_no", letter_count("value").alias("n_letters"))
 
 
 def total_words(files: DataFrame) -> DataFrame:
+    """Words in all files (0 when there are none)."""
     return files.agg(F.coalesce(F.sum(word_count("content")), F.lit(0)).cast("bigint").alias("n_words"))
 
 
 def total_letters(files: DataFrame) -> DataFrame:
+    """Word characters in all files."""
     return files.agg(
         F.coalesce(F.sum(letter_count("content")), F.lit(0)).cast("bigint").alias("n_letters"))
 
