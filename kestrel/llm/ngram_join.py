@@ -10,6 +10,10 @@ are taken for frequent changes the cost, never the result.
 Texts with equal sets are one node.  In each block of nodes with a common key, first only the least node
 is compared with the others, which connects large groups of near copies with few comparisons.  Then the
 pairs of a block that are not connected yet are compared, so no link between components is lost.
+
+Before whole sets move, a pair is tested by sketches of about a bit for each token.  A sketch tells which
+places an odd number of tokens falls on.  Where two sketches differ, so do the sets, hence a pair whose
+sketches differ too much can't be similar.
 """
 
 from __future__ import annotations
@@ -72,6 +76,32 @@ def node_of(tokens: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(tokens.tobytes()) - (1 << 63)
 
 
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """Bits at the places where an odd number of tokens falls, of a power of two from 64 up."""
+    places = 1 << max(6, (len(tokens) - 1).bit_length())
+    return np.packbits(np.bincount((tokens & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1)
+
+
+def least_difference(a: np.ndarray, b: np.ndarray) -> int:
+    """Tokens by which the sets behind two sketches differ at least."""
+    while len(a) > len(b):
+        a = a[:len(a) // 2] ^ a[len(a) // 2:]
+    while len(b) > len(a):
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
+def packed(tokens: np.ndarray) -> bytes:
+    """The upper 40 bits of each token; in the sets of two texts they tell tokens apart as well as all 64."""
+    upper = tokens >> np.uint64(24)
+    return (upper >> np.uint64(8)).astype(np.uint32).tobytes() + upper.astype(np.uint8).tobytes()
+
+
+def unpacked(stored: bytes | memoryview) -> np.ndarray:
+    n = len(stored) // 5
+    return np.frombuffer(stored, np.uint32, n).astype(np.uint64) << np.uint64(8) | np.frombuffer(stored, np.uint8, n, 4 * n)
+
+
 def prefix_length(n: int) -> int:
     return n - -(-3 * n // 4) + 1
 
@@ -102,10 +132,14 @@ def _saved(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """doc_id, text and ``row``, which tells rows apart unless both are equal."""
+    return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text", "doc_id").alias("row"), F.col("text").cast("string"))
+
+
 def _measure(docs: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray]:
-    """(doc_id, text_hash, n, node) of every row, and the sorted frequent tokens."""
-    names = ["doc_id", "text_hash", "n", "node", "token", "texts"]
-    schema = pa.schema([(n, pa.int64()) for n in names])
+    """(doc_id, row, n, node, sketch) of every row, and the sorted frequent tokens."""
+    schema = pa.schema([*[(n, pa.int64()) for n in ("doc_id", "row", "n", "node", "token", "texts")], ("sketch", pa.binary())])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, held, size = set(), [], 0
@@ -114,15 +148,16 @@ def _measure(docs: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray]:
             token, texts = np.unique(np.concatenate(held), return_counts=True)
             often = texts >= FREQUENT_IN_TASK
             none = pa.nulls(int(often.sum()), pa.int64())
-            return pa.record_batch([none, none, none, none, token[often].view(np.int64), texts[often]], schema=schema)
+            return pa.record_batch([none, none, none, none, token[often].view(np.int64), texts[often], pa.nulls(len(none), pa.binary())], schema=schema)
 
         for batch in batches:
-            n, nodes = [], []
+            n, nodes, sketches = [], [], []
             for text in batch["text"]:
                 tokens = shingles(text.as_py())
                 node = node_of(tokens) if len(tokens) else None
                 n.append(len(tokens))
                 nodes.append(node)
+                sketches.append(None if node is None else sketch(tokens).tobytes())
                 if node is not None and node not in seen:
                     seen.add(node)
                     held.append(tokens)
@@ -131,15 +166,16 @@ def _measure(docs: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray]:
                     yield counted()
                     held, size = [], 0
             none = pa.nulls(len(batch), pa.int64())
-            yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), none, none], schema=schema)
+            yield pa.record_batch([batch["doc_id"], batch["row"], pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), none, none,
+                                   pa.array(sketches, pa.binary())], schema=schema)
         if held:
             yield counted()
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
-    both = _saved(rows.mapInArrow(measure, ", ".join(f"{n} bigint" for n in names)), f"{folder}/measured")
+    both = _saved(_rows(docs).mapInArrow(measure, "doc_id bigint, row bigint, n bigint, node bigint, token bigint, texts bigint, sketch binary"),
+                  f"{folder}/measured")
     counts = both.where("token is not null").groupBy("token").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= FREQUENT)
     frequent = counts.orderBy(F.desc("texts"), "token").limit(FREQUENT_TOKENS).toArrow()["token"].to_numpy()
-    return both.where("n is not null").select("doc_id", "text_hash", "n", "node"), np.sort(frequent.view(np.uint64))
+    return both.where("n is not null").select("doc_id", "row", "n", "node", "sketch"), np.sort(frequent.view(np.uint64))
 
 
 def _blocks(docs: DataFrame, frequent: np.ndarray, folder: str) -> DataFrame:
@@ -197,44 +233,53 @@ def _near_sizes(a: str, b: str):
     return (4 * F.col(a) >= 3 * F.col(b)) & (4 * F.col(b) >= 3 * F.col(a))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
     """The pairs (a, b) of nodes that are similar enough, by their whole sets."""
-    pairs = _saved(pairs, f"{folder}/pairs")
-    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    wanted = _saved(nodes.join(texts, "node"), f"{folder}/texts")
-    bits = wanted.select(F.shiftrightunsigned("text_hash", 64 - BITMAP_BITS).cast("int").alias("bit")).distinct().toArrow()["bit"].to_numpy()
+    def may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differ = [least_difference(*(np.frombuffer(s.as_buffer(), np.uint8) for s in both))
+                      for both in zip(batch["sketch_a"], batch["sketch_b"], strict=True)]
+            sizes = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
+            kept = 7 * np.array(differ, np.int64) <= sizes  # a similarity of 3/4 leaves a seventh for differences
+            yield batch.select(["a", "b", "row_a", "row_b"]).filter(pa.array(kept))
+
+    for side in ("a", "b"):
+        pairs = pairs.join(nodes.withColumnsRenamed({"node": side} | {c: f"{c}_{side}" for c in ("n", "row", "sketch")}), side)
+    pairs = _saved(pairs.mapInArrow(may_link, "a bigint, b bigint, row_a bigint, row_b bigint"), f"{folder}/pairs")
+    wanted = pairs.select(F.col("row_a").alias("row")).unionByName(pairs.select(F.col("row_b").alias("row")))
+    bits = wanted.select(F.shiftrightunsigned("row", 64 - BITMAP_BITS).cast("int").alias("bit")).distinct().toArrow()["bit"].to_numpy()
     bitmap = np.zeros(1 << BITMAP_BITS - 3, np.uint8)
     np.bitwise_or.at(bitmap, bits >> 3, np.uint8(1) << (bits & 7).astype(np.uint8))
     sent = docs.sparkSession.sparkContext.broadcast(bitmap)
-    schema = pa.schema([("text_hash", pa.int64()), ("tokens", pa.binary())])
+    schema = pa.schema([("row", pa.int64()), ("tokens", pa.binary())])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
         for batch in batches:
-            hashes = batch["text_hash"].to_numpy()
-            bit = hashes.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
-            found = []
-            for i in np.flatnonzero(sent.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).tolist():
-                if hashes[i] not in seen:
-                    seen.add(hashes[i])
-                    found.append((hashes[i], shingles(batch["text"][i].as_py()).tobytes()))
-            if found:
-                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*found, strict=True), schema, strict=True)], schema=schema)
+            bit = batch["row"].to_numpy().view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
+            found = np.flatnonzero(sent.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+            if len(found):
+                tokens = [packed(shingles(batch["text"][i].as_py())) for i in found.tolist()]
+                yield pa.record_batch([batch["row"].take(pa.array(found)), pa.array(tokens, pa.binary())], schema=schema)
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
-            for a, b in zip(batch["tokens_a"], batch["tokens_b"], strict=True):
-                x, y = (np.frombuffer(t.as_buffer(), np.uint64) for t in (a, b))
-                at = np.searchsorted(y, x)
-                common = int((y[np.minimum(at, len(y) - 1)] == x).sum())
+            for both in zip(batch["tokens_a"], batch["tokens_b"], strict=True):
+                x, y = (unpacked(t.as_buffer()) for t in both)
+                common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
                 kept.append(100 * common >= 75 * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    read = docs.select(F.xxhash64("text").alias("text_hash"), F.col("text").cast("string")).mapInArrow(sets, "text_hash bigint, tokens binary")
-    tokens = _saved(read.join(wanted, "text_hash").dropDuplicates(["node"]).select("node", "tokens"), f"{folder}/sets")
-    joined = (pairs.join(tokens.withColumnsRenamed({"node": "a", "tokens": "tokens_a"}), "a")
-              .join(tokens.withColumnsRenamed({"node": "b", "tokens": "tokens_b"}), "b").select("a", "b", "tokens_a", "tokens_b"))
+    read = _rows(docs).select("row", "text").mapInArrow(sets, "row bigint, tokens binary")
+    tokens = _saved(read.withColumn("id", F.monotonically_increasing_id()), f"{folder}/sets")
+    # of repeated rows, one set is compared
+    chosen = tokens.groupBy("row").agg(F.min("id").alias("id"))
+    for side in ("a", "b"):
+        pairs = pairs.join(chosen.withColumnsRenamed({"row": f"row_{side}", "id": f"id_{side}"}), f"row_{side}")
+    pairs = _saved(pairs.select("a", "b", "id_a", "id_b"), f"{folder}/chosen")
+    for side in ("b", "a"):
+        own = tokens.join(pairs.select(F.col(f"id_{side}").alias("id")).distinct(), "id", "left_semi").select("id", "tokens")
+        joined = (pairs if side == "b" else joined).join(own.withColumnsRenamed({"id": f"id_{side}", "tokens": f"tokens_{side}"}), f"id_{side}")
     return _saved(joined.mapInArrow(similar, "a bigint, b bigint"), f"{folder}/links")
 
 
@@ -247,7 +292,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     folder = scratch_dir(docs.sparkSession, "ngram-join")
     measured, frequent = _measure(docs, folder)
-    texts = measured.where("node is not null").groupBy("node").agg(F.min("text_hash").alias("text_hash"))
+    nodes = _saved(measured.where("node is not null").select("node", "n", "row", "sketch").dropDuplicates(["node"]), f"{folder}/nodes")
     blocks = _blocks(docs, frequent, folder)
     parts = blocks.where("often").select("key", F.col("least").alias("node"), F.col("least_n").alias("n")).distinct()
     heads = parts.groupBy("key").agg(F.min(F.struct("node", "n")).alias("head"))
@@ -255,7 +300,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .unionByName(parts.join(heads, "key").select("node", "n", F.col("head.node").alias("least"), F.col("head.n").alias("least_n")))
              .where((F.col("node") != F.col("least")) & _near_sizes("n", "least_n"))
              .select(F.least("node", "least").alias("a"), F.greatest("node", "least").alias("b")).distinct())
-    links = _verified(first, docs, texts, f"{folder}/first")
+    links = _verified(first, docs, nodes, f"{folder}/first")
     groups = _saved(connected_components(links, f"{folder}/first/components"), f"{folder}/first/groups")
 
     grouped = blocks.join(groups, "node", "left").select("key", "node", "n", F.coalesce("root", "node").alias("root"))
@@ -265,7 +310,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     second = (left.withColumnRenamed("node", "a").join(other, "key")
               .where((F.col("a") < F.col("b")) & (F.col("root") != F.col("b_root")) & _near_sizes("n", "b_n"))
               .select("a", "b").distinct().join(docs.sparkSession.read.schema("a bigint, b bigint").parquet(f"{folder}/first/pairs"), ["a", "b"], "left_anti"))
-    more = _verified(second, docs, texts, f"{folder}/second")
+    more = _verified(second, docs, nodes, f"{folder}/second")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more), f"{folder}/components")
 
