@@ -8,8 +8,10 @@ its tokens.  Long texts would have too many pairs and index their frequent token
 are taken for frequent changes the cost, never the result.
 
 Texts with equal sets are one node.  In each block of nodes with a common key, first only the least node
-is compared with the others, which connects large groups of near copies with few comparisons.  Then the
-pairs of a block that are not connected yet are compared, so no link between components is lost.
+is compared with the others, then the few greatest ones, which connects large groups of near copies with
+few comparisons.  Last, all pairs of a block that are not connected yet are compared, so no link between
+components is lost.
+A pair counts in the block of its first common token only if enough tokens follow there in both sets.
 
 Before whole sets move, a pair is tested by sketches of about a bit for each token.  A sketch tells which
 places an odd number of tokens falls on.  Where two sketches differ, so do the sets, hence a pair whose
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
@@ -35,6 +37,7 @@ FREQUENT = 24             # reported texts that make a token frequent
 FREQUENT_TOKENS = 200_000  # the most frequent ones that tasks are told of
 PAIRED_PREFIX = 12        # longest prefix that is indexed in pairs
 PARTS = 16                # parts of a block with a frequent key
+LEADERS = 6               # greatest nodes of a block that are compared with all others first
 BITMAP_BITS = 26
 MEMO_WORDS = 500_000
 COUNTED_TOKENS = 4_000_000
@@ -106,25 +109,31 @@ def prefix_length(n: int) -> int:
     return n - -(-3 * n // 4) + 1
 
 
-def keys_of(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index keys of a set and whether each comes from frequent tokens; ``frequent`` is sorted."""
+def keys_of(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index keys of a set, whether each comes from frequent tokens, and the number of tokens from there on.
+
+    ``frequent`` is sorted.
+    """
     prefix = prefix_length(len(tokens))
     at = np.searchsorted(frequent, tokens)
     common = frequent[np.minimum(at, len(frequent) - 1)] == tokens if len(frequent) else np.zeros(len(tokens), bool)
     rare, often = tokens[~common], tokens[common]
-    keys = [rare[:prefix]]
+    keys, places = [rare[:prefix]], [np.arange(min(prefix, len(rare)))]
     left = prefix - len(keys[0])
     if left > 0:
         # partners may be a third longer: around the limit a text is indexed both ways
         if prefix <= PAIRED_PREFIX:
             if len(tokens) == 1:
                 keys.append(often)
+                places.append(np.zeros(1, np.int64))
             first, second = np.triu_indices(min(left + 1, len(often)), 1)
             keys.append(_mixed(often[first]) ^ often[second])
+            places.append(len(rare) + first)
         if 4 * prefix >= 3 * PAIRED_PREFIX - 4:
             keys.append(often[:left])
-    keys = [*keys[:1], np.concatenate(keys[1:]) if keys[1:] else keys[0][:0]]
-    return np.concatenate(keys), np.repeat([False, True], [len(k) for k in keys])
+            places.append(len(rare) + np.arange(len(keys[-1])))
+    found = np.concatenate(keys)
+    return found, np.arange(len(found)) >= len(keys[0]), len(tokens) - np.concatenate(places)
 
 
 def _saved(df: DataFrame, folder: str) -> DataFrame:
@@ -179,10 +188,14 @@ def _measure(docs: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray]:
 
 
 def _blocks(docs: DataFrame, frequent: np.ndarray, folder: str) -> DataFrame:
-    """(key, often, node, n, least) for keys with several nodes; ``least`` leads its part of the block."""
+    """(key, often, node, n, rest, least, ...) for keys with several nodes; ``least`` leads its part of the block.
+
+    ``rest`` is the number of the node's tokens from the key on.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(frequent)
-    index = pa.schema([("key", pa.int64()), ("part", pa.int32()), ("node", pa.int64()), ("n", pa.int32())])
-    block = pa.schema([("key", pa.int64()), ("often", pa.bool_()), ("node", pa.int64()), ("n", pa.int32()), ("least", pa.int64()), ("least_n", pa.int32())])
+    index = pa.schema([("key", pa.int64()), ("part", pa.int32()), ("node", pa.int64()), ("n", pa.int32()), ("rest", pa.int32())])
+    block = pa.schema([("key", pa.int64()), ("often", pa.bool_()), ("node", pa.int64()), ("n", pa.int32()), ("rest", pa.int32()),
+                       ("least", pa.int64()), ("least_n", pa.int32()), ("least_rest", pa.int32())])
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -193,8 +206,8 @@ def _blocks(docs: DataFrame, frequent: np.ndarray, folder: str) -> DataFrame:
                 if not len(tokens) or (node := node_of(tokens)) in seen:
                     continue
                 seen.add(node)
-                keys, often = keys_of(tokens, sent.value)
-                columns.append((keys.view(np.int64), np.where(often, 1 + node % PARTS, 0), np.full(len(keys), node), np.full(len(keys), len(tokens))))
+                keys, often, rest = keys_of(tokens, sent.value)
+                columns.append((keys.view(np.int64), np.where(often, 1 + node % PARTS, 0), np.full(len(keys), node), np.full(len(keys), len(tokens)), rest))
                 size += len(keys)
                 if size > 500_000:
                     yield pa.record_batch([pa.array(np.concatenate(c), f.type) for c, f in zip(zip(*columns, strict=True), index, strict=True)], schema=index)
@@ -203,34 +216,36 @@ def _blocks(docs: DataFrame, frequent: np.ndarray, folder: str) -> DataFrame:
                 yield pa.record_batch([pa.array(np.concatenate(c), f.type) for c, f in zip(zip(*columns, strict=True), index, strict=True)], schema=index)
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None  # the row before this batch: key, part, node, n, least, least_n and whether it was sent
+        last = None  # the row before this batch: key, part, node, n, rest, those of its least node and whether it was sent
         for batch in batches:
-            key, part, node, n = (batch[c].to_numpy() for c in ("key", "part", "node", "n"))
+            key, part, *own = (batch[c].to_numpy() for c in ("key", "part", "node", "n", "rest"))
             if not len(key):
                 continue
             starts = np.append(True, (key[1:] != key[:-1]) | (part[1:] != part[:-1]))
             goes_on = last is not None and last[:2] == (key[0], part[0])
             run = np.cumsum(starts) - 1
             first = np.flatnonzero(starts)
-            least, least_n = node[first][run], n[first][run]
+            least = [c[first][run] for c in own]
             if goes_on:
-                least[run == 0], least_n[run == 0] = last[4], last[5]
-            kept = (node != least) | (part > 0)
+                for column, value in zip(least, last[5:8], strict=True):
+                    column[run == 0] = value
+            kept = (own[0] != least[0]) | (part > 0)
             # a run's first node is sent when another follows
             kept[first] |= np.append(np.diff(first), len(key) - first[-1]) > 1
-            out = [key[kept], part[kept] > 0, node[kept], n[kept], least[kept], least_n[kept]]
-            if goes_on and not last[6]:
-                out = [np.append(c, [v]) for c, v in zip(out, (last[0], False, last[2], last[3], last[4], last[5]), strict=True)]
+            out = [key[kept], part[kept] > 0, *[c[kept] for c in own + least]]
+            if goes_on and not last[8]:
+                out = [np.append(c, [v]) for c, v in zip(out, (last[0], False, *last[2:8]), strict=True)]
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(out, block, strict=True)], schema=block)
-            last = (key[-1], part[-1], node[-1], n[-1], least[-1], least_n[-1], bool(kept[-1]))
+            last = (key[-1], part[-1], *[c[-1] for c in own + least], bool(kept[-1]))
 
-    posted = docs.select(F.col("text").cast("string")).mapInArrow(post, "key bigint, part int, node bigint, n int")
+    posted = docs.select(F.col("text").cast("string")).mapInArrow(post, "key bigint, part int, node bigint, n int, rest int")
     ordered = posted.repartition("key", "part").sortWithinPartitions("key", "part", "node")
-    return _saved(ordered.mapInArrow(lead, "key bigint, often boolean, node bigint, n int, least bigint, least_n int"), f"{folder}/blocks")
+    return _saved(ordered.mapInArrow(lead, "key bigint, often boolean, node bigint, n int, rest int, least bigint, least_n int, least_rest int"), f"{folder}/blocks")
 
 
-def _near_sizes(a: str, b: str):
-    return (4 * F.col(a) >= 3 * F.col(b)) & (4 * F.col(b) >= 3 * F.col(a))
+def _may_link(n: str, rest: str, other_n: str, other_rest: str):
+    """Whether sets of these sizes can be similar when their first common token has so many after it."""
+    return 7 * F.least(rest, other_rest) >= 3 * (F.col(n) + F.col(other_n))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
@@ -283,6 +298,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, folder: str)
     return _saved(joined.mapInArrow(similar, "a bigint, b bigint"), f"{folder}/links")
 
 
+def _unconnected(blocks: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
+    """Nodes of blocks that several components share, without those too far behind in their order to link there."""
+    grouped = blocks.join(groups, "node", "left").select("key", "node", "n", "rest", F.coalesce("root", "node").alias("root"))
+    split = (grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("n").alias("least_n"), F.max("rest").alias("most"))
+             .where("low < high").select("key", "least_n", "most"))
+    return _saved(grouped.join(split, "key").where(_may_link("n", "rest", "least_n", "most")).drop("least_n", "most"), folder)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every row.
 
@@ -294,25 +317,31 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     measured, frequent = _measure(docs, folder)
     nodes = _saved(measured.where("node is not null").select("node", "n", "row", "sketch").dropDuplicates(["node"]), f"{folder}/nodes")
     blocks = _blocks(docs, frequent, folder)
-    parts = blocks.where("often").select("key", F.col("least").alias("node"), F.col("least_n").alias("n")).distinct()
-    heads = parts.groupBy("key").agg(F.min(F.struct("node", "n")).alias("head"))
-    first = (blocks.select("node", "n", "least", "least_n")
-             .unionByName(parts.join(heads, "key").select("node", "n", F.col("head.node").alias("least"), F.col("head.n").alias("least_n")))
-             .where((F.col("node") != F.col("least")) & _near_sizes("n", "least_n"))
+    parts = blocks.where("often").select("key", F.col("least").alias("node"), F.col("least_n").alias("n"), F.col("least_rest").alias("rest")).distinct()
+    heads = parts.groupBy("key").agg(F.min(F.struct("node", "n", "rest")).alias("head"))
+    first = (blocks.drop("key", "often")
+             .unionByName(parts.join(heads, "key").select("node", "n", "rest", F.col("head.node").alias("least"), F.col("head.n").alias("least_n"),
+                                                          F.col("head.rest").alias("least_rest")))
+             .where((F.col("node") != F.col("least")) & _may_link("n", "rest", "least_n", "least_rest"))
              .select(F.least("node", "least").alias("a"), F.greatest("node", "least").alias("b")).distinct())
     links = _verified(first, docs, nodes, f"{folder}/first")
     groups = _saved(connected_components(links, f"{folder}/first/components"), f"{folder}/first/groups")
 
-    grouped = blocks.join(groups, "node", "left").select("key", "node", "n", F.coalesce("root", "node").alias("root"))
-    split = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    left = _saved(grouped.join(split, "key", "left_semi"), f"{folder}/left")
-    other = left.withColumnsRenamed({"node": "b", "n": "b_n", "root": "b_root"})
-    second = (left.withColumnRenamed("node", "a").join(other, "key")
-              .where((F.col("a") < F.col("b")) & (F.col("root") != F.col("b_root")) & _near_sizes("n", "b_n"))
-              .select("a", "b").distinct().join(docs.sparkSession.read.schema("a bigint, b bigint").parquet(f"{folder}/first/pairs"), ["a", "b"], "left_anti"))
-    more = _verified(second, docs, nodes, f"{folder}/second")
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more), f"{folder}/components")
+    tested = [f"{folder}/first/pairs"]
+    for stage in ("leaders", "rest"):
+        left = _unconnected(blocks, groups, f"{folder}/{stage}/blocks")
+        other = left.withColumnsRenamed({"node": "b", "n": "b_n", "rest": "b_rest", "root": "b_root"})
+        if stage == "leaders":
+            place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("b")))
+            other = other.withColumn("place", place).where(F.col("place") <= LEADERS).drop("place")
+        pairs = (left.join(other, "key").where((F.col("root") != F.col("b_root")) & _may_link("n", "rest", "b_n", "b_rest"))
+                 .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
+        done = docs.sparkSession.read.schema("a bigint, b bigint").parquet(*tested)
+        more = _verified(pairs.join(done, ["a", "b"], "left_anti"), docs, nodes, f"{folder}/{stage}")
+        tested.append(f"{folder}/{stage}/pairs")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = _saved(connected_components(links, f"{folder}/{stage}/components"), f"{folder}/{stage}/groups")
 
     rooted = measured.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
