@@ -5,9 +5,9 @@ zeros, but it stops after the first value, so text after it would pass.  The
 line is therefore parsed inside a two-element array whose second element is a
 fixed marker string: a line is one JSON value exactly when the array has two
 elements and the second is the marker.  Surrounding JSON white space is allowed.
-Objects with a repeated member name are valid JSON; Spark rejects them
-unless ``spark.sql.variant.allowDuplicateKeys`` is true (``build_session``
-sets it), and then the last occurrence wins.
+Objects with a repeated member name are valid JSON; the last occurrence wins.
+Spark rejects them unless a setting is on while the plan is built, which
+``with_parsed`` sees to (for a stream, while the query starts).
 
 Member kinds come from ``schema_of_variant``.  VARIANT stores ``2`` as BIGINT
 but ``2.0`` as DECIMAL(1,0), so a decimal of scale 0 counts as an integer only
@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kestrel.session import setting
+
 # Marker placed after the value; a line would have to hold this exact escaped
 # text to be mistaken for a single value.
 _END_MARKER = "\\u0000kestrel:end-of-value\\u0000"
@@ -39,6 +41,11 @@ def parse_strict(text: Column | str) -> Column:
     return F.when(one_value, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def repeated_names_allowed(spark):
+    """Within the block, plans are built and streams started that take objects with a repeated member name."""
+    return setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def member(v: Column, path: str) -> Column:
     """VARIANT at a JSON path (``$.a.b``, ``$.a[0]``); SQL null when a step is missing."""
     return F.try_variant_get(v, path, "variant")
@@ -81,13 +88,8 @@ def with_parsed(df, text: str, out: str = "v"):
     parse from a one-element generator makes it an attribute that filters
     are not pushed past, so each line is parsed exactly once.
     """
-    return df.select("*", F.explode(F.array(parse_strict(text))).alias(out))
-
-
-def json_kind(v: Column) -> Column:
-    """Kind in RFC terms: object, array, string, number, boolean or null."""
-    k = kind(v)
-    return F.when(k.isin("integer", "fraction"), "number").otherwise(k)
+    with repeated_names_allowed(df.sparkSession):
+        return df.select("*", F.explode(F.array(parse_strict(text))).alias(out))
 
 
 def as_integer(v: Column, path: str, sql_type: str = "bigint", strict: bool = False) -> Column:

@@ -20,17 +20,6 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(_col(text), F.lit(WORD_PATTERN), 0)
 
 
-def lower_words(text: Column | str) -> Column:
-    """Words, each lower-cased after extraction.
-
-    Lower-casing the text first would be wrong: Unicode case mapping turns a
-    few non-ASCII letters (dotted capital I, the Kelvin sign) into ASCII ones.
-    Where words are exploded anyway, ``explode(words(...))`` followed by
-    ``lower`` on the rows is cheaper than this array transform.
-    """
-    return F.transform(words(text), lambda w: F.lower(w))
-
-
 def word_count(text: Column | str) -> Column:
     return F.size(words(text)).cast("bigint")
 

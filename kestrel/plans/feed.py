@@ -122,16 +122,36 @@ def replies_per_event(lines: DataFrame) -> DataFrame:
     """Distinct replies (rsvp_id) per event, and how many of them answered yes or no.
 
     The event is ``event.event_id`` when it is a string, else null (its own
-    row).  A reply delivered twice counts once.
+    row).  A reply delivered twice counts once: replies are grouped first, then
+    events, so an event with many replies is spread over the tasks.
     """
     v = F.col("v")
     replies = (reply_objects(lines).where(F.col("rsvp_id").isNotNull())
                .select(J.as_string(v, "$.event.event_id").alias("event_id"),
-                       J.as_string(v, "$.response").alias("response"), "rsvp_id"))
-    return replies.groupBy("event_id").agg(
-        F.count_distinct("rsvp_id").alias("n_replies"),
-        F.count_distinct(F.when(F.col("response") == "yes", F.col("rsvp_id"))).alias("n_yes"),
-        F.count_distinct(F.when(F.col("response") == "no", F.col("rsvp_id"))).alias("n_no"))
+                       F.coalesce(J.as_string(v, "$.response"), F.lit("")).alias("response"), "rsvp_id"))
+    once = replies.groupBy("event_id", "rsvp_id").agg(
+        F.max(F.col("response") == "yes").alias("yes"), F.max(F.col("response") == "no").alias("no"))
+    return once.groupBy("event_id").agg(F.count(F.lit(1)).alias("n_replies"), F.count_if("yes").alias("n_yes"),
+                                        F.count_if("no").alias("n_no"))
+
+
+def event_attendance(lines: DataFrame) -> DataFrame:
+    """Per event: members whose latest reply says yes or no, and the people expected with their guests.
+
+    A member's latest reply has the largest mtime, then rsvp_id; yes comes before no, and more guests
+    before fewer.  Replies without integer ids and mtime, a string event id or a clear answer don't count.
+    """
+    v = F.col("v")
+    replies = reply_objects(lines).select(
+        J.as_string(v, "$.event.event_id").alias("event_id"), J.as_integer(v, "$.member.member_id").alias("member_id"),
+        J.as_integer(v, "$.mtime").alias("mtime"), "rsvp_id", J.as_string(v, "$.response").alias("response"),
+        F.coalesce(J.as_integer(v, "$.guests"), F.lit(0)).alias("guests"))
+    counted = replies.where(F.col("response").isin("yes", "no")).dropna(subset=["event_id", "member_id", "mtime", "rsvp_id"])
+    latest = counted.groupBy("event_id", "member_id").agg(
+        F.max(F.struct("mtime", "rsvp_id", (F.col("response") == "yes").alias("yes"), "guests")).alias("reply"))
+    return latest.groupBy("event_id").agg(
+        F.count_if("reply.yes").alias("n_yes"), F.count_if(~F.col("reply.yes")).alias("n_no"),
+        F.sum(F.when(F.col("reply.yes"), 1 + F.col("reply.guests")).otherwise(0)).alias("n_expected"))
 
 
 def stream_view(lines: DataFrame) -> DataFrame:
@@ -147,8 +167,7 @@ def stream_view(lines: DataFrame) -> DataFrame:
 # --- jobs over a folder of tables ---
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    # parsing dominates these jobs, so an input read by few tasks is spread over the cores first
-    return read_table(spark, folder, "feed_lines", spread_out=True)
+    return read_table(spark, folder, "feed_lines")
 
 
 def json_parse_check_job(spark, folder):
@@ -187,6 +206,10 @@ def feed_replies_per_event_job(spark, folder):
     return replies_per_event(_lines(spark, folder))
 
 
+def event_attendance_job(spark, folder):
+    return event_attendance(_lines(spark, folder))
+
+
 # Reference SQL (DuckDB).
 _VALID = "json_valid(line)"
 _OBJ = f"{_VALID} AND json_type(line) = 'OBJECT'"
@@ -230,3 +253,12 @@ FEED_REPLIES_PER_EVENT_SQL = f"""SELECT event_id, count(DISTINCT rsvp_id) AS n_r
   count(DISTINCT CASE WHEN response = 'no' THEN rsvp_id END) AS n_no FROM (
   SELECT {_STR.format(p='$.event.event_id')} AS event_id, {_STR.format(p='$.response')} AS response,
          {_RSVP} AS rsvp_id FROM feed_lines WHERE {_OBJ}) WHERE rsvp_id IS NOT NULL GROUP BY ALL"""
+EVENT_ATTENDANCE_SQL = f"""SELECT event_id, count(*) FILTER (WHERE yes) AS n_yes, count(*) FILTER (WHERE NOT yes) AS n_no,
+  CAST(coalesce(sum(1 + guests) FILTER (WHERE yes), 0) AS BIGINT) AS n_expected FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id, member_id ORDER BY mtime DESC, rsvp_id DESC, yes DESC, guests DESC) AS r
+  FROM (SELECT {_STR.format(p='$.event.event_id')} AS event_id, {_INT.format(p='$.member.member_id', t='BIGINT')} AS member_id,
+          {_INT.format(p='$.mtime', t='BIGINT')} AS mtime, {_RSVP} AS rsvp_id,
+          {_STR.format(p='$.response')} = 'yes' AS yes, {_STR.format(p='$.response')} AS response,
+          coalesce({_INT.format(p='$.guests', t='BIGINT')}, 0) AS guests FROM feed_lines WHERE {_OBJ})
+  WHERE response IN ('yes', 'no') AND event_id IS NOT NULL AND member_id IS NOT NULL AND mtime IS NOT NULL AND rsvp_id IS NOT NULL)
+  WHERE r = 1 GROUP BY event_id"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.cells import int_cell, int_or_zero, number_cell
 from kestrel.functions.text import words
+from kestrel.session import build_session, scratch_dir
 from kestrel.sources.tables import read_table
 
 
@@ -167,8 +168,10 @@ def film_report(films: DataFrame, output_dir: str | None = None) -> DataFrame:
      .write.mode("errorifexists").parquet(f"{output_dir}/duration_by_decade"))
     (groups.where(F.col("_set") == 2).select("genre1", "mean_metacritic", "n_scored")
      .write.mode("errorifexists").parquet(f"{output_dir}/metacritic_mean_by_genre"))
-    return groups.where(F.col("_set") == 3).select(
-        "n_films", "mean_nominations", "n_any_word", "n_all_words", "rating_stddev")
+    # an aggregate gives a row for an empty film list too
+    return groups.where(F.col("_set") == 3).agg(
+        *[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) if c.startswith("n_") else F.max(c).alias(c)
+          for c in ("n_films", "mean_nominations", "n_any_word", "n_all_words", "rating_stddev")])
 
 
 # --- jobs over a folder of tables ---
@@ -218,7 +221,6 @@ def rating_spread_as_coded_job(spark, folder):
 
 
 def film_report_job(spark, folder):
-    from kestrel.session import scratch_dir
     return film_report(_films(spark, folder), scratch_dir(spark, "film_report"))
 
 
@@ -230,7 +232,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--table", help="folder holding film_records.parquet (instead of --csv)")
     parser.add_argument("--output", required=True)
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("film_report").getOrCreate()
+    spark = build_session(app_name="film_report")
     films = (read_quoted_csv(spark, args.csv, FILM_COLUMNS, header=True) if args.csv
              else _films(spark, args.table))
     report = film_report(films, args.output)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.ranking import in_ignore_case, ranked_lists, top_k_per_group
+from kestrel.session import build_session, scratch_dir
 from kestrel.sources.tables import read_table
 
 DEFAULT_COUNTRIES = ("Kelmar", "Vesteria")
@@ -144,7 +145,6 @@ def games_top_athletes_job(spark, folder):
 
 
 def medal_report_job(spark, folder):
-    from kestrel.session import scratch_dir
     return medal_report(_medals(spark, folder), scratch_dir(spark, "medal_report"))
 
 
@@ -157,7 +157,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True)
     parser.add_argument("--countries", nargs=2, default=list(DEFAULT_COUNTRIES))
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("medal_report").getOrCreate()
+    spark = build_session(app_name="medal_report")
     medals = read_medal_file(spark, args.csv) if args.csv else _medals(spark, args.table)
     report = medal_report(medals, args.output, args.countries)
     report.write.mode("errorifexists").parquet(f"{args.output}/countries")

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.joins import broadcast_if_small
 from kestrel.operators.ranking import top_k_per_group
 from kestrel.sources.tables import read_table
 
@@ -22,16 +21,15 @@ PARTITION = ("topic", "partition")
 POSITION = ("consumer", "topic", "partition")
 
 
-def distinct_messages(log: DataFrame) -> DataFrame:
-    """One row per message; repeated deliveries are identical rows, so any copy may be kept."""
-    return log.dropDuplicates(list(MESSAGE_ID))
+def distinct_messages(log: DataFrame, *columns: str) -> DataFrame:
+    """One row per message with its id and ``columns``; repeated deliveries are identical rows."""
+    return log.select(*MESSAGE_ID, *columns).distinct()
 
 
 def current_positions(saves: DataFrame, consumer: str | None = None) -> DataFrame:
     """Latest save per (consumer, topic, partition): largest saved_at, then last_offset, then n_read.
 
-    A max over a struct in a hash aggregate, so there is no sort and no window;
-    null n_read orders lowest.
+    Null n_read orders lowest.  The maximum needs no window, and each task sends one row per position.
     """
     if consumer is not None:
         saves = saves.where(F.col("consumer") == consumer)
@@ -61,20 +59,20 @@ def start_offsets(log: DataFrame, saves: DataFrame, consumer: str) -> DataFrame:
 def consumer_lag(log: DataFrame, saves: DataFrame) -> DataFrame:
     """Messages each consumer still has to read in every partition it has a position for.
 
-    One pass over the log: messages (deduplicated on their id) are joined to
-    the positions of their partition, a table with one row per consumer and
-    partition that is broadcast after its size is checked, and one aggregate
-    gives both the partition's last offset and the count beyond the position.
+    The saved offsets of a partition cut its messages into gaps.  Messages are
+    counted per gap, whatever the number of consumers; a consumer's lag is the
+    sum of the gaps above its position.
     """
     pos = current_positions(saves).select(*POSITION, "last_offset")
-    msgs = distinct_messages(log.select(*MESSAGE_ID))
-    stats = (msgs.join(broadcast_if_small(pos), list(PARTITION))
-             .groupBy(*POSITION)
-             .agg(F.max("offset").alias("end_offset"),
-                  F.count_if(F.col("offset") > F.col("last_offset")).alias("lag")))
-    return (pos.join(stats, list(POSITION), "left")
-            .select(*POSITION, "last_offset", "end_offset",
-                    F.coalesce(F.col("lag"), F.lit(0)).cast("bigint").alias("lag")))
+    marks = pos.groupBy(*PARTITION).agg(F.array_sort(F.collect_set("last_offset")).alias("marks"))
+    gap = F.size(F.filter("marks", lambda mark: mark < F.col("offset")))
+    gaps = (distinct_messages(log).join(marks, list(PARTITION)).groupBy(*PARTITION, gap.alias("gap"))
+            .agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("last"))
+            .groupBy(*PARTITION).agg(F.max("last").alias("end_offset"), F.collect_list(F.struct("gap", "n")).alias("gaps")))
+    above = F.filter("gaps", lambda g: g["gap"] >= F.array_position("marks", F.col("last_offset")))
+    lag = F.aggregate(above, F.lit(0).cast("bigint"), lambda total, g: total + g["n"])
+    return (pos.join(marks, list(PARTITION)).join(gaps, list(PARTITION), "left")
+            .select(*POSITION, "last_offset", "end_offset", F.coalesce(lag, F.lit(0)).cast("bigint").alias("lag")))
 
 
 def redelivered_messages(log: DataFrame) -> DataFrame:
@@ -85,7 +83,7 @@ def redelivered_messages(log: DataFrame) -> DataFrame:
 
 def sensor_value_fields(log: DataFrame, topic: str = "sensor-readings") -> DataFrame:
     """Comma fields of a sensor value by position: id (int), temperature (double), status (text)."""
-    msgs = distinct_messages(log.where((F.col("topic") == topic) & F.col("value").isNotNull()))
+    msgs = distinct_messages(log.where((F.col("topic") == topic) & F.col("value").isNotNull()), "value")
     pieces = F.split(F.col("value"), ",", -1)
     p0, p1 = F.try_element_at(pieces, F.lit(1)), F.try_element_at(pieces, F.lit(2))
     return msgs.select(
@@ -97,14 +95,14 @@ def sensor_value_fields(log: DataFrame, topic: str = "sensor-readings") -> DataF
 
 def topic_counts_per_minute(log: DataFrame) -> DataFrame:
     """Distinct messages per topic and minute of message time (late messages in their own minute)."""
-    return (distinct_messages(log.select(*MESSAGE_ID, "ts"))
+    return (distinct_messages(log, "ts")
             .groupBy("topic", F.date_trunc("minute", "ts").alias("minute_start"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 
 def top_keys_per_topic(log: DataFrame, k: int = 3) -> DataFrame:
     """The k non-null keys with most distinct messages per topic, ties by key."""
-    counts = (distinct_messages(log.select(*MESSAGE_ID, "key")).where(F.col("key").isNotNull())
+    counts = (distinct_messages(log, "key").where(F.col("key").isNotNull())
               .groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n")))
     return (top_k_per_group(counts, ["topic"], [F.desc("n"), F.asc("key")], k)
             .select("topic", "rank", "key", "n"))

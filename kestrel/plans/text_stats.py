@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import (content_lines, letter_count, split_token_count, word_count,
                                     words)
+from kestrel.operators.ranking import top_k_per_group
+from kestrel.session import build_session, scratch_dir
 from kestrel.sources.tables import read_table
 
 
@@ -88,6 +90,19 @@ def vocabulary_size_approx(files: DataFrame, rsd: float = 0.015) -> DataFrame:
     return _lower_words(files).agg(F.approx_count_distinct("word", rsd).cast("double").alias("n_distinct"))
 
 
+def file_keywords(files: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` words of each file with the highest n * ln(N / d): n times in the file, in d of all N files.
+
+    Scores that agree to six decimals are ties, which go to the first word in code-point order.
+    """
+    counts = (files.select("file_id", F.explode(words("content")).alias("w")).groupBy("file_id", F.lower("w").alias("word"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    found_in = counts.groupBy("word").agg(F.count(F.lit(1)).alias("d"))
+    scored = counts.join(found_in, "word").withColumn("score", F.col("n") * F.ln(F.lit(files.count()) / F.col("d")))
+    return (top_k_per_group(scored, ["file_id"], [F.desc(F.round("score", 6)), F.asc("word")], k)
+            .select("file_id", "rank", "word", "score"))
+
+
 def file_summary(files: DataFrame) -> DataFrame:
     """One row per file: file_id, path, n_lines, n_words, n_letters."""
     return files.select(
@@ -163,17 +178,19 @@ def total_words_as_split_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vocabulary_size_approx_job(spark: SparkSession, folder: str) -> DataFrame:
-    # each task builds a full sketch, so spreading a small input over more tasks only adds merges
-    return vocabulary_size_approx(read_table(spark, folder, "text_files"))
+    return vocabulary_size_approx(_files(spark, folder))
 
 
 def line_numbering_job(spark: SparkSession, folder: str) -> DataFrame:
     return file_lines(_files(spark, folder))
 
 
+def file_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
+    return file_keywords(_files(spark, folder))
+
+
 def text_file_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Report with side tables written under a new scratch folder of the checkpoint root."""
-    from kestrel.session import scratch_dir
     return text_file_report(_files(spark, folder), scratch_dir(spark, "text_file_report"))
 
 
@@ -183,7 +200,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--input", required=True, help="folder holding text_files.parquet")
     parser.add_argument("--output", required=True, help="folder for the report tables")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("text_file_report").getOrCreate()
+    spark = build_session(app_name="text_file_report")
     report = text_file_report(read_table(spark, args.input, "text_files"), args.output)
     report.write.mode("errorifexists").parquet(f"{args.output}/file_summary")
     report.orderBy("file_id").show(20, truncate=False)
@@ -209,6 +226,11 @@ TOTAL_LETTERS_SQL = """SELECT CAST(coalesce(sum(length(regexp_replace(content, '
 WORD_FREQUENCY_SQL = """SELECT lower(w) AS word, count(*) AS n
   FROM (SELECT unnest(regexp_extract_all(content, '[A-Za-z0-9_]+')) AS w FROM text_files)
   GROUP BY 1"""
+FILE_KEYWORDS_SQL = """WITH c AS (SELECT file_id, lower(w) AS word, count(*) AS n FROM (
+    SELECT file_id, unnest(regexp_extract_all(content, '[A-Za-z0-9_]+')) AS w FROM text_files) GROUP BY ALL),
+  s AS (SELECT file_id, word, n * ln((SELECT count(*) FROM text_files) / count(*) OVER (PARTITION BY word)) AS score FROM c)
+  SELECT file_id, CAST(r AS INTEGER) AS rank, word, score FROM (SELECT *, row_number() OVER (
+    PARTITION BY file_id ORDER BY round(score, 6) DESC, word) AS r FROM s) WHERE r <= 5"""
 TOP_WORD_SQL = f"SELECT word, n FROM ({WORD_FREQUENCY_SQL}) ORDER BY n DESC, word LIMIT 1"
 _SPLIT_TOKENS = """CASE WHEN value = '' THEN 1
        WHEN NOT regexp_matches(value, '[A-Za-z0-9_]') THEN 0

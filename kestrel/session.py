@@ -8,6 +8,7 @@ taken for each run; nothing is ever deleted.
 from __future__ import annotations
 
 import functools
+import re
 import tempfile
 import uuid
 from contextlib import contextmanager
@@ -51,7 +52,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -67,6 +68,16 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
 
 
 @contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """Within the block, the session has this value for a setting."""
+    old = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def stream_partitions(spark: SparkSession, n: int | None = None):
     """Within the block, new streaming queries get ``n`` state partitions (default: the cluster's cores).
 
@@ -76,13 +87,7 @@ def stream_partitions(spark: SparkSession, n: int | None = None):
     than a stream's state needs, so the setting is changed only here and
     restored afterwards.
     """
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(n or spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, old)
+    return setting(spark, "spark.sql.shuffle.partitions", str(n or spark.sparkContext.defaultParallelism))
 
 
 def sized_stream_job(job):

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_COLUMNS = ("topic", "partition", "offset", "key", "value", "ts")
+EARLIEST = -2  # Kafka's start offset for the oldest message there is
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -28,8 +28,7 @@ def subscribe_options(brokers: str, topics: Iterable[str] | str, starting: str =
                       extra: Mapping[str, str] | None = None) -> dict[str, str]:
     """Kafka source options reading whole topics from the earliest (or latest) offset."""
     names = topics if isinstance(topics, str) else ",".join(topics)
-    opts = {"kafka.bootstrap.servers": brokers, "subscribe": names, "startingOffsets": starting,
-            "failOnDataLoss": "false"}
+    opts = {"kafka.bootstrap.servers": brokers, "subscribe": names, "startingOffsets": starting}
     opts.update(extra or {})
     return opts
 
@@ -43,11 +42,18 @@ def assign_options(brokers: str, starts: Mapping[tuple[str, int], int],
         assign.setdefault(topic, []).append(partition)
         offsets.setdefault(topic, {})[str(partition)] = int(offset)
     opts = {"kafka.bootstrap.servers": brokers, "assign": json.dumps(assign),
-            "startingOffsets": json.dumps(offsets), "failOnDataLoss": "false"}
+            "startingOffsets": json.dumps(offsets)}
     opts.update(extra or {})
     return opts
 
 
+def starts_after(positions: DataFrame, partitions: Mapping[str, int]) -> dict[tuple[str, int], int]:
+    """Start offsets after a consumer's saved positions (topic, partition, last_offset), one for each of
+    the topics' ``partitions``; those without a save start at the earliest offset."""
+    saved = {(r.topic, r.partition): r.last_offset + 1 for r in positions.select("topic", "partition", "last_offset").collect()}
+    return {(t, p): saved.get((t, p), EARLIEST) for t, n in partitions.items() for p in range(n)}
+
+
 def log_messages(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     """A Kafka stream as (topic, partition, offset, key, value, ts) with key and value as text."""
     raw = spark.readStream.format("kafka").options(**options).load()

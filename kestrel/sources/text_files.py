@@ -15,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.operators.joins import broadcast_if_small
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line (``value``); lines end at line feeds, one trailing carriage return is dropped."""
@@ -48,7 +46,7 @@ def numbered_lines(spark: SparkSession, path: str, work_dir: str | None = None)
         from kestrel.session import scratch_dir
         work_dir = scratch_dir(spark, "numbered_lines")
     offsets.write.mode("errorifexists").parquet(f"{work_dir}/split_offsets")
-    table = broadcast_if_small(spark.read.parquet(f"{work_dir}/split_offsets"))
+    table = spark.read.parquet(f"{work_dir}/split_offsets")
     joined = scan().join(table, ["file_path", "split_start"])
     return joined.select(
         "file_path",
@@ -59,8 +57,3 @@ def numbered_lines(spark: SparkSession, path: str, work_dir: str | None = None)
 def read_line_archive(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text part files written by a streaming text sink (its log hides uncommitted files)."""
     return read_lines(spark, path)
-
-
-def read_record_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Typed records written by a Parquet archive (file sink or batch write)."""
-    return spark.read.parquet(path)

@@ -1,12 +1,13 @@
-"""Per-micro-batch tables written from ``foreachBatch`` and read back without double counting.
-
-A batch table holds one folder per micro-batch (``batch_id=N``).  For
-update-mode output, whose rows are new values of keys, ``compact_updates``
-writes the latest row of every key as a snapshot under ``_snapshots`` marked
-with the last batch it covers; ``read_updates`` then reads the newest
-snapshot and only the batch folders after it.  Nothing is ever deleted: old
-batch folders stay, and are simply no longer read.  Each batch table has one
-writer, a single streaming query, so its batches are written in order.
+"""Per-micro-batch tables written from ``foreachBatch``, each batch once.
+
+A batch table holds one folder per micro-batch (``batch_id=N``).  A batch that is retried after its
+folder was committed is not written again.  Batch ids start again at 0 with a new checkpoint, so a
+folder belongs to the checkpoint that first wrote to it (``claim``); another one gets an error instead
+of having its batches taken for written.
+
+For update-mode output, whose rows are new values of keys, ``compact_updates`` writes the current row
+of every key as a snapshot under ``_snapshots``, marked with the last batch it covers; ``read_updates``
+then reads the newest snapshot and only the batch folders after it.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -16,121 +17,101 @@ from collections.abc import Callable, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+SNAPSHOTS = "_snapshots"
 
-def append_batch(df: DataFrame, path: str, batch_id: int, run_id: str = "") -> None:
-    """Append the rows of one micro-batch, tagged with ``run_id`` and ``batch_id``.
 
-    ``run_id`` names the checkpoint, because batch ids start again at 0 with
-    a new one.  A retried batch appends the same rows again; readers below
-    collapse such repeats.
-    """
-    tagged = df.withColumn("run_id", F.lit(run_id)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    # the table's schema, kept once so that a table whose batches were all empty can still be read
-    write_once(tagged.limit(0), f"{path}/_schema")
-    tagged.write.mode("append").partitionBy("batch_id").parquet(path)
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
-def read_batch_table(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a batch table, with ``run_id`` and ``batch_id``."""
-    schema = spark.read.parquet(f"{path}/_schema").schema
-    return spark.read.schema(schema).parquet(path)
+def write_once(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
+    """Write ``df`` to its own folder unless an earlier attempt already completed it."""
+    if not committed(df.sparkSession, path):
+        df.write.mode("append").format(fmt).options(**options).save(path)
 
 
-def batch_rows(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a batch table, repeats from retried batches removed."""
-    return read_batch_table(spark, path).distinct()
+def claim(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """Make ``path`` the output of the query with this checkpoint; an error if it is another query's."""
+    write_once(spark.range(1).select(F.lit(checkpoint).alias("checkpoint")), f"{path}/_writer")
+    owner = spark.read.parquet(f"{path}/_writer").first().checkpoint
+    if owner != checkpoint:
+        raise ValueError(f"{path} holds the output of the query with checkpoint {owner}: "
+                         f"choose a new output folder for checkpoint {checkpoint}")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], keep_batch: bool = False) -> DataFrame:
-    """For update-mode output: each key's row from its latest batch (a hash aggregate, no sort)."""
-    ids = ("run_id", "batch_id")
-    values = [c for c in df.columns if c not in set(keys) | set(ids)]
-    carried = values + (list(ids) if keep_batch else [])
-    latest = F.max_by(F.struct(*carried), F.struct(*ids)).alias("_v")
-    order = [c for c in df.columns if keep_batch or c not in ids]
-    return (df.groupBy(*keys).agg(latest)
-            .select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in order]))
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows of one micro-batch to its folder, once."""
+    # the table's schema, kept so that a table without batches can still be read
+    write_once(df.limit(0), f"{path}/_schema")
+    write_once(df, f"{path}/batch_id={batch_id}")
 
 
-SNAPSHOTS = "_snapshots"
+def read_batch_table(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a batch table, with ``batch_id``."""
+    schema = spark.read.parquet(f"{path}/_schema").schema
+    return spark.read.schema(schema.add("batch_id", LongType())).parquet(path)
+
 
+def largest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key with its largest values, which are the latest of counts that only grow."""
+    largest = rows.groupBy(*keys).agg(*[F.max(c).alias(c) for c in rows.columns if c not in keys])
+    return largest.select(*rows.columns)
 
-def _newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{path}/{SNAPSHOTS}")
+
+def _newest_snapshot(spark: SparkSession, path: str) -> int | None:
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{SNAPSHOTS}")
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return None
-    marks = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and committed(spark, f"{path}/{SNAPSHOTS}/{name}"):
-            marks.append(int(name[len("upto="):]))
-    if not marks:
-        return None
-    newest = max(marks)
-    return newest, f"{path}/{SNAPSHOTS}/upto={newest}"
+    names = [status.getPath().getName() for status in fs.listStatus(root)]
+    return max((int(n.removeprefix("upto=")) for n in names
+                if n.startswith("upto=") and committed(spark, f"{path}/{SNAPSHOTS}/{n}")), default=None)
 
 
-def _update_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the newest snapshot plus the batches after it (older batch folders are pruned)."""
-    rows = read_batch_table(spark, path)
-    snapshot = _newest_snapshot(spark, path)
-    if snapshot is None:
-        return rows
-    mark, snap_path = snapshot
-    return spark.read.parquet(snap_path).unionByName(rows.where(F.col("batch_id") > mark))
+def _updates(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
+    """Rows of the newest snapshot and of the batches after it (older batch folders are pruned)."""
+    rows, mark = read_batch_table(spark, path), _newest_snapshot(spark, path)
+    if upto is not None:
+        rows = rows.where(F.col("batch_id") <= upto)
+    if mark is None:
+        return rows.drop("batch_id")
+    newer = rows.where(F.col("batch_id") > mark).drop("batch_id")
+    return spark.read.parquet(f"{path}/{SNAPSHOTS}/upto={mark}").unionByName(newer)
 
 
 def read_updates(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The latest row of every key of an update table."""
-    return latest_per_key(_update_rows(spark, path), keys)
+    """The current row of every key of an update table whose values only grow, such as counts."""
+    return largest_per_key(_updates(spark, path), keys)
 
 
 def compact_updates(spark: SparkSession, path: str, keys: Sequence[str]) -> int | None:
-    """Snapshot the latest row of every key, covering all batches before the newest one.
+    """Snapshot the current row of every key, covering all batches before the newest one.
 
     The newest batch may still be committing, so it is left to the batch
     folders; every earlier batch is complete, as one query writes its batches
     in order.  Returns the snapshot's mark (last batch covered), or None when
     there is nothing new to cover.
     """
-    rows = _update_rows(spark, path)
-    newest = rows.agg(F.max("batch_id")).first()[0]
-    snapshot = _newest_snapshot(spark, path)
-    if newest is None or newest - 1 <= (snapshot[0] if snapshot else -1):
+    newest, covered = read_batch_table(spark, path).agg(F.max("batch_id")).first()[0], _newest_snapshot(spark, path)
+    if newest is None or newest - 1 <= (-1 if covered is None else covered):
         return None
-    mark = newest - 1
-    covered = latest_per_key(rows.where(F.col("batch_id") <= mark), keys, keep_batch=True)
-    write_once(covered, f"{path}/{SNAPSHOTS}/upto={mark}")
-    return mark
-
-
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    write_once(largest_per_key(_updates(spark, path, newest - 1), keys), f"{path}/{SNAPSHOTS}/upto={newest - 1}")
+    return newest - 1
 
 
-def write_once(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
-    """Write ``df`` to its own folder unless an earlier attempt already completed it.
-
-    A failed attempt leaves only hidden temporary files, which a new attempt
-    does not see, so retrying a micro-batch writes its folder exactly once.
-    """
-    if not committed(df.sparkSession, path):
-        df.write.mode("append").format(fmt).options(**options).save(path)
-
-
-def batch_sink(path: str, run_id: str = "", show_rows: int = 0,
+def batch_sink(spark: SparkSession, path: str, checkpoint: str, show_rows: int = 0,
                then: Callable[[DataFrame, int], None] | None = None):
-    """A ``foreachBatch`` function: optionally show the batch, append it to ``path``, then run ``then``.
+    """A ``foreachBatch`` function: optionally show the batch, write it to ``path``, then run ``then``.
 
     A batch used more than once is persisted for the duration of the call, so
     its plan (including any stateful step) runs once.
     """
+    claim(spark, path, checkpoint)
+
     def sink(df: DataFrame, batch_id: int) -> None:
         reused = bool(show_rows) or then is not None
         if reused:
@@ -138,7 +119,7 @@ def batch_sink(path: str, run_id: str = "", show_rows: int = 0,
         try:
             if show_rows:
                 df.show(show_rows, truncate=False)
-            append_batch(df, path, batch_id, run_id)
+            write_batch(df, path, batch_id)
             if then is not None:
                 then(df, batch_id)
         finally:

@@ -2,16 +2,15 @@
 
 The log stream has the columns of a Kafka source (topic, partition, offset,
 key, value, ts): from Kafka itself (``kestrel.sources.live``) or from Parquet
-files of messages followed as a stream.  Repeated deliveries of one message
-are dropped with streaming deduplication on (topic, partition, offset); the
-state lives in the checkpoint, so a restart neither repeats nor skips.
-Start positions are computed once per run, written to the run's folder and
-joined to the stream as a broadcast of one row per partition.
-
-Output is written before positions: each micro-batch appends its messages,
-then its saves or counts, all tagged with the batch.  A stop between the two
-replays the batch from the checkpoint, appending identical rows that readers
-collapse; nothing is lost and nothing counts twice.
+files of messages followed as a stream.  Files may hold a message twice; such
+copies are dropped with streaming deduplication on (topic, partition, offset),
+whose state lives in the checkpoint.  Kafka gives every offset once per query,
+so its streams need no such state (``redelivers=False``).  Start positions are
+computed once per run, written to the run's folder and joined to the stream.
+
+Output is written before positions, and both once per batch: a stop between
+the two replays the batch from the checkpoint, which only adds the missing
+part.  A new run on the same store goes on from the saved positions.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import space_words
-from kestrel.operators.joins import broadcast_if_small
 from kestrel.plans.message_log import MESSAGE_ID, PARTITION
 from kestrel.session import scratch_dir, sized_stream_job
 from kestrel.sources.tables import read_table, stream_table
@@ -45,11 +43,11 @@ def deduplicated(log: DataFrame, within: str | None = None) -> DataFrame:
     return log.withWatermark("ts", within).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
 
 
-def _materialise(df: DataFrame, path: str) -> DataFrame:
+def _kept(df: DataFrame, path: str) -> DataFrame:
     """Write a small start table once per run folder and read it back, so every batch, and every
     restart on the same checkpoint, sees the same starts."""
     write_once(df, path)
-    return broadcast_if_small(df.sparkSession.read.parquet(path))
+    return df.sparkSession.read.parquet(path)
 
 
 def from_assigned(log: DataFrame, starts: dict[str, int]) -> DataFrame:
@@ -71,84 +69,91 @@ def from_start_table(log: DataFrame, starts: DataFrame) -> DataFrame:
     return joined.where(keep).drop("start_offset", "refused")
 
 
-def starts_from_count(store: PositionStore, consumer: str) -> DataFrame:
+def starts_after_last(positions: DataFrame) -> DataFrame:
+    return positions.select(*PARTITION, (F.col("last_offset") + 1).alias("start_offset"))
+
+
+def starts_from_count(positions: DataFrame) -> DataFrame:
     """Start at n_read when it equals last_offset + 1; any other save refuses the partition."""
-    pos = store.positions(consumer)
     agree = F.coalesce(F.col("n_read") == F.col("last_offset") + 1, F.lit(False))
-    return pos.select(*PARTITION, F.col("n_read").alias("start_offset"), (~agree).alias("refused"),
-                      "last_offset", "n_read")
+    return positions.select(*PARTITION, F.col("n_read").alias("start_offset"), (~agree).alias("refused"),
+                            "last_offset", "n_read")
 
 
 def consumed(spark: SparkSession, out_dir: str, columns=OUTPUT) -> DataFrame:
-    """Messages written by a consumer, each once."""
-    return read_batch_table(spark, out_dir).select(*columns).dropDuplicates(list(MESSAGE_ID))
+    """Messages written by a consumer."""
+    return read_batch_table(spark, out_dir).select(*columns)
 
 
 # --- runners ---
 
 def run_consume(log: DataFrame, out_dir: str, checkpoint: str, *, columns=OUTPUT, show_rows: int = 0,
-                until_drained: bool = True, then=None, dedupe_within: str | None = None):
-    writer = deduplicated(log, dedupe_within).select(*columns).writeStream.foreachBatch(
-        batch_sink(out_dir, run_id=checkpoint, show_rows=show_rows, then=then))
+                until_drained: bool = True, then=None, dedupe_within: str | None = None, redelivers: bool = True):
+    once = deduplicated(log, dedupe_within) if redelivers else log
+    writer = once.select(*columns).writeStream.foreachBatch(
+        batch_sink(log.sparkSession, out_dir, checkpoint, show_rows=show_rows, then=then))
     return run(writer, checkpoint, until_drained=until_drained, interval="5 seconds")
 
 
-def run_resume_after_last(log: DataFrame, store: PositionStore, consumer: str, work: str,
-                          until_drained: bool = True):
+def _positions_at_start(store: PositionStore, consumer: str, work: str) -> DataFrame:
+    positions = store.ensure().positions(consumer)
+    return _kept(positions.select(*PARTITION, "last_offset", "n_read"), f"{work}/positions_at_start")
+
+
+def run_resume_after_last(log: DataFrame, store: PositionStore, consumer: str, work: str, **options):
     """Read after each partition's saved position and save positions after each batch's output.
 
     ``work`` is this consumer run's folder (checkpoint, start table, position
     snapshots, output); restarting with the same folder resumes the run.
+    ``options`` are those of ``run_consume``.
     """
-    store.ensure()
-    positions = _materialise(store.positions(consumer).select(*PARTITION, "last_offset"),
-                             f"{work}/positions_at_start")
-    starts = positions.select(*PARTITION, (F.col("last_offset") + 1).alias("start_offset"))
-    checkpoint = f"{work}/checkpoint"
+    positions = _positions_at_start(store, consumer, work)
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        store.save_last_offsets(batch, consumer, batch_id, checkpoint, f"{work}/positions", positions)
+        store.save(batch, consumer, batch_id, f"{work}/positions", positions)
 
-    return run_consume(from_start_table(log, starts), f"{work}/out", checkpoint,
-                       until_drained=until_drained, then=save)
+    return run_consume(from_start_table(log, starts_after_last(positions)), f"{work}/out", f"{work}/checkpoint",
+                       then=save, **options)
 
 
-def run_resume_from_count(log: DataFrame, store: PositionStore, consumer: str, work: str,
-                          until_drained: bool = True, show_refused: bool = True):
-    store.ensure()
-    decisions = _materialise(starts_from_count(store, consumer), f"{work}/starts")
-    refused = decisions.where("refused")
-    if show_refused:
-        refused.select(*PARTITION, "last_offset", "n_read").show(100, truncate=False)
-    checkpoint = f"{work}/checkpoint"
+def run_resume_from_count(log: DataFrame, store: PositionStore, consumer: str, work: str, **options):
+    """Read on from the number of messages already read; show and skip partitions where it disagrees
+    with the last offset.  Folders and ``options`` as in ``run_resume_after_last``."""
+    positions = _positions_at_start(store, consumer, work)
+    starts = starts_from_count(positions)
+    print("partitions refused because their count and last offset disagree:")
+    starts.where("refused").select(*PARTITION, "last_offset", "n_read").show(100, truncate=False)
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        store.add_counts(batch, consumer, batch_id, checkpoint)
+    def save(batch: DataFrame, batch_id: int) -> None:
+        store.save(batch, consumer, batch_id, f"{work}/positions", positions)
 
-    return run_consume(from_start_table(log, decisions), f"{work}/out", checkpoint,
-                       until_drained=until_drained, then=count)
+    return run_consume(from_start_table(log, starts), f"{work}/out", f"{work}/checkpoint", then=save, **options)
 
 
-def run_message_counter(log: DataFrame, store: PositionStore, consumer: str, checkpoint: str,
-                        until_drained: bool = True):
-    store.ensure()
+def run_message_counter(log: DataFrame, store: PositionStore, consumer: str, work: str, *,
+                        until_drained: bool = True, dedupe_within: str | None = None, redelivers: bool = True):
+    """Add the messages after each partition's saved position to the counts in the store."""
+    positions = _positions_at_start(store, consumer, work)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        store.add_counts(batch, consumer, batch_id, checkpoint)
+        store.save(batch, consumer, batch_id, f"{work}/positions", positions)
 
-    writer = deduplicated(log).select(*MESSAGE_ID).writeStream.foreachBatch(count)
-    return run(writer, checkpoint, until_drained=until_drained)
+    new = from_start_table(log, starts_after_last(positions))
+    once = deduplicated(new, dedupe_within) if redelivers else new
+    return run(once.select(*MESSAGE_ID).writeStream.foreachBatch(count), f"{work}/checkpoint",
+               until_drained=until_drained)
 
 
 def topic_totals(store: PositionStore, consumer: str) -> DataFrame:
-    return (store.counts(consumer).groupBy("topic")
-            .agg(F.sum("n_messages").cast("bigint").alias("n_messages")))
+    return store.positions(consumer).groupBy("topic").agg(F.sum("n_read").alias("n_messages"))
 
 
 def chat_word_counts(log: DataFrame, topic: str = "chat-lines", size: str = "60 seconds",
-                     slide: str = "30 seconds", late_tolerance: str | None = None) -> DataFrame:
-    msgs = deduplicated(log.where((F.col("topic") == topic) & F.col("value").isNotNull()))
-    return windowed_counts(msgs, "ts", space_words("value"), size, slide, "word", late_tolerance)
+                     slide: str = "30 seconds", late_tolerance: str | None = None,
+                     dedupe_within: str | None = None, redelivers: bool = True) -> DataFrame:
+    chat = log.where((F.col("topic") == topic) & F.col("value").isNotNull())
+    return windowed_counts(deduplicated(chat, dedupe_within) if redelivers else chat, "ts", space_words("value"),
+                           size, slide, "word", None if dedupe_within else late_tolerance)
 
 
 # --- jobs: follow the log_messages table of a folder as a stream ---
@@ -160,7 +165,7 @@ def _log(spark, folder):
 @sized_stream_job
 def log_consume_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "log_consume")
-    run_consume(_log(spark, folder), f"{work}/out", f"{work}/checkpoint")
+    run_consume(_log(spark, folder), f"{work}/out", f"{work}/checkpoint", show_rows=20)
     return consumed(spark, f"{work}/out")
 
 
@@ -185,7 +190,7 @@ def log_resume_after_last_job(spark: SparkSession, folder: str) -> DataFrame:
 def log_resume_from_count_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "log_resume_from_count")
     store = PositionStore(spark, f"{work}/store", seed=read_table(spark, folder, "saved_offsets"))
-    run_resume_from_count(_log(spark, folder), store, "word-counter", work, show_refused=False)
+    run_resume_from_count(_log(spark, folder), store, "word-counter", work)
     return consumed(spark, f"{work}/out")
 
 
@@ -193,7 +198,7 @@ def log_resume_from_count_job(spark: SparkSession, folder: str) -> DataFrame:
 def message_counter_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "message_counter")
     store = PositionStore(spark, f"{work}/store")
-    run_message_counter(_log(spark, folder), store, "message-counter", f"{work}/checkpoint")
+    run_message_counter(_log(spark, folder), store, "message-counter", work)
     return topic_totals(store, "message-counter")
 
 

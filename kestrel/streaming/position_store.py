@@ -1,13 +1,12 @@
 """A position store for log consumers, kept as an append-only Parquet table.
 
-Rows have the shape of saved positions: consumer, topic, partition,
-last_offset, n_read, saved_at, plus the ``run_id`` and ``batch_id`` of the
-micro-batch that wrote them.  A consumer's position in a partition is its
-latest save (upsert semantics on read); message counts are per-batch rows
-summed on read, with a retried batch's repeats collapsed first.  Both tables
-are partitioned by consumer, so reading one consumer's positions (once per
-micro-batch while saving) skips the files of every other consumer.  Saves
-made elsewhere (an existing table of positions) can be given as ``seed``.
+A save holds a partition's last offset and how many of its messages the
+consumer has read.  A consumer's position in a partition is its latest save
+(upsert semantics on read).  Both values are totals, not additions, so a
+retried batch saves the same row again and nothing counts twice.  The table
+is partitioned by consumer, so reading one consumer's positions skips the
+files of every other consumer.  Saves made elsewhere (an existing table of
+positions) can be given as ``seed``.
 """
 
 from __future__ import annotations
@@ -16,20 +15,11 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kestrel.plans.message_log import PARTITION, current_positions
 from kestrel.streaming.batch_tables import committed, write_once
 
-SAVE_SCHEMA = T.StructType([
-    T.StructField("consumer", T.StringType()), T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()), T.StructField("last_offset", T.LongType()),
-    T.StructField("n_read", T.LongType()), T.StructField("saved_at", T.TimestampType()),
-    T.StructField("run_id", T.StringType()), T.StructField("batch_id", T.LongType())])
-COUNT_SCHEMA = T.StructType([
-    T.StructField("consumer", T.StringType()), T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()), T.StructField("n_messages", T.LongType()),
-    T.StructField("run_id", T.StringType()), T.StructField("batch_id", T.LongType())])
+SAVES = "consumer string, topic string, partition int, last_offset bigint, n_read bigint, saved_at timestamp"
 
 
 class PositionStore:
@@ -42,14 +32,9 @@ class PositionStore:
     def saves_path(self) -> str:
         return f"{self.path}/saves"
 
-    @property
-    def counts_path(self) -> str:
-        return f"{self.path}/counts"
-
     def ensure(self) -> "PositionStore":
-        """Create both tables empty when absent; existing data is left as it is."""
-        for path, schema in ((self.saves_path, SAVE_SCHEMA), (self.counts_path, COUNT_SCHEMA)):
-            self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy("consumer").parquet(path)
+        """Create the table empty when absent; existing data is left as it is."""
+        self.spark.createDataFrame([], SAVES).write.mode("ignore").partitionBy("consumer").parquet(self.saves_path)
         return self
 
     def _snapshot_root(self, consumer: str) -> str:
@@ -71,8 +56,7 @@ class PositionStore:
     def saves(self, consumer: str | None = None) -> DataFrame:
         """Saves, from the seed and the store; for one consumer with a snapshot, the snapshot's
         positions plus only the saves made after it."""
-        stored = (self.spark.read.schema(SAVE_SCHEMA).parquet(self.saves_path)
-                  .drop("run_id", "batch_id"))
+        stored = self.spark.read.schema(SAVES).parquet(self.saves_path)
         if self.seed is not None:
             stored = self.seed.select(*stored.columns).unionByName(stored)
         if consumer is None:
@@ -106,45 +90,29 @@ class PositionStore:
     def positions(self, consumer: str | None = None) -> DataFrame:
         return current_positions(self.saves(consumer), consumer)
 
-    def save_last_offsets(self, batch: DataFrame, consumer: str, batch_id: int, run_id: str,
-                          snapshots_dir: str, start: DataFrame) -> None:
-        """Save each partition's position after a batch: the larger of its previous position and
-        the batch's last offset.
+    def save(self, batch: DataFrame, consumer: str, batch_id: int, snapshots_dir: str, start: DataFrame) -> None:
+        """Save each partition's position after a batch of distinct messages.
+
+        The last offset is the larger of the previous one and the batch's; the
+        batch's messages are added to the count, which stays unknown (null) where
+        an earlier save had none.
 
         The full positions after every batch are kept as a small snapshot per
         batch under ``snapshots_dir`` (one row per partition), so a batch reads
         only the previous batch's snapshot, or ``start`` (topic, partition,
-        last_offset) for the first batch, never the whole store.  Only the
-        partitions the batch touched are appended to the store.
+        last_offset, n_read) for the first batch, never the whole store.  Only
+        the partitions the batch touched are appended to the store.
         """
-        spark = batch.sparkSession
-        prev_path = f"{snapshots_dir}/batch_id={batch_id - 1}"
-        prev = (spark.read.parquet(prev_path).select(*PARTITION, "last_offset")
-                if batch_id > 0 and committed(spark, prev_path)
-                else start.select(*PARTITION, "last_offset"))
-        batch_max = batch.groupBy(*PARTITION).agg(F.max("offset").alias("batch_last"))
-        snapshot = prev.join(batch_max, list(PARTITION), "full").select(
-            *PARTITION, F.greatest("last_offset", "batch_last").alias("last_offset"),
-            F.col("batch_last").isNotNull().alias("touched"))
-        path = f"{snapshots_dir}/batch_id={batch_id}"
-        write_once(snapshot, path)
-        rows = spark.read.parquet(path).where("touched").select(
-            F.lit(consumer).alias("consumer"), *PARTITION, "last_offset",
-            F.lit(None).cast("bigint").alias("n_read"), F.current_timestamp().alias("saved_at"),
-            F.lit(run_id).alias("run_id"), F.lit(batch_id).cast("bigint").alias("batch_id"))
-        rows.write.mode("append").partitionBy("consumer").parquet(self.saves_path)
-
-    def add_counts(self, batch: DataFrame, consumer: str, batch_id: int, run_id: str) -> None:
-        """Append the batch's message count per partition; a retried batch repeats identical rows."""
-        (batch.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("n_messages"))
-         .select(F.lit(consumer).alias("consumer"), "topic", "partition", "n_messages",
-                 F.lit(run_id).alias("run_id"), F.lit(batch_id).cast("bigint").alias("batch_id"))
-         .write.mode("append").partitionBy("consumer").parquet(self.counts_path))
-
-    def counts(self, consumer: str | None = None) -> DataFrame:
-        """Messages counted per (consumer, topic, partition), each batch once."""
-        rows = self.spark.read.schema(COUNT_SCHEMA).parquet(self.counts_path).distinct()
-        if consumer is not None:
-            rows = rows.where(F.col("consumer") == consumer)
-        return rows.groupBy("consumer", "topic", "partition").agg(
-            F.sum("n_messages").alias("n_messages"))
+        spark, path = batch.sparkSession, f"{snapshots_dir}/batch_id={batch_id}"
+        previous = f"{snapshots_dir}/batch_id={batch_id - 1}"
+        before = spark.read.parquet(previous) if batch_id > 0 and committed(spark, previous) else start
+        before = before.select(*PARTITION, "last_offset", "n_read", F.lit(True).alias("known"))
+        read = batch.groupBy(*PARTITION).agg(F.max("offset").alias("batch_last"), F.count(F.lit(1)).alias("n_batch"))
+        n_read = F.when(F.col("known"), F.col("n_read")).otherwise(0) + F.coalesce("n_batch", F.lit(0))
+        write_once(before.join(read, list(PARTITION), "full").select(
+            *PARTITION, F.greatest("last_offset", "batch_last").alias("last_offset"), n_read.alias("n_read"),
+            F.col("n_batch").isNotNull().alias("touched")), path)
+        (spark.read.parquet(path).where("touched")
+         .select(F.lit(consumer).alias("consumer"), *PARTITION, "last_offset", "n_read",
+                 F.current_timestamp().alias("saved_at"))
+         .write.mode("append").partitionBy("consumer").parquet(self.saves_path))

@@ -14,7 +14,7 @@ from kestrel.functions.text import hashtags, words
 from kestrel.operators.ranking import top_k_per_group
 from kestrel.session import scratch_dir, sized_stream_job
 from kestrel.sources.tables import read_table, stream_table
-from kestrel.streaming.batch_tables import batch_sink, read_batch_table, read_updates
+from kestrel.streaming.batch_tables import batch_sink, claim, read_batch_table, read_updates, write_once
 from kestrel.streaming.runner import run
 from kestrel.streaming.windows import current_counts, run_updates, windowed_counts
 
@@ -68,17 +68,17 @@ def distinct_posts(posts: DataFrame, within: str | None = None) -> DataFrame:
 
 
 def hashtag_counts(posts: DataFrame, size: str = "1 hour", slide: str = "15 minutes",
-                   late_tolerance: str | None = None) -> DataFrame:
-    return windowed_counts(distinct_posts(posts), "created_at", hashtags("text"), size, slide,
+                   late_tolerance: str | None = None, dedupe_within: str | None = None) -> DataFrame:
+    return windowed_counts(distinct_posts(posts, dedupe_within), "created_at", hashtags("text"), size, slide,
                            "hashtag", late_tolerance)
 
 
-def posts_per_lang(posts: DataFrame) -> DataFrame:
-    return distinct_posts(posts).groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+def posts_per_lang(posts: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+    return distinct_posts(posts, dedupe_within).groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
 
 
 def word_frequency_by_lang(posts: DataFrame, k: int = 5) -> DataFrame:
-    occurrences = (distinct_posts(posts.select("post_id", "lang", "text")).where(F.col("lang").isNotNull())
+    occurrences = (posts.select("post_id", "lang", "text").distinct().where(F.col("lang").isNotNull())
                    .select("lang", F.explode(words("text")).alias("w"))
                    .select("lang", F.lower("w").alias("word")))
     counts = occurrences.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
@@ -86,31 +86,17 @@ def word_frequency_by_lang(posts: DataFrame, k: int = 5) -> DataFrame:
             .select("lang", "rank", "word", "n"))
 
 
-def approx_distinct_users_per_lang(posts: DataFrame, rsd: float = 0.015,
-                                   exact_below: int = 1000) -> DataFrame:
-    """HyperLogLog++ estimate of distinct user.id per lang; languages estimated below
-    ``exact_below`` are counted exactly, so small counts carry no estimation error.
-
-    The exact pass reads only the posts of those small languages; it groups
-    (lang, user id) pairs before counting, so nothing is collected per group.
-    """
-    users = posts.select("lang", F.col("user.id").alias("uid"))
-    est = users.groupBy("lang").agg(F.approx_count_distinct("uid", rsd).alias("approx"))
-    # one row per small language; adaptive execution broadcasts it from its measured size
-    small = est.where(F.col("approx") < exact_below).select("lang")
-    exact = (users.join(small, users["lang"].eqNullSafe(small["lang"]), "left_semi")
-             .where(F.col("uid").isNotNull()).distinct()
-             .groupBy("lang").agg(F.count(F.lit(1)).alias("exact")))
-    joined = est.join(exact, est["lang"].eqNullSafe(exact["lang"]), "left")
-    return joined.select(est["lang"].alias("lang"),
-                         F.coalesce(F.col("exact"), F.col("approx")).cast("double").alias("n_users"))
+def approx_distinct_users_per_lang(posts: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Estimate of distinct user.id per lang by a theta sketch, exact up to 2^``log_entries`` users."""
+    sketch = F.theta_sketch_agg(F.col("user.id"), log_entries)
+    return posts.groupBy("lang").agg(F.theta_sketch_estimate(sketch).cast("double").alias("n_users"))
 
 
 def delivery_delay(posts: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per lang: distinct posts and the delay from creation to receipt in seconds (median, 95th
     percentile by a mergeable quantile sketch, and the exact maximum)."""
     delay = (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("created_at"))) / 1e6
-    one = distinct_posts(posts.select("post_id", "lang", "created_at", "received_at"))
+    one = posts.select("post_id", "lang", "created_at", "received_at").distinct()
     return one.groupBy("lang").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.percentile_approx(delay, 0.5, accuracy).alias("p50_delay_s"),
@@ -138,6 +124,47 @@ def run_parquet_sink(df: DataFrame, out_dir: str, checkpoint: str, until_drained
                until_drained=until_drained)
 
 
+def run_text_log(lines: DataFrame, out_dir: str, table_dir: str, checkpoint: str, until_drained: bool = True):
+    """Append lines to text part files, each batch once, and the same rows to a table: a line that holds
+    line feeds can't be told from several ones in the text."""
+    spark = lines.sparkSession
+    claim(spark, out_dir, checkpoint)
+
+    def write_text(batch: DataFrame, batch_id: int) -> None:
+        write_once(batch, f"{out_dir}/batch_id={batch_id}", "text")
+
+    writer = lines.writeStream.foreachBatch(batch_sink(spark, table_dir, checkpoint, then=write_text))
+    return run(writer, checkpoint, until_drained=until_drained)
+
+
+ARCHIVES = {"text_log": (text_log_lines, "text"), "line_archive": (tuple_lines, "text"),
+            "record_archive": (record_fields, "parquet")}
+
+
+def run_archives(posts: DataFrame, out_dir: str, checkpoint: str, until_drained: bool = True):
+    """Write the filtered posts to a text log, a line archive and a record archive below ``out_dir``, each batch once."""
+    for name in ARCHIVES:
+        claim(posts.sparkSession, f"{out_dir}/{name}", checkpoint)
+
+    def archive(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name, (form, fmt) in ARCHIVES.items():
+                write_once(form(batch), f"{out_dir}/{name}/batch_id={batch_id}", fmt)
+        finally:
+            batch.unpersist()
+
+    return run(spanish_tagged(posts).writeStream.foreachBatch(archive), checkpoint, until_drained=until_drained)
+
+
+def audit_archives(spark: SparkSession, out_dir: str) -> DataFrame:
+    """archive and n_lines (records, for the record archive) of the three archives, as read back."""
+    records = spark.read.schema("post_id bigint").parquet(f"{out_dir}/record_archive").agg(F.count(F.lit(1)).alias("n_lines"))
+    counts = {name: audit_line_archive(spark, f"{out_dir}/{name}") for name, (_, fmt) in ARCHIVES.items() if fmt == "text"}
+    rows = [df.select(F.lit(name).alias("archive"), "n_lines") for name, df in (counts | {"record_archive": records}).items()]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
 def audit_line_archive(spark: SparkSession, archive_dir: str, show_rows: int = 0) -> DataFrame:
     """n_lines: lines of all archive part files, split at line feeds only."""
     lines = spark.read.option("lineSep", "\n").text(archive_dir)
@@ -156,25 +183,23 @@ def _stream(spark, folder):
 def post_filter_console_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "post_filter_console")
     writer = selected_fields(spanish_tagged(_stream(spark, folder))).writeStream.foreachBatch(
-        batch_sink(f"{work}/shown", run_id=work, show_rows=20))
+        batch_sink(spark, f"{work}/shown", f"{work}/checkpoint", show_rows=20))
     run(writer, f"{work}/checkpoint")
-    return read_batch_table(spark, f"{work}/shown").drop("run_id", "batch_id")
+    return read_batch_table(spark, f"{work}/shown").drop("batch_id")
 
 
 @sized_stream_job
 def post_filter_text_log_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the text log; returns its lines as rows (a line may hold line feeds of the post text)."""
     work = scratch_dir(spark, "post_filter_text_log")
-    run_text_sink(text_log_lines(spanish_tagged(_stream(spark, folder))), f"{work}/log", f"{work}/checkpoint")
-    return text_log_lines(spanish_tagged(read_table(spark, folder, "social_posts")))
+    run_text_log(text_log_lines(spanish_tagged(_stream(spark, folder))), f"{work}/log", f"{work}/lines", f"{work}/checkpoint")
+    return read_batch_table(spark, f"{work}/lines").drop("batch_id")
 
 
 @sized_stream_job
 def post_filter_line_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "post_filter_line_archive")
-    run_text_sink(tuple_lines(spanish_tagged(_stream(spark, folder))), f"{work}/archive",
-                  f"{work}/checkpoint")
-    return tuple_lines(spanish_tagged(read_table(spark, folder, "social_posts")))
+    run_text_log(tuple_lines(spanish_tagged(_stream(spark, folder))), f"{work}/archive", f"{work}/lines", f"{work}/checkpoint")
+    return read_batch_table(spark, f"{work}/lines").drop("batch_id")
 
 
 @sized_stream_job
@@ -185,6 +210,13 @@ def post_filter_record_archive_job(spark: SparkSession, folder: str) -> DataFram
     return spark.read.parquet(f"{work}/archive")
 
 
+@sized_stream_job
+def post_archive_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    work = scratch_dir(spark, "post_archive_run")
+    run_archives(_stream(spark, folder), f"{work}/archives", f"{work}/checkpoint")
+    return audit_archives(spark, f"{work}/archives")
+
+
 @sized_stream_job
 def post_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "post_dedup")
@@ -232,6 +264,8 @@ LINE_ARCHIVE_AUDIT_SQL = f"""SELECT CAST(coalesce(sum(1 + length(line) - length(
   AS BIGINT) AS n_lines FROM ({POST_FILTER_LINE_ARCHIVE_SQL})"""
 POST_FILTER_RECORD_ARCHIVE_SQL = f"""SELECT post_id, quoted_status, lang, place, "user".lang AS user_lang,
   "user".location AS user_location, text {_KEPT}"""
+POST_ARCHIVE_RUN_SQL = f"""SELECT unnest(['text_log', 'line_archive', 'record_archive']) AS archive,
+  unnest([n, n, posts]) AS n_lines FROM (SELECT n_lines AS n, (SELECT count(*) {_KEPT}) AS posts FROM ({LINE_ARCHIVE_AUDIT_SQL}))"""
 POST_DEDUP_SQL = "SELECT DISTINCT * FROM social_posts"
 POSTS_PER_LANG_RUNNING_SQL = "SELECT lang, count(DISTINCT post_id) AS n FROM social_posts GROUP BY lang"
 HASHTAG_WINDOW_COUNTS_SQL = """SELECT ws AS window_start, ws + INTERVAL 1 HOUR AS window_end, hashtag, count(*) AS n

@@ -23,11 +23,3 @@ def run(writer: DataStreamWriter, checkpoint: str, *, until_drained: bool = True
         q.awaitTermination()
         return q
     return w.trigger(processingTime=interval).start()
-
-
-def to_console(df, checkpoint: str, rows: int = 20, interval: str = "5 seconds",
-               output_mode: str = "append", until_drained: bool = False) -> StreamingQuery:
-    """Print each micro-batch (its first ``rows`` rows) on the driver's console."""
-    writer = (df.writeStream.format("console").outputMode(output_mode)
-              .option("numRows", rows).option("truncate", "false"))
-    return run(writer, checkpoint, until_drained=until_drained, interval=interval)

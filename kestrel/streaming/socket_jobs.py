@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import space_words
 from kestrel.session import scratch_dir, sized_stream_job
-from kestrel.sources.tables import stream_table
-from kestrel.streaming.batch_tables import batch_rows, batch_sink
+from kestrel.sources.tables import read_table, stream_table
+from kestrel.streaming.batch_tables import batch_sink, read_batch_table
 from kestrel.streaming.runner import run
 from kestrel.streaming.windows import current_counts, run_updates, windowed_counts
 
@@ -58,8 +58,11 @@ def run_window_word_counts(lines: DataFrame, out_dir: str, checkpoint: str, *, s
 
 
 def run_batch_word_counts(lines: DataFrame, out_dir: str, checkpoint: str, until_drained=True):
+    write = batch_sink(lines.sparkSession, out_dir, checkpoint)
+
     def counts(batch: DataFrame, batch_id: int) -> None:
-        batch_sink(out_dir, run_id=checkpoint)(per_batch_word_counts(batch), batch_id)
+        write(per_batch_word_counts(batch), batch_id)
+
     return run(lines.writeStream.foreachBatch(counts), checkpoint,
                until_drained=until_drained, interval="1 second")
 
@@ -85,7 +88,7 @@ def audit_pair_archive(spark: SparkSession, archive_dir: str, show_rows: int = 0
 def socket_window_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "socket_window_word_count")
     run_window_word_counts(stream_table(spark, folder, "socket_lines"), f"{work}/counts",
-                           f"{work}/checkpoint", show_rows=0)
+                           f"{work}/checkpoint")
     return current_counts(spark, f"{work}/counts", WINDOW_KEYS)
 
 
@@ -93,7 +96,7 @@ def socket_window_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
 def tumbling_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "tumbling_word_count")
     run_window_word_counts(stream_table(spark, folder, "socket_lines"), f"{work}/counts",
-                           f"{work}/checkpoint", size="5 seconds", slide=None, show_rows=0)
+                           f"{work}/checkpoint", size="5 seconds", slide=None)
     return current_counts(spark, f"{work}/counts", WINDOW_KEYS)
 
 
@@ -102,7 +105,7 @@ def batch_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "batch_word_count")
     run_batch_word_counts(stream_table(spark, folder, "socket_lines"), f"{work}/counts",
                           f"{work}/checkpoint")
-    return batch_rows(spark, f"{work}/counts").select("batch_id", "word", "n")
+    return read_batch_table(spark, f"{work}/counts").select("batch_id", "word", "n")
 
 
 @sized_stream_job
@@ -113,7 +116,6 @@ def socket_pair_archive_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def socket_lines_per_minute_job(spark: SparkSession, folder: str) -> DataFrame:
-    from kestrel.sources.tables import read_table
     return lines_per_minute(read_table(spark, folder, "socket_lines"))
 
 

@@ -32,7 +32,7 @@ def run_updates(counts: DataFrame, out_dir: str, checkpoint: str, *, show_rows:
                 until_drained: bool = True, interval: str = "1 second"):
     """Run an aggregating stream in update mode, appending each batch's updated rows to ``out_dir``."""
     writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(batch_sink(out_dir, run_id=checkpoint, show_rows=show_rows)))
+              .foreachBatch(batch_sink(counts.sparkSession, out_dir, checkpoint, show_rows=show_rows)))
     return run(writer, checkpoint, until_drained=until_drained, interval=interval)
 
 

@@ -2,7 +2,7 @@
 
 from kestrel import cli
 from kestrel.sources.tables import read_table
-from kestrel.streaming.batch_tables import latest_per_key
+from kestrel.streaming.batch_tables import read_updates
 
 
 def test_consume_and_resume(spark, small_tables_dir, tmp_path):
@@ -20,7 +20,7 @@ def test_consume_and_resume(spark, small_tables_dir, tmp_path):
 def test_socket_words_and_ship(spark, small_tables_dir, tmp_path):
     cli.main(["socket-words", "--table", small_tables_dir, "socket_lines", "--work", str(tmp_path / "s"),
               "--drain"])
-    counts = latest_per_key(spark.read.parquet(str(tmp_path / "s" / "counts")), ["window_start", "word"])
+    counts = read_updates(spark, str(tmp_path / "s" / "counts"), ["window_start", "word"])
     assert counts.count() > 0
     logs = tmp_path / "logs"
     logs.mkdir()
@@ -38,3 +38,25 @@ def test_compact_command(spark, small_tables_dir, tmp_path, capsys):
     cli.main(["compact", "--updates", str(work / "counts"), "--keys", "window_start,word"])
     assert "nothing new" in capsys.readouterr().out      # one batch only: it is the newest, left out
     assert sorted(current_counts(spark, str(work / "counts"), ["window_start", "word"]).collect()) == before
+
+
+def test_archive_replay_and_count_commands(spark, small_tables_dir, tmp_path, capfd):
+    cli.main(["archive-posts", "--table", small_tables_dir, "social_posts", "--work", str(tmp_path / "a"), "--drain"])
+    assert "record_archive" in capfd.readouterr().out
+    kept = read_table(spark, small_tables_dir, "social_posts").where("lang = 'es' AND text LIKE '%#%'").count()
+    assert spark.read.parquet(str(tmp_path / "a" / "archives" / "record_archive")).count() == kept
+    log = ["--table", small_tables_dir, "log_messages", "--drain"]
+    cli.main(["replay-log", *log, "--starts", "orders=100", "--work", str(tmp_path / "r")])
+    replayed = spark.read.parquet(str(tmp_path / "r" / "out"))
+    assert replayed.select("topic").distinct().collect() == [("orders",)] and replayed.where("offset < 100").isEmpty()
+    for run in ("1", "2"):
+        cli.main(["resume-count", *log, "--store", str(tmp_path / "s"), "--work", str(tmp_path / run)])
+    assert not spark.read.parquet(str(tmp_path / "1" / "out")).isEmpty()
+    assert spark.read.parquet(str(tmp_path / "2" / "out")).isEmpty()
+
+
+def test_state_bounds_reach_the_jobs(spark, small_tables_dir, tmp_path):
+    posts = ["--table", small_tables_dir, "social_posts", "--drain", "--dedupe-within", "30 days"]
+    cli.main(["dedup-posts", *posts, "--work", str(tmp_path / "d")])
+    distinct = read_table(spark, small_tables_dir, "social_posts").select("post_id").distinct().count()
+    assert spark.read.parquet(str(tmp_path / "d" / "posts")).count() == distinct

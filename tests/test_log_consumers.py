@@ -61,12 +61,13 @@ def test_resume_same_checkpoint_adds_nothing_twice(spark, tmp_path):
     assert lc.topic_totals(store, "m").first().n_messages == 5
 
 
-def test_counter_retried_batch_counts_once(spark, tmp_path):
+def test_retried_batch_counts_once(spark, tmp_path):
     store = PositionStore(spark, str(tmp_path / "store")).ensure()
     batch = spark.createDataFrame([("t", 0, 0), ("t", 0, 1), ("t", 0, 2)], "topic string, partition int, offset bigint")
-    store.add_counts(batch, "m", 0, "run")
-    store.add_counts(batch, "m", 0, "run")    # the same batch delivered twice
-    assert store.counts("m").first().n_messages == 3
+    start = spark.createDataFrame([], "topic string, partition int, last_offset bigint, n_read bigint")
+    for _ in range(2):    # the same batch delivered twice
+        store.save(batch, "m", 0, str(tmp_path / "positions"), start)
+    assert [(r.last_offset, r.n_read) for r in store.positions("m").collect()] == [(2, 3)]
 
 
 def test_resume_from_count_refuses_disagreeing_partitions(spark, tmp_path):
@@ -79,10 +80,10 @@ def test_resume_from_count_refuses_disagreeing_partitions(spark, tmp_path):
     spark.createDataFrame(rows, LOG).write.parquet(f"{src}/a")
     store = PositionStore(spark, str(tmp_path / "store"), seed=saves)
     work = str(tmp_path / "w")
-    lc.run_resume_from_count(_stream(spark, src), store, "w", work, show_refused=False)
+    lc.run_resume_from_count(_stream(spark, src), store, "w", work)
     got = sorted((r.partition, r.offset) for r in lc.consumed(spark, f"{work}/out").collect())
     assert got == [(0, 3), (0, 4)] + [(2, o) for o in range(5)]
-    assert {(r.partition, r.n_messages) for r in store.counts("w").collect()} == {(0, 2), (2, 5)}
+    assert {(r.partition, r.n_read) for r in store.positions("w").collect()} == {(0, 5), (1, 5), (2, 5)}
 
 
 def test_resume_same_folder_restarts(spark, tmp_path):
@@ -106,7 +107,7 @@ def test_stop_between_output_and_save_loses_and_repeats_nothing(spark, tmp_path)
     _write_log(spark, src, "a", range(0, 4), dup=[2])
     store = PositionStore(spark, str(tmp_path / "store"))
     work = str(tmp_path / "w")
-    real_save = PositionStore.save_last_offsets
+    real_save = PositionStore.save
     crashes = []
 
     def crash_once(self, *args, **kwargs):
@@ -115,7 +116,7 @@ def test_stop_between_output_and_save_loses_and_repeats_nothing(spark, tmp_path)
             raise RuntimeError("stopped after the output was written")
         return real_save(self, *args, **kwargs)
 
-    PositionStore.save_last_offsets = crash_once
+    PositionStore.save = crash_once
     try:
         with pytest.raises(Exception):
             lc.run_resume_after_last(_stream(spark, src), store, "c", work)
@@ -123,8 +124,8 @@ def test_stop_between_output_and_save_loses_and_repeats_nothing(spark, tmp_path)
         assert spark.read.parquet(f"{work}/out").count() == 4
         lc.run_resume_after_last(_stream(spark, src), store, "c", work)   # restart: the batch replays
     finally:
-        PositionStore.save_last_offsets = real_save
-    assert spark.read.parquet(f"{work}/out").count() == 8           # the replay appended the same rows
+        PositionStore.save = real_save
+    assert spark.read.parquet(f"{work}/out").count() == 4           # the replay left the folder as it was
     assert sorted(r.offset for r in lc.consumed(spark, f"{work}/out").collect()) == [0, 1, 2, 3]
     assert [r.last_offset for r in store.positions("c").collect()] == [3]
 
@@ -136,13 +137,13 @@ def test_position_snapshot_reads_the_same(spark, tmp_path):
                                  "n_read bigint, saved_at timestamp")
     store = PositionStore(spark, str(tmp_path / "store"), seed=seed).ensure()
     batch = spark.createDataFrame([("t", 0, 4), ("t", 0, 3)], "topic string, partition int, offset bigint")
-    start = store.positions("c").select("topic", "partition", "last_offset")
-    store.save_last_offsets(batch, "c", 0, "run", str(tmp_path / "snaps"), start)
+    start = store.positions("c").select("topic", "partition", "last_offset", "n_read")
+    store.save(batch, "c", 0, str(tmp_path / "snaps"), start)
     before = sorted((r.partition, r.last_offset) for r in store.positions("c").collect())
     assert before == [(0, 4), (1, 9)]
     assert store.compact("c") is not None
     assert sorted((r.partition, r.last_offset) for r in store.positions("c").collect()) == before
     later = spark.createDataFrame([("t", 1, 12)], "topic string, partition int, offset bigint")
-    store.save_last_offsets(later, "c", 1, "run", str(tmp_path / "snaps"), start)
+    store.save(later, "c", 1, str(tmp_path / "snaps"), start)
     assert sorted((r.partition, r.last_offset) for r in store.positions("c").collect()) == [(0, 4), (1, 12)]
     assert [r.last_offset for r in store.positions("o").collect()] == [5]

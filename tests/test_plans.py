@@ -47,3 +47,17 @@ def test_scan_reads_only_needed_columns(spark, tables_dir):
     log = read_table(spark, tables_dir, "log_messages")
     plan = _plan(message_log.redelivered_messages(log))
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint>" in plan
+
+
+def test_no_sort_or_expansion_to_drop_copies(spark, tables_dir):
+    for job in (message_log.top_keys_per_topic_job, message_log.sensor_value_fields_job, message_log.topic_counts_per_minute_job,
+                posts.post_word_frequency_by_lang_job):
+        assert "SortAggregate" not in _plan(job(spark, tables_dir)), job.__name__
+    assert "Expand" not in _plan(feed.feed_replies_per_event_job(spark, tables_dir))
+
+
+def test_reading_updates_back_needs_no_sort(spark, tmp_path):
+    from kestrel.streaming.batch_tables import read_updates, write_batch
+    counts = spark.createDataFrame([("a", 1)], "word string, n bigint").selectExpr("timestamp'2026-03-02' AS window_start", "*")
+    write_batch(counts, str(tmp_path), 0)
+    assert "SortAggregate" not in _plan(read_updates(spark, str(tmp_path), ["window_start", "word"]))

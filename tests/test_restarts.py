@@ -92,15 +92,16 @@ def test_bounded_dedupe_drops_close_copies(spark, tmp_path):
 
 
 def test_compacted_update_table_reads_the_same(spark, tmp_path):
-    from kestrel.streaming.batch_tables import append_batch, compact_updates, latest_per_key, read_updates
+    from kestrel.streaming.batch_tables import compact_updates, largest_per_key, read_updates, write_batch
     path = str(tmp_path / "updates")
     schema = "k string, n bigint"
     for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5)]]):
-        append_batch(spark.createDataFrame(rows, schema), path, batch_id, "run")
+        write_batch(spark.createDataFrame(rows, schema), path, batch_id)
     assert compact_updates(spark, path, ["k"]) == 2        # the newest batch (3) is left out
-    append_batch(spark.createDataFrame([("a", 7)], schema), path, 4, "run")
-    append_batch(spark.createDataFrame([("a", 7)], schema), path, 4, "run")    # a retried batch
-    everything = latest_per_key(spark.read.parquet(path), ["k"])
+    write_batch(spark.createDataFrame([("a", 7)], schema), path, 4)
+    write_batch(spark.createDataFrame([("a", 7)], schema), path, 4)    # a retried batch
+    assert spark.read.parquet(path).where("batch_id = 4").count() == 1
+    everything = largest_per_key(spark.read.parquet(path).drop("batch_id"), ["k"])
     got = read_updates(spark, path, ["k"])
     assert sorted(got.collect()) == sorted(everything.collect()) == [("a", 7), ("b", 5), ("c", 1)]
     assert compact_updates(spark, path, ["k"]) == 3

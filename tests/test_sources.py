@@ -11,6 +11,16 @@ def test_kafka_assign_options():
     assert json.loads(opts["startingOffsets"]) == {"orders": {"0": 1000, "1": 1000}}
     sub = live.subscribe_options("b:9092", ["a", "b"])
     assert sub["subscribe"] == "a,b" and sub["startingOffsets"] == "earliest"
+    assert "failOnDataLoss" not in opts and "failOnDataLoss" not in sub
+
+
+def test_kafka_starts_after_saved_positions(spark, tmp_path):
+    from kestrel.streaming.position_store import PositionStore
+    store = PositionStore(spark, str(tmp_path)).ensure()
+    batch = spark.createDataFrame([("orders", 1, 41)], "topic string, partition int, offset bigint")
+    store.save(batch, "c", 0, str(tmp_path / "positions"), store.positions("c"))
+    starts = live.starts_after(store.positions("c"), {"orders": 3})
+    assert json.loads(live.assign_options("b:9092", starts)["startingOffsets"]) == {"orders": {"0": -2, "1": 42, "2": -2}}
 
 
 def test_http_lines_from_file_url(spark, tmp_path):

@@ -51,6 +51,7 @@ def test_post_streams(spark, tables_dir):
         (posts.post_filter_text_log_job, posts.POST_FILTER_TEXT_LOG_SQL),
         (posts.post_filter_line_archive_job, posts.POST_FILTER_LINE_ARCHIVE_SQL),
         (posts.post_filter_record_archive_job, posts.POST_FILTER_RECORD_ARCHIVE_SQL),
+        (posts.post_archive_run_job, posts.POST_ARCHIVE_RUN_SQL),
         (posts.post_dedup_job, posts.POST_DEDUP_SQL),
         (posts.posts_per_lang_running_job, posts.POSTS_PER_LANG_RUNNING_SQL),
         (posts.hashtag_window_counts_job, posts.HASHTAG_WINDOW_COUNTS_SQL),
@@ -87,6 +88,7 @@ def test_ship_writes_each_output_once_on_replay(spark, tmp_path):
     assert fs.read_shipped(spark, str(tmp_path / "out")).count() == 3
     topic = spark.read.parquet(str(tmp_path / "topic"))
     assert topic.count() == 3 and topic.where("value LIKE '%is_valid%'").count() == 3
+    assert topic.select("key").distinct().count() == 3
 
 
 def test_delivery_delay_against_brute_force(spark, tables_dir):
@@ -115,3 +117,12 @@ def test_log_line_fields_are_a_parameter(spark):
     assert posts.text_log_lines(df).first().line == "9, es, null, es, Sevilla, hola, #a"
     assert posts.text_log_lines(df, fields=("lang", "text"), sep="|").first().line == "es|hola, #a"
     assert posts.tuple_lines(df).first().line == "(9,es,null,es,Sevilla,hola, #a)"
+
+
+def test_jobs_show_their_batches(spark, small_tables_dir, capfd):
+    from kestrel.streaming import feed_streams, log_consumers
+    for job, column in ((socket_jobs.socket_window_word_count_job, "window_start"), (log_consumers.log_consume_job, "offset"),
+                        (feed_streams.feed_json_stream_job, "is_valid"), (feed_streams.json_log_ship_job, "is_valid")):
+        job(spark, small_tables_dir)
+        shown = capfd.readouterr().out
+        assert f"|{column}" in shown and "only showing top 20 rows" in shown, job.__name__
