@@ -37,7 +37,7 @@ FREQUENT = 24             # reported texts that make a token frequent
 FREQUENT_TOKENS = 200_000  # the most frequent ones that tasks are told of
 PAIRED_PREFIX = 12        # longest prefix that is indexed in pairs
 PARTS = 16                # parts of a block with a frequent key
-LEADERS = 6               # greatest nodes of a block that are compared with all others first
+LEADERS = 16              # greatest nodes of a block that are compared with all others first
 BITMAP_BITS = 26
 MEMO_WORDS = 500_000
 COUNTED_TOKENS = 4_000_000
