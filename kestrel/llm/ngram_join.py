@@ -15,12 +15,15 @@ A pair counts in the block of its first common token only if enough tokens follo
 
 Before whole sets move, a pair is tested by sketches of about a bit for each token.  A sketch tells which
 places an odd number of tokens falls on.  Where two sketches differ, so do the sets, hence a pair whose
-sketches differ too much can't be similar.
+sketches differ too much can't be similar.  Nodes of a block also carry their sketch folded to BRIEF
+words of 64 bits, which rules out most pairs of short texts before they are formed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,7 @@ FREQUENT_TOKENS = 200_000  # the most frequent ones that tasks are told of
 PAIRED_PREFIX = 12        # longest prefix that is indexed in pairs
 PARTS = 16                # parts of a block with a frequent key
 LEADERS = 16              # greatest nodes of a block that are compared with all others first
+BRIEF = 4                 # 64-bit words of a folded sketch
 BITMAP_BITS = 26
 MEMO_WORDS = 500_000
 COUNTED_TOKENS = 4_000_000
@@ -80,11 +84,16 @@ def node_of(tokens: np.ndarray) -> int:
 
 
 def sketch(tokens: np.ndarray) -> np.ndarray:
-    """Bits at the places where an odd number of tokens falls, of a power of two from 64 up."""
-    places = 1 << max(6, (len(tokens) - 1).bit_length())
+    """Bits at the places where an odd number of tokens falls, of a power of two that fills BRIEF words or more."""
+    places = max(64 * BRIEF, 1 << (len(tokens) - 1).bit_length())
     return np.packbits(np.bincount((tokens & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1)
 
 
+def brief(tokens_sketch: np.ndarray) -> np.ndarray:
+    """A sketch folded to BRIEF words."""
+    return np.bitwise_xor.reduce(tokens_sketch.view(np.int64).reshape(-1, BRIEF), axis=0)
+
+
 def least_difference(a: np.ndarray, b: np.ndarray) -> int:
     """Tokens by which the sets behind two sketches differ at least."""
     while len(a) > len(b):
@@ -147,8 +156,9 @@ def _rows(docs: DataFrame) -> DataFrame:
 
 
 def _measure(docs: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray]:
-    """(doc_id, row, n, node, sketch) of every row, and the sorted frequent tokens."""
-    schema = pa.schema([*[(n, pa.int64()) for n in ("doc_id", "row", "n", "node", "token", "texts")], ("sketch", pa.binary())])
+    """(doc_id, row, n, node, sketch, brief) of every row, and the sorted frequent tokens."""
+    schema = pa.schema([*[(n, pa.int64()) for n in ("doc_id", "row", "n", "node", "token", "texts")], ("sketch", pa.binary()),
+                        ("brief", pa.list_(pa.int64()))])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, held, size = set(), [], 0
@@ -157,16 +167,19 @@ def _measure(docs: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray]:
             token, texts = np.unique(np.concatenate(held), return_counts=True)
             often = texts >= FREQUENT_IN_TASK
             none = pa.nulls(int(often.sum()), pa.int64())
-            return pa.record_batch([none, none, none, none, token[often].view(np.int64), texts[often], pa.nulls(len(none), pa.binary())], schema=schema)
+            return pa.record_batch([none, none, none, none, token[often].view(np.int64), texts[often],
+                                    *[pa.nulls(len(none), schema.field(c).type) for c in ("sketch", "brief")]], schema=schema)
 
         for batch in batches:
-            n, nodes, sketches = [], [], []
+            n, nodes, sketches, briefs = [], [], [], []
             for text in batch["text"]:
                 tokens = shingles(text.as_py())
                 node = node_of(tokens) if len(tokens) else None
                 n.append(len(tokens))
                 nodes.append(node)
-                sketches.append(None if node is None else sketch(tokens).tobytes())
+                bits = None if node is None else sketch(tokens)
+                sketches.append(None if bits is None else bits.tobytes())
+                briefs.append(None if bits is None else brief(bits))
                 if node is not None and node not in seen:
                     seen.add(node)
                     held.append(tokens)
@@ -176,15 +189,15 @@ def _measure(docs: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray]:
                     held, size = [], 0
             none = pa.nulls(len(batch), pa.int64())
             yield pa.record_batch([batch["doc_id"], batch["row"], pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), none, none,
-                                   pa.array(sketches, pa.binary())], schema=schema)
+                                   pa.array(sketches, pa.binary()), pa.array(briefs, pa.list_(pa.int64()))], schema=schema)
         if held:
             yield counted()
 
-    both = _saved(_rows(docs).mapInArrow(measure, "doc_id bigint, row bigint, n bigint, node bigint, token bigint, texts bigint, sketch binary"),
+    both = _saved(_rows(docs).mapInArrow(measure, "doc_id bigint, row bigint, n bigint, node bigint, token bigint, texts bigint, sketch binary, brief array<bigint>"),
                   f"{folder}/measured")
     counts = both.where("token is not null").groupBy("token").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= FREQUENT)
     frequent = counts.orderBy(F.desc("texts"), "token").limit(FREQUENT_TOKENS).toArrow()["token"].to_numpy()
-    return both.where("n is not null").select("doc_id", "row", "n", "node", "sketch"), np.sort(frequent.view(np.uint64))
+    return both.where("n is not null").select("doc_id", "row", "n", "node", "sketch", "brief"), np.sort(frequent.view(np.uint64))
 
 
 def _blocks(docs: DataFrame, frequent: np.ndarray, folder: str) -> DataFrame:
@@ -248,6 +261,12 @@ def _may_link(n: str, rest: str, other_n: str, other_rest: str):
     return 7 * F.least(rest, other_rest) >= 3 * (F.col(n) + F.col(other_n))
 
 
+def _briefs_allow(n: str, words: str, other_n: str, other_words: str):
+    """Whether the folded sketches leave room for a similarity of 3/4, with at most a seventh for differences."""
+    differ = reduce(add, [F.bit_count(F.col(words)[i].bitwiseXOR(F.col(other_words)[i])) for i in range(BRIEF)])
+    return 7 * differ <= F.col(n) + F.col(other_n)
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
     """The pairs (a, b) of nodes that are similar enough, by their whole sets."""
     def may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,7 +278,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, folder: str)
             yield batch.select(["a", "b", "row_a", "row_b"]).filter(pa.array(kept))
 
     for side in ("a", "b"):
-        pairs = pairs.join(nodes.withColumnsRenamed({"node": side} | {c: f"{c}_{side}" for c in ("n", "row", "sketch")}), side)
+        pairs = pairs.join(nodes.drop("brief").withColumnsRenamed({"node": side} | {c: f"{c}_{side}" for c in ("n", "row", "sketch")}), side)
     pairs = _saved(pairs.mapInArrow(may_link, "a bigint, b bigint, row_a bigint, row_b bigint"), f"{folder}/pairs")
     wanted = pairs.select(F.col("row_a").alias("row")).unionByName(pairs.select(F.col("row_b").alias("row")))
     bits = wanted.select(F.shiftrightunsigned("row", 64 - BITMAP_BITS).cast("int").alias("bit")).distinct().toArrow()["bit"].to_numpy()
@@ -298,12 +317,13 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, folder: str)
     return _saved(joined.mapInArrow(similar, "a bigint, b bigint"), f"{folder}/links")
 
 
-def _unconnected(blocks: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
+def _unconnected(blocks: DataFrame, groups: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
     """Nodes of blocks that several components share, without those too far behind in their order to link there."""
     grouped = blocks.join(groups, "node", "left").select("key", "node", "n", "rest", F.coalesce("root", "node").alias("root"))
     split = (grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("n").alias("least_n"), F.max("rest").alias("most"))
              .where("low < high").select("key", "least_n", "most"))
-    return _saved(grouped.join(split, "key").where(_may_link("n", "rest", "least_n", "most")).drop("least_n", "most"), folder)
+    near = grouped.join(split, "key").where(_may_link("n", "rest", "least_n", "most")).drop("least_n", "most")
+    return _saved(near.join(nodes.select("node", "brief"), "node"), folder)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -315,7 +335,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     folder = scratch_dir(docs.sparkSession, "ngram-join")
     measured, frequent = _measure(docs, folder)
-    nodes = _saved(measured.where("node is not null").select("node", "n", "row", "sketch").dropDuplicates(["node"]), f"{folder}/nodes")
+    nodes = _saved(measured.where("node is not null").select("node", "n", "row", "sketch", "brief").dropDuplicates(["node"]), f"{folder}/nodes")
     blocks = _blocks(docs, frequent, folder)
     parts = blocks.where("often").select("key", F.col("least").alias("node"), F.col("least_n").alias("n"), F.col("least_rest").alias("rest")).distinct()
     heads = parts.groupBy("key").agg(F.min(F.struct("node", "n", "rest")).alias("head"))
@@ -329,12 +349,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     tested = [f"{folder}/first/pairs"]
     for stage in ("leaders", "rest"):
-        left = _unconnected(blocks, groups, f"{folder}/{stage}/blocks")
-        other = left.withColumnsRenamed({"node": "b", "n": "b_n", "rest": "b_rest", "root": "b_root"})
+        left = _unconnected(blocks, groups, nodes, f"{folder}/{stage}/blocks")
+        other = left.withColumnsRenamed({"node": "b", "n": "b_n", "rest": "b_rest", "root": "b_root", "brief": "b_brief"})
         if stage == "leaders":
             place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("b")))
             other = other.withColumn("place", place).where(F.col("place") <= LEADERS).drop("place")
-        pairs = (left.join(other, "key").where((F.col("root") != F.col("b_root")) & _may_link("n", "rest", "b_n", "b_rest"))
+        pairs = (left.join(other, "key")
+                 .where((F.col("root") != F.col("b_root")) & _may_link("n", "rest", "b_n", "b_rest") & _briefs_allow("n", "brief", "b_n", "b_brief"))
                  .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
         done = docs.sparkSession.read.schema("a bigint, b bigint").parquet(*tested)
         more = _verified(pairs.join(done, ["a", "b"], "left_anti"), docs, nodes, f"{folder}/{stage}")
