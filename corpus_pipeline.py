@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.decontamination import find_contamination
-from kestrel.llm.ngram_join import near_duplicates
+from kestrel.llm.ngram_join import one_of_each_group, row_key
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.quality import judge_quality
 from kestrel.llm.secrets import new_ledger, redacted, with_secrets
@@ -34,16 +34,16 @@ def keep_sound_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least doc_id of each group of near duplicates; of repeated rows, one."""
-    chosen = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    copies = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(1))
-    kept = docs.join(chosen, _same(docs, chosen, "doc_id"), "left_semi").withColumn("_copy", F.row_number().over(copies))
-    return kept.where("_copy = 1").select(docs.columns)
+    copies = Window.partitionBy("_row").orderBy(F.lit(1))
+    kept = docs.withColumn("_row", row_key()).join(one_of_each_group(docs).withColumnRenamed("row", "_row"), "_row", "left_semi")
+    return kept.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a benchmark question, also with changed numbers, names and units."""
-    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(found, _same(docs, found, "doc_id"), "left_anti")
+    keyed = docs.withColumn("_row", row_key())
+    found = find_contamination(keyed.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return keyed.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -150,9 +150,14 @@ def _saved(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def row_key() -> F.Column:
+    """A hash of doc_id and text, which tells rows apart unless both are equal."""
+    return F.xxhash64("text", "doc_id")
+
+
 def _rows(docs: DataFrame) -> DataFrame:
-    """doc_id, text and ``row``, which tells rows apart unless both are equal."""
-    return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text", "doc_id").alias("row"), F.col("text").cast("string"))
+    """doc_id, text and ``row``, the row's key."""
+    return docs.select(F.col("doc_id").cast("bigint"), row_key().alias("row"), F.col("text").cast("string"))
 
 
 def _measure(docs: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray]:
@@ -326,13 +331,8 @@ def _unconnected(blocks: DataFrame, groups: DataFrame, nodes: DataFrame, folder:
     return _saved(near.join(nodes.select("node", "brief"), "node"), folder)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row.
-
-    Similar texts are linked; ``component_id`` is the least doc_id that links reach.  Null, empty and blank
-    texts have no shingles and are linked with nothing.  Repeated rows are copies of each other.  A null
-    doc_id never names a component unless all its members lack one.  An empty table gives no rows.
-    """
+def _grouped(docs: DataFrame) -> DataFrame:
+    """doc_id, row, n (shingles) and root of every row; linked texts share a root, those without shingles have none."""
     folder = scratch_dir(docs.sparkSession, "ngram-join")
     measured, frequent = _measure(docs, folder)
     nodes = _saved(measured.where("node is not null").select("node", "n", "row", "sketch", "brief").dropDuplicates(["node"]), f"{folder}/nodes")
@@ -364,11 +364,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             links = links.unionByName(more)
             groups = _saved(connected_components(links, f"{folder}/{stage}/components"), f"{folder}/{stage}/groups")
 
-    rooted = measured.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return measured.join(groups, "node", "left").select("doc_id", "row", "n", F.coalesce("root", "node").alias("root"))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id of every row.
+
+    Similar texts are linked; ``component_id`` is the least doc_id that links reach.  Null, empty and blank
+    texts have no shingles and are linked with nothing.  Repeated rows are copies of each other.  A null
+    doc_id never names a component unless all its members lack one.  An empty table gives no rows.
+    """
+    rooted = _grouped(docs)
     least = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rooted.join(least, "root", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """``row``: the key of one row of each group of near duplicates, that with the least doc_id.
+
+    Rows without a doc_id come last; the key decides between equal ones.  Each text without shingles is a
+    group of its own.
+    """
+    alone = F.when(F.col("root").isNull(), F.col("row")).alias("alone")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    return _grouped(docs).groupBy("root", alone).agg(F.min(order).alias("least")).select("least.row")
+
+
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))

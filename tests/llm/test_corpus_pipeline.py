@@ -1,6 +1,6 @@
 import random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_benchmark_texts, keep_one_of_each_group, run
 
 
 def rows():
@@ -43,3 +43,18 @@ def test_no_documents(spark, tmp_path):
     spark.createDataFrame(docs, "doc_id bigint, text string, lang string, source string, n_chars bigint").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame(items, "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert run(spark, str(tmp_path)).count() == 0
+
+
+def test_rows_with_equal_or_no_ids_are_judged_by_their_own_text(spark, tmp_path):
+    rng = random.Random(5)
+    text = lambda n: " ".join(f"word{rng.randrange(3000)}" for _ in range(n))
+    question, near = text(20), text(200)
+    spark.createDataFrame([(1, question)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [(None, text(50)), (None, text(50)), (7, text(50))]
+    table = lambda rows: spark.createDataFrame(rows, "doc_id bigint, text string")
+    texts = lambda docs: sorted(r.text for r in docs.collect())
+    asked = [(None, text(40) + " " + question), (7, question + " " + text(40))]
+    assert texts(drop_benchmark_texts(spark, table(clean + asked), str(tmp_path))) == sorted(t for _, t in clean)
+    for doc_id in (None, 7):
+        left = texts(keep_one_of_each_group(spark, table([*clean, (doc_id, near), (doc_id, near + " end")]), str(tmp_path)))
+        assert len(left) == 4 and {t for _, t in clean} < set(left)
