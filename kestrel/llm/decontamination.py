@@ -1,9 +1,9 @@
 """Finds benchmark questions in documents, also with other numbers, names and units in them.
 
 Numbers, units and capitalised words become typed placeholders.  Windows of the resulting template are
-hashed and joined between benchmark and documents.  A match counts only if its slots are consistent:
-equal values in the question stand for equal values in the document and the other way round, which a
-copy with new parameters fulfils and a chance match of common phrases does not.
+hashed and joined between benchmark and documents.  A match with other values counts only if most of its
+slots agree: a value that the question repeats stands for one value in the document, which a copy with new
+parameters fulfils and a chance match of common phrases does not.  Windows with equal values always count.
 
 A bitmap of fixed size over the benchmark's window hashes travels to the documents, so that only windows
 that probably match are shuffled; the join then decides exactly.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import string
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ LEAST_WORDS = 4       # shorter benchmark texts are phrases, not questions
 LEAST_COVERED = 0.5   # share of a benchmark text's words that matching windows must cover
 BITMAP_BITS = 24
 MEMO_WORDS = 500_000
+PASSAGE = ("doc_id", "item_id", "size", "n_words")
 
 WORD, NUMBER, UNIT, NAME = 0, 1, 2, 3
 _NUMBER = re.compile(r"[+-]?[$€£]?[0-9][0-9.,:/]*%?")
@@ -73,9 +75,9 @@ def template_windows(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _windows(rows: DataFrame, key: str, sizes: list[int], bitmap=None, whole: bool = False) -> DataFrame:
-    """key, n_words, window (hash), at (first word) and slots (values of its placeholders)."""
+    """key, n_words, window (hash), at (first word) and words (their codes)."""
     schema = pa.schema([(key, pa.int64()), ("n_words", pa.int32()), ("window", pa.int64()), ("at", pa.int32()),
-                        ("slots", pa.list_(pa.int64()))])
+                        ("words", pa.list_(pa.int64()))])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = bitmap.value if bitmap is not None else None
@@ -92,8 +94,7 @@ def _windows(rows: DataFrame, key: str, sizes: list[int], bitmap=None, whole: bo
                         kept = wanted[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 == 1
                         at, hashes = at[kept], hashes[kept]
                     for first, window in zip(at.tolist(), hashes.view(np.int64).tolist(), strict=True):
-                        values = codes[first:first + size]
-                        found.append((row.as_py(), len(codes), window, first, values[values & 3 != WORD]))
+                        found.append((row.as_py(), len(codes), window, first, codes[first:first + size]))
                 if len(found) > 20_000:
                     yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*found, strict=True), schema, strict=True)], schema=schema)
                     found = []
@@ -101,7 +102,32 @@ def _windows(rows: DataFrame, key: str, sizes: list[int], bitmap=None, whole: bo
                 yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*found, strict=True), schema, strict=True)], schema=schema)
 
     return (rows.select(F.col(key).cast("bigint"), F.col("text").cast("string"))
-            .mapInArrow(find, f"{key} bigint, n_words int, window bigint, at int, slots array<bigint>"))
+            .mapInArrow(find, f"{key} bigint, n_words int, window bigint, at int, words array<bigint>"))
+
+
+def matching_places(windows: list[tuple[int, list[int], list[int]]]) -> tuple[list[int], bool]:
+    """Places of the windows that count, and whether all values are equal.
+
+    A window is its place in the benchmark text, the words there and those of the document.  A slot agrees if
+    its value is unchanged, or if most slots with this value changed alike.  A value that occurs once and
+    was changed says nothing.  Where fewer slots agree than not, only windows with equal values count.
+    """
+    slots = {at + k: (a >> 2, b >> 2) for at, item, own in windows for k, (a, b) in enumerate(zip(item, own, strict=True)) if a & 3 != WORD}
+    changes, repeats = Counter(slots.values()), Counter(a for a, _ in slots.values())
+    agree = sum(n for (a, b), n in changes.items() if a == b or n > 1 and 2 * n > repeats[a])
+    silent = sum(n for (a, b), n in changes.items() if a != b and repeats[a] == 1)
+    if 2 * agree >= len(slots) - silent:
+        places = {at for at, _, _ in windows}
+    else:
+        places = {at for at, item, own in windows if all(a >> 2 == b >> 2 for a, b in zip(item, own, strict=True))}
+    return sorted(places), all(a == b for a, b in slots.values())
+
+
+def _matching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [matching_places([(w["item_at"], w["item_words"], w["words"]) for w in windows.as_py()]) for windows in batch["windows"]]
+        columns = [pa.array([places for places, _ in found], pa.list_(pa.int32())), pa.array([same for _, same in found], pa.bool_())]
+        yield pa.record_batch([*(batch[c] for c in PASSAGE), *columns], names=[*PASSAGE, "places", "same"])
 
 
 def _covered(places, size) -> F.Column:
@@ -120,7 +146,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_covered: flo
     nothing, nor do benchmark texts under LEAST_WORDS words; those shorter than a window must match whole.
     Rows with the same doc_id, null included, count as one document.  Empty tables give no rows.
     """
-    items = _windows(benchmark, "item_id", [], whole=True).withColumnsRenamed({"at": "item_at", "slots": "item_slots"})
+    items = _windows(benchmark, "item_id", [], whole=True).withColumnsRenamed({"at": "item_at", "words": "item_words"})
     items = items.withColumn("size", F.least("n_words", F.lit(WINDOW))).persist()
     sizes = [r.size for r in items.select("size").distinct().collect()]
     bits = items.select(F.shiftrightunsigned("window", 64 - BITMAP_BITS).cast("int").alias("bit")).distinct().toArrow()["bit"].to_numpy()
@@ -128,16 +154,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_covered: flo
     np.bitwise_or.at(bitmap, bits >> 3, np.uint8(1) << (bits & 7).astype(np.uint8))
     windows = _windows(docs, "doc_id", sizes, docs.sparkSession.sparkContext.broadcast(bitmap)).drop("n_words")
 
-    pairs = F.arrays_zip("item_slots", "slots")
     passages = (windows.join(items, "window")
-                .groupBy("doc_id", "item_id", "size", "n_words", (F.col("at") - F.col("item_at")).alias("shift"))
-                .agg(F.collect_set("item_at").alias("places"),
-                     F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
-    sides = [F.size(F.array_distinct(F.col("pairs")[side])) for side in ("item_slots", "slots")]
-    consistent = (sides[0] == F.size("pairs")) & (sides[1] == F.size("pairs"))
-    same = F.forall("pairs", lambda p: p["item_slots"] == p["slots"])
-    return (passages.where(consistent).withColumn("same", same)
-            .groupBy("doc_id", "item_id", "size", "n_words")
+                .groupBy(*PASSAGE, (F.col("at") - F.col("item_at")).alias("shift"))
+                .agg(F.collect_set(F.struct("item_at", "item_words", "words")).alias("windows"))
+                .mapInArrow(_matching, "doc_id bigint, item_id bigint, size int, n_words int, places array<int>, same boolean"))
+    return (passages.where(F.size("places") > 0)
+            .groupBy(*PASSAGE)
             .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.bool_and("same").alias("same_values"))
             .withColumn("covered", _covered(F.col("places"), F.col("size")) / F.col("n_words"))
             .where(F.col("covered") >= least_covered)

@@ -20,6 +20,13 @@ def test_copies_and_new_parameters(spark):
     assert got == {(1, 10, True), (2, 10, False), (7, 10, True), (None, 10, True), (8, 14, False)}
 
 
+def test_one_changed_value_or_two_that_meet_hide_no_copy(spark):
+    twice = "When Tom has eaten the cake that was baked for Tom by his aunt, who is still hungry?"
+    sums = "a box holds 3 red balls and 5 blue balls and then someone takes 3 of them away"
+    docs = [(1, twice.replace("for Tom", "for Tim")), (2, sums.replace("3", "4").replace("5", "4"))]
+    assert find(spark, docs, [(10, twice), (11, sums)]) == {(1, 10, False), (2, 11, False)}
+
+
 def test_empty_tables(spark):
     assert find(spark, [], [(1, QUESTION)]) == set()
     assert find(spark, [(1, QUESTION)], []) == set()
