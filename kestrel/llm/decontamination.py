@@ -4,6 +4,7 @@ Numbers, units and capitalised words become typed placeholders.  Windows of the
 hashed and joined between benchmark and documents.  A match with other values counts only if most of its
 slots agree: a value that the question repeats stands for one value in the document, which a copy with new
 parameters fulfils and a chance match of common phrases does not.  Windows with equal values always count.
+A template of little but placeholders would match anything, so such windows are compared by their values.
 
 A bitmap of fixed size over the benchmark's window hashes travels to the documents, so that only windows
 that probably match are shuffled; the join then decides exactly.
@@ -58,24 +59,32 @@ class WordCodes(dict):
 _codes = WordCodes()
 
 
-def template_windows(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of every window of which at least a third are plain words."""
-    n = len(codes) - size + 1
-    if n <= 0:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    kind = codes & 3
-    template = np.where(kind == WORD, codes, kind).astype(np.uint64)
+def _hashed(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every window."""
+    n = len(words) - size + 1
     hashes = np.full(n, size, np.uint64)
     for k in range(size):
-        hashes = (hashes ^ template[k:k + n]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes = (hashes ^ words[k:k + n]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
+def window_hashes(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every window, the hash of its template and of its values, and whether a third or more are plain words."""
+    if len(codes) < size:
+        return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, bool)
+    kind = codes & 3
     words = np.concatenate([[0], np.cumsum(kind == WORD)])
-    at = np.flatnonzero(3 * (words[size:] - words[:-size]) >= size)
-    return at, hashes[at]
+    return (_hashed(np.where(kind == WORD, codes, kind).astype(np.uint64), size), _hashed((codes >> 2 << 2).astype(np.uint64), size),
+            3 * (words[size:] - words[:-size]) >= size)
 
 
 def _windows(rows: DataFrame, key: str, sizes: list[int], bitmap=None, whole: bool = False) -> DataFrame:
-    """key, n_words, window (hash), at (first word) and words (their codes)."""
+    """key, n_words, window (hash), at (first word) and words (their codes).
+
+    With ``whole``, a window has one hash: of its template, or of its values where plain words are too few.
+    Otherwise it may have both, as the same words can be plain in one text and capitalised in the other.
+    """
     schema = pa.schema([(key, pa.int64()), ("n_words", pa.int32()), ("window", pa.int64()), ("at", pa.int32()),
                         ("words", pa.list_(pa.int64()))])
 
@@ -88,7 +97,12 @@ def _windows(rows: DataFrame, key: str, sizes: list[int], bitmap=None, whole: bo
                 for size in [min(WINDOW, len(codes))] if whole else sizes:
                     if size < LEAST_WORDS:
                         continue
-                    at, hashes = template_windows(codes, size)
+                    template, exact, plain = window_hashes(codes, size)
+                    if whole:
+                        at, hashes = np.arange(len(plain)), np.where(plain, template, exact)
+                    else:
+                        at = np.concatenate([np.flatnonzero(plain), np.arange(len(plain))])
+                        hashes = np.concatenate([template[plain], exact])
                     if wanted is not None:
                         bits = hashes >> np.uint64(64 - BITMAP_BITS)
                         kept = wanted[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 == 1

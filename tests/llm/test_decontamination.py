@@ -27,6 +27,13 @@ def test_one_changed_value_or_two_that_meet_hide_no_copy(spark):
     assert find(spark, docs, [(10, twice), (11, sums)]) == {(1, 10, False), (2, 11, False)}
 
 
+def test_texts_of_names_and_numbers_are_found_by_their_values(spark):
+    units = "12 km 5 hours 30 minutes 7 kg 45 miles 3 days"
+    docs = [(1, "someone asked: Who painted Mona Lisa? and left"), (2, "who painted mona lisa"), (3, "Who painted Green Doors?"),
+            (4, f"a b {units} c"), (5, units.replace("7", "8").replace("5", "6"))]
+    assert find(spark, docs, [(10, "Who painted Mona Lisa?"), (11, units)]) == {(1, 10, True), (2, 10, True), (4, 11, True)}
+
+
 def test_empty_tables(spark):
     assert find(spark, [], [(1, QUESTION)]) == set()
     assert find(spark, [(1, QUESTION)], []) == set()
