@@ -19,12 +19,18 @@ from kestrel.session import scratch_dir
 
 KEYWORD = r"(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"
 
+_GAP = r"""(?:[\s"',>|]|\\[nr]|\+\s)*+"""  # between the lines of a key, also when it is quoted in code
+#: A key's lines up to its END line.  Where that is missing: header lines, long lines of base64 and a shorter last one.
+KEY_BODY = (r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
+            rf"|(?:{_GAP}(?:Proc-Type|DEK-Info):[^\n\\\"]*+)*+(?:{_GAP}[A-Za-z0-9+/=]{{16,}}+)*+"
+            rf"(?:(?=[^\nA-Za-z0-9]*(?:\n|\\[nr])){_GAP}[A-Za-z0-9+/=]++(?=[^\S\n]*+(?:[\n\\\"']|\Z)))?+)")
+
 #: kind -> (version, pattern, least length of its first group or else of the match).  Raise the version with the pattern.
 RULES = {
     "assign": (1, KEYWORD + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
     "access": (1, r"AKIA[A-Z0-9]+", 20),
     "hex": (1, r"[0-9a-f]{24,}", 24),
-    "private_key": (1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0),
+    "private_key": (2, r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + KEY_BODY, 0),
     "github": (1, r"gh[pousr]_[A-Za-z0-9]{36,}", 0),
     "slack": (1, r"xox[abprs]-[A-Za-z0-9-]{10,}", 0),
     "google": (1, r"AIza[A-Za-z0-9_-]{35}", 0),

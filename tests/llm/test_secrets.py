@@ -1,7 +1,7 @@
 import hashlib
 import re
 
-from kestrel.llm.secrets import document_secrets, new_ledger, redacted, scan_unseen, with_secrets
+from kestrel.llm.secrets import document_secrets, find_secrets, new_ledger, redacted, scan_unseen, with_secrets
 
 # all credentials here are made up for the test
 ROWS = [(1, 'a token = "abcdef123456" b'), (2, 'a token = "abcdef123456" b'), (3, None), (4, ""), (5, "nothing here"),
@@ -27,6 +27,20 @@ def test_findings_reach_every_copy_and_are_redacted(spark):
     assert clean[9] == "[SECRET]"
 
 
+def test_private_keys_are_found_with_their_body():
+    lines = ["MIIE" + c * 60 for c in "abc"] + ["Zz09+/Q="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    for gap in ("\n", "\r\n", "\\n", "\n    ", '\\n" +\n  "'):
+        for key in ([begin, *lines, end], [begin, *lines], [begin, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", "", *lines], [begin, lines[-1]]):
+            text = gap.join(key)
+            for after in ("", "\nThe text goes on."):
+                assert find_secrets("see " + text + after, "private_key") == [("private_key", 4, 4 + len(text))], (gap, key, after)
+    both = "\n".join([begin, *lines, "A text between.", begin, *lines, end])
+    assert len(find_secrets(both, "private_key")) == 2
+    assert find_secrets(f"Look for {begin} in all files.", "private_key") == [("private_key", 9, 9 + len(begin))]
+    assert len(find_secrets((begin + "\n") * 20_000, "private_key")) == 20_000
+
+
 def test_a_second_run_scans_only_what_is_new(spark):
     docs = docs_of(spark)
     ledger = new_ledger(spark, docs)
