@@ -2,7 +2,7 @@
 
 A tree builder closes tags that HTML lets authors leave out.  Elements that are not displayed are
 skipped: by their kind, by attributes, by inline style, or by a rule of the page's style sheets for a
-tag, class or id.  The rest is written with blank lines between blocks, marks before list items and
+tag, class or id that holds on a desktop screen.  The rest is written with blank lines between blocks, marks before list items and
 table cells aligned in columns.
 """
 
@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
-_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+_SHOWN = re.compile(r"(?<![\w-])(display|(?:content-)?visibility)\s*:\s*([a-z-]+)\s*(!\s*important)?", re.I)
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.S)
+_QUERY = re.compile(r"\s*(?:(not)\b|only\b)?\s*([a-z-]+)?(.*)", re.S)
+_LENGTH = re.compile(r"([0-9.]+)(px|r?em)?")
 _SIMPLE = re.compile(r"[.#]?[a-zA-Z][\w-]*")
 _SPACE = re.compile(r"[ \t\n\r\f\xa0]+")
 
@@ -34,6 +36,11 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("opt
           "td": ("td", "th"), "th": ("td", "th"), "tbody": ("thead", "tbody", "tr", "td", "th"),
           "tfoot": ("thead", "tbody", "tr", "td", "th"), "thead": ("caption",), "body": ("head",)}
 BOUNDS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "option": ("select", "datalist")}
+#: Pages are laid out for this screen.
+SCREEN = {"width": 1280.0, "height": 800.0, "device-width": 1280.0, "device-height": 800.0}
+SCREEN_HAS = frozenset("""color hover pointer any-hover any-pointer width height hover:hover any-hover:hover pointer:fine any-pointer:fine
+orientation:landscape prefers-color-scheme:light prefers-reduced-motion:no-preference scripting:enabled""".split())
+INLINE = 3  # rank of an element's own style; those of ids, classes and tags are lower
 CLOSES_P = (BLOCKS - {"option", "html", "body", "legend"})
 
 
@@ -44,27 +51,88 @@ class Element:
         self.tag, self.visible, self.children = tag, visible, []
 
 
-def hidden_selectors(css: str) -> set[str]:
-    """Single tags, classes and ids that the style sheet hides."""
-    names = {name.strip() for m in _RULE.finditer(css) if _INVISIBLE.search(m[2]) for name in m[1].split(",")}
-    return {n for n in names if _SIMPLE.fullmatch(n)}
+def _size(text: str) -> float:
+    if text in SCREEN:
+        return SCREEN[text]
+    length = _LENGTH.fullmatch(text)
+    return float(length[1]) * (16 if length[2] in ("em", "rem") else 1) if length and length[1].count(".") < 2 and length[1] != "." else float("nan")
+
+
+def _has(feature: str) -> bool:
+    """Whether the screen has a feature such as ``max-width:600px`` or ``width<=600px``."""
+    feature = "".join(feature.split())
+    name, _, value = feature.partition(":")
+    if name[:4] in ("min-", "max-") and name[4:] in SCREEN:
+        return SCREEN[name[4:]] >= _size(value) if name[:4] == "min-" else SCREEN[name[4:]] <= _size(value)
+    parts = re.split("([<>]=?|=)", feature)
+    if len(parts) > 1:
+        sizes = [_size(p) for p in parts[::2]]
+        return all({"<": a < b, "<=": a <= b, ">": a > b, ">=": a >= b, "=": a == b}[sign] for a, sign, b in zip(sizes, parts[1::2], sizes[1:], strict=False))
+    return feature in SCREEN_HAS
+
+
+def on_screen(media: str) -> bool:
+    """Whether a list of media queries holds on the screen; an empty one does."""
+    def holds(query: str) -> bool:
+        negated, kind, rest = _QUERY.match(query).groups()
+        features = [_has(f) for f in re.findall(r"\(([^()]*)\)", rest)]
+        found = kind in (None, "all", "screen") and (not features or (any if re.search(r"\)\s*or\b", rest) else all)(features))
+        return found != bool(negated)
+
+    return not media.strip() or any(map(holds, media.lower().split(",")))
+
+
+def _holds(block: str) -> bool:
+    """Whether the rules in a block such as ``@media print`` hold."""
+    name, _, condition = block.replace("(", " (", 1).partition(" ")
+    return {"@media": on_screen(condition), "@supports": not condition.strip().startswith("not"), "@layer": True}.get(name.lower(), False)
+
+
+def _declared(declarations: str, rank: int, place: int) -> Iterator[tuple[str, tuple[bool, int, int, bool]]]:
+    """Properties that show or hide, each with its precedence and, last, whether it hides."""
+    for m in _SHOWN.finditer(declarations):
+        yield m[1].lower(), (bool(m[3]), rank, place + m.start(), m[2].lower() in ("none", "hidden", "collapse"))
+
+
+def read_styles(css: str, styles: dict[str, dict[str, tuple]], place: int = 0) -> None:
+    """Add to ``styles`` what the sheet at this place of the page says about single tags, classes and ids."""
+    pieces = re.split("([{}])", _COMMENT.sub(" ", css))
+    blocks: list[str] = []
+    for text, brace in zip(pieces[::2], pieces[1::2], strict=False):
+        place += len(text) + 1
+        if brace == "{":
+            blocks.append(" ".join(text.rpartition(";")[2].split()))
+        elif blocks:
+            names = blocks.pop()
+            if names.startswith("@") or not _SHOWN.search(text) or not all(map(_holds, blocks)):
+                continue
+            for name in map(str.strip, names.split(",")):
+                if _SIMPLE.fullmatch(name):
+                    own = styles.setdefault(name, {})
+                    for key, value in _declared(text, {"#": 2, ".": 1}.get(name[0], 0), place):
+                        own[key] = max(own.get(key, value), value)
 
 
-def _visible(tag: str, attributes: str, hidden: set[str]) -> bool:
-    if tag in UNSEEN or tag in hidden:
+def _visible(tag: str, attributes: str, styles: dict[str, dict[str, tuple]]) -> bool:
+    if tag in UNSEEN:
+        return False
+    values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if attributes and not attributes.isspace() else {}
+    if "hidden" in values:
         return False
-    if not attributes or attributes.isspace():
-        return True
-    values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
-    return not ("hidden" in values or _INVISIBLE.search(values.get("style", ""))
-                or hidden and ("#" + values.get("id", "") in hidden
-                               or any("." + c in hidden for c in values.get("class", "").split())))
+    names = [tag, "#" + values.get("id", ""), *("." + c for c in values.get("class", "").split())] if styles else []
+    said = [item for n in names if n in styles for item in styles[n].items()]
+    if "style" in values:
+        said += _declared(values["style"], INLINE, 0)
+    last: dict[str, tuple] = {}
+    for key, value in said:
+        last[key] = max(last.get(key, value), value)
+    return not any(value[-1] for value in last.values())
 
 
 def build_tree(html: str) -> Element:
     """The page's elements; missing end tags are implied, unmatched ones ignored."""
     root = Element("#root")
-    open_elements, hidden, at = [root], set(), 0
+    open_elements, styles, at = [root], {}, 0
 
     def close(tags: tuple[str, ...], bounds: tuple[str, ...]) -> None:
         for i in range(len(open_elements) - 1, 0, -1):
@@ -97,14 +165,16 @@ def build_tree(html: str) -> Element:
             close(("p",), ("td", "th", "table", "button", "object", "li"))
         if tag in CLOSES:
             close(CLOSES[tag], BOUNDS.get(tag, ("table",)))
-        element = Element(tag, _visible(tag, match[3], hidden))
+        element = Element(tag, _visible(tag, match[3], styles))
         open_elements[-1].children.append(element)
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(html, at)
             content = html[at:end.start() if end else len(html)]
             at = end.end() if end else len(html)
             if tag == "style":
-                hidden |= hidden_selectors(content)
+                media = next((m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(match[3]) if m[1].lower() == "media"), "")
+                if on_screen(media):
+                    read_styles(content, styles, match.end())
             elif element.visible:
                 element.children.append(unescape(content))
         elif tag not in VOID:

@@ -23,6 +23,21 @@ def test_layout(html, text):
     assert page_text(html) == text
 
 
+@pytest.mark.parametrize(("css", "seen"), [
+    ("@media print {.x {display:none}}", True), ("@media screen {.x {display:none}}", False),
+    ("@media (max-width: 600px) {.x {display:none}} p {color:red}", True), ("@media only screen and (min-width:40em) {.x{display:none}}", False),
+    ("@media (400px <= width <= 700px) {.x{display:none}}", True), ("@media not print {.x{display:none}}", False),
+    ("@media print, screen {b{margin:0} .x{display:none}}", False), ("@media print {b{margin:0}} .x{display:none}", False),
+    (".x{display:none} .x{display:block}", True), (".x{display:block} .x{display:none}", False),
+    (".x{display:none!important} .x{display:block}", False), (".x{display:none} #y{display:block}", True),
+    ("#y{visibility:hidden} .x{visibility:visible}", False), ("/* .x{display:none} */ .x{backface-visibility:hidden}", True),
+    (".x{display:none} @media print{.x{display:block}}", False), ("@supports (display:grid){.x{display:none}}", False),
+])
+def test_style_rules_hold_as_on_a_screen(css, seen):
+    assert page_text(f"<style>{css}</style><i class=x id=y>text</i>") == "text" * seen
+    assert page_text(f"<style media=print>{css}</style><i class=x id=y>text</i>") == "text"
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from("<p> </p> <table> <tr> <td> </table> <ul> <li> </ul> <pre> <br> <div> </div> a b &lt; < > \" ' <dl> <dd>".split()), max_size=30))
 def test_no_markup_breaks_it_and_all_letters_stay(parts):
