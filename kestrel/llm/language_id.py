@@ -7,12 +7,15 @@ with the least wins.
 
 The longest phrases come from a suffix automaton of each language's training text.  Texts are parsed
 in segments of a fixed length, so that numpy walks thousands of segments one character at a time.
+Steps on common letters are looked up in a dense table, those on all others among sorted keys, so that
+scripts with thousands of letters need no more memory.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +26,35 @@ from kestrel.llm.samples import held_out, labelled_sample
 
 TRAIN_DOCS = 150
 CHARS_PER_DOC = 250
-ALPHABET = 61
+COMMON = 61  # letters with a column in the dense tables
 SEGMENT = 256
 BATCH_CHARS = 4_000_000
 UNDETERMINED = "und"
 
-SKIPPED, SPACE, RARE = 0, 1, 2  # classes of characters; common letters follow
+SKIPPED, SPACE, UNKNOWN = 0, 1, 2  # classes of characters; letters of the training texts follow, common ones first
 
 
-def suffix_automaton(symbols: np.ndarray, n_symbols: int) -> np.ndarray:
-    """Transitions (state, symbol) -> state of the automaton that accepts every substring.
+class Transitions(NamedTuple):
+    """Steps of an automaton: ``common`` (state, symbol) -> state, and those of higher symbols by sorted keys."""
+
+    common: np.ndarray
+    keys: np.ndarray
+    targets: np.ndarray
+
+    def after(self, state: np.ndarray, symbols: np.ndarray, all_common: bool) -> np.ndarray:
+        n = self.common.shape[1]
+        if all_common:
+            return self.common.ravel()[state * n + symbols]
+        found = self.common.ravel()[state * n + np.where(symbols < n, symbols, 0)]
+        other = np.flatnonzero(symbols >= n)
+        wanted = state[other] << 32 | symbols[other].astype(np.int64)
+        at = np.searchsorted(self.keys, wanted)
+        found[other] = np.where(self.keys[at] == wanted, self.targets[at], 0)
+        return found
+
+
+def suffix_automaton(symbols: np.ndarray, n_common: int) -> Transitions:
+    """The automaton that accepts every substring; symbols under ``n_common`` get the dense table.
 
     State 0 is the start; no transition leads there, so 0 marks a missing one.
     """
@@ -61,41 +83,44 @@ def suffix_automaton(symbols: np.ndarray, n_symbols: int) -> np.ndarray:
                     p = link[p]
                 link[q] = link[new] = copy
         last = new
-    table = np.zeros((len(step), n_symbols), np.int32)
+    common = np.zeros((len(step), n_common), np.int32)
+    others = [(np.iinfo(np.int64).max, 0)]  # ends the search for keys
     for state, row in enumerate(step):
         for c, target in row.items():
-            table[state, c] = target
-    return table
+            if c < n_common:
+                common[state, c] = target
+            else:
+                others.append((state << 32 | c, target))
+    keys, targets = np.array(sorted(others), np.int64).T.copy()
+    return Transitions(common, keys, targets)
 
 
-def count_phrases(table: np.ndarray, lanes: np.ndarray) -> np.ndarray:
+def count_phrases(table: Transitions, lanes: np.ndarray) -> np.ndarray:
     """Phrases in each column of ``lanes`` (position, segment); SKIPPED at the end is padding."""
-    n_symbols = table.shape[1]
-    flat, start = table.ravel(), table[0]
-    state = np.zeros(lanes.shape[1], np.int64)
-    phrases = np.zeros(lanes.shape[1], np.int64)
-    for symbols in lanes:
-        found = flat[state * n_symbols + symbols]
+    start = np.zeros(lanes.shape[1], np.int64)
+    state, phrases = start, start.copy()
+    for symbols, all_common in zip(lanes, (lanes < table.common.shape[1]).all(axis=1).tolist(), strict=True):
+        found = table.after(state, symbols, all_common)
         ended = found == 0
         phrases += ended
-        state = np.where(ended, start[symbols], found)
+        again = table.common[0][symbols] if all_common else table.after(start, symbols, False)
+        state = np.where(ended, again, found).astype(np.int64)
     return phrases - (lanes == SKIPPED).sum(axis=0) + 1
 
 
 class CrossParser:
-    """Automata of several languages over one alphabet of their most common letters."""
+    """Automata of several languages over the letters of all their training texts."""
 
     def __init__(self, training: dict[str, str]):
         self.languages = sorted(training)
         texts = [training[name].lower() for name in self.languages]
-        common = Counter(c for t in texts for c in t if c.isalpha()).most_common(ALPHABET)
-        self.classes = np.fromiter((RARE if chr(c).isalpha() else SPACE if chr(c).isspace() else SKIPPED
-                                    for c in range(0x110000)), np.uint8, 0x110000)
-        for i, (letter, _) in enumerate(sorted(common)):
-            self.classes[ord(letter)] = RARE + 1 + i
+        letters = [c for c, _ in Counter(c for t in texts for c in t if c.isalpha()).most_common()]
+        self.classes = np.fromiter((UNKNOWN if chr(c).isalpha() else SPACE if chr(c).isspace() else SKIPPED
+                                    for c in range(0x110000)), np.min_scalar_type(UNKNOWN + len(letters)), 0x110000)
+        for i, letter in enumerate(letters):
+            self.classes[ord(letter)] = UNKNOWN + 1 + i
         coded = [self.symbols(t) for t in texts]
-        # a rare letter matches nothing, so it ends a phrase in every language
-        self.tables = [suffix_automaton(c[c != RARE], RARE + 1 + len(common)) for c in coded]
+        self.tables = [suffix_automaton(c, UNKNOWN + 1 + min(COMMON, len(letters))) for c in coded]
         self.weights = np.array([np.log2(len(c) + 2) for c in coded])
 
     def symbols(self, text: str) -> np.ndarray:
@@ -106,7 +131,7 @@ class CrossParser:
         """Bits per character of each text (row) under each language (column)."""
         sizes = np.array([len(c) for c in coded])
         segments = -(-sizes // SEGMENT)
-        lanes = np.zeros((int(segments.sum()), SEGMENT), np.uint8)
+        lanes = np.zeros((int(segments.sum()), SEGMENT), self.classes.dtype)
         flat, firsts = lanes.ravel(), np.cumsum(segments) - segments
         for symbols, first in zip(coded, firsts.tolist(), strict=True):
             flat[first * SEGMENT:first * SEGMENT + len(symbols)] = symbols

@@ -2,7 +2,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kestrel.llm.language_id import (SEGMENT, count_phrases, document_languages, identify_languages,
+from kestrel.llm.language_id import (SEGMENT, CrossParser, count_phrases, document_languages, identify_languages,
                                      suffix_automaton)
 
 
@@ -10,7 +10,7 @@ from kestrel.llm.language_id import (SEGMENT, count_phrases, document_languages,
 @given(st.text("abc", min_size=1, max_size=60), st.text("abcd", min_size=1, max_size=60))
 def test_phrases_match_a_search_by_substrings(train, text):
     code = {c: i + 1 for i, c in enumerate("abcd")}
-    table = suffix_automaton(np.array([code[c] for c in train]), 5)
+    tables = [suffix_automaton(np.array([code[c] for c in train]), n) for n in (5, 3)]
     phrases, current = 1, ""
     for c in text:
         if current + c in train:
@@ -19,7 +19,15 @@ def test_phrases_match_a_search_by_substrings(train, text):
             phrases += 1
             current = c if c in train else ""
     lanes = np.array([[code[c]] for c in text] + [[0]] * 3)
-    assert count_phrases(table, lanes).tolist() == [phrases]
+    assert [count_phrases(t, lanes).tolist() for t in tables] == [[phrases]] * 2
+
+
+def test_scripts_with_many_letters_are_told_apart():
+    han = [chr(0x4E00 + i) for i in range(2000)]
+    training = {"en": "the cat and the dog went with this and that " * 200, "ru": "кошка и собака пошли вместе с этим " * 200,
+                "xx": "".join(han[:1000]) * 2, "yy": "".join(han[1000:]) * 3, "zz": "".join(reversed(han[:1000])) * 2}
+    texts = ["".join(han[300:340]), "".join(han[1300:1340]), "".join(reversed(han[300:340])), "собака и кошка", "the dog"]
+    assert CrossParser(training).predict(texts)[0] == ["xx", "yy", "zz", "ru", "en"]
 
 
 def test_odd_rows(spark):
