@@ -1,10 +1,12 @@
 """Finds personal data: exact rules, and candidates that boosted trees select.
 
 The rules find e-mail addresses, IP addresses, payment cards and phone numbers.  Generators with high
-recall propose further spans, which may overlap: number groups, spelled-out addresses and account
-numbers.  Gradient-boosted trees judge a candidate by its format and the words around it.  They learn
-from the corpus itself: candidates that a rule confirms, or that a telling word introduces, are
-positive.  The threshold is the lowest that keeps its precision on candidates left out of the fit.
+recall propose further spans, which may overlap: number groups, national phone numbers, spelled-out
+addresses and account numbers.  Those that their own form confirms are added: a number plan, an address's
+last label, or a bank account's checksum.  Form also rules some out: dates, amounts, lists of numbers and wrong
+checksums.  Gradient-boosted trees judge the rest by format and the words around.  They learn from the
+corpus itself, from what is confirmed or ruled out; all others are unlabelled and take no part in the
+fit.  The threshold is the lowest that keeps its precision on labelled candidates left out of the fit.
 
 Everything is DataFrame operations and Spark's own trees.  The texts are read once; what follows works
 on the candidates.
@@ -42,8 +44,15 @@ RULES = {
 GENERATORS = {
     "number": r"[+(]?[0-9](?:[\x20().,/-]{0,2}+[0-9])++",
     "address": r"[A-Za-z0-9._%+-]{1,64}\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{1,63}(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]{1,63}){1,8}",
-    "account": r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}",
+    "account": r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:[A-Z0-9]{1,3}|\x20[0-9]{1,3})?\b",
+    "national": (r"(?<![0-9+.,/-])(?:(?:1[\x20.-])?(?:\([2-9][0-8][0-9]\)\x20?|[2-9][0-8][0-9][\x20.-])[2-9][0-9]{2}[\x20.-][0-9]{4}"
+                 r"|0[1-9](?:[\x20.-][0-9]{2}){4}"
+                 r"|(?:\(0[1-9][0-9]{1,3}\)\x20?|0[1-9][0-9]{1,3}[\x20/-])[0-9]{3,4}[\x20-]?[0-9]{3,4})(?![0-9])"),
 }
+#: Numbers that are dates, amounts or lists.
+NO_PERSON = (r"^(?:(?:1[0-9]|20)[0-9]{2}([./-])[0-9]{1,2}\1[0-9]{1,2}\b.*|[0-9]{1,2}([./-])[0-9]{1,2}\2(?:1[0-9]|20)[0-9]{2}\b.*"
+             r"|[0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]+)?|[0-9]{1,3}(?:\.[0-9]{3})+(?:,[0-9]+)?|[0-9]+[.,][0-9]+|[0-9]{1,4}(?:,\x20[0-9]{1,4})+"
+             r"|(?:1[0-9]|20)[0-9]{2}\x20?-\x20?(?:1[0-9]|20)[0-9]{2})$")
 #: Words that introduce personal data, in the languages of the corpus.
 CUES = (r"(?i)\b(phone|telephone|tel|call|mobile|cell|fax|contact|ssn|passport|iban|account|visa|mastercard|email|e-mail|"
         r"telefon|anrufen|konto|ausweis|téléphone|appelez|compte|teléfono|llame|cuenta)\b[\s:.#-]*$")
@@ -61,6 +70,21 @@ def _passes_luhn(text: Column) -> Column:
     return total % 10 == 0
 
 
+def _passes_account_check(text: Column) -> Column:
+    """Whether the remainder by 97 is 1, with the first four characters last and letters as 10 to 35."""
+    plain = F.replace(text, F.lit(" "), F.lit(""))
+    turned = F.filter(F.split(F.concat(F.substring(plain, 5, 99), F.substring(plain, 1, 4)), ""), lambda c: c != "")
+    return F.aggregate(turned, F.lit(0), lambda rest, c: F.when(c.rlike("[0-9]"), rest * 10 + F.ascii(c) - 48).otherwise(rest * 100 + F.ascii(c) - 55) % 97) == 1
+
+
+def _confirmed(kind: Column, text: Column) -> Column:
+    """Whether a candidate's form proves it (true) or rules it out (false); null if it tells neither."""
+    return (F.when(kind == "national", True)
+            .when(kind == "account", _passes_account_check(text))
+            .when(kind == "address", text.rlike(r"(?:\.|[)\]]\x20?)[a-z]{2,24}$"))
+            .when(text.rlike(NO_PERSON), False))
+
+
 def _valid(kind: str, text: Column) -> Column:
     if kind == "ip":
         return F.forall(F.split(text, r"\."), lambda part: part.rlike("^0*([0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))
@@ -100,7 +124,7 @@ def _overlaps(span: Column, others: Column) -> Column:
 
 
 def _candidates(read: DataFrame) -> DataFrame:
-    """One row for each proposed span, with its features and whether a rule or a telling word confirms it."""
+    """One row for each proposed span, with its features and, where a rule or its form tells, its label."""
     text = F.col("span.text")
     count = lambda letters: F.length(text) - F.length(F.translate(text, letters, ""))
     rows = read.select("_doc", "_hash", "base", F.explode("proposed").alias("span"))
@@ -113,38 +137,40 @@ def _candidates(read: DataFrame) -> DataFrame:
         "generator": F.array_position(F.array(*map(F.lit, GENERATORS)), F.col("span.kind"))})
     inside = _overlaps(F.col("span"), F.col("base"))
     return rows.select("_doc", "_hash", "span.kind", "span.start", "span.end", inside.alias("known"),
-                       (inside | cue).cast("double").alias("label"), *[F.col(f).cast("double") for f in FEATURES])
+                       F.when(inside, True).otherwise(_confirmed(F.col("span.kind"), text)).cast("double").alias("label"), *[F.col(f).cast("double") for f in FEATURES])
 
 
 def _selected(rows: DataFrame) -> DataFrame:
-    """The candidates outside known spans that the trees accept."""
+    """The candidates outside known spans that their form confirms, and the unlabelled ones that the trees accept."""
     order = F.xxhash64("_doc", "_hash", "start", "end")
     fit = rows.where(F.pmod(order, F.lit(5)) != 0)
     parts = [fit.where(F.col("label") == y).orderBy(order).limit(SAMPLE_PER_LABEL) for y in (0.0, 1.0)]
-    nothing = rows.where(F.lit(False)).withColumn("score", F.lit(0.0))
+    proven = rows.where((F.col("label") == 1) & ~F.col("known"))
     if any(p.isEmpty() for p in parts):
-        return nothing
+        return proven
     assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
     trees = GBTClassifier(featuresCol="_features", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=1, stepSize=0.3)
     model = trees.fit(assemble.transform(parts[0].unionByName(parts[1]).coalesce(2)))
     scored = (model.transform(assemble.transform(rows)).withColumn("score", vector_to_array("probability")[1])
               .select(*rows.columns, "score"))
-    checked = (scored.where(F.pmod(order, F.lit(5)) == 0).groupBy(F.floor(F.col("score") * 100).alias("cut"))
+    checked = (scored.where(F.col("label").isNotNull() & (F.pmod(order, F.lit(5)) == 0)).groupBy(F.floor(F.col("score") * 100).alias("cut"))
                .agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("cut")).collect())
     threshold, right, n = None, 0.0, 0
     for row in checked:
         right, n = right + row.right, n + row.n
         if right >= PRECISION * n and row.cut >= 50:
             threshold = row.cut / 100
-    return nothing if threshold is None else scored.where((F.col("score") >= threshold) & ~F.col("known"))
+    if threshold is None:
+        return proven
+    return proven.unionByName(scored.where(F.col("label").isNull() & (F.col("score") >= threshold)).drop("score"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` without its text, with ``base`` (spans of the rules) and ``added`` (selected candidates).
 
     Both are ordered by start, then by kind as listed; offsets are characters, the end is exclusive.  A
-    null or empty text has no spans.  Repeated rows get equal spans; an empty table gives no rows.  A corpus
-    whose candidates are all confirmed, or none, adds nothing.  Existing columns with these names are replaced.
+    null or empty text has no spans.  Repeated rows get equal spans; an empty table gives no rows.  In a corpus
+    without confirmed candidates, or without any that are ruled out, only confirmed ones are added.  Existing columns with these names are replaced.
     """
     read = docs.drop("base", "added").withColumn("_text", F.coalesce(F.col("text"), F.lit("")))
     order = list(RULES)
@@ -156,7 +182,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     proposed = F.concat(
         F.when(digits >= 7, F.filter(_spans("number", GENERATORS["number"]), lambda s: F.length(_digits(s["text"])) >= 7)).otherwise(empty),
         F.when(F.col("_text").rlike(r"[(\[]at[)\]]"), _spans("address", GENERATORS["address"])).otherwise(empty),
-        F.when(digits >= 7, _spans("account", GENERATORS["account"])).otherwise(empty))
+        *[F.when(digits >= 7, _spans(k, GENERATORS[k])).otherwise(empty) for k in ("account", "national")])
     context = lambda s: F.substring("_text", F.greatest(s["start"] - AROUND + 1, F.lit(1)).cast("int"), F.least(s["start"], F.lit(AROUND)).cast("int"))
     read = read.select(*[c for c in docs.columns if c not in ("text", "base", "added")],
                        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(1 << 63))).alias("_doc"), F.xxhash64("text").alias("_hash"),

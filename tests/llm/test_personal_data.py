@@ -41,6 +41,17 @@ def test_rules_match_plain_patterns_on_odd_texts(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_personal_data_without_telling_words_is_added(spark):
+    # all numbers and addresses are made up for the test
+    planted = ["(743) 555-3824", "743-555-3824", "01 99 00 12 34", "0491 570 1562", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432",
+               "jane [at] example [dot] com", "jo.doe (at) example.org"]
+    others = ["2021-03-04 12", "1,234,567,890", "12, 14, 16, 18, 20", "DE88 3704 0044 0532 0130 00"]
+    docs = spark.createDataFrame([(i, f"so it says {t}, as we know") for i, t in enumerate(planted + others)], "doc_id bigint, text string")
+    added = {r.doc_id: {(s.start, s.end) for s in r.added} for r in find_personal_data(docs).collect()}
+    assert [t for i, t in enumerate(planted) if (11, 11 + len(t)) not in added[i]] == []
+    assert [t for i, t in enumerate(others, len(planted)) if (11, 11 + len(t)) in added[i]] == []
+
+
 def test_documents(spark, tables_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{tables_dir}/documents.parquet").collect()}
     rows = document_personal_data(spark, tables_dir).collect()
