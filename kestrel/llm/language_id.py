@@ -26,6 +26,7 @@ from kestrel.llm.samples import held_out, labelled_sample
 
 TRAIN_DOCS = 150
 CHARS_PER_DOC = 250
+PIECES = 5  # of a longer text, from its beginning to its end
 COMMON = 61  # letters with a column in the dense tables
 SEGMENT = 256
 BATCH_CHARS = 4_000_000
@@ -171,8 +172,12 @@ def _parser(training: dict[str, str]) -> CrossParser:
 
 
 def training_texts(docs: DataFrame, per_language: int = TRAIN_DOCS, max_chars: int = CHARS_PER_DOC) -> dict[str, str]:
-    """Text of each language: the beginnings of up to ``per_language`` documents that are not held out."""
-    sample = labelled_sample(docs, docs, "lang", per_language, max_chars)
+    """Text of each language: pieces spread over up to ``per_language`` documents that are not held out."""
+    size = max_chars // PIECES
+    starts = [(F.floor((F.length("text") - size) * i / (PIECES - 1)) + 1).cast("int") for i in range(PIECES)]
+    pieces = F.concat_ws("\n", *[F.substring("text", start, size) for start in starts])
+    sample = (labelled_sample(docs, docs, "lang", per_language)
+              .withColumn("text", F.when(F.length("text") <= max_chars, F.col("text")).otherwise(pieces)))
     rows = sample.groupBy("lang").agg(F.concat_ws("\n", F.sort_array(F.collect_list("text"))).alias("text"))
     return {r.lang: r.text for r in rows.collect()}
 

@@ -11,11 +11,10 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int, max_chars: int) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:
     """Up to ``per_label`` documents of each value of ``label``, chosen by a hash of their id.
 
-    Only rows that are not held out count, and at most ``max_chars`` characters of each text are
-    returned, so the result has a fixed size bound for any corpus: it can be broadcast and collected.
+    Only rows that are not held out count.  Texts are whole; the number of documents is bounded for any corpus.
     Columns: doc_id, text and the label.
     """
     order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -24,5 +23,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: i
               .withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= per_label)
               .groupBy("doc_id").agg(F.max(label).alias(label)))
-    texts = docs.where(F.col("text").isNotNull()).select("doc_id", F.substring("text", 1, max_chars).alias("text"))
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
     return texts.join(F.broadcast(chosen), "doc_id")
