@@ -33,14 +33,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_strict(text: Column | str) -> Column:
-    """VARIANT of ``text`` when it is exactly one strict JSON value, else null."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END_MARKER}"]')))
+def _with_marker(text: Column | str) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END_MARKER}"]')))
+
+
+def _only_value(wrapped: Column) -> Column:
+    """The value before the marker, when it is the only one."""
     one_value = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARKER_TEXT)) & \
         F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     return F.when(one_value, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def parse_strict(text: Column | str) -> Column:
+    """VARIANT of ``text`` when it is exactly one strict JSON value, else null."""
+    return _only_value(_with_marker(text))
+
+
 def repeated_names_allowed(spark):
     """Within the block, plans are built and streams started that take objects with a repeated member name."""
     return setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
@@ -83,13 +91,15 @@ def top_kind(text: Column | str, v: Column) -> Column:
 def with_parsed(df, text: str, out: str = "v"):
     """``df`` with ``out``, the strict parse of ``text``, computed once per row.
 
-    Catalyst substitutes a column's expression into later filters, so every
-    reference to a parsed column would parse the text again.  Producing the
-    parse from a one-element generator makes it an attribute that filters
-    are not pushed past, so each line is parsed exactly once.
+    Catalyst substitutes a column's expression into every later reference, so
+    the text would be parsed again for each of them.  A one-element generator
+    makes its result an attribute instead.  The first holds nothing but the
+    parse, which the second then takes apart.
     """
+    held = f"_{out}_and_marker"
     with repeated_names_allowed(df.sparkSession):
-        return df.select("*", F.explode(F.array(parse_strict(text))).alias(out))
+        parsed = df.select("*", F.explode(F.array(_with_marker(text))).alias(held))
+        return parsed.select("*", F.explode(F.array(_only_value(F.col(held)))).alias(out)).drop(held)
 
 
 def as_integer(v: Column, path: str, sql_type: str = "bigint", strict: bool = False) -> Column:

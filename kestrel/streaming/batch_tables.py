@@ -1,7 +1,8 @@
 """Per-micro-batch tables written from ``foreachBatch``, each batch once.
 
 A batch table holds one folder per micro-batch (``batch_id=N``).  A batch that is retried after its
-folder was committed is not written again.  Batch ids start again at 0 with a new checkpoint, so a
+folder was committed is not written again; what an interrupted attempt left in the folder is first moved
+aside, to ``_unfinished`` beside it, which readers skip.  Batch ids start again at 0 with a new checkpoint, so a
 folder belongs to the checkpoint that first wrote to it (``claim``); another one gets an error instead
 of having its batches taken for written.
 
@@ -12,6 +13,7 @@ then reads the newest snapshot and only the batch folders after it.  Nothing is
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
@@ -20,18 +22,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 SNAPSHOTS = "_snapshots"
+UNFINISHED = "_unfinished"
+
+
+def _located(spark: SparkSession, path: str):
+    """``path`` for Hadoop, with its file system."""
+    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return located, located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    marker, fs = _located(spark, f"{path}/_SUCCESS")
+    return fs.exists(marker)
+
+
+def _set_aside(spark: SparkSession, path: str) -> None:
+    """Move what an interrupted write left in ``path`` to where no reader looks."""
+    left, fs = _located(spark, path)
+    if fs.exists(left):
+        aside, _ = _located(spark, f"{left.getParent().toString()}/{UNFINISHED}/{left.getName()}-{uuid.uuid4().hex}")
+        fs.mkdirs(aside.getParent())
+        if not fs.rename(left, aside):
+            raise OSError(f"{path} holds an unfinished write that can't be moved to {aside.toString()}")
 
 
 def write_once(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
     """Write ``df`` to its own folder unless an earlier attempt already completed it."""
     if not committed(df.sparkSession, path):
-        df.write.mode("append").format(fmt).options(**options).save(path)
+        _set_aside(df.sparkSession, path)
+        df.write.format(fmt).options(**options).save(path)
 
 
 def claim(spark: SparkSession, path: str, checkpoint: str) -> None:

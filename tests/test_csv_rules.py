@@ -4,6 +4,7 @@ import pytest
 
 from kestrel.functions import json as J
 from kestrel.plans import films
+from kestrel.session import setting
 from kestrel.sources.delimited import FILM_COLUMNS, read_medal_file
 
 
@@ -23,6 +24,6 @@ def test_film_report_of_no_films_is_one_row(spark, tmp_path):
 
 def test_repeated_member_names_are_valid_in_any_session(spark):
     lines = spark.createDataFrame([('{"a": 1, "a": 2}',), ('{"a": 1} x',)], "line string")
-    parsed = J.with_parsed(lines, "line")
-    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
-    assert [r.a for r in parsed.select(J.as_integer(parsed.v, "$.a").alias("a")).collect()] == [2, None]
+    with setting(spark, "spark.sql.variant.allowDuplicateKeys", "false"):
+        parsed = J.with_parsed(lines, "line")
+        assert [r.a for r in parsed.select(J.as_integer(parsed.v, "$.a").alias("a")).collect()] == [2, None]

@@ -3,6 +3,7 @@
 import pytest
 
 from kestrel.plans import feed, films, medals, message_log, people, text_stats
+from kestrel.session import setting
 from kestrel.sources.tables import read_table
 from kestrel.streaming import posts
 
@@ -61,3 +62,10 @@ def test_reading_updates_back_needs_no_sort(spark, tmp_path):
     counts = spark.createDataFrame([("a", 1)], "word string, n bigint").selectExpr("timestamp'2026-03-02' AS window_start", "*")
     write_batch(counts, str(tmp_path), 0)
     assert "SortAggregate" not in _plan(read_updates(spark, str(tmp_path), ["window_start", "word"]))
+
+
+def test_each_json_line_is_parsed_once(spark, tables_dir):
+    with setting(spark, "spark.sql.debug.maxToStringFields", "1000"):
+        for job in (feed.json_typed_fields_job, feed.json_parse_check_job, people.people_over_40_job):
+            plan = job(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
+            assert plan.count("parseJson") == 1, job.__name__

@@ -126,3 +126,17 @@ def test_late_tolerance_bounds_windows(spark, tmp_path):
                                                late_tolerance="10 seconds"), out, cp)
     words = {r.word for r in current_counts(spark, out, ["window_start", "word"]).collect()}
     assert words == {"a", "b", "ok"}          # "late" is older than the watermark and dropped
+
+
+def test_interrupted_batch_is_written_once(spark, tmp_path):
+    from kestrel.streaming.batch_tables import read_batch_table, write_batch, write_once
+    path, lines = str(tmp_path / "out"), str(tmp_path / "lines")
+    batch = spark.createDataFrame([(1,), (2,), (3,)], "n int").repartition(3, "n")
+    for _ in range(2):
+        write_batch(batch, path, 0)
+        write_once(batch.selectExpr("string(n) AS line"), f"{lines}/batch_id=0", "text")
+        assert sorted(r.n for r in read_batch_table(spark, path).collect()) == [1, 2, 3]
+        assert sorted(r.value for r in spark.read.text(lines).collect()) == ["1", "2", "3"]
+        # as if Spark had ended after moving the part files, before marking the batch as complete
+        (tmp_path / "out" / "batch_id=0" / "_SUCCESS").unlink()
+        (tmp_path / "lines" / "batch_id=0" / "_SUCCESS").unlink()
