@@ -7,6 +7,10 @@ indexed in pairs where the text is short: with a prefix one token longer, two si
 its tokens.  Long texts would have too many pairs and index their frequent tokens singly.  Which tokens
 are taken for frequent changes the cost, never the result.
 
+A prefix is filled from the lower half of all hashes, unless most of them are frequent.  Tokens are
+therefore counted exactly in that half, in ranges of hashes, and in the other half only where several texts
+of one task share them.
+
 Texts with equal sets are one node.  In each block of nodes with a common key, first only the least node
 is compared with the others, then the few greatest ones, which connects large groups of near copies with
 few comparisons.  Last, all pairs of a block that are not connected yet are compared, so no link between
@@ -36,8 +40,10 @@ from kestrel.session import scratch_dir
 
 SHINGLE = 5
 FREQUENT_IN_TASK = 3      # a task reports tokens that so many of its texts share
-FREQUENT = 24             # reported texts that make a token frequent
-FREQUENT_TOKENS = 200_000  # the most frequent ones that tasks are told of
+FREQUENT = 24             # texts that make a token frequent
+FREQUENT_TOKENS = 1_000_000  # the most frequent ones that tasks are told of
+RANGE_DOCS = 20_000       # a range of hashes holds as many tokens as so many texts, about
+LEAST_RANGES = 8          # ranges of hashes, as a power of two
 PAIRED_PREFIX = 12        # longest prefix that is indexed in pairs
 PARTS = 16                # parts of a block with a frequent key
 LEADERS = 16              # greatest nodes of a block that are compared with all others first
@@ -103,9 +109,12 @@ def least_difference(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.bitwise_count(a ^ b).sum())
 
 
-def packed(tokens: np.ndarray) -> bytes:
+def upper_bits(tokens: np.ndarray) -> np.ndarray:
     """The upper 40 bits of each token; in the sets of two texts they tell tokens apart as well as all 64."""
-    upper = tokens >> np.uint64(24)
+    return tokens >> np.uint64(24)
+
+
+def packed(upper: np.ndarray) -> bytes:
     return (upper >> np.uint64(8)).astype(np.uint32).tobytes() + upper.astype(np.uint8).tobytes()
 
 
@@ -121,11 +130,11 @@ def prefix_length(n: int) -> int:
 def keys_of(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Index keys of a set, whether each comes from frequent tokens, and the number of tokens from there on.
 
-    ``frequent`` is sorted.
+    ``frequent`` is sorted and holds upper bits.
     """
-    prefix = prefix_length(len(tokens))
-    at = np.searchsorted(frequent, tokens)
-    common = frequent[np.minimum(at, len(frequent) - 1)] == tokens if len(frequent) else np.zeros(len(tokens), bool)
+    prefix, upper = prefix_length(len(tokens)), upper_bits(tokens)
+    at = np.searchsorted(frequent, upper)
+    common = frequent[np.minimum(at, len(frequent) - 1)] == upper if len(frequent) else np.zeros(len(tokens), bool)
     rare, often = tokens[~common], tokens[common]
     keys, places = [rare[:prefix]], [np.arange(min(prefix, len(rare)))]
     left = prefix - len(keys[0])
@@ -161,19 +170,27 @@ def _rows(docs: DataFrame) -> DataFrame:
 
 
 def _measure(docs: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray]:
-    """(doc_id, row, n, node, sketch, brief) of every row, and the sorted frequent tokens."""
-    schema = pa.schema([*[(n, pa.int64()) for n in ("doc_id", "row", "n", "node", "token", "texts")], ("sketch", pa.binary()),
-                        ("brief", pa.list_(pa.int64()))])
+    """(doc_id, row, n, node, sketch, brief) of every row, and the sorted upper bits of the frequent tokens."""
+    schema = pa.schema([*[(n, pa.int64()) for n in ("doc_id", "row", "n", "node", "token", "texts", "range")], ("sketch", pa.binary()),
+                        ("brief", pa.list_(pa.int64())), ("tokens", pa.binary())])
+    ranges = max(LEAST_RANGES, (docs.count() // RANGE_DOCS).bit_length())
+
+    def filled(**columns: list | np.ndarray | pa.Array) -> pa.RecordBatch:
+        length = len(next(iter(columns.values())))
+        return pa.record_batch([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(length, f.type) for f in schema], schema=schema)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, held, size = set(), [], 0
 
-        def counted() -> pa.RecordBatch:
-            token, texts = np.unique(np.concatenate(held), return_counts=True)
+        def counted() -> Iterator[pa.RecordBatch]:
+            tokens = upper_bits(np.sort(np.concatenate(held)))
+            lower = tokens[:np.searchsorted(tokens, 1 << 39)]
+            bounds = np.searchsorted(lower, np.arange((1 << ranges) + 1, dtype=np.uint64) << np.uint64(39 - ranges))
+            found = np.flatnonzero(np.diff(bounds))
+            yield filled(range=found, tokens=[packed(lower[bounds[i]:bounds[i + 1]]) for i in found.tolist()])
+            token, texts = np.unique(tokens[len(lower):], return_counts=True)
             often = texts >= FREQUENT_IN_TASK
-            none = pa.nulls(int(often.sum()), pa.int64())
-            return pa.record_batch([none, none, none, none, token[often].view(np.int64), texts[often],
-                                    *[pa.nulls(len(none), schema.field(c).type) for c in ("sketch", "brief")]], schema=schema)
+            yield filled(token=token[often].astype(np.int64), texts=texts[often])
 
         for batch in batches:
             n, nodes, sketches, briefs = [], [], [], []
@@ -190,19 +207,37 @@ def _measure(docs: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray]:
                     held.append(tokens)
                     size += len(tokens)
                 if size >= COUNTED_TOKENS:
-                    yield counted()
+                    yield from counted()
                     held, size = [], 0
-            none = pa.nulls(len(batch), pa.int64())
-            yield pa.record_batch([batch["doc_id"], batch["row"], pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), none, none,
-                                   pa.array(sketches, pa.binary()), pa.array(briefs, pa.list_(pa.int64()))], schema=schema)
+            yield filled(doc_id=batch["doc_id"], row=batch["row"], n=n, node=nodes, sketch=sketches, brief=briefs)
+        if held:
+            yield from counted()
+
+    def count_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, held = None, []
+
+        def frequent_ones() -> pa.RecordBatch:
+            token, texts = np.unique(np.concatenate(held), return_counts=True)
+            often = texts >= FREQUENT
+            return pa.record_batch([pa.array(token[often].astype(np.int64)), pa.array(texts[often])], names=["token", "texts"])
+
+        for batch in batches:
+            for number, tokens in zip(batch["range"].to_pylist(), batch["tokens"], strict=True):
+                if number != at and held:
+                    yield frequent_ones()
+                    held = []
+                at = number
+                held.append(unpacked(tokens.as_buffer()))
         if held:
-            yield counted()
+            yield frequent_ones()
 
-    both = _saved(_rows(docs).mapInArrow(measure, "doc_id bigint, row bigint, n bigint, node bigint, token bigint, texts bigint, sketch binary, brief array<bigint>"),
-                  f"{folder}/measured")
-    counts = both.where("token is not null").groupBy("token").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= FREQUENT)
+    both = _saved(_rows(docs).mapInArrow(measure, "doc_id bigint, row bigint, n bigint, node bigint, token bigint, texts bigint, range bigint, "
+                                         "sketch binary, brief array<bigint>, tokens binary"), f"{folder}/measured")
+    upper_half = both.where("token is not null").groupBy("token").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= FREQUENT)
+    in_ranges = both.where("range is not null").select("range", "tokens").repartition("range").sortWithinPartitions("range")
+    counts = upper_half.unionByName(in_ranges.mapInArrow(count_range, "token bigint, texts bigint"))
     frequent = counts.orderBy(F.desc("texts"), "token").limit(FREQUENT_TOKENS).toArrow()["token"].to_numpy()
-    return both.where("n is not null").select("doc_id", "row", "n", "node", "sketch", "brief"), np.sort(frequent.view(np.uint64))
+    return both.where("n is not null").select("doc_id", "row", "n", "node", "sketch", "brief"), np.sort(frequent.astype(np.uint64))
 
 
 def _blocks(docs: DataFrame, frequent: np.ndarray, folder: str) -> DataFrame:
@@ -297,7 +332,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, folder: str)
             bit = batch["row"].to_numpy().view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
             found = np.flatnonzero(sent.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
             if len(found):
-                tokens = [packed(shingles(batch["text"][i].as_py())) for i in found.tolist()]
+                tokens = [packed(upper_bits(shingles(batch["text"][i].as_py()))) for i in found.tolist()]
                 yield pa.record_batch([batch["row"].take(pa.array(found)), pa.array(tokens, pa.binary())], schema=schema)
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -324,7 +359,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, folder: str)
 
 def _unconnected(blocks: DataFrame, groups: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
     """Nodes of blocks that several components share, without those too far behind in their order to link there."""
-    grouped = blocks.join(groups, "node", "left").select("key", "node", "n", "rest", F.coalesce("root", "node").alias("root"))
+    grouped = blocks.select("key", "node", "n", "rest").join(groups, "node", "left").select("key", "node", "n", "rest", F.coalesce("root", "node").alias("root"))
     split = (grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("n").alias("least_n"), F.max("rest").alias("most"))
              .where("low < high").select("key", "least_n", "most"))
     near = grouped.join(split, "key").where(_may_link("n", "rest", "least_n", "most")).drop("least_n", "most")
@@ -347,9 +382,10 @@ def _grouped(docs: DataFrame) -> DataFrame:
     links = _verified(first, docs, nodes, f"{folder}/first")
     groups = _saved(connected_components(links, f"{folder}/first/components"), f"{folder}/first/groups")
 
-    tested = [f"{folder}/first/pairs"]
+    tested, left = [f"{folder}/first/pairs"], blocks
     for stage in ("leaders", "rest"):
-        left = _unconnected(blocks, groups, nodes, f"{folder}/{stage}/blocks")
+        # what is connected now stays so: the second time, only blocks left by the first are looked at
+        left = _unconnected(left, groups, nodes, f"{folder}/{stage}/blocks")
         other = left.withColumnsRenamed({"node": "b", "n": "b_n", "rest": "b_rest", "root": "b_root", "brief": "b_brief"})
         if stage == "leaders":
             place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("b")))

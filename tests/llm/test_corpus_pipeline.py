@@ -1,6 +1,6 @@
 import random
 
-from corpus_pipeline import STAGES, drop_benchmark_texts, keep_one_of_each_group, run
+from corpus_pipeline import STAGES, blank_secrets, drop_benchmark_texts, keep_one_of_each_group, keep_sound_texts, run
 
 
 def rows():
@@ -58,3 +58,14 @@ def test_rows_with_equal_or_no_ids_are_judged_by_their_own_text(spark, tmp_path)
     for doc_id in (None, 7):
         left = texts(keep_one_of_each_group(spark, table([*clean, (doc_id, near), (doc_id, near + " end")]), str(tmp_path)))
         assert len(left) == 4 and {t for _, t in clean} < set(left)
+
+
+def test_columns_named_like_the_stages_own_stay(spark, tmp_path):
+    names = ["lines", "symbols", "repeats", "marks", "kept", "text_hash", "n_words", "found", "secrets", "blob"]
+    rng = random.Random(6)
+    # made-up credential
+    text = " ".join(f"word{rng.randrange(3000)}" for _ in range(80)) + " token = abcdef123456"
+    docs = spark.createDataFrame([(1, text, "en", "a", *range(len(names)))], "doc_id bigint, text string, lang string, source string, " + ", ".join(f"{n} int" for n in names))
+    for stage in (keep_sound_texts, blank_secrets):
+        row = stage(spark, docs, str(tmp_path)).first()
+        assert row.__fields__ == docs.columns and tuple(row)[4:] == tuple(range(len(names)))

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 
 from kestrel.llm import ngram_join
-from kestrel.llm.ngram_join import document_near_duplicates, keys_of, near_duplicates
+from kestrel.llm.ngram_join import document_near_duplicates, keys_of, near_duplicates, upper_bits
 
 
 def plain_set(text):
@@ -43,7 +43,7 @@ def test_similar_sets_share_a_key():
         x = np.unique(rng.integers(0, 1 << 62, n).astype(np.uint64))
         kept = x[rng.random(len(x)) < rng.choice([0.85, 0.95, 1])]
         y = np.unique(np.append(kept, rng.integers(0, 1 << 62, int(rng.integers(0, 1 + n // 6))).astype(np.uint64)))
-        frequent = np.sort(x[rng.random(len(x)) < rng.choice([0, 0.5, 0.9, 1])])
+        frequent = np.unique(upper_bits(x[rng.random(len(x)) < rng.choice([0, 0.5, 0.9, 1])]))
         common = len(np.intersect1d(x, y))
         if len(y) and 4 * common >= 3 * (len(x) + len(y) - common):
             assert set(keys_of(x, frequent)[0].tolist()) & set(keys_of(y, frequent)[0].tolist())
@@ -68,6 +68,24 @@ def test_matches_all_pairs_with_hot_groups_and_odd_rows(spark, monkeypatch):
     assert sorted(tuple(r) for r in near_duplicates(docs).collect()) == plain_components(rows)
 
 
+def test_long_texts_that_share_passages(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "FREQUENT", 6)
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(5000)]
+    passages = [rng.choices(words, k=90) for _ in range(12)]
+    texts = []
+    for _ in range(150):
+        parts = rng.sample(passages, rng.randrange(1, 6)) + [rng.choices(words, k=rng.choice([5, 60, 200]))]
+        while sum(map(len, parts)) < 300:
+            parts.append(rng.choices(words, k=50) if rng.random() < 0.5 else rng.choice(passages))
+        texts.append(sum(parts, []))
+    # copies with changes on both sides of the limit
+    texts += [[rng.choice(words) if rng.random() < share else w for w in rng.choice(texts)] for share in (0.01, 0.025, 0.03, 0.035, 0.04) for _ in range(20)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(6)
+    assert sorted(tuple(r) for r in near_duplicates(docs).collect()) == plain_components(rows)
+
+
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
