@@ -20,16 +20,11 @@ from kestrel.llm.secrets import new_ledger, redacted, with_secrets
 from kestrel.session import scratch_dir
 
 
-def _same(docs: DataFrame, keys: DataFrame, *names: str):
-    """Equality of these columns, where nulls are equal too."""
-    return [docs[n].eqNullSafe(keys[n]) for n in names]
-
-
 def keep_sound_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the base rules and are no outliers in their language and source."""
-    kept = judge_quality(docs).where("kept").select("doc_id", "text_hash").distinct()
-    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
-    return hashed.join(kept, _same(hashed, kept, "doc_id", "text_hash"), "left_semi").select(docs.columns)
+    kept = judge_quality(docs.select("doc_id", "text", "lang", "source")).where("kept").select("doc_id", "text_hash").distinct()
+    same = docs["doc_id"].eqNullSafe(kept["doc_id"]) & (F.xxhash64(docs["text"]) == kept["text_hash"])
+    return docs.join(kept, same, "left_semi")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +43,11 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with their credentials replaced by a mark."""
-    found = with_secrets(docs, new_ledger(spark, docs)).withColumn("text", redacted("text", "secrets"))
-    return found.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select("text", F.struct(*others).alias("record"))
+    found = with_secrets(rows, new_ledger(spark, rows)).withColumn("text", redacted("text", "secrets"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return found.select(*[changed.get(c, F.col("record")[c]).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
