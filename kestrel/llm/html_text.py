@@ -9,14 +9,16 @@ table cells aligned in columns.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S)
+_UNQUOTED_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)([^>]*)>|<[!?/][^>]*>", re.S)
+_NUMBER = {tag: re.compile(rf"""(?<![\w-]){name}\s*=\s*["']?\s*(-?[0-9]{{1,9}})""", re.I) for tag, name in (("td", "colspan"), ("th", "colspan"), ("ol", "start"))}
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _SHOWN = re.compile(r"(?<![\w-])(display|(?:content-)?visibility)\s*:\s*([a-z-]+)\s*(!\s*important)?", re.I)
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.S)
@@ -41,14 +43,19 @@ SCREEN = {"width": 1280.0, "height": 800.0, "device-width": 1280.0, "device-heig
 SCREEN_HAS = frozenset("""color hover pointer any-hover any-pointer width height hover:hover any-hover:hover pointer:fine any-pointer:fine
 orientation:landscape prefers-color-scheme:light prefers-reduced-motion:no-preference scripting:enabled""".split())
 INLINE = 3  # rank of an element's own style; those of ids, classes and tags are lower
+DEEPEST = 512  # elements nest no deeper, as in browsers; what is in them goes to the last that does
+PADDED = 60  # longer cells neither get nor cause padding
+MOST_COLUMNS = 1000  # that a cell can span, as in browsers
 CLOSES_P = (BLOCKS - {"option", "html", "body", "legend"})
 
 
 class Element:
-    __slots__ = ("children", "tag", "visible")
+    """``number``: the columns that a cell spans, or where a list begins to count."""
 
-    def __init__(self, tag: str, visible: bool = True):
-        self.tag, self.visible, self.children = tag, visible, []
+    __slots__ = ("children", "number", "tag", "visible")
+
+    def __init__(self, tag: str, visible: bool = True, number: int = 1):
+        self.tag, self.visible, self.number, self.children = tag, visible, number, []
 
 
 def _size(text: str) -> float:
@@ -129,43 +136,65 @@ def _visible(tag: str, attributes: str, styles: dict[str, dict[str, tuple]]) ->
     return not any(value[-1] for value in last.values())
 
 
+def _tags(html: str):
+    """A function that finds the next tag or comment from a place on, in one pass over the page whatever it holds."""
+    end = html.rfind(">") + 1  # no tag begins after it
+    pattern = _TAG
+
+    def find(at: int) -> re.Match | None:
+        nonlocal pattern
+        while (at := html.find("<", at, end)) >= 0:
+            if match := pattern.match(html, at, end):
+                return match
+            if html[at + 1:at + 3].strip("/")[:1].isalpha() and pattern is _TAG:
+                pattern = _UNQUOTED_TAG  # a quote stays open to the end: from here on, quotes don't count
+            else:
+                at += 1
+        return None
+
+    return find
+
+
 def build_tree(html: str) -> Element:
     """The page's elements; missing end tags are implied, unmatched ones ignored."""
-    root = Element("#root")
+    root, find = Element("#root"), _tags(html)
     open_elements, styles, at = [root], {}, 0
+    places: dict[str, list[int]] = {}  # of the open elements, by tag
+
+    def nearest(tags: Iterable[str]) -> int:
+        return max((places[t][-1] for t in tags if places.get(t)), default=0)
+
+    def cut(place: int) -> None:
+        for element in open_elements[place:]:
+            places[element.tag].pop()
+        del open_elements[place:]
 
     def close(tags: tuple[str, ...], bounds: tuple[str, ...]) -> None:
-        for i in range(len(open_elements) - 1, 0, -1):
-            tag = open_elements[i].tag
-            if tag in tags:
-                del open_elements[i:]
-                if tags == ("p",) or len(tags) == 1:
-                    return
-                return close(tags, bounds)
-            if tag in bounds:
-                return None
-        return None
+        while (place := nearest(tags)) > nearest(bounds):
+            cut(place)
+            if len(tags) == 1:
+                return
 
-    while match := _TAG.search(html, at):
+    while match := find(at):
         if match.start() > at:
             open_elements[-1].children.append(unescape(html[at:match.start()]))
         at = match.end()
         if not match[2]:
+            if match[0].startswith("<!--") and not match[0].endswith("-->"):
+                at = len(html)
             continue
         tag = match[2].lower()
         if match[1]:
-            for i in range(len(open_elements) - 1, 0, -1):
-                if open_elements[i].tag == tag:
-                    del open_elements[i:]
-                    break
-                if open_elements[i].tag in ("table", "td", "th") and tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html"):
-                    break
+            within = () if tag in ("table", "tr", "tbody", "thead", "tfoot", "body", "html") else ("table", "td", "th")
+            if (place := nearest([tag])) and place >= nearest(within):
+                cut(place)
             continue
         if tag in CLOSES_P:
             close(("p",), ("td", "th", "table", "button", "object", "li"))
         if tag in CLOSES:
             close(CLOSES[tag], BOUNDS.get(tag, ("table",)))
-        element = Element(tag, _visible(tag, match[3], styles))
+        number = _NUMBER[tag].search(match[3]) if tag in _NUMBER else None
+        element = Element(tag, _visible(tag, match[3], styles), int(number[1]) if number else 1)
         open_elements[-1].children.append(element)
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(html, at)
@@ -177,9 +206,10 @@ def build_tree(html: str) -> Element:
                     read_styles(content, styles, match.end())
             elif element.visible:
                 element.children.append(unescape(content))
-        elif tag not in VOID:
+        elif tag not in VOID and (len(open_elements) < DEEPEST or not element.visible):
+            places.setdefault(tag, []).append(len(open_elements))
             open_elements.append(element)
-    open_elements[-1].children.append(unescape(html[at:]))
+    open_elements[-1].children.append(unescape(html[at:].partition("<!--")[0]))
     return root
 
 
@@ -211,11 +241,28 @@ class Flow:
         return "\n".join(line.rstrip() for line in "".join(self.parts).split("\n")).strip("\n")
 
 
-def aligned(rows: list[list[str]]) -> str:
-    """Rows as lines whose columns start at the same place; a cell's own lines are joined."""
-    rows = [[" ".join(cell.split("\n")) for cell in row] for row in rows]
-    widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows), default=0))]
-    return "\n".join("  ".join(c.ljust(w) for c, w in zip(row, widths, strict=False)).rstrip() for row in rows)
+def aligned(rows: list[list[tuple[str, int]]]) -> str:
+    """Rows of cells (text and columns spanned) as lines whose columns start at the same place.
+
+    A cell's own lines are joined.  What stands right of a cell longer than PADDED is moved by it.
+    """
+    widths: dict[int, int] = {}
+    placed = []
+    for row in rows:
+        column, line = 0, []
+        for cell, span in row:
+            cell = " ".join(cell.split("\n"))
+            if span == 1 and len(cell) <= PADDED:
+                widths[column] = max(widths.get(column, 0), len(cell))
+            line.append((cell, column, column + span))
+            column += span
+        placed.append(line)
+
+    def width(first: int, last: int) -> int:
+        inside = [widths[c] for c in range(first, last) if c in widths]
+        return min(sum(inside) + 2 * (len(inside) - 1), PADDED * 2) if inside else 0
+
+    return "\n".join("  ".join(cell.ljust(width(first, last)) for cell, first, last in line).rstrip() for line in placed)
 
 
 def render(root: Element) -> str:
@@ -249,7 +296,7 @@ def render(root: Element) -> str:
             stack.extend((child, False) for child in reversed(node.children))
             pre += tag == "pre"
             if tag in ("ul", "ol", "menu"):
-                lists.append(0 if tag == "ol" else None)
+                lists.append(node.number - 1 if tag == "ol" else None)
             elif tag == "table":
                 tables.append([])
             elif tag == "tr" and tables:
@@ -274,9 +321,9 @@ def render(root: Element) -> str:
             else:
                 if not tables[-1]:
                     tables[-1].append([])
-                tables[-1][-1].append(text)
+                tables[-1][-1].append((text, min(max(node.number, 1), MOST_COLUMNS)))
         elif tag == "table":
-            if text := aligned([row for row in tables.pop() if any(row)]):
+            if text := aligned([row for row in tables.pop() if any(text for text, _ in row)]):
                 flows[-1].end(1)
                 flows[-1].put(text)
         if tag in BLOCKS:

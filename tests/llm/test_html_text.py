@@ -1,4 +1,5 @@
 import re
+import time
 from html import unescape
 
 import pytest
@@ -18,6 +19,8 @@ from kestrel.llm.html_text import extract_text, page_text, page_texts
     ("<pre>a\n  b</pre>c", "a\n  b\n\nc"),
     ("<h1>T</h1><p>x<!-- <p>no -->y</p></b>z", "T\n\nxy\n\nz"),
     ("<td>loose</td><li>item", "loose\n- item"), ("", ""), (None, ""), ("<", "<"), ("<a title='>'>x</a>", "x"),
+    ("<table><tr><td colspan=2>both<td>c<tr><td>one<td>two<td>three</table>", "both      c\none  two  three"),
+    ("<ol start=5><li>a<li>b</ol>", "5. a\n6. b"), ("a<p class=x\" >b</p> c", "a\n\nb\n\nc"), ("x<!-- <b>never closed", "x"), ("<b>x</b><!-- open", "x"),
 ])
 def test_layout(html, text):
     assert page_text(html) == text
@@ -48,6 +51,21 @@ def test_no_markup_breaks_it_and_all_letters_stay(parts):
     page_text(html)
 
 
+@pytest.mark.parametrize("part", ["<a", "<a ", "<a \"", "<p '\" >", "<!", "<!--", "</", "<div>", "<p><b>", "</b>", "<li><ul>", "<td>", "<table>", "<b><table><td><div></b>", "<dd><dl>",
+                                  "<title>", "< ", "<style>", "<td colspan=999>x"])
+def test_long_pages_of_broken_markup_take_seconds(part):
+    html = part * (300_000 // len(part))
+    for page in (html, html + ">", "<b>" + html + "\">"):
+        started = time.process_time()
+        text = page_text(page)
+        assert time.process_time() - started < 20 and len(text) < 10 * len(page)
+
+
+def test_a_long_cell_does_not_widen_all_rows():
+    page = "<table><tr><td>" + "long " * 10_000 + "<td>a" + "<tr><td>x<td>b" * 1000 + "</table>"
+    assert len(page_text(page)) < 2 * len(page) and page_text(page).endswith("\nx  b")
+
+
 def test_odd_rows(spark):
     rows = [(1, "<p>x"), (1, "<p>x"), (2, None), (None, "<b>" * 5000 + "deep"), (3, "<p>" + "w " * 100_000)]
     pages = spark.createDataFrame([(i, h, "t") for i, h in rows], "page_id bigint, html string, text string")
