@@ -90,13 +90,18 @@ def vocabulary_size_approx(files: DataFrame, rsd: float = 0.015) -> DataFrame:
     return _lower_words(files).agg(F.approx_count_distinct("word", rsd).cast("double").alias("n_distinct"))
 
 
-def file_keywords(files: DataFrame, k: int = 5) -> DataFrame:
+def file_keywords(files: DataFrame, k: int = 5, folder: str | None = None) -> DataFrame:
     """The ``k`` words of each file with the highest n * ln(N / d): n times in the file, in d of all N files.
 
-    Scores that agree to six decimals are ties, which go to the first word in code-point order.
+    Scores that agree to six decimals are ties, which go to the first word in code-point order.  The texts
+    are read once: counts by file and word are written to ``folder``, by default a new one under the
+    checkpoint folder, and both n and d come from there.
     """
+    folder = folder or scratch_dir(files.sparkSession, "file_keywords")
     counts = (files.select("file_id", F.explode(words("content")).alias("w")).groupBy("file_id", F.lower("w").alias("word"))
               .agg(F.count(F.lit(1)).alias("n")))
+    counts.write.parquet(folder)
+    counts = files.sparkSession.read.parquet(folder)
     found_in = counts.groupBy("word").agg(F.count(F.lit(1)).alias("d"))
     scored = counts.join(found_in, "word").withColumn("score", F.col("n") * F.ln(F.lit(files.count()) / F.col("d")))
     return (top_k_per_group(scored, ["file_id"], [F.desc(F.round("score", 6)), F.asc("word")], k)
