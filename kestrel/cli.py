@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from kestrel.session import build_session, scratch_dir
 from kestrel.sources import http_feed, live
 from kestrel.sources.tables import read_table, stream_table
-from kestrel.streaming import feed_streams, log_consumers, posts, socket_jobs, windows
+from kestrel.streaming import event_table, feed_streams, log_consumers, posts, profiles, quotes, socket_jobs, visits, windows
 from kestrel.streaming.batch_tables import compact_updates
 from kestrel.streaming.position_store import PositionStore
 
@@ -146,12 +146,36 @@ def _chat_words(spark, args, work, drained):
     return windows.run_updates(counts, f"{work}/counts", f"{work}/checkpoint", show_rows=20, until_drained=drained)
 
 
+def _visits(spark, args, work, drained):
+    query = visits.run_page_views(_log(spark, args), f"{work}/slots", f"{work}/checkpoint", **_reading(args, drained))
+    if drained:
+        visits.visits(spark, f"{work}/slots").show(truncate=False)
+    return query
+
+
+def _profiles(spark, args, work, drained):
+    query = profiles.run_profiles(_log(spark, args), f"{work}/profiles", f"{work}/checkpoint", until_drained=drained)
+    if drained:
+        profiles.current_profiles(spark, f"{work}/profiles").show(truncate=False)
+    return query
+
+
+def _load_events(spark, args, work, drained):
+    return event_table.run_loader(_log(spark, args), f"{work}/events", f"{work}/checkpoint", **_reading(args, drained))
+
+
+def _join_quotes(spark, args, work, drained):
+    return quotes.run_quotes(_posts(spark, args), _posts(spark, args), f"{work}/quotes", f"{work}/checkpoint",
+                             late=args.late_tolerance or quotes.LATE, until_drained=drained)
+
+
 JOBS = {
     "socket-words": _socket_words, "socket-pairs": _socket_pairs, "filter-posts": _filter_posts,
     "archive-posts": _archive_posts, "dedup-posts": _dedup_posts, "hashtags": _hashtags, "parse-feed": _parse_feed,
     "ship-log": _ship_log, "consume-log": _consume_log, "replay-log": _replay_log,
     "resume-log": _resume(log_consumers.run_resume_after_last), "resume-count": _resume(log_consumers.run_resume_from_count),
     "count-log": _resume(log_consumers.run_message_counter), "chat-words": _chat_words,
+    "visits": _visits, "profiles": _profiles, "load-events": _load_events, "join-quotes": _join_quotes,
 }
 
 

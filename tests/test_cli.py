@@ -2,6 +2,7 @@
 
 from kestrel import cli
 from kestrel.sources.tables import read_table
+from kestrel.streaming import event_table, quotes
 from kestrel.streaming.batch_tables import read_updates
 
 
@@ -60,3 +61,16 @@ def test_state_bounds_reach_the_jobs(spark, small_tables_dir, tmp_path):
     cli.main(["dedup-posts", *posts, "--work", str(tmp_path / "d")])
     distinct = read_table(spark, small_tables_dir, "social_posts").select("post_id").distinct().count()
     assert spark.read.parquet(str(tmp_path / "d" / "posts")).count() == distinct
+
+
+def test_log_table_and_quote_commands(spark, small_tables_dir, tmp_path, capfd):
+    log = ["--table", small_tables_dir, "log_messages", "--drain"]
+    cli.main(["visits", *log, "--work", str(tmp_path / "v")])
+    assert "last_view_at" in capfd.readouterr().out
+    cli.main(["profiles", *log, "--work", str(tmp_path / "p")])
+    assert "updated_at" in capfd.readouterr().out
+    cli.main(["load-events", *log, "--work", str(tmp_path / "e")])
+    assert event_table.loaded_events(spark, str(tmp_path / "e" / "events")).count() > 0
+    cli.main(["join-quotes", "--table", small_tables_dir, "social_posts", "--drain", "--work", str(tmp_path / "q")])
+    quoting = read_table(spark, small_tables_dir, "social_posts").where("quoted_status.id is not null").select("post_id").distinct().count()
+    assert quotes.joined_quotes(spark, str(tmp_path / "q" / "quotes"), str(tmp_path / "q" / "checkpoint")).count() == quoting
