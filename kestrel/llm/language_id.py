@@ -19,14 +19,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.samples import held_out, labelled_sample
 
-TRAIN_DOCS = 150
-CHARS_PER_DOC = 250
-PIECES = 5  # of a longer text, from its beginning to its end
+TRAIN_DOCS = 100
+TRAIN_CHARS = 50_000  # a language's documents are added whole until they reach this
 COMMON = 61  # letters with a column in the dense tables
 SEGMENT = 256
 BATCH_CHARS = 4_000_000
@@ -171,13 +170,15 @@ def _parser(training: dict[str, str]) -> CrossParser:
     return _built[key]
 
 
-def training_texts(docs: DataFrame, per_language: int = TRAIN_DOCS, max_chars: int = CHARS_PER_DOC) -> dict[str, str]:
-    """Text of each language: pieces spread over up to ``per_language`` documents that are not held out."""
-    size = max_chars // PIECES
-    starts = [(F.floor((F.length("text") - size) * i / (PIECES - 1)) + 1).cast("int") for i in range(PIECES)]
-    pieces = F.concat_ws("\n", *[F.substring("text", start, size) for start in starts])
-    sample = (labelled_sample(docs, docs, "lang", per_language)
-              .withColumn("text", F.when(F.length("text") <= max_chars, F.col("text")).otherwise(pieces)))
+def training_texts(docs: DataFrame, per_language: int = TRAIN_DOCS, enough_chars: int = TRAIN_CHARS) -> dict[str, str]:
+    """Text of each language: whole documents that are not held out, until they have ``enough_chars`` together.
+
+    At most ``per_language`` documents are looked at.  Those longer than ``enough_chars`` come last, the shortest first.
+    """
+    order = Window.partitionBy("lang").orderBy(F.greatest(F.length("text"), F.lit(enough_chars)), F.xxhash64("doc_id"), "doc_id", "text")
+    before = F.sum(F.length("text").cast("bigint")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    sample = (labelled_sample(docs, docs, "lang", per_language).withColumn("before", F.coalesce(before, F.lit(0)))
+              .where(F.col("before") < enough_chars))
     rows = sample.groupBy("lang").agg(F.concat_ws("\n", F.sort_array(F.collect_list("text"))).alias("text"))
     return {r.lang: r.text for r in rows.collect()}
 
