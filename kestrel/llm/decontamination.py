@@ -1,7 +1,8 @@
 """Finds benchmark questions in documents, also with other numbers, names and units in them.
 
-Numbers, units and capitalised words become typed placeholders.  Windows of the resulting template are
-hashed and joined between benchmark and documents.  A match with other values counts only if most of its
+Numbers, units and names become typed placeholders.  Windows of the resulting template are hashed and
+joined between benchmark and documents.  The benchmark's capitals tell which words are names; a document may
+have any word there, so that copies in lower case are found too.  A match with other values counts only if most of its
 slots agree: a value that the question repeats stands for one value in the document, which a copy with new
 parameters fulfils and a chance match of common phrases does not.  Windows with equal values always count.
 A template of little but placeholders would match anything, so such windows are compared by their values.
@@ -23,14 +24,19 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.session import scratch_dir
+
 WINDOW = 8
-LEAST_WORDS = 4       # shorter benchmark texts are phrases, not questions
+LEAST_WORDS = 4       # shorter benchmark texts are phrases: only a document of nothing else is a copy
 LEAST_COVERED = 0.5   # share of a benchmark text's words that matching windows must cover
 BITMAP_BITS = 24
 MEMO_WORDS = 500_000
+BATCH_WORDS = 100_000
 PASSAGE = ("doc_id", "item_id", "size", "n_words")
 
 WORD, NUMBER, UNIT, NAME = 0, 1, 2, 3
+EXACT, EXACT_MARK = -1, np.uint64(0x5851F42D4C957F2D)
+FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, k + 1, 1 << 64)) for k in range(WINDOW)]
 _NUMBER = re.compile(r"[+-]?[$€£]?[0-9][0-9.,:/]*%?")
 #: Units of length, weight, volume, time, money, temperature and share.
 UNITS = frozenset("""mm cm m km ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres
@@ -59,64 +65,118 @@ class WordCodes(dict):
 _codes = WordCodes()
 
 
-def _hashed(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every window."""
-    n = len(words) - size + 1
-    hashes = np.full(n, size, np.uint64)
+def _hashed(values: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every window: a sum with one factor for each place, so that single places can be exchanged."""
+    n = max(len(values) - size + 1, 0)
+    hashes = np.zeros(n, np.uint64)
     for k in range(size):
-        hashes = (hashes ^ words[k:k + n]) * np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(29)
+        hashes += values[k:k + n] * FACTORS[k]
     return hashes
 
 
-def window_hashes(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of every window, the hash of its template and of its values, and whether a third or more are plain words."""
-    if len(codes) < size:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, bool)
+def _values(codes: np.ndarray) -> np.ndarray:
+    return (codes >> 2 << 2).astype(np.uint64)
+
+
+def _template(codes: np.ndarray) -> np.ndarray:
+    """Numbers and units as their kind, all other words as themselves."""
     kind = codes & 3
-    words = np.concatenate([[0], np.cumsum(kind == WORD)])
-    return (_hashed(np.where(kind == WORD, codes, kind).astype(np.uint64), size), _hashed((codes >> 2 << 2).astype(np.uint64), size),
-            3 * (words[size:] - words[:-size]) >= size)
+    return np.where((kind == NUMBER) | (kind == UNIT), kind.astype(np.uint64), _values(codes))
 
 
-def _windows(rows: DataFrame, key: str, sizes: list[int], bitmap=None, whole: bool = False) -> DataFrame:
-    """key, n_words, window (hash), at (first word) and words (their codes).
+def item_windows(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and name slots of every window of a benchmark text.
 
-    With ``whole``, a window has one hash: of its template, or of its values where plain words are too few.
-    Otherwise it may have both, as the same words can be plain in one text and capitalised in the other.
+    The slots have a bit for each place of a name, where a document may have any word.  A window of which
+    fewer than a third are plain words would match anything: its slots are EXACT and all its values count.
     """
-    schema = pa.schema([(key, pa.int64()), ("n_words", pa.int32()), ("window", pa.int64()), ("at", pa.int32()),
-                        ("words", pa.list_(pa.int64()))])
+    kind, n = codes & 3, max(len(codes) - size + 1, 0)
+    names, plain = np.zeros(n, np.int64), np.zeros(n, np.int64)
+    for k in range(size):
+        names |= (kind[k:k + n] == NAME).astype(np.int64) << k
+        plain += kind[k:k + n] == WORD
+    exact = (3 * plain < size) | (size < LEAST_WORDS)
+    template = _hashed(np.where(kind == NAME, np.uint64(NAME), _template(codes)), size)
+    return np.where(exact, _hashed(_values(codes), size) + EXACT_MARK, template), np.where(exact, EXACT, names)
+
+
+def document_windows(codes: np.ndarray, size: int, slots: list[int]) -> Iterator[np.ndarray]:
+    """For each choice of name slots, the hashes of all windows."""
+    template, n = _template(codes), max(len(codes) - size + 1, 0)
+    plain = _hashed(template, size)
+    for names in slots:
+        if names == EXACT:
+            yield _hashed(_values(codes), size) + EXACT_MARK
+            continue
+        hashes = plain
+        for k in range(size):
+            if names >> k & 1:
+                hashes = hashes + (np.uint64(NAME) - template[k:k + n]) * FACTORS[k]
+        yield hashes
+
+
+def _codes_of(text: str | None) -> np.ndarray:
+    return np.fromiter(map(_codes.__getitem__, (text or "").split()), np.int64)
+
+
+def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
+    """item_id, n_words, size, slots, window (hash), item_at (first word) and item_words (their codes)."""
+    schema = pa.schema([("item_id", pa.int64()), ("n_words", pa.int32()), ("size", pa.int32()), ("slots", pa.int32()),
+                        ("window", pa.int64()), ("item_at", pa.int32()), ("item_words", pa.list_(pa.int64()))])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = bitmap.value if bitmap is not None else None
         for batch in batches:
-            found = []
-            for row, text in zip(batch[key], batch["text"], strict=True):
-                codes = np.fromiter(map(_codes.__getitem__, (text.as_py() or "").split()), np.int64)
-                for size in [min(WINDOW, len(codes))] if whole else sizes:
-                    if size < LEAST_WORDS:
-                        continue
-                    template, exact, plain = window_hashes(codes, size)
-                    if whole:
-                        at, hashes = np.arange(len(plain)), np.where(plain, template, exact)
-                    else:
-                        at = np.concatenate([np.flatnonzero(plain), np.arange(len(plain))])
-                        hashes = np.concatenate([template[plain], exact])
-                    if wanted is not None:
-                        bits = hashes >> np.uint64(64 - BITMAP_BITS)
-                        kept = wanted[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 == 1
-                        at, hashes = at[kept], hashes[kept]
-                    for first, window in zip(at.tolist(), hashes.view(np.int64).tolist(), strict=True):
-                        found.append((row.as_py(), len(codes), window, first, codes[first:first + size]))
-                if len(found) > 20_000:
-                    yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*found, strict=True), schema, strict=True)], schema=schema)
-                    found = []
-            if found:
-                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*found, strict=True), schema, strict=True)], schema=schema)
-
-    return (rows.select(F.col(key).cast("bigint"), F.col("text").cast("string"))
-            .mapInArrow(find, f"{key} bigint, n_words int, window bigint, at int, words array<bigint>"))
+            for row, text in zip(batch["item_id"], batch["text"], strict=True):
+                codes = _codes_of(text.as_py())
+                size = min(WINDOW, len(codes))
+                if size:
+                    hashes, slots = item_windows(codes, size)
+                    found = [(row.as_py(), len(codes), size, names, window, at, codes[at:at + size]) for at, (names, window)
+                             in enumerate(zip(slots.tolist(), hashes.view(np.int64).tolist(), strict=True))]
+                    yield _record_batch(found, schema)
+
+    return (benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
+            .mapInArrow(find, "item_id bigint, n_words int, size int, slots int, window bigint, item_at int, item_words array<bigint>"))
+
+
+def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
+
+
+def _document_windows(docs: DataFrame, slots: dict[int, list[int]], bitmap) -> DataFrame:
+    """doc_id, window (hash), at (first word) and words (their codes) of the windows that the bitmap holds."""
+    schema = pa.schema([("doc_id", pa.int64()), ("window", pa.int64()), ("at", pa.int32()), ("words", pa.list_(pa.int64()))])
+
+    def look(ids: list[int | None], texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        wanted, codes = bitmap.value, np.concatenate(texts)
+        lengths = np.array([len(t) for t in texts])
+        first, owner = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(texts)), lengths)
+        for size, choices in slots.items():
+            for hashes in document_windows(codes, size, choices):
+                bits = hashes >> np.uint64(64 - BITMAP_BITS)
+                at = np.flatnonzero(wanted[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1)
+                at = at[owner[at] == owner[at + size - 1]]
+                if size < LEAST_WORDS:
+                    at = at[lengths[owner[at]] == size]
+                for part in np.split(at, range(20_000, len(at), 20_000)) if len(at) else []:
+                    yield _record_batch([(ids[owner[a]], window, a - first[owner[a]], codes[a:a + size]) for a, window
+                                         in zip(part.tolist(), hashes[part].view(np.int64).tolist(), strict=True)], schema)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, texts, size = [], [], 0
+        for batch in batches:
+            for row, text in zip(batch["doc_id"], batch["text"], strict=True):
+                ids.append(row.as_py())
+                texts.append(_codes_of(text.as_py()))
+                size += len(texts[-1])
+                if size >= BATCH_WORDS:
+                    yield from look(ids, texts)
+                    ids, texts, size = [], [], 0
+        if size:
+            yield from look(ids, texts)
+
+    return (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+            .mapInArrow(find, "doc_id bigint, window bigint, at int, words array<bigint>"))
 
 
 def matching_places(windows: list[tuple[int, list[int], list[int]]]) -> tuple[list[int], bool]:
@@ -157,16 +217,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_covered: flo
     and same_values (false if numbers, names or units were changed).
 
     Texts are compared by words, without case and the punctuation around them.  Null and empty texts match
-    nothing, nor do benchmark texts under LEAST_WORDS words; those shorter than a window must match whole.
+    nothing.  Benchmark texts shorter than a window must match whole; those under LEAST_WORDS words only match
+    documents of these words alone.
     Rows with the same doc_id, null included, count as one document.  Empty tables give no rows.
     """
-    items = _windows(benchmark, "item_id", [], whole=True).withColumnsRenamed({"at": "item_at", "words": "item_words"})
-    items = items.withColumn("size", F.least("n_words", F.lit(WINDOW))).persist()
-    sizes = [r.size for r in items.select("size").distinct().collect()]
+    spark, folder = docs.sparkSession, scratch_dir(docs.sparkSession, "benchmark-windows")
+    items = _benchmark_windows(benchmark)
+    items.write.parquet(folder)
+    items = spark.read.schema(items.schema).parquet(folder)
+    slots: dict[int, list[int]] = {}
+    for row in items.select("size", "slots").distinct().orderBy("size", "slots").collect():  # at most 2 ** WINDOW + 1 for each size
+        slots.setdefault(row.size, []).append(row.slots)
     bits = items.select(F.shiftrightunsigned("window", 64 - BITMAP_BITS).cast("int").alias("bit")).distinct().toArrow()["bit"].to_numpy()
     bitmap = np.zeros(1 << BITMAP_BITS - 3, np.uint8)
     np.bitwise_or.at(bitmap, bits >> 3, np.uint8(1) << (bits & 7).astype(np.uint8))
-    windows = _windows(docs, "doc_id", sizes, docs.sparkSession.sparkContext.broadcast(bitmap)).drop("n_words")
+    windows = _document_windows(docs, slots, spark.sparkContext.broadcast(bitmap))
 
     passages = (windows.join(items, "window")
                 .groupBy(*PASSAGE, (F.col("at") - F.col("item_at")).alias("shift"))

@@ -27,6 +27,15 @@ def test_one_changed_value_or_two_that_meet_hide_no_copy(spark):
     assert find(spark, docs, [(10, twice), (11, sums)]) == {(1, 10, False), (2, 11, False)}
 
 
+def test_changed_copies_in_lower_case_and_short_texts(spark):
+    # made-up questions
+    item = "Peter has 5 apples and Jan gives her 3 apples. Rosa eats 5 of them. How many are left?"
+    docs = [(1, "peter has 9 apples and jan gives her 4 apples. rosa eats 9 of them. how many are left?"),
+            (2, "tom has 9 apples and eve gives her 4 apples. lena eats 9 of them. how many are left?"),
+            (3, "she has 9 apples in a bag and 4 of them are red"), (4, "Two words"), (5, "only two words here"), (6, "so two words")]
+    assert find(spark, docs, [(10, item), (11, "two words")]) == {(1, 10, False), (2, 10, False), (4, 11, True)}
+
+
 def test_texts_of_names_and_numbers_are_found_by_their_values(spark):
     units = "12 km 5 hours 30 minutes 7 kg 45 miles 3 days"
     docs = [(1, "someone asked: Who painted Mona Lisa? and left"), (2, "who painted mona lisa"), (3, "Who painted Green Doors?"),
