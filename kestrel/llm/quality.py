@@ -4,7 +4,8 @@ Each text gives a vector of transformed statistics.  For every language and sour
 covariance come from the subset of documents with the smallest covariance determinant: starting from
 medians and quartile ranges, each step keeps the documents nearest to the last estimate and estimates
 again, which never raises the determinant.  Junk therefore can't hide by being frequent.  A document is
-rejected by its Mahalanobis distance.
+rejected by its Mahalanobis distance.  The fewer documents a source has, the more its estimate leans on that
+of its language, and a rare language's on that of all documents, so that groups of any size are judged alike.
 
 Everything is DataFrame operations.  Only sums and quantile sketches of each group are shuffled, so a
 source may hold any share of the rows.  The covariance is factored in columns of the group's row.
@@ -26,9 +27,10 @@ SPACES = " \t\n\x0b\x0c\r"
 #: Statistic -> its spread by chance in a sound text, on the transformed scale.  One repeated line is chance.
 NOISE = {"word_length": 0.05, "symbols": 0.05, "repeats": 0.12, "lines": 0.15, "capitals": 0.05, "marks": 0.05}
 FEATURES = tuple(NOISE)
+GROUP = ["_lang", "_source"]
 KEPT_SHARE = 0.6      # of a group's documents make up its estimate
 STEPS = 3
-MIN_GROUP = 100       # smaller sources are judged with the other small ones of their language
+PRIOR_DOCS = 100      # a source's estimate weighs as much as that of its language when it has so many documents
 MAX_DISTANCE = 40.0   # squared; a normal vector of six exceeds it once in two million times
 
 
@@ -98,12 +100,12 @@ def _factored(moments: DataFrame) -> DataFrame:
         below = {f"l_{i}_{j}": (F.col(f"c_{j}_{i}") - _sum([F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}") for k in range(j)])
                                 if j else F.col(f"c_{j}_{i}")) / F.col(f"l_{j}_{j}") for i in range(j + 1, p)}
         moments = moments.withColumns(below) if below else moments
-    return moments.select("lang", "source", *[f"m_{i}" for i in range(p)], *[f"l_{i}_{j}" for i in range(p) for j in range(i + 1)])
+    return moments.select(*GROUP, *[f"m_{i}" for i in range(p)], *[f"l_{i}_{j}" for i in range(p) for j in range(i + 1)])
 
 
 def _distances(vectors: DataFrame, groups: DataFrame) -> DataFrame:
-    """Squared Mahalanobis distance ``d`` of each vector, by forward substitution."""
-    joined = vectors.join(groups, ["lang", "source"])
+    """Squared Mahalanobis distance ``d`` of each vector, by forward substitution; null without a group."""
+    joined = vectors.join(groups, GROUP, "left")
     for i in range(len(FEATURES)):
         centred = F.col(FEATURES[i]) - F.col(f"m_{i}")
         known = [F.col(f"l_{i}_{k}") * F.col(f"z_{k}") for k in range(i)]
@@ -113,64 +115,69 @@ def _distances(vectors: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _estimate(near: DataFrame) -> DataFrame:
     p = len(FEATURES)
-    return near.groupBy("lang", "source").agg(
+    return near.groupBy(*GROUP).agg(
         *[F.avg(f).alias(f"m_{i}") for i, f in enumerate(FEATURES)],
         *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c_{i}_{j}") for i in range(p) for j in range(i, p)])
 
 
+def _leaning(groups: DataFrame, wider: dict[str, Column]) -> DataFrame:
+    """Estimates drawn towards those of the wider group, the more so the fewer documents (``n``) they have."""
+    own = F.col("n") / (F.col("n") + PRIOR_DOCS)
+    return groups.withColumns({name: own * F.col(name) + (1 - own) * value for name, value in wider.items()})
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """``docs`` with text_hash (``xxhash64``) in place of its text, its statistics, base_failed, distance and kept.
 
     A document is kept unless it fails the base rules or its squared distance exceeds MAX_DISTANCE.
     Missing languages and sources count as groups of their own.  Documents that fail the base rules take
-    no part in the estimates and have no distance.  In a group of fewer than ten nothing is an outlier.
+    no part in the estimates and have no distance.
     Repeated rows are judged alike; an empty table gives none.  Existing columns with these names are replaced.
     """
     folder = scratch_dir(docs.sparkSession, "quality")
-    own = {"_lang": F.coalesce(F.col("lang"), F.lit("")), "_source": F.coalesce(F.col("source"), F.lit(""))}
-    measured = text_statistics(docs).withColumns(own | {"base_failed": base_failed()})
+    statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    others = [c for c in docs.columns if c not in {*statistics, "text", "text_hash", "distance", "kept"}]
+    group = {name: F.concat(F.lit("="), F.coalesce(F.col(c), F.lit(""))).alias(name) for name, c in zip(GROUP, ("lang", "source"), strict=True)}
+    measured = text_statistics(docs.select(F.struct(*others).alias("_record"), "text", *group.values())).withColumn("base_failed", base_failed())
     features = {
         "word_length": F.log(F.greatest(F.col("word_chars") / F.greatest("n_words", F.lit(1)), F.lit(1.0))),
         "symbols": _share("n_symbols", "word_chars"), "repeats": _share("n_repeat_words", "n_words"),
         "lines": _share("n_dup_lines", "n_lines"), "capitals": _share("n_capitals", "word_chars"),
         "marks": _share("n_marks", "word_chars")}
     measured = measured.withColumns({k: F.round(v, 6) for k, v in features.items()})
-    statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    table = _saved(measured.select(*[c for c in docs.columns if c not in {*statistics, "text", "text_hash", "distance", "kept"}],
-                                   F.xxhash64("text").alias("text_hash"), "_lang", "_source", *statistics, *FEATURES), f"{folder}/measured")
-    return _judged(table, folder)
+    table = _saved(measured.select("_record", F.xxhash64("text").alias("text_hash"), *GROUP, *statistics, *FEATURES), f"{folder}/measured")
+    return _judged(table, folder).select(*[F.col("_record")[c].alias(c) for c in others], "text_hash", *statistics, "distance", "kept")
 
 
 def _judged(table: DataFrame, folder: str) -> DataFrame:
-    sound = table.where(~F.col("base_failed"))
-    sizes = sound.groupBy("_lang", "_source").count().where(F.col("count") >= MIN_GROUP).withColumn("own", F.lit(True)).drop("count")
-    grouped = table.join(sizes, ["_lang", "_source"], "left")
-    grouped = _saved(grouped.withColumn("_group", F.when(F.col("own"), F.concat(F.lit("="), "_source")).otherwise("")).drop("own"), f"{folder}/grouped")
-    vectors = grouped.where(~F.col("base_failed")).select(F.col("_lang").alias("lang"), F.col("_group").alias("source"), *FEATURES)
+    levels = F.array(*[F.struct(lang.alias("_lang"), source.alias("_source")) for lang, source in (
+        (F.lit(""), F.lit("")), (F.col("_lang"), F.lit("")), (F.col("_lang"), F.col("_source")))])
+    vectors = (table.where(~F.col("base_failed")).select(F.explode(levels).alias("level"), *FEATURES)
+               .select("level._lang", "level._source", *FEATURES))
 
-    quartiles = vectors.groupBy("lang", "source").agg(*[F.percentile_approx(f, [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i, f in enumerate(FEATURES)])
+    quartiles = vectors.groupBy(*GROUP).agg(*[F.percentile_approx(f, [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i, f in enumerate(FEATURES)])
     start = _saved(quartiles, f"{folder}/start")
     spread = [((F.col(f) - F.col(f"q_{i}")[1]) / (F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0] + NOISE[f])) for i, f in enumerate(FEATURES)]
-    measured = vectors.join(start, ["lang", "source"]).withColumn("d", _sum([x * x for x in spread])).select(*vectors.columns, "d")
+    measured = vectors.join(start, GROUP).withColumn("d", _sum([x * x for x in spread])).select(*vectors.columns, "d")
     for step in range(STEPS):
-        limits = _saved(measured.groupBy("lang", "source").agg(F.percentile_approx("d", KEPT_SHARE, 1000).alias("limit")), f"{folder}/limits-{step}")
-        near = measured.join(limits, ["lang", "source"]).where(F.col("d") <= F.col("limit"))
-        groups = _saved(_factored(_estimate(near)), f"{folder}/groups-{step}")
-        measured = _distances(vectors, groups)
+        limits = _saved(measured.groupBy(*GROUP).agg(F.percentile_approx("d", KEPT_SHARE, 1000).alias("limit")), f"{folder}/limits-{step}")
+        near = measured.join(limits, GROUP).where(F.col("d") <= F.col("limit"))
+        groups = _saved(_estimate(near), f"{folder}/groups-{step}")
+        measured = _distances(vectors, _factored(groups))
     # the nearest documents spread less than all: scale so that the median is that of a normal vector
     median = len(FEATURES) - 2 / 3
-    scales = _saved(measured.groupBy("lang", "source").agg(
-        F.greatest(F.percentile_approx("d", 0.5, 1000) / median, F.lit(1.0)).alias("scale"), F.count("*").alias("n")), f"{folder}/scales")
-    known = groups.join(scales, ["lang", "source"]).withColumnsRenamed({"lang": "_lang", "source": "_group"})
-    joined = grouped.join(known, ["_lang", "_group"], "left")
-    for i in range(len(FEATURES)):
-        centred = F.col(FEATURES[i]) - F.col(f"m_{i}")
-        done = [F.col(f"l_{i}_{k}") * F.col(f"z_{k}") for k in range(i)]
-        joined = joined.withColumn(f"z_{i}", (centred - _sum(done) if done else centred) / F.col(f"l_{i}_{i}"))
-    distance = F.when(~F.col("base_failed") & (F.col("n") >= 10), _sum([F.col(f"z_{i}") * F.col(f"z_{i}") for i in range(len(FEATURES))]) / F.col("scale"))
-    judged = joined.withColumn("distance", distance)
-    judged = judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE))
-    return judged.select(*[c for c in grouped.columns if c not in {"_lang", "_source", "_group"}], "distance", "kept")
+    scales = measured.groupBy(*GROUP).agg(
+        F.greatest(F.percentile_approx("d", 0.5, 1000) / median, F.lit(1.0)).alias("scale"), F.count("*").alias("n"))
+    spreads = [c for c in groups.columns if c.startswith("c_")]
+    moments = [c for c in groups.columns if c not in GROUP]
+    groups = _saved(groups.join(scales, GROUP).withColumns({c: F.col(c) * F.col("scale") for c in spreads}).drop("scale"), f"{folder}/scaled")
+    whole = groups.where("_lang = ''").first()  # one row, or none without sound documents
+    languages = _leaning(groups.where("_lang != '' AND _source = ''"), {c: F.lit(whole[c] if whole else 0.0) for c in moments})
+    languages = languages.select("_lang", *[F.col(c).alias(f"of_{c}") for c in moments])
+    sources = _leaning(groups.where("_source != ''").join(languages, "_lang"), {c: F.col(f"of_{c}") for c in moments})
+    judged = _distances(table, _saved(_factored(sources), f"{folder}/factors"))
+    judged = judged.withColumn("distance", F.when(~F.col("base_failed"), F.col("d")))
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -37,6 +37,16 @@ def test_statistics_and_outliers(spark):
     assert judge_quality(docs.limit(0)).count() == 0
 
 
+def test_small_groups_are_judged_like_large_ones(spark):
+    junk = " ".join(f"w{k}###$$$***" for k in range(80))  # made-up symbol junk
+    rows = [(i, prose(i), "en", "large") for i in range(120)] + [(200 + i, prose(i + 500), "en", "small") for i in range(5)]
+    rows += [(300, junk, "en", "small"), (301, junk, "en", "alone"), (302, junk, "xx", "alone"), (303, prose(303), "yy", "alone")]
+    docs = spark.createDataFrame([(*r, "own", 7) for r in rows], "doc_id bigint, text string, lang string, source string, symbols string, n_lines int")
+    got = judge_quality(docs).collect()
+    assert {r.doc_id for r in got if not r.kept} == {300, 301, 302}
+    assert {(r.symbols, r.n_lines) for r in got} == {("own", 7)}
+
+
 def test_documents(spark, tables_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{tables_dir}/documents.parquet").collect()}
     rows = document_quality(spark, tables_dir).collect()
