@@ -53,8 +53,8 @@ def find_secrets(text: str, kind: str) -> list[tuple[str, int, int]]:
 
 
 def _gated(docs: DataFrame) -> DataFrame:
-    """The rows that may hold a secret, with their content's address."""
-    return docs.where(F.col("text").rlike(GATE)).withColumn("blob", F.unhex(F.sha2("text", 256)))
+    """The rows that may hold a secret, with their content's address in ``_blob``."""
+    return docs.where(F.col("text").rlike(GATE)).withColumn("_blob", F.unhex(F.sha2("text", 256)))
 
 
 def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
@@ -64,7 +64,7 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     are recognised again faster than they would be looked up.
     """
     rules = F.array(*[F.struct(F.lit(k).alias("kind"), F.lit(v).alias("version")) for k, (v, _, _) in RULES.items()])
-    wanted = _gated(docs).groupBy("blob").agg(F.first("text").alias("text")).withColumn("rules", rules)
+    wanted = _gated(docs.select("text")).groupBy(F.col("_blob").alias("blob")).agg(F.first("text").alias("text")).withColumn("rules", rules)
     if ledger is not None:
         seen = ledger.groupBy("blob").agg(F.collect_set(F.struct("kind", "version")).alias("seen"))
         left = F.array_except("rules", F.coalesce("seen", F.array().cast("array<struct<kind:string,version:int>>")))
@@ -98,15 +98,12 @@ def with_secrets(docs: DataFrame, ledger: DataFrame) -> DataFrame:
                                                     s["end"].alias("end"), s["kind"].alias("kind")))
     found = (ledger.where((F.col("version") == current[F.col("kind")]) & (F.size("spans") > 0))
              .dropDuplicates(["blob", "kind"])
-             .groupBy("blob").agg(F.sort_array(F.flatten(F.collect_list(keyed))).alias("found")))
-    secrets = F.transform("found", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+             .groupBy(F.col("blob").alias("_blob")).agg(F.sort_array(F.flatten(F.collect_list(keyed))).alias("_found")))
+    secrets = F.transform("_found", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     docs = docs.drop("secrets")
     none = F.array().cast(SPANS)
     clean = docs.where(~F.coalesce(F.col("text").rlike(GATE), F.lit(False))).withColumn("secrets", none)
-    held = (_gated(docs.withColumnRenamed("blob", "_own_blob") if "blob" in docs.columns else docs)
-            .join(found, "blob", "left").withColumn("secrets", F.coalesce(secrets, none)).drop("blob", "found"))
-    if "blob" in docs.columns:
-        held = held.withColumnRenamed("_own_blob", "blob")
+    held = _gated(docs).join(found, "_blob", "left").withColumn("secrets", F.coalesce(secrets, none)).drop("_blob", "_found")
     return clean.unionByName(held)
 
 
@@ -128,18 +125,25 @@ def span_list(spans) -> F.Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
 
-def new_ledger(spark: SparkSession, docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-    """The ledger after scanning ``docs``: earlier rows and those of this run, which are written once."""
-    folder = scratch_dir(spark, "secret-ledger")
-    scan_unseen(docs, ledger).write.parquet(folder)
-    fresh = spark.read.schema(LEDGER).parquet(folder)
-    return fresh if ledger is None else ledger.unionByName(fresh)
+def grow_ledger(docs: DataFrame, folder: str) -> DataFrame:
+    """The ledger kept in ``folder``, after adding what ``docs`` hold that it hasn't seen.
+
+    The folder is made by the first run; later runs only add files.  A run that was interrupted has added all
+    of its rows or none, or some that are right by themselves, so it can simply be repeated.
+    """
+    spark = docs.sparkSession
+    spark.createDataFrame([], LEDGER).write.mode("append").parquet(folder)
+    scan_unseen(docs, spark.read.schema(LEDGER).parquet(folder)).write.mode("append").parquet(folder)
+    return spark.read.schema(LEDGER).parquet(folder)
 
 
-def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Counts and places of the secrets in every document."""
+def document_secrets(spark: SparkSession, sf_dir: str, ledger_folder: str | None = None) -> DataFrame:
+    """Counts and places of the secrets in every document.
+
+    ``ledger_folder`` keeps the ledger for later runs, which then scan only new contents and changed rules.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    found = with_secrets(docs, new_ledger(spark, docs))
+    found = with_secrets(docs, grow_ledger(docs, ledger_folder or scratch_dir(spark, "secret-ledger")))
     kinds = F.transform("secrets", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in BASE_KINDS]
     base = F.filter("secrets", lambda s: s["kind"].isin(*BASE_KINDS))

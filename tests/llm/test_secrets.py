@@ -1,7 +1,9 @@
 import hashlib
 import re
 
-from kestrel.llm.secrets import document_secrets, find_secrets, new_ledger, redacted, scan_unseen, with_secrets
+from pyspark.sql import functions as F
+
+from kestrel.llm.secrets import RULES, document_secrets, find_secrets, grow_ledger, redacted, scan_unseen, with_secrets
 
 # all credentials here are made up for the test
 ROWS = [(1, 'a token = "abcdef123456" b'), (2, 'a token = "abcdef123456" b'), (3, None), (4, ""), (5, "nothing here"),
@@ -10,12 +12,12 @@ ROWS = [(1, 'a token = "abcdef123456" b'), (2, 'a token = "abcdef123456" b'), (3
 
 
 def docs_of(spark, rows=ROWS):
-    return spark.createDataFrame([(i, t, "own", "mine") for i, t in rows], "doc_id bigint, text string, blob string, secrets string")
+    return spark.createDataFrame([(i, t, "own", "mine") for i, t in rows], "doc_id bigint, text string, blob string, secrets string").withColumn("found", F.lit(1))
 
 
-def test_findings_reach_every_copy_and_are_redacted(spark):
+def test_findings_reach_every_copy_and_are_redacted(spark, tmp_path):
     docs = docs_of(spark)
-    rows = with_secrets(docs, new_ledger(spark, docs)).withColumn("clean", redacted("text", "secrets")).collect()
+    rows = with_secrets(docs, grow_ledger(docs, f"{tmp_path}/ledger")).withColumn("clean", redacted("text", "secrets")).collect()
     assert sorted(map(str, ((r.doc_id, r.text) for r in rows))) == sorted(map(str, ROWS))
     assert {r.blob for r in rows} == {"own"}
     clean = {r.doc_id: r.clean for r in rows}
@@ -41,19 +43,22 @@ def test_private_keys_are_found_with_their_body():
     assert len(find_secrets((begin + "\n") * 20_000, "private_key")) == 20_000
 
 
-def test_a_second_run_scans_only_what_is_new(spark):
+def test_a_second_run_scans_only_what_is_new(spark, tmp_path):
     docs = docs_of(spark)
-    ledger = new_ledger(spark, docs)
+    ledger = grow_ledger(docs, f"{tmp_path}/ledger")
     assert scan_unseen(docs, ledger).count() == 0
     more = docs_of(spark, [*ROWS, (20, "token: another1")])
     assert scan_unseen(more, ledger).select("blob").distinct().count() == 1
+    grown = grow_ledger(more, f"{tmp_path}/ledger")
+    assert grown.count() == ledger.count() + len(RULES)
+    assert {r.doc_id: len(r.secrets) for r in with_secrets(more, grown).collect()}[20] == 1
     older = ledger.where("kind != 'hex'")
     assert {r.kind for r in scan_unseen(docs, older).collect()} == {"hex"}
 
 
-def test_empty_table(spark):
+def test_empty_table(spark, tmp_path):
     docs = docs_of(spark, [])
-    assert with_secrets(docs, new_ledger(spark, docs)).count() == 0
+    assert with_secrets(docs, grow_ledger(docs, f"{tmp_path}/ledger")).count() == 0
 
 
 def test_every_document_agrees_with_plain_patterns(spark, tables_dir):
