@@ -16,7 +16,7 @@ from kestrel.llm.decontamination import find_contamination
 from kestrel.llm.ngram_join import one_of_each_group, row_key
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.quality import judge_quality
-from kestrel.llm.secrets import new_ledger, redacted, with_secrets
+from kestrel.llm.secrets import grow_ledger, redacted, with_secrets
 from kestrel.session import scratch_dir
 
 
@@ -42,10 +42,14 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with their credentials replaced by a mark."""
+    """All documents, with their credentials replaced by a mark.
+
+    The setting ``spark.kestrel.secretLedger`` may name a folder that keeps the ledger for later runs.
+    """
+    ledger = spark.conf.get("spark.kestrel.secretLedger", None) or scratch_dir(spark, "secret-ledger")
     others = [c for c in docs.columns if c != "text"]
     rows = docs.select("text", F.struct(*others).alias("record"))
-    found = with_secrets(rows, new_ledger(spark, rows)).withColumn("text", redacted("text", "secrets"))
+    found = with_secrets(rows, grow_ledger(rows, ledger)).withColumn("text", redacted("text", "secrets"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     return found.select(*[changed.get(c, F.col("record")[c]).alias(c) for c in docs.columns])
 
