@@ -50,12 +50,14 @@ CLOSES_P = (BLOCKS - {"option", "html", "body", "legend"})
 
 
 class Element:
-    """``number``: the columns that a cell spans, or where a list begins to count."""
+    """``hidden``: whether its text is unseen, None if that is as around it; an element inside may still show.
+    ``number``: the columns that a cell spans, or where a list begins to count.
+    """
 
-    __slots__ = ("children", "number", "tag", "visible")
+    __slots__ = ("children", "hidden", "number", "tag", "visible")
 
-    def __init__(self, tag: str, visible: bool = True, number: int = 1):
-        self.tag, self.visible, self.number, self.children = tag, visible, number, []
+    def __init__(self, tag: str, visible: bool = True, hidden: bool | None = None, number: int = 1):
+        self.tag, self.visible, self.hidden, self.number, self.children = tag, visible, hidden, number, []
 
 
 def _size(text: str) -> float:
@@ -95,10 +97,12 @@ def _holds(block: str) -> bool:
     return {"@media": on_screen(condition), "@supports": not condition.strip().startswith("not"), "@layer": True}.get(name.lower(), False)
 
 
-def _declared(declarations: str, rank: int, place: int) -> Iterator[tuple[str, tuple[bool, int, int, bool]]]:
-    """Properties that show or hide, each with its precedence and, last, whether it hides."""
+def _declared(declarations: str, rank: int, place: int) -> Iterator[tuple[str, tuple[bool, int, int, bool | None]]]:
+    """Properties that show or hide, each with its precedence and, last, whether it hides (None: as around it)."""
     for m in _SHOWN.finditer(declarations):
-        yield m[1].lower(), (bool(m[3]), rank, place + m.start(), m[2].lower() in ("none", "hidden", "collapse"))
+        value = m[2].lower()
+        hides = None if value in ("inherit", "unset", "revert") else value in ("none", "hidden", "collapse")
+        yield m[1].lower(), (bool(m[3]), rank, place + m.start(), hides)
 
 
 def read_styles(css: str, styles: dict[str, dict[str, tuple]], place: int = 0) -> None:
@@ -120,12 +124,13 @@ def read_styles(css: str, styles: dict[str, dict[str, tuple]], place: int = 0) -
                         own[key] = max(own.get(key, value), value)
 
 
-def _visible(tag: str, attributes: str, styles: dict[str, dict[str, tuple]]) -> bool:
+def _visible(tag: str, attributes: str, styles: dict[str, dict[str, tuple]]) -> tuple[bool, bool | None]:
+    """Whether an element is displayed, and whether its text is hidden (None: as around it)."""
     if tag in UNSEEN:
-        return False
+        return False, None
     values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if attributes and not attributes.isspace() else {}
     if "hidden" in values:
-        return False
+        return False, None
     names = [tag, "#" + values.get("id", ""), *("." + c for c in values.get("class", "").split())] if styles else []
     said = [item for n in names if n in styles for item in styles[n].items()]
     if "style" in values:
@@ -133,7 +138,8 @@ def _visible(tag: str, attributes: str, styles: dict[str, dict[str, tuple]]) ->
     last: dict[str, tuple] = {}
     for key, value in said:
         last[key] = max(last.get(key, value), value)
-    return not any(value[-1] for value in last.values())
+    hidden = last.pop("visibility", (None,))[-1]
+    return not any(value[-1] for value in last.values()), hidden
 
 
 def _tags(html: str):
@@ -194,7 +200,7 @@ def build_tree(html: str) -> Element:
         if tag in CLOSES:
             close(CLOSES[tag], BOUNDS.get(tag, ("table",)))
         number = _NUMBER[tag].search(match[3]) if tag in _NUMBER else None
-        element = Element(tag, _visible(tag, match[3], styles), int(number[1]) if number else 1)
+        element = Element(tag, *_visible(tag, match[3], styles), int(number[1]) if number else 1)
         open_elements[-1].children.append(element)
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(html, at)
@@ -206,7 +212,7 @@ def build_tree(html: str) -> Element:
                     read_styles(content, styles, match.end())
             elif element.visible:
                 element.children.append(unescape(content))
-        elif tag not in VOID and (len(open_elements) < DEEPEST or not element.visible):
+        elif tag not in VOID and (len(open_elements) < DEEPEST or not element.visible or element.hidden):
             places.setdefault(tag, []).append(len(open_elements))
             open_elements.append(element)
     open_elements[-1].children.append(unescape(html[at:].partition("<!--")[0]))
@@ -269,11 +275,13 @@ def render(root: Element) -> str:
     """All visible text below an element."""
     flows, tables, lists = [Flow()], [], []
     stack: list[tuple[Element | str, bool]] = [(root, False)]
-    pre = 0
+    pre, hidden = 0, [False]
     while stack:
         node, leaving = stack.pop()
         flow = flows[-1]
         if isinstance(node, str):
+            if hidden[-1]:
+                continue
             if pre and node.strip("\n"):
                 flow.put(node)
                 flow.spaced = node[-1].isspace()
@@ -287,11 +295,13 @@ def render(root: Element) -> str:
             if not node.visible:
                 continue
             if tag == "br":
-                flow.put("\n") if flow.parts and not flow.gap else None
-                flow.spaced = True
+                if not hidden[-1]:
+                    flow.put("\n") if flow.parts and not flow.gap else None
+                    flow.spaced = True
                 continue
             if tag in BLOCKS:
                 flow.end(lines)
+            hidden.append(hidden[-1] if node.hidden is None else node.hidden)
             stack.append((node, True))
             stack.extend((child, False) for child in reversed(node.children))
             pre += tag == "pre"
@@ -304,6 +314,7 @@ def render(root: Element) -> str:
             if tag in ("li", "td", "th"):
                 flows.append(Flow())
             continue
+        hidden.pop()
         pre -= tag == "pre"
         if tag in ("ul", "ol", "menu"):
             lists.pop()

@@ -15,6 +15,8 @@ from kestrel.llm.html_text import extract_text, page_text, page_texts
     ("<table><tr><td>a<td>bb<tr><td>long<td>c</table>", "a     bb\nlong  c"),
     ("a<br>b<div>c</div>d", "a\nb\nc\nd"),
     ("<style>.x, #y{display:none}</style><i class='w x'>no</i><i id=y>no</i><i hidden>no</i>yes", "yes"),
+    ("<div style='visibility:hidden'>no <p style='visibility:visible'>yes <i>too</i></p> no</div>end", "yes too\n\nend"),
+    ("<div style='display:none'>no <p style='display:block;visibility:visible'>no</p></div>end", "end"),
     ("<div style='display: none'>no<p>no</div><script>'</p>'</script>1 &lt; 2 &amp; 3 < 4", "1 < 2 & 3 < 4"),
     ("<pre>a\n  b</pre>c", "a\n  b\n\nc"),
     ("<h1>T</h1><p>x<!-- <p>no -->y</p></b>z", "T\n\nxy\n\nz"),
