@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.session import scratch_dir
@@ -119,15 +119,27 @@ def rule_spans(kind: str) -> Column:
     return F.when(F.contains("_text", F.lit(sign)), spans).otherwise(F.array().cast(SPAN)) if sign else spans
 
 
-def _overlaps(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+def _marked(read: DataFrame) -> DataFrame:
+    """One row for each proposed span; ``known`` tells whether it overlaps a span of the rules.
+
+    Both kinds are sorted together, so a text with many spans takes no longer for each of them.
+    """
+    base = F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+                                                  F.lit("").alias("text"), F.lit("").alias("before"), F.lit(True).alias("rule")))
+    proposed = F.transform("proposed", lambda s: s.withField("rule", F.lit(False)))
+    rows = read.where(F.size("proposed") > 0).select("_doc", "_hash", F.explode(F.concat(base, proposed)).alias("span"))
+    text = Window.partitionBy("_doc", "_hash")
+    last_end = F.max(F.when(F.col("span.rule"), F.col("span.end"))).over(text.orderBy(F.col("span.start")))
+    next_start = F.min(F.when(F.col("span.rule"), F.col("span.start"))).over(text.orderBy(F.col("span.start").desc()))
+    known = F.coalesce(last_end > F.col("span.start"), F.lit(False)) | F.coalesce(next_start < F.col("span.end"), F.lit(False))
+    return rows.withColumn("known", known).where(~F.col("span.rule"))
 
 
 def _candidates(read: DataFrame) -> DataFrame:
     """One row for each proposed span, with its features and, where a rule or its form tells, its label."""
     text = F.col("span.text")
     count = lambda letters: F.length(text) - F.length(F.translate(text, letters, ""))
-    rows = read.select("_doc", "_hash", "base", F.explode("proposed").alias("span"))
+    rows = _marked(read)
     cue = F.col("span.before").rlike(CUES)
     rows = rows.withColumns({
         "length": F.length(text), "digits": F.length(_digits(text)), "groups": F.size(F.split(text, "[^0-9A-Za-z]+")),
@@ -135,9 +147,8 @@ def _candidates(read: DataFrame) -> DataFrame:
         "dots": count("."), "hyphens": count("-"), "luhn": F.coalesce(_passes_luhn(text), F.lit(False)),
         "first": F.ascii(text), "cue": cue, "glued": F.col("span.before").rlike(r"[\w.]$"),
         "generator": F.array_position(F.array(*map(F.lit, GENERATORS)), F.col("span.kind"))})
-    inside = _overlaps(F.col("span"), F.col("base"))
-    return rows.select("_doc", "_hash", "span.kind", "span.start", "span.end", inside.alias("known"),
-                       F.when(inside, True).otherwise(_confirmed(F.col("span.kind"), text)).cast("double").alias("label"), *[F.col(f).cast("double") for f in FEATURES])
+    return rows.select("_doc", "_hash", "span.kind", "span.start", "span.end", "known",
+                       F.when(F.col("known"), True).otherwise(_confirmed(F.col("span.kind"), text)).cast("double").alias("label"), *[F.col(f).cast("double") for f in FEATURES])
 
 
 def _selected(rows: DataFrame) -> DataFrame:

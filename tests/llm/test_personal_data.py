@@ -52,6 +52,17 @@ def test_personal_data_without_telling_words_is_added(spark):
     assert [t for i, t in enumerate(others, len(planted)) if (11, 11 + len(t)) in added[i]] == []
 
 
+def test_candidates_that_overlap_known_spans_are_marked(spark):
+    # all numbers are made up for the test
+    text = "555 210 9999 then +1 555 210 9998, 10.0.0.1 and 555 210 9997 " * 3
+    docs = spark.createDataFrame([(1, text), (1, text), (2, "call 555 210 9999"), (3, "")], "doc_id bigint, text string")
+    for row in find_personal_data(docs).collect():
+        base, added = [(s.start, s.end) for s in row.base], {(s.start, s.end) for s in row.added}
+        assert not [1 for a, b in base for c, d in added if a < d and c < b]
+        known = {m.span() for m in re.finditer("(?<!1 )555 210 999[79]", text if row.doc_id == 1 else "call 555 210 9999" * (row.doc_id == 2))}
+        assert known <= added
+
+
 def test_documents(spark, tables_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{tables_dir}/documents.parquet").collect()}
     rows = document_personal_data(spark, tables_dir).collect()
