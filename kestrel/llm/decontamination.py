@@ -7,8 +7,8 @@ slots agree: a value that the question repeats stands for one value in the docum
 parameters fulfils and a chance match of common phrases does not.  Windows with equal values always count.
 A template of little but placeholders would match anything, so such windows are compared by their values.
 
-A bitmap of fixed size over the benchmark's window hashes travels to the documents, so that only windows
-that probably match are shuffled; the join then decides exactly.
+Bitmaps of fixed size over the benchmark's words and window hashes travel to the documents, so that only
+windows that probably match are shuffled; the join then decides exactly.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ WINDOW = 8
 LEAST_WORDS = 4       # shorter benchmark texts are phrases: only a document of nothing else is a copy
 LEAST_COVERED = 0.5   # share of a benchmark text's words that matching windows must cover
 BITMAP_BITS = 24
+VOCABULARY_SHIFT = 42  # of the 63 bits of a word's code
 MEMO_WORDS = 500_000
 BATCH_WORDS = 100_000
 PASSAGE = ("doc_id", "item_id", "size", "n_words")
@@ -100,19 +101,23 @@ def item_windows(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.where(exact, _hashed(_values(codes), size) + EXACT_MARK, template), np.where(exact, EXACT, names)
 
 
-def document_windows(codes: np.ndarray, size: int, slots: list[int]) -> Iterator[np.ndarray]:
-    """For each choice of name slots, the hashes of all windows."""
+def document_windows(codes: np.ndarray, size: int, slots: list[int], vocabulary: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each choice of name slots, places and hashes of the windows whose other words all occur in the benchmark."""
     template, n = _template(codes), max(len(codes) - size + 1, 0)
-    plain = _hashed(template, size)
+    hashes, strange = _hashed(template, size), np.zeros(n, np.uint8)
+    unknown = (~vocabulary[codes >> VOCABULARY_SHIFT] & (template > NAME)).astype(np.uint8)
+    for k in range(size):
+        strange |= unknown[k:k + n] << k
     for names in slots:
         if names == EXACT:
-            yield _hashed(_values(codes), size) + EXACT_MARK
+            yield np.arange(n), _hashed(_values(codes), size) + EXACT_MARK
             continue
-        hashes = plain
+        at = np.flatnonzero(strange & np.uint8(~names & 255) == 0)
+        found = hashes[at]
         for k in range(size):
             if names >> k & 1:
-                hashes = hashes + (np.uint64(NAME) - template[k:k + n]) * FACTORS[k]
-        yield hashes
+                found += (np.uint64(NAME) - template[at + k]) * FACTORS[k]
+        yield at, found
 
 
 def _codes_of(text: str | None) -> np.ndarray:
@@ -143,24 +148,24 @@ def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
 
-def _document_windows(docs: DataFrame, slots: dict[int, list[int]], bitmap) -> DataFrame:
-    """doc_id, window (hash), at (first word) and words (their codes) of the windows that the bitmap holds."""
+def _document_windows(docs: DataFrame, slots: dict[int, list[int]], bitmaps) -> DataFrame:
+    """doc_id, window (hash), at (first word) and words (their codes) of the windows that the bitmaps hold."""
     schema = pa.schema([("doc_id", pa.int64()), ("window", pa.int64()), ("at", pa.int32()), ("words", pa.list_(pa.int64()))])
 
     def look(ids: list[int | None], texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        wanted, codes = bitmap.value, np.concatenate(texts)
+        (wanted, vocabulary), codes = bitmaps.value, np.concatenate(texts)
         lengths = np.array([len(t) for t in texts])
         first, owner = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(texts)), lengths)
         for size, choices in slots.items():
-            for hashes in document_windows(codes, size, choices):
+            for at, hashes in document_windows(codes, size, choices, vocabulary):
                 bits = hashes >> np.uint64(64 - BITMAP_BITS)
-                at = np.flatnonzero(wanted[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1)
-                at = at[owner[at] == owner[at + size - 1]]
+                kept = np.flatnonzero(wanted[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1)
+                kept = kept[owner[at[kept]] == owner[at[kept] + size - 1]]
                 if size < LEAST_WORDS:
-                    at = at[lengths[owner[at]] == size]
-                for part in np.split(at, range(20_000, len(at), 20_000)) if len(at) else []:
+                    kept = kept[lengths[owner[at[kept]]] == size]
+                for part in np.split(kept, range(20_000, len(kept), 20_000)) if len(kept) else []:
                     yield _record_batch([(ids[owner[a]], window, a - first[owner[a]], codes[a:a + size]) for a, window
-                                         in zip(part.tolist(), hashes[part].view(np.int64).tolist(), strict=True)], schema)
+                                         in zip(at[part].tolist(), hashes[part].view(np.int64).tolist(), strict=True)], schema)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts, size = [], [], 0
@@ -231,7 +236,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_covered: flo
     bits = items.select(F.shiftrightunsigned("window", 64 - BITMAP_BITS).cast("int").alias("bit")).distinct().toArrow()["bit"].to_numpy()
     bitmap = np.zeros(1 << BITMAP_BITS - 3, np.uint8)
     np.bitwise_or.at(bitmap, bits >> 3, np.uint8(1) << (bits & 7).astype(np.uint8))
-    windows = _document_windows(docs, slots, spark.sparkContext.broadcast(bitmap))
+    plain = items.select(F.explode("item_words").alias("word")).where(F.col("word").bitwiseAND(F.lit(3)) != NAME)
+    vocabulary = np.zeros(1 << 63 - VOCABULARY_SHIFT, bool)
+    vocabulary[plain.select(F.shiftright("word", VOCABULARY_SHIFT).cast("int").alias("at")).distinct().toArrow()["at"].to_numpy()] = True
+    windows = _document_windows(docs, slots, spark.sparkContext.broadcast((bitmap, vocabulary)))
 
     passages = (windows.join(items, "window")
                 .groupBy(*PASSAGE, (F.col("at") - F.col("item_at")).alias("shift"))
