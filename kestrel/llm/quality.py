@@ -31,6 +31,8 @@ GROUP = ["_lang", "_source"]
 KEPT_SHARE = 0.6      # of a group's documents make up its estimate
 STEPS = 3
 PRIOR_DOCS = 100      # a source's estimate weighs as much as that of its language when it has so many documents
+BROADCAST_GROUPS = 100_000  # with some 30 numbers each
+SPREAD = 64
 MAX_DISTANCE = 40.0   # squared; a normal vector of six exceeds it once in two million times
 
 
@@ -103,9 +105,21 @@ def _factored(moments: DataFrame) -> DataFrame:
     return moments.select(*GROUP, *[f"m_{i}" for i in range(p)], *[f"l_{i}_{j}" for i in range(p) for j in range(i + 1)])
 
 
-def _distances(vectors: DataFrame, groups: DataFrame) -> DataFrame:
+def _with_group(rows: DataFrame, groups: DataFrame, few: bool, how: str = "inner") -> DataFrame:
+    """Every row with the estimates of its group; no task gets all rows of one.
+
+    A ``few`` groups are broadcast.  Otherwise each group is repeated SPREAD times, and its rows are dealt among these.
+    """
+    if few:
+        return rows.join(F.broadcast(groups), GROUP, how)
+    spread = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    dealt = rows.withColumn("_part", (F.monotonically_increasing_id() % SPREAD).cast("int"))
+    return dealt.join(spread, [*GROUP, "_part"], how).drop("_part")
+
+
+def _distances(vectors: DataFrame, groups: DataFrame, few: bool) -> DataFrame:
     """Squared Mahalanobis distance ``d`` of each vector, by forward substitution; null without a group."""
-    joined = vectors.join(groups, GROUP, "left")
+    joined = _with_group(vectors, groups, few, "left")
     for i in range(len(FEATURES)):
         centred = F.col(FEATURES[i]) - F.col(f"m_{i}")
         known = [F.col(f"l_{i}_{k}") * F.col(f"z_{k}") for k in range(i)]
@@ -158,12 +172,13 @@ def _judged(table: DataFrame, folder: str) -> DataFrame:
     quartiles = vectors.groupBy(*GROUP).agg(*[F.percentile_approx(f, [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i, f in enumerate(FEATURES)])
     start = _saved(quartiles, f"{folder}/start")
     spread = [((F.col(f) - F.col(f"q_{i}")[1]) / (F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0] + NOISE[f])) for i, f in enumerate(FEATURES)]
-    measured = vectors.join(start, GROUP).withColumn("d", _sum([x * x for x in spread])).select(*vectors.columns, "d")
+    few = start.count() <= BROADCAST_GROUPS
+    measured = _with_group(vectors, start, few).withColumn("d", _sum([x * x for x in spread])).select(*vectors.columns, "d")
     for step in range(STEPS):
         limits = _saved(measured.groupBy(*GROUP).agg(F.percentile_approx("d", KEPT_SHARE, 1000).alias("limit")), f"{folder}/limits-{step}")
-        near = measured.join(limits, GROUP).where(F.col("d") <= F.col("limit"))
+        near = _with_group(measured, limits, few).where(F.col("d") <= F.col("limit"))
         groups = _saved(_estimate(near), f"{folder}/groups-{step}")
-        measured = _distances(vectors, _factored(groups))
+        measured = _distances(vectors, _factored(groups), few)
     # the nearest documents spread less than all: scale so that the median is that of a normal vector
     median = len(FEATURES) - 2 / 3
     scales = measured.groupBy(*GROUP).agg(
@@ -175,7 +190,7 @@ def _judged(table: DataFrame, folder: str) -> DataFrame:
     languages = _leaning(groups.where("_lang != '' AND _source = ''"), {c: F.lit(whole[c] if whole else 0.0) for c in moments})
     languages = languages.select("_lang", *[F.col(c).alias(f"of_{c}") for c in moments])
     sources = _leaning(groups.where("_source != ''").join(languages, "_lang"), {c: F.col(f"of_{c}") for c in moments})
-    judged = _distances(table, _saved(_factored(sources), f"{folder}/factors"))
+    judged = _distances(table, _saved(_factored(sources), f"{folder}/factors"), few)
     judged = judged.withColumn("distance", F.when(~F.col("base_failed"), F.col("d")))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE))
 

@@ -1,6 +1,9 @@
 import re
 from collections import Counter
 
+import pytest
+
+from kestrel.llm import quality
 from kestrel.llm.quality import document_quality, judge_quality
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -37,7 +40,9 @@ def test_statistics_and_outliers(spark):
     assert judge_quality(docs.limit(0)).count() == 0
 
 
-def test_small_groups_are_judged_like_large_ones(spark):
+@pytest.mark.parametrize("broadcast", [0, 100_000])
+def test_small_groups_are_judged_like_large_ones(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(quality, "BROADCAST_GROUPS", broadcast)
     junk = " ".join(f"w{k}###$$$***" for k in range(80))  # made-up symbol junk
     rows = [(i, prose(i), "en", "large") for i in range(120)] + [(200 + i, prose(i + 500), "en", "small") for i in range(5)]
     rows += [(300, junk, "en", "small"), (301, junk, "en", "alone"), (302, junk, "xx", "alone"), (303, prose(303), "yy", "alone")]
