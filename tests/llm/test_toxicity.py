@@ -1,6 +1,6 @@
 import numpy as np
 
-from kestrel.llm.toxicity import document_toxicity, score_toxicity, train, word_ids
+from kestrel.llm.toxicity import document_toxicity, fit_toxicity, score_toxicity, train, word_ids
 
 
 def small_model():
@@ -34,3 +34,14 @@ def test_held_out_accuracy(spark, tables_dir):
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     rows = document_toxicity(spark, tables_dir).where("held_out").join(labels, "doc_id").collect()
     assert sum(r.predicted == r.toxic for r in rows) >= 0.9 * len(rows)
+
+
+def test_every_labelled_document_counts(spark):
+    # "seldomword" stands for an insult in a few of many toxic documents; made up for the test
+    docs = spark.range(16000).selectExpr("id AS doc_id", "'en' AS lang",
+                                         "concat('green river ', if(id % 800 = 1, 'seldomword', 'stone')) AS text")
+    net = fit_toxicity(docs, docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS toxic"))
+    word = word_ids("seldomword")[0]
+    assert net.common[word] == word
+    plain, insult = net.score([word_ids("green river stone"), word_ids("green river seldomword")], net.tables())
+    assert insult > plain
