@@ -135,9 +135,9 @@ class TextFilters:
         """text x width x filter: the strongest response of each filter anywhere in the text."""
         n, found = len(batch.real), []
         for places in tables:
-            response = places[0][batch.ids[:n]]
+            response = np.take(places[0], batch.ids[:n], axis=0)
             for k in range(1, len(places)):
-                response += places[k][batch.ids[k:n + k]]
+                response += np.take(places[k], batch.ids[k:n + k], axis=0)
             response[~batch.real] = -np.inf
             found.append(np.maximum.reduceat(response, batch.starts, axis=0))
         return np.stack(found, axis=1) + self.bias
@@ -146,7 +146,7 @@ class TextFilters:
         return (np.maximum(self.maxima(batch, tables), 0) * self.weights).sum(axis=(1, 2)) + self.base
 
     def language(self, batch: Batch) -> np.ndarray:
-        votes = self.language_words[batch.ids[:len(batch.real)]]
+        votes = np.take(self.language_words, batch.ids[:len(batch.real)], axis=0)
         return np.add.reduceat(votes, batch.starts, axis=0).argmax(axis=1)
 
     def score(self, texts: list[np.ndarray], tables: list[list[np.ndarray]]) -> np.ndarray:
@@ -163,7 +163,7 @@ def _gradient_step(net: TextFilters, batch: Batch, labels: np.ndarray, weights:
     ends = np.append(batch.starts[1:], n)
     windows, maxima = [], []
     for places in tables:
-        response = sum(p[batch.ids[k:n + k]] for k, p in enumerate(places))
+        response = sum(np.take(p, batch.ids[k:n + k], axis=0) for k, p in enumerate(places))
         response[~batch.real] = -np.inf
         at = np.stack([a + response[a:b].argmax(axis=0) for a, b in zip(batch.starts, ends, strict=True)])
         windows.append(at)
