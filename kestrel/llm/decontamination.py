@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.memo import Memo
 from kestrel.session import scratch_dir
 
 WINDOW = 8
@@ -31,7 +32,6 @@ LEAST_WORDS = 4       # shorter benchmark texts are phrases: only a document of
 LEAST_COVERED = 0.5   # share of a benchmark text's words that matching windows must cover
 BITMAP_BITS = 24
 VOCABULARY_SHIFT = 42  # of the 63 bits of a word's code
-MEMO_WORDS = 500_000
 BATCH_WORDS = 100_000
 PASSAGE = ("doc_id", "item_id", "size", "n_words")
 
@@ -46,12 +46,11 @@ ton tons ml l liter liters litre litres gallon gallons second seconds minute min
 month months year years cent cents dollar dollars euro euros percent degree degrees""".split())
 
 
-class WordCodes(dict):
+class WordCodes(Memo):
     """Maps a word to a hash whose two lowest bits tell its kind."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= MEMO_WORDS:
-            self.clear()
+        self.make_room()
         core = word.strip(string.punctuation) or word
         if _NUMBER.fullmatch(core):
             kind = NUMBER

@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
+from kestrel.llm.memo import Memo
 from kestrel.session import scratch_dir
 
 SHINGLE = 5
@@ -49,16 +50,14 @@ PARTS = 16                # parts of a block with a frequent key
 LEADERS = 16              # greatest nodes of a block that are compared with all others first
 BRIEF = 4                 # 64-bit words of a folded sketch
 BITMAP_BITS = 26
-MEMO_WORDS = 500_000
 COUNTED_TOKENS = 4_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
+class WordHashes(Memo):
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= MEMO_WORDS:
-            self.clear()
+        self.make_room()
         self[word] = found = xxhash.xxh64_intdigest(word)
         return found
 

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.memo import Memo
 from kestrel.llm.samples import held_out
 from kestrel.session import scratch_dir
 
@@ -41,11 +42,10 @@ CALIBRATION_SHARE = 5  # one labelled document in so many sets the thresholds
 FEW_DOCS = 50  # with fewer, all train the network and the thresholds stay at 0
 LOGIT_STEPS = 200  # thresholds are found to this fraction of a logit
 BATCH_WORDS = 1_000_000
-MEMO_WORDS = 500_000
 PAD = max(WIDTHS) - 1
 
 
-class WordBuckets(dict):
+class WordBuckets(Memo):
     """Maps a word to the buckets (1 and above) of itself and of its stem, as one number.
 
     Case and punctuation around the word don't count.  The stem is the first letters of a longer word,
@@ -53,8 +53,7 @@ class WordBuckets(dict):
     """
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= MEMO_WORDS:
-            self.clear()
+        self.make_room()
         core = word.strip(string.punctuation).lower()
         self[word] = found = _bucket(core) * BUCKETS + _bucket(core[:STEM] + "-" if len(core) > STEM else "")
         return found

@@ -14,7 +14,8 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-MEMO_CHUNKS = 1_000_000
+from kestrel.llm.memo import Memo
+
 #: Python's ``str.split`` takes these for white space, the tokenizer does not.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 #: Letters that are already composed and whose lower case does not depend on their neighbours.
@@ -28,9 +29,11 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-class ChunkTokens(dict):
+class ChunkTokens(Memo):
     """Maps a chunk without white space to its ids as little-endian unsigned 32-bit bytes."""
 
+    LIMIT = 1_000_000
+
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
@@ -42,6 +45,10 @@ class ChunkTokens(dict):
         self.model = self.tokenizer.model
         self.pieces: dict[str, bytes] = {}
 
+    def clear(self) -> None:
+        super().clear()
+        self.pieces.clear()
+
     def _piece(self, piece: str) -> bytes:
         found = self.pieces.get(piece)
         if found is None:
@@ -51,9 +58,7 @@ class ChunkTokens(dict):
         return found
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= MEMO_CHUNKS:
-            self.clear()
-            self.pieces.clear()
+        self.make_room()
         if _PLAIN.fullmatch(chunk):
             ids = b"".join(map(self._piece, self.split(chunk.lower())))
         else:
