@@ -42,6 +42,7 @@ CALIBRATION_SHARE = 5  # one labelled document in so many sets the thresholds
 FEW_DOCS = 50  # with fewer, all train the network and the thresholds stay at 0
 LOGIT_STEPS = 200  # thresholds are found to this fraction of a logit
 BATCH_WORDS = 1_000_000
+BITMAP_BITS = 24  # of the bitmap that tells which documents may have a label
 PAD = max(WIDTHS) - 1
 
 
@@ -291,25 +292,32 @@ def train(texts: list[np.ndarray], labels: np.ndarray, languages: list[str], see
     return net
 
 
-def _labelled_words(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
-    """Every labelled document that is not held out: doc_id, toxic, lang, checked and its words' numbers.
+def _labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every labelled document that is not held out: doc_id, lang, checked, its words' numbers and toxic.
 
-    They are written once, so that the later steps read no texts.
+    No text is shuffled.  A bitmap of fixed size tells which documents may have a label; their words are
+    numbered where they are read, and the join with the labels decides exactly.
     """
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    bit = F.pmod(F.xxhash64(doc_id), F.lit(1 << BITMAP_BITS)).cast("int").alias("bit")
     known = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
-             .groupBy("doc_id").agg((F.max("toxic") > 0).cast("double").alias("toxic")))
-    texts = (docs.where(F.col("text").isNotNull() & ~held_out("doc_id"))
-             .select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text").join(known, "doc_id")
-             .select(F.col("doc_id").cast("bigint"), "toxic", "lang",
-                     (F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_SHARE)) == 0).alias("checked"), "text"))
+             .groupBy(doc_id).agg((F.max("toxic") > 0).cast("double").alias("toxic")))
+    labelled = np.zeros(1 << BITMAP_BITS, bool)
+    labelled[known.select(bit).distinct().toArrow()["bit"].to_numpy()] = True
+    sent = docs.sparkSession.sparkContext.broadcast(np.packbits(labelled))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = pa.array([word_pairs(t.as_py()) for t in batch["text"]], pa.list_(pa.int32()))
-            yield pa.record_batch([*batch.columns[:-1], words], [*batch.schema.names[:-1], "words"])
+            bits = batch["bit"].to_numpy()
+            found = np.flatnonzero(sent.value[bits >> 3] << (bits & 7) & 128)
+            words = pa.array([word_pairs(batch["text"][i].as_py()) for i in found.tolist()], pa.list_(pa.int32()))
+            own = batch.select(["doc_id", "lang", "checked"]).take(pa.array(found))
+            yield pa.record_batch([*own.columns, words], [*own.schema.names, "words"])
 
-    texts.mapInArrow(number, "doc_id bigint, toxic double, lang string, checked boolean, words array<int>").write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+    texts = (docs.where(F.col("text").isNotNull() & ~held_out("doc_id"))
+             .select(doc_id, F.coalesce("lang", F.lit("")).alias("lang"),
+                     (F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_SHARE)) == 0).alias("checked"), bit, "text"))
+    return texts.mapInArrow(number, "doc_id bigint, lang string, checked boolean, words array<int>").join(known, "doc_id")
 
 
 def _texts(rows: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
@@ -379,7 +387,9 @@ def _check_logits(net: TextFilters, rows: DataFrame, weights: np.ndarray) -> Non
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, seed: int = 7) -> TextFilters:
     """Train on every labelled document that is not held out."""
-    rows = _labelled_words(docs, labels, f"{scratch_dir(docs.sparkSession, 'toxicity')}/words")
+    folder = f"{scratch_dir(docs.sparkSession, 'toxicity')}/words"
+    _labelled_words(docs, labels).write.parquet(folder)  # once, so that the later steps read no texts
+    rows = docs.sparkSession.read.parquet(folder)
     sizes = {(r.checked, r.toxic): r["count"] for r in rows.groupBy("checked", "toxic").count().collect()}
     few = sum(sizes.values()) < FEW_DOCS
     n_clean, n_toxic = (sizes.get((False, label), 0) + few * sizes.get((True, label), 0) for label in (0, 1))

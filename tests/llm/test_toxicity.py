@@ -1,6 +1,10 @@
+import re
+from zlib import crc32
+
 import numpy as np
 
-from kestrel.llm.toxicity import document_toxicity, fit_toxicity, score_toxicity, train, word_ids
+from kestrel.llm.toxicity import _labelled_words, document_toxicity, fit_toxicity, score_toxicity, train, word_ids
+from kestrel.session import setting
 
 
 def small_model():
@@ -45,3 +49,15 @@ def test_every_labelled_document_counts(spark):
     assert net.common[word] == word
     plain, insult = net.score([word_ids("green river stone"), word_ids("green river seldomword")], net.tables())
     assert insult > plain
+
+
+def test_words_and_not_texts_are_shuffled_to_their_labels(spark, capsys):
+    docs = spark.createDataFrame([(i, "en", "green river") for i in (*range(40), 7)], "doc_id bigint, lang string, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 60, 3)], "doc_id bigint, toxic int")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found = _labelled_words(docs, labels)
+        found.explain("formatted")
+        got = {r.doc_id: (r.toxic, len(r.words)) for r in found.collect()}
+    shuffled = re.findall(r"\) Exchange\nInput[^:]*: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+    assert got == {i: (i % 2, 2) for i in range(0, 40, 3) if crc32(str(i).encode()) % 5}
