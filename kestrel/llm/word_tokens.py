@@ -32,8 +32,6 @@ def _byte_letters() -> dict[int, str]:
 class ChunkTokens(Memo):
     """Maps a chunk without white space to its ids as little-endian unsigned 32-bit bytes."""
 
-    LIMIT = 1_000_000
-
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
