@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
 from kestrel.llm.memo import Memo
-from kestrel.session import scratch_dir
+from kestrel.session import scratch_dir, setting
 
 SHINGLE = 5
 FREQUENT_IN_TASK = 3      # a task reports tokens that so many of its texts share
@@ -51,11 +51,15 @@ LEADERS = 16              # greatest nodes of a block that are compared with all
 BRIEF = 4                 # 64-bit words of a folded sketch
 BITMAP_BITS = 26
 COUNTED_TOKENS = 4_000_000
+POSTED_KEYS = 100_000     # keys that a task hands over at once
+BATCH_BYTES = 4 << 20     # of texts or sets that a task works on at once
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordHashes(Memo):
+    LIMIT = 50_000  # holds the common words; to hash a rare one again costs as much as to remember it
+
     def __missing__(self, word: bytes) -> int:
         self.make_room()
         self[word] = found = xxhash.xxh64_intdigest(word)
@@ -182,11 +186,14 @@ def _measure(docs: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray]:
         seen, held, size = set(), [], 0
 
         def counted() -> Iterator[pa.RecordBatch]:
-            tokens = upper_bits(np.sort(np.concatenate(held)))
+            tokens = np.concatenate(held)
+            held.clear()
+            tokens.sort()
             lower = tokens[:np.searchsorted(tokens, 1 << 39)]
             bounds = np.searchsorted(lower, np.arange((1 << ranges) + 1, dtype=np.uint64) << np.uint64(39 - ranges))
             found = np.flatnonzero(np.diff(bounds))
-            yield filled(range=found, tokens=[packed(lower[bounds[i]:bounds[i + 1]]) for i in found.tolist()])
+            for some in np.array_split(found, LEAST_RANGES):
+                yield filled(range=some, tokens=[packed(lower[bounds[i]:bounds[i + 1]]) for i in some.tolist()])
             token, texts = np.unique(tokens[len(lower):], return_counts=True)
             often = texts >= FREQUENT_IN_TASK
             yield filled(token=token[often].astype(np.int64), texts=texts[often])
@@ -203,11 +210,11 @@ def _measure(docs: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray]:
                 briefs.append(None if bits is None else brief(bits))
                 if node is not None and node not in seen:
                     seen.add(node)
-                    held.append(tokens)
+                    held.append(upper_bits(tokens))
                     size += len(tokens)
                 if size >= COUNTED_TOKENS:
                     yield from counted()
-                    held, size = [], 0
+                    size = 0
             yield filled(doc_id=batch["doc_id"], row=batch["row"], n=n, node=nodes, sketch=sketches, brief=briefs)
         if held:
             yield from counted()
@@ -261,7 +268,7 @@ def _blocks(docs: DataFrame, frequent: np.ndarray, folder: str) -> DataFrame:
                 keys, often, rest = keys_of(tokens, sent.value)
                 columns.append((keys.view(np.int64), np.where(often, 1 + node % PARTS, 0), np.full(len(keys), node), np.full(len(keys), len(tokens)), rest))
                 size += len(keys)
-                if size > 500_000:
+                if size > POSTED_KEYS:
                     yield pa.record_batch([pa.array(np.concatenate(c), f.type) for c, f in zip(zip(*columns, strict=True), index, strict=True)], schema=index)
                     columns, size = [], 0
             if columns:
@@ -365,9 +372,7 @@ def _unconnected(blocks: DataFrame, groups: DataFrame, nodes: DataFrame, folder:
     return _saved(near.join(nodes.select("node", "brief"), "node"), folder)
 
 
-def _grouped(docs: DataFrame) -> DataFrame:
-    """doc_id, row, n (shingles) and root of every row; linked texts share a root, those without shingles have none."""
-    folder = scratch_dir(docs.sparkSession, "ngram-join")
+def _linked(docs: DataFrame, folder: str) -> DataFrame:
     measured, frequent = _measure(docs, folder)
     nodes = _saved(measured.where("node is not null").select("node", "n", "row", "sketch", "brief").dropDuplicates(["node"]), f"{folder}/nodes")
     blocks = _blocks(docs, frequent, folder)
@@ -402,6 +407,13 @@ def _grouped(docs: DataFrame) -> DataFrame:
     return measured.join(groups, "node", "left").select("doc_id", "row", "n", F.coalesce("root", "node").alias("root"))
 
 
+def _grouped(docs: DataFrame) -> DataFrame:
+    """doc_id, row, n (shingles) and root of every row; linked texts share a root, those without shingles have none."""
+    # a batch is held by the JVM and by its Python worker; Spark's own limit is 64 MB of each for every task
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES)):
+        return _linked(docs, scratch_dir(docs.sparkSession, "ngram-join"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every row.
 

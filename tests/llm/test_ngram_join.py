@@ -86,6 +86,24 @@ def test_long_texts_that_share_passages(spark, monkeypatch):
     assert sorted(tuple(r) for r in near_duplicates(docs).collect()) == plain_components(rows)
 
 
+def test_a_task_holds_few_long_texts_at_once(spark, monkeypatch):
+    def bounded(batches):
+        for batch in batches:
+            assert batch.nbytes < 6_000_000
+            yield batch
+
+    rows = ngram_join._rows
+    monkeypatch.setattr(ngram_join, "_rows", lambda docs: rows(docs).mapInArrow(bounded, "doc_id bigint, row bigint, text string"))
+    docs = spark.range(40, numPartitions=1).selectExpr("id AS doc_id", "repeat('x', 500000) || id % 30 AS text")
+    assert sorted(map(tuple, near_duplicates(docs).collect())) == [(i, 1, i % 30) for i in range(40)]
+
+
+def test_few_words_are_remembered(monkeypatch):
+    monkeypatch.setattr(ngram_join, "_hashes", ngram_join.WordHashes())
+    ngram_join.shingles(" ".join(map(str, range(120_000))))
+    assert len(ngram_join._hashes) <= 50_000
+
+
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
