@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """The same rows in two partitions for each core at most, so that a small table isn't written as hundreds of files."""
+    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _to_least(links: DataFrame, larger_only: bool) -> DataFrame:
     """Link every neighbour of a node to the least node around it, instead of to the node itself."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -31,7 +36,7 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     links = links.select("a", "b").where("a != b").distinct()
     while True:
         at = f"{folder}/step-{step}"
-        _to_least(_to_least(links, True), False).write.parquet(at)
+        in_few_files(_to_least(_to_least(links, True), False)).write.parquet(at)
         links = spark.read.schema("a bigint, b bigint").parquet(at)
         now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == before:

@@ -35,7 +35,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.components import connected_components
+from kestrel.llm.components import connected_components, in_few_files
 from kestrel.llm.memo import Memo
 from kestrel.session import scratch_dir, setting
 
@@ -157,8 +157,8 @@ def keys_of(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.nd
     return found, np.arange(len(found)) >= len(keys[0]), len(tokens) - np.concatenate(places)
 
 
-def _saved(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
+def _saved(df: DataFrame, folder: str, few: bool = True) -> DataFrame:
+    (in_few_files(df) if few else df).write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -238,7 +238,7 @@ def _measure(docs: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray]:
             yield frequent_ones()
 
     both = _saved(_rows(docs).mapInArrow(measure, "doc_id bigint, row bigint, n bigint, node bigint, token bigint, texts bigint, range bigint, "
-                                         "sketch binary, brief array<bigint>, tokens binary"), f"{folder}/measured")
+                                         "sketch binary, brief array<bigint>, tokens binary"), f"{folder}/measured", few=False)
     upper_half = both.where("token is not null").groupBy("token").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= FREQUENT)
     in_ranges = both.where("range is not null").select("range", "tokens").repartition("range").sortWithinPartitions("range")
     counts = upper_half.unionByName(in_ranges.mapInArrow(count_range, "token bigint, texts bigint"))
@@ -351,7 +351,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, folder: str)
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     read = _rows(docs).select("row", "text").mapInArrow(sets, "row bigint, tokens binary")
-    tokens = _saved(read.withColumn("id", F.monotonically_increasing_id()), f"{folder}/sets")
+    tokens = _saved(read.withColumn("id", F.monotonically_increasing_id()), f"{folder}/sets", few=False)
     # of repeated rows, one set is compared
     chosen = tokens.groupBy("row").agg(F.min("id").alias("id"))
     for side in ("a", "b"):

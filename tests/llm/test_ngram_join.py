@@ -5,7 +5,9 @@ from itertools import combinations
 import numpy as np
 
 from kestrel.llm import ngram_join
+from kestrel.llm.components import connected_components
 from kestrel.llm.ngram_join import document_near_duplicates, keys_of, near_duplicates, upper_bits
+from kestrel.session import setting
 
 
 def plain_set(text):
@@ -98,6 +100,14 @@ def test_a_task_holds_few_long_texts_at_once(spark, monkeypatch):
     assert sorted(map(tuple, near_duplicates(docs).collect())) == [(i, 1, i % 30) for i in range(40)]
 
 
+def test_links_are_written_in_few_files(spark, tmp_path):
+    links = spark.range(300).selectExpr("2 * id AS a", "2 * id + 1 AS b")
+    with setting(spark, "spark.sql.shuffle.partitions", "40"), setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        found = connected_components(links, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == [(i, i - i % 2) for i in range(600)]
+    assert max(len(list(step.glob("*.parquet"))) for step in tmp_path.iterdir()) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_few_words_are_remembered(monkeypatch):
     monkeypatch.setattr(ngram_join, "_hashes", ngram_join.WordHashes())
     ngram_join.shingles(" ".join(map(str, range(120_000))))
