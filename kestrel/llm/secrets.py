op7_secret_ledger: cheaper search for texts that may hold a secret

Symptom: op7_secret_ledger took 558 CPU seconds per GB of documents, 550 of them in the JVM, although few texts hold a credential.
Evidence: nearly all of that time went to three stages that only read texts and match one long regular expression, which tries all of its parts at every letter.
Fix: plain string searches and two short patterns rule out most texts first; the long expression, whose matches are unchanged, sees only the rest.
Effect: at 0.6 GB of input CPU 685 -> 494 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5346 -> 2870 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 24.16 -> 24.16 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 332 -> 256 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +39,12 @@ RULES = {
     "stripe": (1, r"[sr]k_live_[A-Za-z0-9]{16,}", 0),
     "web_token": (1, r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+", 0),
 }
+#: A keyword of the rule "assign" with its mark.  Only places with a pair of letters that some keyword begins with are compared with all of them.
+ASSIGNED = r"(?=[APSTapst][AEOPaeop])" + KEYWORD + r"""["']?\x20*[:=]"""
 #: Every text that a rule matches holds one of these.
-GATE = (KEYWORD + r"""["']?\x20*[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}|-----BEGIN |gh[pousr]_|xox[abprs]-|AIza|[sr]k_live_|eyJ""")
+GATE = ASSIGNED + r"|AKIA[A-Z0-9]{16}|[0-9a-f]{24}|-----BEGIN |gh[pousr]_|xox[abprs]-|AIza|[sr]k_live_|eyJ"
+#: Every text that GATE matches holds one of these, 24 hexadecimal digits or what ASSIGNED matches.
+SIGNS = ("AKIA", "-----BEGIN ", "ghp_", "gho_", "ghu_", "ghs_", "ghr_", "xox", "AIza", "k_live_", "eyJ")
 BASE_KINDS = ("assign", "access", "hex")
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
@@ -52,9 +58,19 @@ def find_secrets(text: str, kind: str) -> list[tuple[str, int, int]]:
             if len(m[m.re.groups]) >= least]
 
 
+def may_hold_secret(text: str) -> F.Column:
+    """Whether GATE matches the column ``text``.
+
+    At every letter, GATE tries all of its parts.  Most texts hold none, and searches for one part each tell that sooner.
+    """
+    text = F.col(text)
+    signs = [text.contains(sign) for sign in SIGNS]
+    return reduce(or_, [*signs, text.rlike("[0-9a-f]{24}"), text.rlike(ASSIGNED)]) & text.rlike(GATE)
+
+
 def _gated(docs: DataFrame) -> DataFrame:
     """The rows that may hold a secret, with their content's address in ``_blob``."""
-    return docs.where(F.col("text").rlike(GATE)).withColumn("_blob", F.unhex(F.sha2("text", 256)))
+    return docs.where(may_hold_secret("text")).withColumn("_blob", F.unhex(F.sha2("text", 256)))
 
 
 def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
@@ -102,7 +118,7 @@ def with_secrets(docs: DataFrame, ledger: DataFrame) -> DataFrame:
     secrets = F.transform("_found", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     docs = docs.drop("secrets")
     none = F.array().cast(SPANS)
-    clean = docs.where(~F.coalesce(F.col("text").rlike(GATE), F.lit(False))).withColumn("secrets", none)
+    clean = docs.where(~F.coalesce(may_hold_secret("text"), F.lit(False))).withColumn("secrets", none)
     held = _gated(docs).join(found, "_blob", "left").withColumn("secrets", F.coalesce(secrets, none)).drop("_blob", "_found")
     return clean.unionByName(held)
 

@@ -3,7 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from kestrel.llm.secrets import RULES, document_secrets, find_secrets, grow_ledger, redacted, scan_unseen, with_secrets
+from kestrel.llm.secrets import GATE, RULES, document_secrets, find_secrets, grow_ledger, may_hold_secret, redacted, scan_unseen, with_secrets
 
 # all credentials here are made up for the test
 ROWS = [(1, 'a token = "abcdef123456" b'), (2, 'a token = "abcdef123456" b'), (3, None), (4, ""), (5, "nothing here"),
@@ -43,6 +43,18 @@ def test_private_keys_are_found_with_their_body():
     assert len(find_secrets((begin + "\n") * 20_000, "private_key")) == 20_000
 
 
+def test_separate_searches_agree_with_the_gate(spark):
+    # all credentials here are made up for the test
+    held = ["AKIA" + "B2" * 8, "0123456789abcdef01234567", "-----BEGIN ", "xoxb-", "AIza", "sk_live_", "rk_live_", "eyJ", *(f"gh{c}_" for c in "pousr")]
+    for word in ("password", "PassWd", "SECRET", "Token", "apikey", "API_Key"):
+        held += [word + "=", f"{word}' :", f'{word}"   =']
+    others = [h[:-1] for h in held] + ["tk_live_", "xoxc-", "akia" + "B2" * 8, "pass word:", "api-key=", "", None]
+    texts = [t and f"été {t}﷽" for t in held + others]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", may_hold_secret("text").alias("held")).collect()
+    assert [r.held for r in rows] == [None if t is None else bool(re.search(GATE, t)) for t in texts]
+    assert all(r.held for r in rows[:len(held)]) and not any(r.held for r in rows[len(held):])
+
+
 def test_a_second_run_scans_only_what_is_new(spark, tmp_path):
     docs = docs_of(spark)
     ledger = grow_ledger(docs, f"{tmp_path}/ledger")
