@@ -22,7 +22,8 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.memo import Memo
@@ -293,10 +294,10 @@ def train(texts: list[np.ndarray], labels: np.ndarray, languages: list[str], see
 
 
 def _labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every labelled document that is not held out: doc_id, lang, checked, its words' numbers and toxic.
+    """Every labelled document that is not held out: doc_id, lang, checked, its words' numbers, toxic and part.
 
-    No text is shuffled.  A bitmap of fixed size tells which documents may have a label; their words are
-    numbered where they are read, and the join with the labels decides exactly.
+    No text is shuffled.  A bitmap of fixed size tells which documents may have a label, and their words are
+    numbered where they are read.  Words are shuffled once: they meet their labels in the part that trains on them.
     """
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     bit = F.pmod(F.xxhash64(doc_id), F.lit(1 << BITMAP_BITS)).cast("int").alias("bit")
@@ -314,10 +315,23 @@ def _labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
             own = batch.select(["doc_id", "lang", "checked"]).take(pa.array(found))
             yield pa.record_batch([*own.columns, words], [*own.schema.names, "words"])
 
-    texts = (docs.where(F.col("text").isNotNull() & ~held_out("doc_id"))
+    texts = (docs.where(F.col("text").isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
              .select(doc_id, F.coalesce("lang", F.lit("")).alias("lang"),
                      (F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_SHARE)) == 0).alias("checked"), bit, "text"))
-    return texts.mapInArrow(number, "doc_id bigint, lang string, checked boolean, words array<int>").join(known, "doc_id")
+    folder = f"{scratch_dir(docs.sparkSession, 'toxicity')}/words"
+    texts.mapInArrow(number, "doc_id bigint, lang string, checked boolean, words array<int>").write.parquet(folder)
+    words = docs.sparkSession.read.parquet(folder)
+    parts = _parts(words.where("not checked").select("doc_id").join(known, "doc_id").count())
+    dealt = (words.unionByName(known, allowMissingColumns=True)
+             .withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(parts)).cast("int")).repartitionById(parts, F.col("part")))
+    # the label is the only row of a doc_id with a value in toxic
+    return (dealt.withColumn("toxic", F.max("toxic").over(Window.partitionBy("part", "doc_id")))
+            .where(F.col("words").isNotNull() & F.col("toxic").isNotNull()))
+
+
+def _parts(n: int) -> int:
+    """How many parts ``n`` documents are dealt into for training."""
+    return max(1, -(-n // PART_DOCS))
 
 
 def _texts(rows: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
@@ -343,7 +357,7 @@ def _count_words(rows: DataFrame) -> WordCounts:
                       {lang: np.bincount(part["bucket"], part["words"], BUCKETS) for lang, part in found.groupby("lang")})
 
 
-def _fit_parts(net: TextFilters, rows: DataFrame, parts: int, weights: np.ndarray, seed: int) -> None:
+def _fit_parts(net: TextFilters, rows: DataFrame, weights: np.ndarray, seed: int) -> None:
     """One round: each part of the documents trains a copy of the network; the copies' mean replaces it.
 
     A bucket's embedding is averaged over the documents with the bucket, all else over all documents.
@@ -361,8 +375,7 @@ def _fit_parts(net: TextFilters, rows: DataFrame, parts: int, weights: np.ndarra
         return pa.table([at, docs[at], *found[at].astype(float).T], ["row", "docs", *columns])
 
     columns = [f"v{i}" for i in range(DIM)]
-    dealt = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(parts)))
-    means = (dealt.groupBy("part").applyInArrow(fit, "row bigint, docs double, " + ", ".join(f"{c} double" for c in columns))
+    means = (rows.groupBy("part").applyInArrow(fit, "row bigint, docs double, " + ", ".join(f"{c} double" for c in columns))
              .groupBy("row").agg(*((F.sum(F.col(c) * F.col("docs")) / F.sum("docs")).alias(c) for c in columns)).toPandas())
     found = net.parameters()
     found[means["row"]] = means[columns]
@@ -387,20 +400,19 @@ def _check_logits(net: TextFilters, rows: DataFrame, weights: np.ndarray) -> Non
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, seed: int = 7) -> TextFilters:
     """Train on every labelled document that is not held out."""
-    folder = f"{scratch_dir(docs.sparkSession, 'toxicity')}/words"
-    _labelled_words(docs, labels).write.parquet(folder)  # once, so that the later steps read no texts
-    rows = docs.sparkSession.read.parquet(folder)
+    rows = _labelled_words(docs, labels).persist(StorageLevel.DISK_ONLY)  # the later steps find each part in place
     sizes = {(r.checked, r.toxic): r["count"] for r in rows.groupBy("checked", "toxic").count().collect()}
     few = sum(sizes.values()) < FEW_DOCS
     n_clean, n_toxic = (sizes.get((False, label), 0) + few * sizes.get((True, label), 0) for label in (0, 1))
     fitting, weights = rows if few else rows.where("not checked"), _label_weights(n_clean, n_toxic)
     net = _new_network(_count_words(fitting), n_clean, n_toxic, seed)
     if n_clean + n_toxic:
-        parts = -(-(n_clean + n_toxic) // PART_DOCS)
+        parts = _parts(n_clean + n_toxic)
         for i in range(ROUNDS):
-            _fit_parts(net, fitting, parts, weights, seed + i * parts)
+            _fit_parts(net, fitting, weights, seed + i * parts)
     if not few:
         _check_logits(net, rows.where("checked"), weights)
+    rows.unpersist()
     return net
 
 

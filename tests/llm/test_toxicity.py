@@ -2,7 +2,9 @@ import re
 from zlib import crc32
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from kestrel.llm import toxicity
 from kestrel.llm.toxicity import _labelled_words, document_toxicity, fit_toxicity, score_toxicity, train, word_ids
 from kestrel.session import setting
 
@@ -61,3 +63,20 @@ def test_words_and_not_texts_are_shuffled_to_their_labels(spark, capsys):
     shuffled = re.findall(r"\) Exchange\nInput[^:]*: (.*)", capsys.readouterr().out)
     assert shuffled and not any("text#" in columns for columns in shuffled)
     assert got == {i: (i % 2, 2) for i in range(0, 40, 3) if crc32(str(i).encode()) % 5}
+
+
+def test_documents_are_shuffled_once_for_all_rounds(spark, capsys, monkeypatch):
+    monkeypatch.setattr(toxicity, "PART_DOCS", 50)
+    ids = [*range(300), 7, 7, None]
+    docs = spark.createDataFrame([(i, "en", "green river") for i in ids], "doc_id bigint, lang string, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in (*range(0, 400, 3), 7)] + [(3, None), (6, 1), (None, 1)], "doc_id bigint, toxic int")
+    rows = _labelled_words(docs, labels).persist()
+    groups = rows.groupBy("part").applyInArrow(lambda part: part.select(["doc_id", "toxic"]), "doc_id bigint, toxic double")
+    got = sorted((r.doc_id, r.toxic) for r in groups.collect())
+    groups.explain()
+    places = rows.select("part", F.spark_partition_id()).distinct().collect()
+    assert sorted(map(tuple, places)) == [(0, 0), (1, 1)]  # each task holds one part
+    rows.unpersist()
+    assert "Exchange" not in capsys.readouterr().out.split("InMemoryTableScan")[0]
+    known = {i: i % 2 for i in (*range(0, 400, 3), 7)} | {6: 1}
+    assert got == sorted((i, known[i]) for i in ids if i in known and crc32(str(i).encode()) % 5)
